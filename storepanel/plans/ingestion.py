@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from storepanel.operators import panel
 from storepanel.session import run_together
 from storepanel.sources import csv_records
-from storepanel.sources.csv_lines import archive_lines, read_deliveries
-from storepanel.sources.csv_records import SALES_LAYOUT, STORE_LAYOUT
+from storepanel.sources.csv_lines import archive_lines
+from storepanel.sources.csv_records import SALES_LAYOUT, parsed_sales, parsed_stores
 from storepanel.sources.inputs import read_input
 from storepanel.sources.scratch import cached
 from storepanel.sources.tables import OutputFolder
@@ -65,16 +65,6 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_records.audit(files, csv_records.parse(archive_lines(files), SALES_LAYOUT))
 
 
-def parsed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the sales files, parsed."""
-    return csv_records.parse(read_deliveries(spark, data_dir, "sales_files"), SALES_LAYOUT)
-
-
-def parsed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the store files, parsed."""
-    return csv_records.parse(read_deliveries(spark, data_dir, "store_files"), STORE_LAYOUT)
-
-
 def load(
     parsed: DataFrame,
     to_table: Callable[[DataFrame], DataFrame],

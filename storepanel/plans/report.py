@@ -40,8 +40,8 @@ def exploration_report(
 
     days, stores = run_together(
         spark,
-        partial(loaded, "store_days", ingestion.parsed_sales, _numbered_records),
-        partial(loaded, "store_list", ingestion.parsed_stores, _full_store_list),
+        partial(loaded, "store_days", csv_records.parsed_sales, _numbered_records),
+        partial(loaded, "store_list", csv_records.parsed_stores, _full_store_list),
     )
     results = _result_tables(days, stores)
     counts = run_together(spark, *(partial(counted, *result) for result in results.items()))

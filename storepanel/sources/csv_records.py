@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storepanel.functions.csv import is_missing, read_value, split_fields, unquote
 from storepanel.operators.ranking import latest_per_key
-from storepanel.sources.csv_lines import folder_lines
+from storepanel.sources.csv_lines import folder_lines, read_deliveries
 from storepanel.sources.schemas import STORE_ATTRIBUTES, STORE_DAYS, STORES
 
 # Why a line is rejected; the first reason that applies is given.
@@ -83,6 +83,16 @@ def parse(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def parsed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of a data folder's sales files, parsed."""
+    return parse(read_deliveries(spark, data_dir, "sales_files"), SALES_LAYOUT)
+
+
+def parsed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of a data folder's store files, parsed."""
+    return parse(read_deliveries(spark, data_dir, "store_files"), STORE_LAYOUT)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed records among the :func:`parse` results."""
     return parsed.where(F.isnull("reason")).drop("reason", "line")

@@ -13,6 +13,9 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -32,6 +35,6 @@ class SharedPath:
     def create_temporary_folder(self) -> None:
         """Create this folder and have it removed when the application ends."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(str(self))
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

@@ -11,15 +11,14 @@ from storepanel.operators.feeds import STORE_MONTH
 from storepanel.sources.inputs import read_input, stream_input
 from storepanel.sources.scratch import cached
 from storepanel.sources.tables import OutputFolder
-from storepanel.streaming.runner import Pace, each_batch, run
+from storepanel.streaming.runner import Pace, keep_current
 
 
 def stream_monthly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``monthly_activity`` current: records, promotions, school holidays, mean customers."""
-    output = OutputFolder(spark, output_dir)
-    table = output.table("monthly_activity")
+    table = OutputFolder(spark, output_dir).table("monthly_activity")
     days = stream_input(spark, data_dir, "store_days", **pace.source_options)
     monthly = (
         panel.listed(days, read_input(spark, data_dir, "stores"))
@@ -31,8 +30,7 @@ def stream_monthly_activity(
             F.avg("customers").alias("avg_customers"),
         )
     )
-    run(each_batch(monthly, table.replace, mode="complete"), output, "monthly_activity", pace)
-    return table.read()
+    return keep_current(table, monthly, table.replace, pace, mode="complete")
 
 
 def stream_recent_store_averages(
@@ -43,8 +41,7 @@ def stream_recent_store_averages(
     A store's row also holds those records, and a batch is cut to its own latest 90 per store before
     it meets them. A stateful operator would instead send all of a hot store's batch to one task.
     """
-    output = OutputFolder(spark, output_dir)
-    table = output.table("recent_averages", key=["store"])
+    table = OutputFolder(spark, output_dir).table("recent_averages", key=["store"])
     stores = read_input(spark, data_dir, "stores").select("store")
     kept = ["record_id", "date", "sales", "customers"]
 
@@ -63,8 +60,7 @@ def stream_recent_store_averages(
         table.merge(averages, tag=tag)
 
     opened = panel.open_days(stream_input(spark, data_dir, "store_days", **pace.source_options))
-    run(each_batch(opened.select("store", *kept), update), output, "recent_averages", pace)
-    return table.read().drop("kept")
+    return keep_current(table, opened.select("store", *kept), update, pace).drop("kept")
 
 
 def stream_competitor_impact(
@@ -97,5 +93,4 @@ def stream_competitor_impact(
 
     days = stream_input(spark, data_dir, "store_days", **pace.source_options)
     means = rollups.store_months(panel.listed(days, stores)).select(*STORE_MONTH, "mean_sales")
-    run(each_batch(means, update, mode="update"), output, "competitor_impact", pace)
-    return impacts.read()
+    return keep_current(impacts, means, update, pace, mode="update")

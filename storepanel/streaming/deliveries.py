@@ -8,7 +8,7 @@ from storepanel.sources import csv_records
 from storepanel.sources.csv_lines import attach_headers, stream_folder_text
 from storepanel.sources.scratch import cached
 from storepanel.sources.tables import OutputFolder
-from storepanel.streaming.runner import Pace, each_batch, run
+from storepanel.streaming.runner import Pace, keep_current
 
 
 def stream_sales_files(
@@ -32,8 +32,7 @@ def stream_sales_files(
             totals.replace(_add(totals.read(), added) if totals.exists() else added, tag)
 
     text = stream_folder_text(spark, f"{data_dir}/sales_files", **pace.source_options)
-    run(each_batch(text, load), output, "sales_files", pace)
-    return totals.read()
+    return keep_current(totals, text, load, pace)
 
 
 def _daily_totals(records: DataFrame) -> DataFrame:

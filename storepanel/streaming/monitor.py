@@ -10,7 +10,7 @@ from storepanel.operators.joins import lookup
 from storepanel.sources.inputs import stream_input
 from storepanel.sources.scratch import cached
 from storepanel.sources.tables import OutputFolder
-from storepanel.streaming.runner import Pace, each_batch, run
+from storepanel.streaming.runner import Pace, keep_current
 
 
 def stream_smape_monitor(
@@ -43,8 +43,7 @@ def stream_smape_monitor(
         .select("store", "date", "sales")
         .unionByName(scoring.usable_estimates(estimates).drop("issued_on"), allowMissingColumns=True)
     )
-    run(each_batch(figures, update), output, "smape_monitor", pace)
-    return weekly.read()
+    return keep_current(weekly, figures, update, pace)
 
 
 def _scores(with_actuals: DataFrame, with_estimates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from storepanel.operators.series import PEAK_SALES
 from storepanel.sources.inputs import read_input, stream_input
 from storepanel.sources.schemas import DAY_FIGURES
 from storepanel.sources.tables import OutputFolder
-from storepanel.streaming.runner import Pace, each_batch, run
+from storepanel.streaming.runner import Pace, keep_current, run
 
 
 def stream_panel_upsert(
@@ -33,9 +33,9 @@ def stream_panel_upsert(
         target.merge(panel.with_derived_columns(rows), delete_when=gone, tag=tag)
 
     feed = stream_input(spark, data_dir, "day_reports", **pace.source_options)
-    run(each_batch(feed, upsert), output, "panel_upsert", pace)
+    current = keep_current(target, feed, upsert, pace)
     derived = ["store_type", "year", "month", "days_to_competitor"]
-    return target.read().select("record_id", "report_id", "store", "date", *DAY_FIGURES, *derived)
+    return current.select("record_id", "report_id", "store", "date", *DAY_FIGURES, *derived)
 
 
 def stream_sales_peaks(
@@ -57,5 +57,5 @@ def stream_sales_peaks(
         "report_id", "record_id", "store", "date", "sales", "promo", "store_type", "remark"
     )
     path = f"{output.path}/peak_alerts"
-    run(alerts.writeStream.format("parquet").option("path", path), output, "sales_peaks", pace)
+    run(alerts.writeStream.format("parquet").option("path", path), f"{path}/_checkpoint", pace)
     return spark.read.schema(alerts.schema).parquet(path)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from storepanel.sources.tables import OutputFolder
+from storepanel.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -25,10 +25,9 @@ class Pace:
         return {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
 
 
-def run(writer: DataStreamWriter, output: OutputFolder, name: str, pace: Pace) -> None:
-    """Run a query from its checkpoint in the output folder until it ends."""
+def run(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
+    """Run a query from its checkpoint until it ends."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    checkpoint = f"{output.path}/checkpoints/{name}"
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -36,14 +35,22 @@ def run(writer: DataStreamWriter, output: OutputFolder, name: str, pace: Pace) -
         query.stop()
 
 
-def each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that calls ``apply(batch, tag)``.
+def keep_current(
+    table: Table,
+    stream: DataFrame,
+    update: Callable[[DataFrame, str], object],
+    pace: Pace,
+    mode: str = "append",
+) -> DataFrame:
+    """Call ``update(batch, tag)`` for each batch of the stream and return the table that it keeps.
 
-    After a failure Spark repeats the last batch under the same tag. Table writes that carry the
-    tag then take effect exactly once.
+    After a failure Spark repeats the last batch under the same tag, so table writes that carry the
+    tag take effect exactly once. The checkpoint lies inside the table's folder.
     """
-    return stream.writeStream.outputMode(mode).foreachBatch(
-        lambda batch, number: apply(batch, f"batch{number}")
+    writer = stream.writeStream.outputMode(mode).foreachBatch(
+        lambda batch, number: update(batch, f"batch{number}")
     )
+    run(writer, f"{table.path}/_checkpoint", pace)
+    if not table.exists():
+        update(table.spark.createDataFrame([], stream.schema), "")
+    return table.read()
