@@ -66,7 +66,7 @@ def fit(
     averages = {
         "level": F.avg("level"),
         "weekly": average("weekly", 7),
-        "yearly": F.array_compact(average("yearly", harmonics).cast("array<double>")),
+        "yearly": average("yearly", harmonics),
         "events": average("events", len(EVENTS)),
         "noise": F.avg("noise"),
     }
@@ -83,7 +83,7 @@ def fit(
         F.struct(*(F.lit(value).alias(name) for name, value in setting._asdict().items()))
         for setting in settings
     ]
-    return (
+    return materialize(
         store_calendars(stores)
         .select("*", F.inline(F.array(*grid)))
         .join(fitted, ["store", *Setting._fields], "left")
@@ -105,8 +105,9 @@ def predict(days: DataFrame, models: DataFrame, coverage: float = 0.8) -> DataFr
     - ``yearly``: what the time of year adds to those two;
     - ``event_effect``: what promotions, holidays and the competitor add to all three.
     """
+    widest = Setting(*models.agg(*(F.zeroifnull(F.max(name)) for name in Setting._fields)).first())
     rows = join_by_store(days, models).withColumns(day_events() | calendar_events())
-    rows = rows.withColumns(_log_parts())
+    rows = rows.withColumns(_log_parts(widest))
     trend = F.col("_trend")
     seasonal = trend + F.col("_weekly") + F.col("_yearly")
     total = seasonal + F.col("_events")
@@ -143,27 +144,29 @@ def _sales(log_sales: Column) -> Column:
     return F.greatest(F.expm1(log_sales), F.lit(0.0))
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def _log_parts(widest: Setting) -> dict[str, Column]:
+    """The model's four terms on the log scale, mirroring the design in ``baseline_fit``.
 
-
-def _log_parts() -> dict[str, Column]:
-    """The model's four terms on the log scale, mirroring the design in ``baseline_fit``."""
+    The sums are written out up to the ``widest`` setting, which keeps them in generated code.
+    """
     day = F.unix_date("date")
     ahead = F.least(day - F.col("last_day"), F.lit(EXTRAPOLATION_DAYS))
     years = F.greatest(ahead / DAYS_PER_YEAR, -F.col("span"))
-    bends = F.zip_with("bends", "knots", lambda bend, knot: bend * F.least(years - knot, F.lit(0.0)))
-    growth = F.coalesce(F.col("slope") * years + _total(bends), F.lit(0.0))
-
-    def harmonic(coefficient: Column, index: Column) -> Column:
-        angle = day * (2 * math.pi / DAYS_PER_YEAR) * (F.floor(index / 2) + 1)
-        return coefficient * F.when(index % 2 == 0, F.sin(angle)).otherwise(F.cos(angle))
-
+    ramps = [F.least(years - F.get("knots", knot), F.lit(0.0)) for knot in range(widest.changepoints)]
+    harmonics = [
+        wave(day * (2 * math.pi * order / DAYS_PER_YEAR))
+        for order in range(1, widest.yearly_terms + 1)
+        for wave in (F.sin, F.cos)
+    ]
     return {
-        "_trend": F.col("level") + growth,
+        "_trend": F.col("level") + F.zeroifnull(F.col("slope") * years) + _dot("bends", ramps),
         "_weekly": F.get("weekly", F.weekday("date")),
-        "_yearly": _total(F.transform("yearly", harmonic)),
-        "_events": sum(
-            F.get("events", index) * F.col(f"is_{event}") for index, event in enumerate(EVENTS)
-        ),
+        "_yearly": _dot("yearly", harmonics),
+        "_events": _dot("events", [F.col(f"is_{event}") for event in EVENTS]),
     }
+
+
+def _dot(coefficients: str, terms: list[Column]) -> Column:
+    """The terms weighted by an array of coefficients; those that a model lacks count as 0."""
+    products = (F.zeroifnull(F.get(coefficients, index)) * term for index, term in enumerate(terms))
+    return sum(products, F.lit(0.0))

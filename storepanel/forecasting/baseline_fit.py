@@ -86,7 +86,7 @@ def _fit(
     spread: float,
 ) -> dict:
     """Time is in years up to 0 on the last day, so ``level`` is the trend's final value."""
-    trained_days = len(np.unique(day))
+    trained_days = np.count_nonzero(np.diff(day)) + 1
     years = (day - day[-1])[:, None] / DAYS_PER_YEAR
     span = -years[0, 0]
     knots = span * (np.linspace(0, BEND_RANGE, bends + 1)[1:] - 1)

@@ -1,6 +1,10 @@
 """Arithmetic that gives null, never an error or an infinity, where a figure is undefined."""
 
+import json
 import math
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +37,16 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < math.inf
 
 
+def constant_array(numbers: list, kind: str) -> Column:
+    """A literal array. Sent as one text, it costs no more to build for thousands of numbers."""
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{kind}>")
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one of the conditions is."""
+    return reduce(operator.or_, conditions)
+
+
 def indicator(condition: Column) -> Column:
     """1 where the condition holds; 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

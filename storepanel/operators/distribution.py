@@ -1,7 +1,8 @@
-"""Exact order statistics for groups too large to sort in one task.
+"""Order statistics for groups too large to sort in one task.
 
-Rows are first counted per distinct value, mostly before the shuffle. The counts are then ordered
-in two levels: bands of neighbouring values within a group, and values within a band.
+The exact ones work in two levels: bands of neighbouring values within a group, and distinct values
+within a band. A band holds the values that share a whole square root. For whole numbers up to m, a
+group thus has about sqrt(m) bands of at most 2 * sqrt(m) distinct values, whatever its row count.
 """
 
 from collections.abc import Sequence
@@ -9,53 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepanel.functions.numeric import nan_to_null, round_half_even
+from storepanel.functions.numeric import any_of, nan_to_null, round_half_even
+from storepanel.operators.joins import prefilter
+from storepanel.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-
-def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and distinct ``value``: how many ``copies`` there are.
-
-    Rows with a null group key are dropped. Missing values have 0 copies, so that a group without
-    values is still there.
-    """
-    return (
-        rows.dropna(subset=list(by))
-        .select(*by, nan_to_null(F.col(value).cast("double")).alias("value"))
-        .groupBy(*by, "value")
-        .agg(F.count("value").alias("copies"))
-    )
-
-
-def cumulative_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to :func:`value_counts` the copies ``below`` each value and its group's ``total``, ``mean``.
-
-    A band holds the values that share a whole square root. For whole numbers up to m, a group has
-    about sqrt(m) bands of at most 2 * sqrt(m) distinct values, however many rows there are.
-    """
-    value = F.col("value")
-    band = F.floor(F.signum(value) * F.sqrt(F.abs(value)))
-    banded = counts.withColumn("_band", F.coalesce(band, F.lit(0))).repartition(*by, "_band")
-
-    group = Window.partitionBy(*by)
-    total = F.sum("_copies").over(group)
-    bands = (
-        banded.groupBy(*by, "_band")
-        .agg(F.sum("copies").alias("_copies"), F.sum(value * F.col("copies")).alias("_sum"))
-        .select(
-            *by,
-            "_band",
-            (F.sum("_copies").over(group.orderBy("_band")) - F.col("_copies")).alias("_below"),
-            total.alias("total"),
-            F.try_divide(F.sum("_sum").over(group), total).alias("mean"),
-        )
-    )
-    within_band = F.sum("copies").over(Window.partitionBy(*by, "_band").orderBy("value"))
-    below = F.col("_below") + within_band - F.col("copies")
-    return banded.join(bands, [*by, "_band"]).select(
-        *by, "value", "copies", below.alias("below"), "total", "mean"
-    )
+# A KLL sketch of this size places a quantile within 0.02% in rank 99 times out of 100.
+SKETCH_SIZE = 16_000
 
 
 def describe(
@@ -64,52 +26,143 @@ def describe(
     """Per group: ``count, mean, std, min, p25, p50, p75, max`` of the values that are present.
 
     The deviation divides by n - 1. Quartiles are exact and interpolated linearly. With ``digits``
-    the figures are rounded half to even.
+    the figures are rounded half to even. Rows with a null group key are dropped.
+
+    One pass sums up the bands and finds those that hold a quartile; a second orders just these.
     """
-    count = F.coalesce(F.sum("copies"), F.lit(0))
-    deviation = F.col("value") - F.col("mean")
-    squares = F.sum(F.col("copies") * deviation * deviation)
-    figures = {
-        "mean": F.max("mean"),
-        "std": F.sqrt(F.try_divide(squares, count - 1)),
-        "min": F.min("value"),
-        **{name: _quantile(fraction) for name, fraction in QUARTILES.items()},
-        "max": F.max("value"),
-    }
+    values, band = _banded(rows, value, by), [*by, "band"]
+    wanted = materialize(_summarized_bands(values, by).where(_holds_a_quartile()))
+    counts = _value_counts(prefilter(values, wanted, band), by)
+
+    figures = {name: F.max(name) for name in ("mean", "std", "min")}
+    figures |= {name: _quantile(fraction) for name, fraction in QUARTILES.items()}
+    figures |= {"max": F.max("max")}
     if digits is not None:
         figures = {name: round_half_even(figure, digits) for name, figure in figures.items()}
+    count = F.coalesce(F.max("count"), F.lit(0))
     return (
-        cumulative_counts(value_counts(rows, value, by), by)
+        _placed(counts, wanted, by)
         .groupBy(*by)
         .agg(count.alias("count"), *(figure.alias(name) for name, figure in figures.items()))
     )
 
 
-def _quantile(fraction: float) -> Column:
-    """Aggregate over :func:`cumulative_counts`: the value at position ``fraction * (n - 1)``."""
-    position = (F.col("total") - 1) * fraction
-    lower = F.max(F.when(F.col("below") <= F.floor(position), F.col("value")))
-    upper = F.max(F.when(F.col("below") <= F.ceil(position), F.col("value")))
-    return lower + (upper - lower) * F.max(position % 1)
+def mean_ranks(
+    rows: DataFrame, value: str, by: Sequence[str], weight: Column | None = None
+) -> DataFrame:
+    """Per group and distinct ``value``: the mean ``rank`` of its rows, counted from 1.
+
+    With ``weight``, each row stands for that many.
+    """
+    counts = _value_counts(_banded(rows, value, by, weight).dropna(subset="value"), by)
+    bands = counts.groupBy(*by, "band").agg(F.sum("copies").alias("in_band"))
+    rank = F.col("below") + (F.col("copies") + 1) / 2
+    return _placed(counts, bands.withColumn("below_band", _below_band(by)), by).select(
+        *by, F.col("value").alias(value), rank.alias("rank")
+    )
 
 
-def approx_quartiles(
-    rows: DataFrame, value: str, dimensions: Sequence[str], rank_error: float = 0.0005
-) -> DataFrame:
+def approx_quartiles(rows: DataFrame, value: str, dimensions: Sequence[str]) -> DataFrame:
     """Sketched quartiles of the whole table and of each label of each dimension, in one pass.
 
     The whole table is dimension ``all`` with label ``all``. Count, minimum and maximum are exact.
+    Each combination of labels gets one sketch, and the reported groups merge those.
     """
-    labelled = (
-        rows.select(F.col(value).alias("value"), F.lit("all").alias("all"), *dimensions)
-        .unpivot("value", ["all", *dimensions], "dimension", "label")
-        .dropna()
+    number = F.col(value).cast("double")
+    sketches = (
+        rows.dropna(subset=value)
+        .groupBy(*dimensions, F.lit("all").alias("all"))
+        .agg(
+            F.count("*").alias("count"),
+            F.min(number).alias("min"),
+            F.max(number).alias("max"),
+            F.kll_sketch_agg_double(number, SKETCH_SIZE).alias("sketch"),
+        )
+        .unpivot(["count", "min", "max", "sketch"], ["all", *dimensions], "dimension", "label")
+        .where(F.isnotnull("label"))
     )
-    number = F.col("value").cast("double")
-    sketched = F.percentile_approx(number, list(QUARTILES.values()), round(1 / rank_error))
-    return labelled.groupBy("dimension", "label").agg(
-        F.count("*").alias("count"),
-        F.min(number).alias("min"),
-        *(sketched[index].alias(name) for index, name in enumerate(QUARTILES)),
-        F.max(number).alias("max"),
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    return sketches.groupBy("dimension", "label").agg(
+        F.sum("count").alias("count"),
+        F.min("min").alias("min"),
+        *(
+            F.kll_sketch_get_quantile_double(merged, F.lit(fraction)).alias(name)
+            for name, fraction in QUARTILES.items()
+        ),
+        F.max("max").alias("max"),
+    )
+
+
+def _banded(
+    rows: DataFrame, value: str, by: Sequence[str], weight: Column | None = None
+) -> DataFrame:
+    """Each row's ``value``, ``band`` and ``copies``. A missing value is 0 copies in band 0."""
+    number = nan_to_null(F.col(value).cast("double"))
+    band = F.coalesce(F.floor(F.signum(number) * F.sqrt(F.abs(number))), F.lit(0))
+    copies = F.when(number.isNull(), 0).otherwise(1 if weight is None else weight)
+    return rows.dropna(subset=list(by)).select(
+        *by, band.alias("band"), number.alias("value"), copies.alias("copies")
     )
+
+
+def _value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    return values.groupBy(*by, "band", "value").agg(F.sum("copies").alias("copies"))
+
+
+def _below_band(by: Sequence[str]) -> Column:
+    return F.sum("in_band").over(Window.partitionBy(*by).orderBy("band")) - F.col("in_band")
+
+
+def _summarized_bands(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per band: how many values lie in and below it, and the moments and range of its group."""
+    bands = values.groupBy(*by, "band").agg(
+        F.count("value").alias("in_band"),
+        F.sum("value").alias("total"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    group = Window.partitionBy(*by)
+    count = F.sum("in_band").over(group)
+    offset = F.try_divide("total", "in_band") - F.col("mean")
+    squares = F.sum(F.col("in_band") * (F.col("variance") + offset * offset)).over(group)
+    return bands.withColumns(
+        {
+            "below_band": _below_band(by),
+            "count": count,
+            "mean": F.try_divide(F.sum("total").over(group), count),
+            "min": F.min("low").over(group),
+            "max": F.max("high").over(group),
+        }
+    ).withColumn("std", F.sqrt(F.try_divide(squares, F.col("count") - 1)))
+
+
+def _position(fraction: float) -> Column:
+    """Where a quantile lies among a group's sorted values, counted from 0."""
+    return (F.col("count") - 1) * fraction
+
+
+def _holds_a_quartile() -> Column:
+    """True for the bands with a value next to a quartile, and for that of a group without values."""
+    first, end = F.col("below_band"), F.col("below_band") + F.col("in_band")
+    positions = map(_position, QUARTILES.values())
+    return (F.col("count") == 0) | any_of((at > first - 1) & (at < end) for at in positions)
+
+
+def _placed(counts: DataFrame, bands: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Value counts with their band's columns and the number of their group's values ``below``."""
+    band = [*by, "band"]
+    earlier = F.sum("copies").over(Window.partitionBy(*band).orderBy("value")) - F.col("copies")
+    return (
+        counts.withColumn("below", earlier)
+        .join(bands, band)
+        .withColumn("below", F.col("below_band") + F.col("below"))
+    )
+
+
+def _quantile(fraction: float) -> Column:
+    """Aggregate over :func:`_placed`: the value at a quantile's position."""
+    position = _position(fraction)
+    lower = F.max(F.when(F.col("below") <= F.floor(position), F.col("value")))
+    upper = F.max(F.when(F.col("below") <= F.ceil(position), F.col("value")))
+    return lower + (upper - lower) * F.max(position % 1)

@@ -7,14 +7,13 @@ over the stores, and only vectors with one number per date are collected. What r
 ``arrived`` gives the coefficient (the Frisch-Waugh-Lovell theorem).
 """
 
-import json
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepanel.functions.numeric import indicator
+from storepanel.functions.numeric import constant_array, indicator
 from storepanel.functions.retail import competitor_is_open
 from storepanel.operators.panel import open_days
 from storepanel.sources.scratch import materialize
@@ -103,11 +102,11 @@ def _sum_of_store_means(series: DataFrame, day: np.ndarray, effects: np.ndarray)
 
 
 def _by_day(day: np.ndarray, values: np.ndarray) -> Callable[[Column], Column]:
-    """Look ``values`` up by day number. Sent as one text, they become a constant array."""
+    """An expression that looks ``values`` up by day number."""
     first = int(day[0])
     dense = np.zeros(day[-1] - first + 1)
     dense[day - first] = values
-    constant = F.from_json(F.lit(json.dumps(dense.tolist())), "array<double>")
+    constant = constant_array(dense.tolist(), "double")
     return lambda number: F.get(constant, number - first)
 
 

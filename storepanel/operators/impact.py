@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from storepanel.functions.dates import year_month_label
 from storepanel.functions.numeric import mean_where, percent_change, round_half_even
 from storepanel.functions.retail import competitor_is_open, days_to_competitor, distance_band
-from storepanel.operators.ranking import row_numbers
+from storepanel.operators.ranking import global_ranks
 from storepanel.sources.scratch import materialize
 
 MONTHS_PER_SIDE = 4
@@ -127,7 +127,7 @@ def hurt_stores(impact: DataFrame) -> DataFrame:
 
 def rank_hurt_stores(impact: DataFrame) -> DataFrame:
     """The :func:`hurt_stores` with their ``impact_rank``, 1 for the largest loss."""
-    return row_numbers(hurt_stores(impact), ["impact_pct", "store"], "impact_rank").select(
+    return global_ranks(hurt_stores(impact), ["impact_pct", "store"], "impact_rank").select(
         "store", "impact_rank", "competition_distance", "impact_pct", "impact_customers_pct"
     )
 

@@ -32,9 +32,11 @@ def lookup(
     """Join ``facts`` to ``dimension`` without sending a hot key's rows to one task.
 
     A dimension of checked size is broadcast and the facts stay where they are. Otherwise both
-    sides are shuffled, with the rows of each hot key salted by a hash of ``spread_by`` (default:
-    all columns) and its dimension rows repeated once per salt. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
+    sides are shuffled, with the rows of each hot key salted and its dimension rows repeated once
+    per salt. The salt is a hash of a row's partition and its ``spread_by`` columns (default: all),
+    so it parts even exact copies and, unlike a random one, is the same when a lost task is rerun.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -42,19 +44,25 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
-    spread = F.xxhash64(*(spread_by or facts.columns))
+    spread = F.xxhash64(F.spark_partition_id(), *(spread_by or facts.columns))
     if facts.isStreaming:
         facts = facts.withColumn("_fan_out", F.lit(STREAM_FAN_OUT))
         dimension = dimension.withColumn("_fan_out", F.lit(STREAM_FAN_OUT))
     elif hot := hot_keys(facts, on):
         facts, dimension = _with_fan_out(facts, on, hot), _with_fan_out(dimension, on, hot)
     else:
-        return facts.join(dimension, on, how)
+        return facts.join(dimension.hint("merge"), on, how)
 
     salted = facts.withColumn("_salt", F.pmod(spread, "_fan_out")).drop("_fan_out")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_fan_out").cast("long") - 1))
     repeated = dimension.withColumn("_salt", every_salt).drop("_fan_out")
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop early the rows that a later join with ``keys`` would drop, if that takes no shuffle."""
+    keys = keys.select(*on)
+    return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:

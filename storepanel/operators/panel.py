@@ -1,7 +1,5 @@
 """The panel: daily records joined to the attributes of their stores."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +63,14 @@ def shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"))
 
 
-def preview(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows in ``order``, each with the shape of the whole table."""
+def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The ``n`` rows with the lowest unique ``key``, each with the shape of the whole table.
+
+    The keys are found first, so the other columns are read only where those rows lie.
+    """
+    last_key = rows.select(key).orderBy(key).limit(n).agg(F.max(key)).scalar()
     size = {"row_count": rows.agg(F.count("*")).scalar(), "column_count": F.lit(len(rows.columns))}
-    return rows.orderBy(*order).limit(n).withColumns(size)
+    return rows.where(F.col(key) <= last_key).orderBy(key).limit(n).withColumns(size)
 
 
 def competition_records(days: DataFrame, stores: DataFrame) -> DataFrame:

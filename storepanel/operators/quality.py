@@ -1,23 +1,17 @@
 """Checks of the assumptions that the analyses make about their inputs."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepanel.functions.numeric import nan_to_null
-from storepanel.operators.joins import lookup
+from storepanel.functions.numeric import any_of, nan_to_null
+from storepanel.operators.joins import lookup, prefilter
 from storepanel.operators.panel import join_by_store
 from storepanel.sources.schemas import DAY_FIGURES
 from storepanel.sources.scratch import materialize
 
 FLAGS = ("open", "promo", "school_holiday")
 MEASURES = ("sales", "customers")
-
-
-def _any(conditions) -> Column:
-    return reduce(operator.or_, conditions)
+STORE_DAY = ["store", "date"]
 
 
 def day_rules() -> dict[str, Column]:
@@ -25,10 +19,10 @@ def day_rules() -> dict[str, Column]:
     sales, is_open = F.col("sales"), F.col("open")
     return {
         "unknown_store": F.isnull("_listed"),
-        "repeated_store_date": F.col("record_id") > F.col("_first_record_id"),
-        "missing_value": _any(F.isnull(column) for column in MEASURES + FLAGS),
-        "bad_flag": _any(~F.col(flag).isin(0, 1) for flag in FLAGS),
-        "negative_value": _any(F.col(measure) < 0 for measure in MEASURES),
+        "repeated_store_date": F.col("record_id") > F.col("first_record_id"),
+        "missing_value": any_of(F.isnull(column) for column in MEASURES + FLAGS),
+        "bad_flag": any_of(~F.col(flag).isin(0, 1) for flag in FLAGS),
+        "negative_value": any_of(F.col(measure) < 0 for measure in MEASURES),
         "closed_with_sales": (is_open == 0) & (sales > 0),
         "open_without_sales": (is_open == 1) & (sales == 0),
     }
@@ -47,12 +41,7 @@ def store_rules() -> dict[str, Column]:
 
 def failing_days(days: DataFrame, stores: DataFrame) -> DataFrame:
     """``record_id`` and the broken ``rules`` of every record that breaks a :func:`day_rules` rule."""
-    first_bookings = materialize(
-        days.groupBy("store", "date")
-        .agg(F.min("record_id").alias("_first_record_id"), F.count("*").alias("records"))
-        .where(F.col("records") > 1)
-    )
-    checked = lookup(days, first_bookings, ["store", "date"], "left", spread_by=["record_id"])
+    checked = lookup(days, _repeated_bookings(days), STORE_DAY, "left", spread_by=["record_id"])
     checked = join_by_store(checked, stores.select("store", F.lit(True).alias("_listed")), "left")
     return _failures(checked, "record_id", day_rules())
 
@@ -65,7 +54,7 @@ def failing_stores(days: DataFrame, stores: DataFrame) -> DataFrame:
 
 def _failures(rows: DataFrame, identifier: str, rules: dict[str, Column]) -> DataFrame:
     broken = F.concat_ws(",", *(F.when(condition, name) for name, condition in rules.items()))
-    return rows.where(_any(rules.values())).select(identifier, F.split(broken, ",").alias("rules"))
+    return rows.where(any_of(rules.values())).select(identifier, F.split(broken, ",").alias("rules"))
 
 
 def count_failures(checked: DataFrame, failures: DataFrame, rules: list[str]) -> DataFrame:
@@ -97,11 +86,22 @@ def unmatched_stores(days: DataFrame, stores: DataFrame) -> DataFrame:
 
 def repeated_store_days(days: DataFrame) -> DataFrame:
     """Store-days booked more than once. One ``version`` means plain repeats, more a conflict."""
+    repeated = _repeated_bookings(days)
+    versions = F.count_distinct(F.struct(*DAY_FIGURES)).alias("versions")
     return (
-        days.groupBy("store", "date")
+        prefilter(days, repeated, STORE_DAY)
+        .groupBy(STORE_DAY)
+        .agg(versions)
+        .join(repeated, STORE_DAY)
+        .select(*STORE_DAY, "records", "versions", "first_record_id", "last_record_id")
+    )
+
+
+def _repeated_bookings(days: DataFrame) -> DataFrame:
+    return materialize(
+        days.groupBy(STORE_DAY)
         .agg(
             F.count("*").alias("records"),
-            F.count_distinct(F.struct(*DAY_FIGURES)).alias("versions"),
             F.min("record_id").alias("first_record_id"),
             F.max("record_id").alias("last_record_id"),
         )
@@ -110,19 +110,33 @@ def repeated_store_days(days: DataFrame) -> DataFrame:
 
 
 def series_gaps(days: DataFrame) -> DataFrame:
-    """Each run of dates without any record between two dates on which a store has one."""
+    """Each run of dates without any record between two dates on which a store has one.
+
+    A store's dates are packed into bit masks of 64 days before the shuffle. Only the days that
+    begin or end a run of set bits are unpacked and put in order.
+    """
+    day, present = F.unix_date("date"), F.col("present")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
+    masks = days.groupBy("store", F.shiftright(day, 6).alias("block")).agg(
+        F.bit_or(own_bit).alias("present")
+    )
+    begins = F.getbit(F.shiftleft(present, 1), "bit") == 0
+    ends = F.getbit(F.shiftrightunsigned(present, 1), "bit") == 0
+    date = F.date_from_unix_date(F.col("block") * 64 + F.col("bit"))
     following = F.lead("date").over(Window.partitionBy("store").orderBy("date"))
+    missing_days = F.datediff("following", "date") - 1
     return (
-        days.select("store", "date")
-        .distinct()
+        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where((F.getbit(present, "bit") == 1) & (begins | ends))
+        .select("store", date.alias("date"), ends.alias("ends_run"))
         .withColumn("following", following)
+        .where(F.col("ends_run") & (missing_days > 0))
         .select(
             "store",
             F.date_add("date", 1).alias("gap_start"),
             F.date_sub("following", 1).alias("gap_end"),
-            (F.datediff("following", "date") - 1).alias("missing_days"),
+            missing_days.alias("missing_days"),
         )
-        .where(F.col("missing_days") > 0)
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepanel.functions import ColumnOrName
+from storepanel.functions.numeric import constant_array
 from storepanel.session import shuffle_partitions
 from storepanel.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def top_n(
     if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:
-        ranked = row_numbers(rows, order, name, by)
+        ranked = row_numbers(rows, by, order, name)
     return ranked.where(F.col(name) <= n).withColumn(name, F.col(name).cast("int"))
 
 
@@ -31,10 +32,28 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], sequence_by: Sequence[st
     return top_n(rows, key, newest_first, 1, "_age").drop("_age")
 
 
+def global_ranks(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number the whole table from 1 in ``order`` without moving it to one task.
+
+    The rows are sorted in ranges, numbered within each, and shifted by the sizes of those before.
+    """
+    # Range bounds come from a sample, so the sorted rows are stored before they are used twice.
+    located = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(located))
+    sizes = ranges.groupBy("_range").agg(F.count("*"), F.min("_id")).collect()
+
+    shifts, earlier = {}, 0
+    for number, size, first_id in sorted(sizes):
+        shifts[number] = earlier + 1 - first_id
+        earlier += size
+    shift = constant_array([shifts.get(n, 0) for n in range(max(shifts, default=0) + 1)], "bigint")
+    return ranges.select(*rows.columns, (F.col("_id") + F.get(shift, "_range")).alias(name))
+
+
 def row_numbers(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
-    """Number all rows from 1 in ``order``, within each ``by`` group or over the whole table.
+    """Number all rows of each group from 1 in ``order``.
 
     A plain window would sort each group in one task. Here the rows are cut into ranges of equal
     size, numbered within each range, and shifted by their group's rows in earlier ranges. The

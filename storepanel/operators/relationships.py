@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storepanel.functions.dates import iso_weekday
 from storepanel.functions.numeric import mean_where, percent_change
 from storepanel.functions.retail import is_set, promo2_is_running, promo2_schedule
-from storepanel.operators.distribution import cumulative_counts, value_counts
+from storepanel.operators.distribution import mean_ranks
 from storepanel.operators.joins import lookup
 from storepanel.operators.panel import join_by_store, trading_days, with_attributes
 from storepanel.sources.scratch import materialize
@@ -21,28 +21,6 @@ def distance_sales_points(days: DataFrame, stores: DataFrame) -> DataFrame:
     return points.select("record_id", "store", *attributes, "sales")
 
 
-def with_mean_ranks(rows: DataFrame, columns: list[str], by: str) -> DataFrame:
-    """Add ``<column>_rank`` within each group, equal values sharing their mean rank.
-
-    Ranks are worked out on the distinct values and looked up, so the rows are never sorted.
-    Rows with a missing value or group are dropped.
-    """
-    numbers = [F.col(column).cast("double") for column in columns]
-    stacked = rows.select(by, *numbers).unpivot(by, columns, "column", "number")
-    groups = [by, "column"]
-    ranks = materialize(
-        cumulative_counts(value_counts(stacked, "number", groups), groups).select(
-            *groups, "value", (F.col("below") + (F.col("copies") + 1) / 2).alias("rank")
-        )
-    )
-    for column, number in zip(columns, numbers):
-        column_ranks = ranks.where(F.col("column") == column).select(
-            by, F.col("value").alias("_value"), F.col("rank").alias(f"{column}_rank")
-        )
-        rows = lookup(rows.withColumn("_value", number), column_ranks, [by, "_value"])
-    return rows.drop("_value")
-
-
 def _varies(column: str) -> Column:
     """Aggregate: whether there are two distinct values, which a computed variance cannot tell."""
     return F.min(column) < F.max(column)
@@ -55,20 +33,60 @@ def _correlation(x: str, y: str) -> Column:
 
 
 def distance_sales_correlation(days: DataFrame, stores: DataFrame) -> DataFrame:
-    """Per store type: Pearson's and Spearman's correlation of competitor distance and sales."""
-    points = distance_sales_points(days, stores)
+    """Per store type: Pearson's and Spearman's correlation of competitor distance and sales.
+
+    Ranks are worked out on the distinct values and looked up, so the records are never sorted.
+    A store has one distance, so its records then reduce to the moments of their sales and ranks.
+    """
+    points = distance_sales_points(days, stores).withColumn("sales", F.col("sales").cast("double"))
+    moments = [
+        figure(column).alias(f"{name}_{column}")
+        for column in ("sales", "sales_rank")
+        for name, figure in {"mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}.items()
+    ]
+    per_store = materialize(
+        _with_rank(points, "sales")
+        .groupBy("store")
+        .agg(F.count("*").alias("records"), *moments)
+        .join(stores.select("store", "store_type", "competition_distance"), "store")
+        .withColumnRenamed("competition_distance", "distance")
+    )
+    ranked = _with_rank(per_store, "distance", F.col("records"))
+
+    def weighted_mean(value: Column) -> Column:
+        return F.sum(value * F.col("records")) / F.sum("records")
+
+    def correlation(x: str, y: str) -> Column:
+        dx, dy = (F.col(column) - F.col(f"centre_{column}") for column in (x, f"mean_{y}"))
+        spread = F.sqrt(weighted_mean(dx * dx) * weighted_mean(dy * dy + F.col(f"var_{y}")))
+        both_vary = _varies(x) & (F.min(f"min_{y}") < F.max(f"max_{y}"))
+        return F.when(both_vary, F.try_divide(weighted_mean(dx * dy), spread))
+
+    centres = ranked.groupBy("store_type").agg(
+        *(
+            weighted_mean(F.col(column)).alias(f"centre_{column}")
+            for column in ("distance", "distance_rank", "mean_sales", "mean_sales_rank")
+        )
+    )
     return (
-        with_mean_ranks(points, ["competition_distance", "sales"], "store_type")
+        lookup(ranked, materialize(centres), ["store_type"], spread_by=["store"])
         .groupBy("store_type")
         .agg(
-            F.count("*").alias("records"),
-            F.count_distinct("store").alias("store_count"),
-            _correlation("competition_distance", "sales").alias("linear_correlation"),
-            _correlation("competition_distance_rank", "sales_rank").alias("rank_correlation"),
+            F.sum("records").alias("records"),
+            F.count("*").alias("store_count"),
+            correlation("distance", "sales").alias("linear_correlation"),
+            correlation("distance_rank", "sales_rank").alias("rank_correlation"),
         )
     )
 
 
+def _with_rank(rows: DataFrame, column: str, weight: Column | None = None) -> DataFrame:
+    """Add ``<column>_rank`` within the store type, equal values sharing their mean rank."""
+    ranks = mean_ranks(rows, column, ["store_type"], weight)
+    named = materialize(ranks.withColumnRenamed("rank", f"{column}_rank"))
+    return lookup(rows, named, ["store_type", column], spread_by=["store"])
+
+
 def sales_customers_fit(days: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store type: the least-squares line of sales on customers, and the mean basket."""
     counted = trading_days(days).where(F.isnotnull("customers"))
@@ -131,11 +149,17 @@ def seasonal_profiles(days: DataFrame, stores: DataFrame) -> DataFrame:
     store_mean = F.sum("total").over(season) / F.sum("records").over(season)
     return (
         trading_days(days)
-        .select("store", "sales", iso_weekday().alias("weekly"), F.month("date").alias("yearly"))
-        .unpivot(["store", "sales"], ["weekly", "yearly"], "season", "slot")
-        .groupBy("store", "season", "slot")
+        .select("store", "sales", iso_weekday().alias("weekday"), F.month("date").alias("month"))
+        .groupingSets([["store", "weekday"], ["store", "month"]], "store", "weekday", "month")
         .agg(F.count("*").alias("records"), F.sum(F.col("sales").cast("double")).alias("total"))
-        .join(stores, "store", "left_semi")
-        .withColumns({"mean_sales": mean_sales, "sales_index": F.try_divide(mean_sales, store_mean)})
-        .drop("total")
+        .join(stores.select("store"), "store")
+        .withColumn("season", F.when(F.isnull("month"), "weekly").otherwise("yearly"))
+        .select(
+            "store",
+            "season",
+            F.coalesce("weekday", "month").alias("slot"),
+            "records",
+            mean_sales.alias("mean_sales"),
+            F.try_divide(mean_sales, store_mean).alias("sales_index"),
+        )
     )

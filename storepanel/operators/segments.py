@@ -57,7 +57,7 @@ def _cluster_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     spread = points.agg(F.sum(F.col("stores") * _squared_distance([0.0, 0.0]))).first()[0]
     runs = []
     for attempt in range(ATTEMPTS):
-        kmeans = KMeans(k=k, seed=seed + attempt, weightCol="stores", maxIter=300, tol=1e-6)
+        kmeans = KMeans(k=k, seed=seed + attempt, weightCol="stores", maxIter=300)
         runs.append(kmeans.fit(vectors))
         if _filled_clusters(runs[-1]) == k and runs[-1].summary.trainingCost <= spread / 2:
             break

@@ -35,7 +35,7 @@ def last_records(
 
 def numbered_series(days: DataFrame, stores: DataFrame) -> DataFrame:
     """All records with their store's ``day_number``, sorted by store and time."""
-    return row_numbers(listed(days, stores), TIME_ORDER, "day_number", by=["store"])
+    return row_numbers(listed(days, stores), ["store"], TIME_ORDER, "day_number")
 
 
 def random_store_records(days: DataFrame, stores: DataFrame, seed: int) -> DataFrame:

@@ -73,8 +73,6 @@ def load(
     tag: str = "",
 ) -> DataFrame:
     """Store the rejected lines and then the table, whose presence therefore marks a whole load."""
-    # Deliveries range from a few lines to whole histories; rebalancing evens out the output files.
     with cached(parsed):
-        quarantine = csv_records.rejected(parsed).hint("rebalance")
-        output.table(f"{name}_quarantine").replace(quarantine, tag)
-        return output.table(name).replace(to_table(parsed).hint("rebalance"), tag)
+        output.table(f"{name}_quarantine").replace(csv_records.rejected(parsed), tag)
+        return output.table(name).replace(to_table(parsed), tag)

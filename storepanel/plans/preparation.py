@@ -31,7 +31,7 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's first five records, with its row and column count."""
-    return panel.preview(panel.build_panel(*read_days_and_stores(spark, data_dir)), ["record_id"])
+    return panel.preview(panel.build_panel(*read_days_and_stores(spark, data_dir)), "record_id")
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepanel.operators import impact, panel, quality, rollups, series, summaries
-from storepanel.operators.ranking import row_numbers
+from storepanel.operators.ranking import global_ranks
 from storepanel.plans import ingestion
 from storepanel.session import run_together
 from storepanel.sources import csv_records
@@ -50,7 +50,7 @@ def exploration_report(
 
 def _numbered_records(parsed: DataFrame) -> DataFrame:
     """The accepted sales lines as daily records, numbered from 0 by delivery and line."""
-    numbered = row_numbers(csv_records.accepted(parsed), ["file_id", "file_name", "position"], "place")
+    numbered = global_ranks(csv_records.accepted(parsed), ["file_id", "file_name", "position"], "place")
     return pad_to(numbered.withColumn("record_id", F.col("place") - 1), STORE_DAYS)
 
 

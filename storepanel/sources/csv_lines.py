@@ -6,6 +6,9 @@ parsed by header name in :mod:`storepanel.sources.csv_records`.
 
 A lines table has the columns ``file_id, file_name, header, position, line``. ``position`` orders
 the lines of a file. Empty lines are skipped, and a file's first other line is its header.
+
+A small file is read whole, which brings its header along for free. A large or compressed one is
+read line by line, so that many tasks share it, and its header is looked up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +16,6 @@ from pyspark.sql import functions as F
 
 from storepanel.functions.csv import split_fields, unquote
 from storepanel.operators.joins import lookup
-from storepanel.operators.ranking import top_n
 from storepanel.session import shuffle_partitions
 from storepanel.sources.filesystem import SharedPath
 from storepanel.sources.inputs import input_path, read_input
@@ -24,9 +26,16 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A file called "17__sales.csv" is delivery 17 of "sales.csv".
 DELIVERY_PREFIX = r"^(-?[0-9]+)__"
 
+# The endings by which Spark recognizes a compressed text file.
+COMPRESSED_SUFFIX = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
+WHOLE_FILE_BYTES = 8 * 2**20
+
 # The lines of an archived file are dealt out to tasks in blocks of this many.
 LINES_PER_BLOCK = 2_000
 
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def delivery_location(spark: SparkSession, data_dir: str, name: str) -> str:
     """The folder ``<data_dir>/<name>`` of CSV files or, without one, the archive of that name."""
@@ -42,80 +51,123 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return folder_lines(spark, location)
 
 
+def archive_lines(files: DataFrame) -> DataFrame:
+    """The lines of an archive that holds each file's text, of any length, as ``content``."""
+    partitions = shuffle_partitions(files.sparkSession)
+    return _block_lines(_blocks(files).repartition(partitions, "file_id", "block"))
+
+
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file or a folder of them. Large files are split across tasks."""
-    return attach_headers(_located(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+    """The lines of a CSV file or a folder of them."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    lines = _small_file_lines(_small_files(files))
+    if files.where(_is_large()).isEmpty():
+        return lines
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.union(_large_file_lines(text.where(_is_large())))
+
+
+def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The files of a folder as they land; give each batch to :func:`batch_lines`."""
+    files = spark.readStream.load(
+        folder, "binaryFile", BINARY_FILE, recursiveFileLookup=True, **options
+    )
+    large = files.where(_is_large()).select(F.col("path").alias("large_path"))
+    return _small_files(files).unionByName(large, allowMissingColumns=True)
 
 
-def stream_folder_text(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The text of files as they land in a folder; give each batch to :func:`attach_headers`."""
-    reader = spark.readStream.options(**options)
-    return _located(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+def batch_lines(files: DataFrame) -> DataFrame:
+    """The lines of one batch of :func:`stream_files`."""
+    lines = _small_file_lines(files)
+    # Only the names of this batch's large files are collected; Spark lists them the same way.
+    large = [row.large_path for row in files.select("large_path").dropna().collect()]
+    if not large:
+        return lines
+    text = files.sparkSession.read.text(list(map(_escape_pattern, large)), lineSep="\n")
+    return lines.union(_large_file_lines(text))
 
 
-def attach_headers(text: DataFrame) -> DataFrame:
-    """Turn the raw text of whole files into a lines table.
+def _is_large() -> Column:
+    compressed = F.col("_metadata.file_name").rlike(COMPRESSED_SUFFIX)
+    return compressed | (F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
 
-    A file without a delivery number in its name takes its modification time, in milliseconds,
-    as its ``file_id``, which orders files by arrival just the same.
-    """
-    position = F.struct("block", F.monotonically_increasing_id().alias("index"))
-    line = F.regexp_replace("value", r"\r\z", "")
-    lines = (
-        text.select("file", position.alias("position"), line.alias("line"))
-        .where(F.col("line") != "")
-        .withColumn("path", F.col("file.file_path"))
-    )
 
-    name = F.url_decode(F.replace("file.file_name", F.lit("+"), F.lit("%2B")))
+def _identity() -> list[Column]:
+    """``file_id`` and ``file_name`` of the file being read.
+
+    A file without a delivery number in its name takes its modification time in milliseconds,
+    which orders files by arrival just the same.
+    """
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     number = F.regexp_extract(name, DELIVERY_PREFIX, 1).try_cast("long")
-    headers = materialize(
-        top_n(lines, ["path"], ["position"], 1).select(
-            "path",
-            F.coalesce(number, F.unix_millis("file.file_modification_time")).alias("file_id"),
-            F.regexp_replace(name, DELIVERY_PREFIX, "").alias("file_name"),
-            _header_names(F.col("line")).alias("header"),
-            F.struct("position", "line").alias("header_line"),
-        )
-    )
-    return (
-        lookup(lines, headers, ["path"], spread_by=["position"])
-        .where(F.struct("position", "line") != F.col("header_line"))
-        .select("file_id", "file_name", "header", "position", "line")
-    )
+    return [
+        F.coalesce(number, F.unix_millis("_metadata.file_modification_time")).alias("file_id"),
+        F.regexp_replace(name, DELIVERY_PREFIX, "").alias("file_name"),
+    ]
 
 
-def archive_lines(files: DataFrame) -> DataFrame:
-    """The lines table of an archive that holds each file's whole text as ``content``."""
+def _small_files(files: DataFrame) -> DataFrame:
+    return files.where(~_is_large()).select(*_identity(), F.col("content").cast("string"))
+
+
+def _small_file_lines(files: DataFrame) -> DataFrame:
+    """Spark gives a task only a few dozen files however small; merged tasks write fewer files."""
+    spark = files.sparkSession
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return _block_lines(_blocks(files.coalesce(tasks)))
+
+
+def _blocks(files: DataFrame) -> DataFrame:
+    """Per file: its header, with each numbered block of its data lines."""
     text = F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "")
     lines = F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
     blocks = F.transform(
         F.sequence(F.lit(2), F.size("lines"), F.lit(LINES_PER_BLOCK)),
         lambda start: F.slice("lines", start, LINES_PER_BLOCK),
     )
-    file = ["file_id", "file_name"]
-    return (
-        files.select(*file, lines.alias("lines"))
-        .select(
-            *file,
-            _header_names(F.get("lines", 0)).alias("header"),
-            F.posexplode(F.when(F.size("lines") > 1, blocks)).alias("block", "block_lines"),
-        )
-        .repartition(shuffle_partitions(files.sparkSession), "file_id", "block")
-        .select(*file, "header", "block", F.posexplode("block_lines").alias("index", "line"))
-        .select(*file, "header", F.struct("block", "index").alias("position"), "line")
+    return files.select("file_id", "file_name", lines.alias("lines")).select(
+        "file_id",
+        "file_name",
+        _header_names(F.get("lines", 0)).alias("header"),
+        F.posexplode(F.when(F.size("lines") > 1, blocks)).alias("block", "block_lines"),
+    )
+
+
+def _block_lines(blocks: DataFrame) -> DataFrame:
+    return blocks.select("*", F.posexplode("block_lines").alias("index", "line")).select(
+        "file_id", "file_name", "header", F.struct("block", "index").alias("position"), "line"
     )
 
 
-def _located(text: DataFrame) -> DataFrame:
-    """Lines of text with the file and the split of it that they come from."""
-    about = ("file_path", "file_name", "file_modification_time")
-    return text.select(
-        "value",
-        F.struct(*(f"_metadata.{field}" for field in about)).alias("file"),
+def _large_file_lines(text: DataFrame) -> DataFrame:
+    position = F.struct(
         F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("index"),
+    )
+    lines = text.select(
+        "_metadata",
+        F.col("_metadata.file_path").alias("path"),
+        position.alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    ).where(F.col("line") != "")
+
+    located = F.struct("position", "line")
+    headers = materialize(
+        lines.groupBy("path")
+        .agg(F.min(located).alias("first"), F.any_value("_metadata").alias("_metadata"))
+        .select("path", "first", *_identity(), _header_names(F.col("first.line")).alias("header"))
+    )
+    return (
+        lookup(lines, headers, ["path"], spread_by=["position"])
+        .where(located != F.col("first"))
+        .select("file_id", "file_name", "header", "position", "line")
     )
 
 
 def _header_names(line: Column) -> Column:
     return F.transform(split_fields(line), unquote)
+
+
+def _escape_pattern(path: str) -> str:
+    """Keep Spark from taking brackets and the like in a file name for a pattern."""
+    return "".join(f"\\{letter}" if letter in "*?[]{}\\" else letter for letter in path)

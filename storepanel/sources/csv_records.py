@@ -1,13 +1,12 @@
 """Typed records from the lines of delivered CSV files, and the reasons for rejecting the rest."""
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepanel.functions.csv import is_missing, read_value, split_fields, unquote
+from storepanel.functions.numeric import any_of
 from storepanel.operators.ranking import latest_per_key
 from storepanel.sources.csv_lines import folder_lines, read_deliveries
 from storepanel.sources.schemas import STORE_ATTRIBUTES, STORE_DAYS, STORES
@@ -68,8 +67,8 @@ def parse(lines: DataFrame, layout: Layout) -> DataFrame:
     keyless = [F.isnull(column) for column in layout.required]
     reason = (
         F.when(F.size("_fields") != F.size("header"), "bad_field_count")
-        .when(reduce(operator.or_, unreadable), "bad_value")
-        .when(reduce(operator.or_, keyless), "missing_key")
+        .when(any_of(unreadable), "bad_value")
+        .when(any_of(keyless), "missing_key")
     )
     rejected_line = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
     return (

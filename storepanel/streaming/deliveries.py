@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from storepanel.functions.retail import is_set
 from storepanel.sources import csv_records
-from storepanel.sources.csv_lines import attach_headers, stream_folder_text
+from storepanel.sources.csv_lines import batch_lines, stream_files
+from storepanel.sources.csv_records import SALES_LAYOUT
 from storepanel.sources.scratch import cached
 from storepanel.sources.tables import OutputFolder
 from storepanel.streaming.runner import Pace, keep_current
@@ -23,16 +24,16 @@ def stream_sales_files(
         output.table, ("streamed_sales", "streamed_sales_quarantine", "daily_totals")
     )
 
-    def load(text: DataFrame, tag: str) -> None:
-        with cached(csv_records.parse(attach_headers(text), csv_records.SALES_LAYOUT)) as parsed:
+    def load(files: DataFrame, tag: str) -> None:
+        with cached(files), cached(csv_records.parse(batch_lines(files), SALES_LAYOUT)) as parsed:
             records = csv_records.sales_records(parsed)
-            quarantine.append(csv_records.rejected(parsed).hint("rebalance"), tag)
-            sales.append(records.hint("rebalance"), tag)
+            quarantine.append(csv_records.rejected(parsed), tag)
+            sales.append(records, tag)
             added = _daily_totals(records)
             totals.replace(_add(totals.read(), added) if totals.exists() else added, tag)
 
-    text = stream_folder_text(spark, f"{data_dir}/sales_files", **pace.source_options)
-    return keep_current(totals, text, load, pace)
+    landing = stream_files(spark, f"{data_dir}/sales_files", **pace.source_options)
+    return keep_current(totals, landing, load, pace)
 
 
 def _daily_totals(records: DataFrame) -> DataFrame:

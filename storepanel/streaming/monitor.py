@@ -8,7 +8,6 @@ from storepanel.functions.dates import week_start
 from storepanel.functions.numeric import smape_term
 from storepanel.operators.joins import lookup
 from storepanel.sources.inputs import stream_input
-from storepanel.sources.scratch import cached
 from storepanel.sources.tables import OutputFolder
 from storepanel.streaming.runner import Pace, keep_current
 
@@ -19,22 +18,20 @@ def stream_smape_monitor(
     """Keep ``weekly_smape`` current, scoring each estimate against each record of its store-day.
 
     Either side may come first and neither expires, so a stream-to-stream join would hold every
-    row in executor state for ever. The figures seen so far are kept in the table ``seen_figures``
-    instead, equal ones as one row with a count, and a batch scores only the pairs that it completes.
+    row in executor state for ever. The figures are appended to the table ``seen_figures`` instead,
+    and a batch scores only the pairs that it completes.
     """
     output = OutputFolder(spark, output_dir)
     weekly, seen = output.table("weekly_smape"), output.table("seen_figures")
 
     def update(batch: DataFrame, tag: str) -> None:
-        with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))) as new:
-            if seen.exists():
-                old = seen.read()
-                scores = _scores(new, new.union(old)).union(_scores(old, new)).union(weekly.read())
-            else:
-                scores = _scores(new, new)
-            # The scores go first: a repeated batch must not find itself among the figures seen.
-            weekly.replace(scoring.pooled(scores, ["issuer", "week_start"]), tag)
-            seen.append(new, tag)
+        seen.append(batch.withColumn("batch", F.lit(tag)), tag)
+        so_far = seen.read()
+        new, old = so_far.where(F.col("batch") == tag), so_far.where(F.col("batch") != tag)
+        scores = _scores(actuals_in=new, estimates_in=so_far)
+        if weekly.exists():
+            scores = scores.union(_scores(actuals_in=old, estimates_in=new)).union(weekly.read())
+        weekly.replace(scoring.pooled(scores, ["issuer", "week_start"]), tag)
 
     days = stream_input(spark, data_dir, "store_days", **pace.source_options)
     estimates = stream_input(spark, data_dir, "sales_estimates", **pace.source_options)
@@ -46,16 +43,22 @@ def stream_smape_monitor(
     return keep_current(weekly, figures, update, pace)
 
 
-def _scores(with_actuals: DataFrame, with_estimates: DataFrame) -> DataFrame:
-    """The error of each distinct estimate against each distinct sales figure of its store-day."""
+def _scores(actuals_in: DataFrame, estimates_in: DataFrame) -> DataFrame:
+    """The error of each distinct estimate against each distinct sales figure of its store-day.
+
+    Equal figures are counted first, so repeats multiply a weight and not the rows of the join.
+    """
     key = ["store", "date"]
-    estimates = with_estimates.where(F.isnotnull("issuer")).select(
-        *key, "issuer", "estimate", F.col("copies").alias("estimates")
+    guesses = estimates_in.where(F.isnotnull("issuer"))
+    estimates = guesses.groupBy(*key, "issuer", "estimate").agg(F.count("*").alias("estimates"))
+    actuals = (
+        scoring.within_dates_of(actuals_in.where(F.isnotnull("sales")), guesses)
+        .groupBy(*key, "sales")
+        .agg(F.count("*").alias("records"))
     )
-    actuals = with_actuals.where(F.isnull("issuer")).select(*key, "sales", "copies")
-    return lookup(scoring.within_dates_of(actuals, estimates), estimates, key).select(
+    return lookup(actuals, estimates, key, spread_by=["sales"]).select(
         "issuer",
         week_start().alias("week_start"),
-        (F.col("copies") * F.col("estimates")).alias("scored"),
+        (F.col("records") * F.col("estimates")).alias("scored"),
         smape_term("sales", "estimate").alias("smape"),
     )

@@ -57,5 +57,6 @@ def stream_sales_peaks(
         "report_id", "record_id", "store", "date", "sales", "promo", "store_type", "remark"
     )
     path = f"{output.path}/peak_alerts"
-    run(alerts.writeStream.format("parquet").option("path", path), f"{path}/_checkpoint", pace)
+    writer = alerts.writeStream.format("parquet").option("path", path)
+    run(spark, writer, f"{path}/_checkpoint", pace)
     return spark.read.schema(alerts.schema).parquet(path)

@@ -3,11 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from storepanel.session import session_settings
 from storepanel.sources.tables import Table
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,10 +28,14 @@ class Pace:
         return {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
 
 
-def run(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
+def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     """Run a query from its checkpoint until it ends."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    # By default Spark looks up a batch's files with one task per file, which outlasts reading small
+    # ones. The query keeps a copy of the settings that it starts with.
+    listing_tasks = {LISTING_PARALLELISM: str(4 * spark.sparkContext.defaultParallelism)}
+    with session_settings(spark, listing_tasks):
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -50,7 +57,7 @@ def keep_current(
     writer = stream.writeStream.outputMode(mode).foreachBatch(
         lambda batch, number: update(batch, f"batch{number}")
     )
-    run(writer, f"{table.path}/_checkpoint", pace)
+    run(table.spark, writer, f"{table.path}/_checkpoint", pace)
     if not table.exists():
         update(table.spark.createDataFrame([], stream.schema), "")
     return table.read()

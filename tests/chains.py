@@ -174,7 +174,7 @@ def _files(rng, prefix, values, lines):
         start = rng.choice(["", "", "\N{BYTE ORDER MARK}", ending])
         contents.append(start + ending.join([header, *body]) + rng.choice(["", ending]))
     files = [
-        {"file_name": f"{prefix} +{number}%.csv", "content": content}
+        {"file_name": f"{prefix} +[{number}]%.csv", "content": content}
         for number, content in enumerate(contents)
     ]
     return numbered(files + files[-1:], "file_id")

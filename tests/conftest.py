@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from storepanel.session import build_session
+from storepanel.session import build_session, session_settings
 from tests import chains
-from tests.support import session_settings, write_inputs
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")

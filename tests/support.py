@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
 import datetime
+import io
 import math
-from contextlib import contextmanager
+import statistics
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -67,6 +69,11 @@ def land(folder, name, files):
     return str(folder)
 
 
+def median_file_size(files):
+    """A size limit that makes about half of the files small and half large."""
+    return int(statistics.median(len((file["content"] or "").encode()) for file in files))
+
+
 def run_sql(data_dir, statement):
     """The result of one of the library's SQL definitions, computed by DuckDB."""
     with duckdb.connect() as connection:
@@ -102,20 +109,14 @@ def assert_same_rows(actual, expected):
                 assert left == right, (got, wanted)
 
 
-def stored(spark, folder, name):
-    return Table(spark, f"{folder}/{name}")
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def stored(spark, folder, name):
+    return Table(spark, f"{folder}/{name}")
 
 
 class Stopped(Exception):

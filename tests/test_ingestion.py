@@ -1,20 +1,23 @@
 """Loading folders of CSV files. The corrupted lines are made up for the tests."""
 
+import gzip
 import os
 
 import pytest
 
 from storepanel.plans import ingestion
 from storepanel.plans.report import exploration_report
-from storepanel.sources import csv_records
+from storepanel.session import session_settings
+from storepanel.sources import csv_lines, csv_records
 from tests.support import (
     Stopped,
     assert_same_rows,
     date,
     land,
+    median_file_size,
     numbered,
+    physical_plan,
     run_sql,
-    session_settings,
     stop_before_commit,
     stored,
     tuples,
@@ -55,11 +58,29 @@ def test_each_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
         ]
 
 
-def test_files_split_across_tasks_load_like_the_archive(spark, landed_dir, odd_dir, without_broadcasts):
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert_same_rows(ingestion.read_sales_csv(spark, landed_dir), run_sql(odd_dir, "loaded_sales"))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        assert_same_rows(ingestion.read_stores_csv(spark, landed_dir), run_sql(odd_dir, "loaded_stores"))
+@pytest.mark.parametrize(
+    ("job", "files", "statement"),
+    [
+        (ingestion.read_sales_csv, "sales_files", "loaded_sales"),
+        (ingestion.read_stores_csv, "store_files", "loaded_stores"),
+    ],
+)
+def test_large_files_are_split_across_tasks(
+    spark, landed_dir, odd_dir, odd_tables, without_broadcasts, monkeypatch, job, files, statement
+):
+    size = median_file_size(odd_tables[files])
+    monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", size)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(size // 3)}):
+        loaded = job(spark, landed_dir)
+        assert "Scan text" in physical_plan(loaded)
+        assert_same_rows(loaded, run_sql(odd_dir, statement))
+
+
+def test_compressed_files_are_read(spark, tmp_path):
+    text = "\N{BYTE ORDER MARK}Store,Date,Sales\n1,2013-01-01,5\n"
+    (tmp_path / "3__sales.csv.gz").write_bytes(gzip.compress(text.encode()))
+    [record] = csv_records.read_sales_csv(spark, str(tmp_path)).collect()
+    assert record[:4] == (3, 1, date("2013-01-01"), 5)
 
 
 def test_unnumbered_files_are_ordered_by_modification_time(spark, tmp_path):

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepanel.operators.joins import fits_broadcast, hot_keys, lookup
-from tests.support import assert_same_rows, session_settings
+from storepanel.session import session_settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture

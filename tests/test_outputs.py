@@ -6,13 +6,13 @@ import pyarrow.parquet as pq
 
 from storepanel import cli
 from storepanel.plans import competition, preparation, store_series
+from storepanel.session import session_settings
 from tests.chains import HOT_STORE, UNLISTED, WITHOUT_RECORDS
 from tests.support import (
     assert_same_rows,
     date,
     numbered,
     run_sql,
-    session_settings,
     stored,
     tuples,
     write_inputs,

@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from storepanel.operators.ranking import row_numbers, top_n
-from tests.support import assert_same_rows, session_settings
+from storepanel.operators.ranking import global_ranks, row_numbers, top_n
+from storepanel.session import session_settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -16,15 +17,19 @@ def rows(spark):
         yield spark.range(6_000).withColumns({"group": group, "score": score})
 
 
-@pytest.mark.parametrize("by", [[], ["group"]])
-def test_row_numbers_equal_those_of_a_single_window(rows, by):
+def test_numbers_equal_those_of_a_single_window(rows):
     order = [F.desc_nulls_last("score"), "id"]
-    plain = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long")
-    assert_same_rows(row_numbers(rows, order, "place", by), rows.withColumn("place", plain))
+
+    def plain(*by):
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return rows.withColumn("place", place.cast("long"))
+
+    assert_same_rows(global_ranks(rows, order, "place"), plain())
+    assert_same_rows(row_numbers(rows, ["group"], order, "place"), plain("group"))
 
 
 def test_numbered_rows_come_out_sorted_in_even_partitions(rows):
-    result = row_numbers(rows.dropna(), ["score", "id"], "place", ["group"])
+    result = row_numbers(rows.dropna(), ["group"], ["score", "id"], "place")
     located = result.select("group", "place", F.spark_partition_id().alias("task")).collect()
     assert located == sorted(located)
     tasks = [row.task for row in located]

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from storepanel.sources import csv_lines
 from storepanel.streaming import activity, deliveries, monitor, reports
 from storepanel.streaming.runner import Pace
 from tests.support import (
     assert_same_rows,
     deliver,
     land,
+    median_file_size,
     run_sql,
     stop_before_commit,
     stored,
@@ -60,6 +62,7 @@ def test_in_several_runs_with_a_stop(
 
 def test_each_landed_file_counts_once_across_stops(spark, odd_dir, odd_tables, tmp_path, monkeypatch):
     files, output = odd_tables["sales_files"], f"{tmp_path}/out"
+    monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", median_file_size(files))
     data_dir = land(tmp_path, "sales_files", [])
     assert deliveries.stream_sales_files(spark, data_dir, output).isEmpty()
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepanel.plans import preparation
+from storepanel.session import session_settings
 from storepanel.sources import tables
 from storepanel.sources.inputs import fingerprint
 from storepanel.sources.schemas import STORES, SchemaError, conform
@@ -14,7 +15,6 @@ from storepanel.sources.tables import Table
 from tests.support import (
     Stopped,
     frame,
-    session_settings,
     stop_before_commit,
     stored,
     tuples,
