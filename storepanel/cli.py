@@ -27,7 +27,7 @@ MODEL_MODULES = (forecasts, evaluation)
 STREAM_MODULES = (deliveries, reports, activity, monitor)
 
 # How an option's text becomes the value of a job parameter of each type.
-OPTION_TYPES = {int: int, datetime.date: datetime.date.fromisoformat}
+OPTION_TYPES = {int: int, int | None: int, str: str, datetime.date: datetime.date.fromisoformat}
 
 
 def jobs() -> dict[str, Callable]:
@@ -44,7 +44,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of its number and date parameters."""
+    """One subcommand per job, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="storepanel", description="Run a store sales job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -63,12 +63,14 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--interval", help='keep running and poll, e.g. "5 minutes"')
         for parameter in parameters.values():
-            if parameter.annotation in OPTION_TYPES:
+            if parameter.annotation in OPTION_TYPES and not parameter.name.endswith("_dir"):
+                required = parameter.default is parameter.empty
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     type=OPTION_TYPES[parameter.annotation],
                     default=parameter.default,
-                    help="default: %(default)s",
+                    required=required,
+                    help=None if required else "default: %(default)s",
                 )
     return parser
 

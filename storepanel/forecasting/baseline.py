@@ -105,9 +105,9 @@ def predict(days: DataFrame, models: DataFrame, coverage: float = 0.8) -> DataFr
     - ``yearly``: what the time of year adds to those two;
     - ``event_effect``: what promotions, holidays and the competitor add to all three.
     """
-    widest = Setting(*models.agg(*(F.zeroifnull(F.max(name)) for name in Setting._fields)).first())
+    yearly_terms = models.agg(F.max("yearly_terms")).first()[0] or 0
     rows = join_by_store(days, models).withColumns(day_events() | calendar_events())
-    rows = rows.withColumns(_log_parts(widest))
+    rows = rows.withColumns(_log_parts(yearly_terms))
     trend = F.col("_trend")
     seasonal = trend + F.col("_weekly") + F.col("_yearly")
     total = seasonal + F.col("_events")
@@ -144,22 +144,24 @@ def _sales(log_sales: Column) -> Column:
     return F.greatest(F.expm1(log_sales), F.lit(0.0))
 
 
-def _log_parts(widest: Setting) -> dict[str, Column]:
+def _log_parts(yearly_terms: int) -> dict[str, Column]:
     """The model's four terms on the log scale, mirroring the design in ``baseline_fit``.
 
-    The sums are written out up to the ``widest`` setting, which keeps them in generated code.
+    The many harmonics are written out, which compiles them. The few bends use array functions:
+    written out too, they would grow the generated method past the size that the JVM optimizes.
     """
     day = F.unix_date("date")
     ahead = F.least(day - F.col("last_day"), F.lit(EXTRAPOLATION_DAYS))
     years = F.greatest(ahead / DAYS_PER_YEAR, -F.col("span"))
-    ramps = [F.least(years - F.get("knots", knot), F.lit(0.0)) for knot in range(widest.changepoints)]
+    bends = F.zip_with("bends", "knots", lambda bend, knot: bend * F.least(years - knot, F.lit(0)))
+    growth = F.aggregate(bends, F.col("slope") * years, lambda total, bend: total + bend)
     harmonics = [
         wave(day * (2 * math.pi * order / DAYS_PER_YEAR))
-        for order in range(1, widest.yearly_terms + 1)
+        for order in range(1, yearly_terms + 1)
         for wave in (F.sin, F.cos)
     ]
     return {
-        "_trend": F.col("level") + F.zeroifnull(F.col("slope") * years) + _dot("bends", ramps),
+        "_trend": F.col("level") + F.zeroifnull(growth),
         "_weekly": F.get("weekly", F.weekday("date")),
         "_yearly": _dot("yearly", harmonics),
         "_events": _dot("events", [F.col(f"is_{event}") for event in EVENTS]),
@@ -167,6 +169,6 @@ def _log_parts(widest: Setting) -> dict[str, Column]:
 
 
 def _dot(coefficients: str, terms: list[Column]) -> Column:
-    """The terms weighted by an array of coefficients; those that a model lacks count as 0."""
-    products = (F.zeroifnull(F.get(coefficients, index)) * term for index, term in enumerate(terms))
-    return sum(products, F.lit(0.0))
+    """The terms weighted by an array of coefficients; 0 for a model without the array."""
+    products = (F.get(coefficients, index) * term for index, term in enumerate(terms))
+    return F.zeroifnull(sum(products, F.lit(0.0)))

@@ -54,8 +54,12 @@ MODEL_SCHEMA = pa.schema(
 
 
 def store_fitter(settings: Sequence[tuple[int, int]]) -> Callable[[pa.Table], pa.Table]:
-    """A function from one store's training days to its model for each of the settings."""
+    """A function from one store's training days to its model for each of the settings.
+
+    Harmonics that only other settings use get coefficients of 0, so all models are scored alike.
+    """
     pairs = [tuple(setting) for setting in settings]
+    most_terms = max(terms for _, terms in pairs)
     flags = [f"is_{event}" for event in EVENTS]
 
     def fit_store(rows: pa.Table) -> pa.Table:
@@ -65,13 +69,16 @@ def store_fitter(settings: Sequence[tuple[int, int]]) -> Callable[[pa.Table], pa
         middle = np.median(log_sales)
         log_sales = np.clip(log_sales, middle - MAX_LOG_SWING, middle + MAX_LOG_SWING)
         events = np.column_stack([rows[flag].to_numpy() for flag in flags])
-        harmonics = yearly_terms(day, max(terms for _, terms in pairs))
+        harmonics = yearly_terms(day, most_terms)
         spread = float(np.median(rows["spread"].to_numpy()))
         models = [
             {"store": rows["store"][0].as_py(), "changepoints": bends, "yearly_terms": terms}
             | _fit(day, log_sales, events, harmonics[:, : 2 * terms], bends, spread)
             for bends, terms in pairs
         ]
+        for model in models:
+            unused = np.zeros(2 * (most_terms - model["yearly_terms"]))
+            model["yearly"] = np.concatenate([model["yearly"], unused])
         return pa.Table.from_pylist(models, MODEL_SCHEMA)
 
     return fit_store

@@ -70,7 +70,7 @@ def smape_by_store(estimates: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def smape_by_lead_time(estimates: DataFrame, days: DataFrame) -> DataFrame:
-    """The error and bias of each issuer by whole weeks ahead. Estimates in hindsight are left out."""
+    """The error and bias of each issuer by whole weeks ahead, leaving out hindsight."""
     lead_days = F.datediff("date", "issued_on")
     return (
         with_actuals(estimates.where(lead_days >= 0), days)
@@ -91,7 +91,8 @@ def store_means(days: DataFrame, stores: DataFrame) -> DataFrame:
     )
     listed = materialize(stores.select("store").join(totals, "store", "left"))
     chain_mean = listed.agg(F.try_divide(F.sum("total"), F.sum("records"))).scalar()
-    return listed.select("store", F.nvl(F.try_divide("total", "records"), chain_mean).alias("forecast"))
+    forecast = F.coalesce(F.try_divide("total", "records"), chain_mean, F.lit(0.0))
+    return listed.select("store", forecast.alias("forecast"))
 
 
 def seasonal_naive_backtest(

@@ -42,6 +42,11 @@ def constant_array(numbers: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), f"array<{kind}>")
 
 
+def merge_lane() -> Column:
+    """An extra group key under which the sketches of very many tasks merge in two steps."""
+    return (F.spark_partition_id() % 256).alias("lane")
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions is."""
     return reduce(operator.or_, conditions)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepanel.functions.numeric import any_of, nan_to_null, round_half_even
+from storepanel.functions.numeric import any_of, merge_lane, nan_to_null, round_half_even
 from storepanel.operators.joins import prefilter
 from storepanel.sources.scratch import materialize
 
@@ -66,12 +66,12 @@ def approx_quartiles(rows: DataFrame, value: str, dimensions: Sequence[str]) ->
     """Sketched quartiles of the whole table and of each label of each dimension, in one pass.
 
     The whole table is dimension ``all`` with label ``all``. Count, minimum and maximum are exact.
-    Each combination of labels gets one sketch, and the reported groups merge those.
+    Each row enters the sketch of its combination of labels, and the reported groups merge those.
     """
     number = F.col(value).cast("double")
     sketches = (
         rows.dropna(subset=value)
-        .groupBy(*dimensions, F.lit("all").alias("all"))
+        .groupBy(*dimensions, F.lit("all").alias("all"), merge_lane())
         .agg(
             F.count("*").alias("count"),
             F.min(number).alias("min"),
@@ -143,7 +143,7 @@ def _position(fraction: float) -> Column:
 
 
 def _holds_a_quartile() -> Column:
-    """True for the bands with a value next to a quartile, and for that of a group without values."""
+    """True for the bands with a value next to a quartile, and in a group without values."""
     first, end = F.col("below_band"), F.col("below_band") + F.col("in_band")
     positions = map(_position, QUARTILES.values())
     return (F.col("count") == 0) | any_of((at > first - 1) & (at < end) for at in positions)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepanel.functions.dates import year_and_month
-from storepanel.operators.joins import lookup
+from storepanel.operators.joins import prefilter
 from storepanel.operators.ranking import latest_per_key
 from storepanel.sources.schemas import STORE_DAYS
 
@@ -54,17 +54,17 @@ def apply_reports(days: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.union(latest.where(~is_withdrawn()).select(*STORE_DAYS))
 
 
-def months_of_records(versions: DataFrame, records: DataFrame) -> DataFrame:
-    """Every store-month in which some version of one of ``records`` lies."""
-    return (
-        versions.select("record_id", "store", *year_and_month())
-        .join(records, "record_id", "left_semi")
-        .select(*STORE_MONTH)
-        .distinct()
-    )
+def touched_months(
+    fresh: DataFrame, days: DataFrame, applied: DataFrame, reports: DataFrame
+) -> DataFrame:
+    """Every store-month in which the export or any report has placed a record in ``fresh``."""
+    place = ["record_id", "store", *year_and_month()]
+    reported = applied.select(place).union(reports.select(place)).distinct()
+    versions = days.select(place).union(reported)
+    return versions.join(fresh.select("record_id"), "record_id").select(*STORE_MONTH).distinct()
 
 
-def within_months(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """The records or reports that lie in the given store-months."""
-    dated = rows.select("*", *year_and_month())
-    return lookup(dated, months, STORE_MONTH, "left_semi", ["record_id"]).select(*rows.columns)
+def narrowed_to_months(days: DataFrame, months: DataFrame) -> DataFrame:
+    """At least the records in the given store-months; just those if that takes no shuffle."""
+    dated = days.select("*", *year_and_month())
+    return prefilter(dated, months, STORE_MONTH).select(*days.columns)

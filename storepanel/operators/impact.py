@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storepanel.functions.dates import year_month_label
 from storepanel.functions.numeric import mean_where, percent_change, round_half_even
 from storepanel.functions.retail import competitor_is_open, days_to_competitor, distance_band
+from storepanel.operators.joins import lookup
 from storepanel.operators.ranking import global_ranks
 from storepanel.sources.scratch import materialize
 
@@ -146,14 +147,16 @@ def impact_vs_peers(months: DataFrame, stores: DataFrame, span: int = MONTHS_PER
 
     Peers are the stores of the same type whose competitor did not arrive while they traded.
     """
-    aligned = _aligned(months, stores)
+    attributes = ["store", "store_type", "competition_distance", "competition_open_since_year"]
+    sales = months.select("store", "year", "month", "mean_sales")
+    aligned = materialize(_aligned(sales, stores.select(*attributes)))
     month = ["store_type", "year", "month"]
-    peers = (
+    peers = materialize(
         aligned.where(~F.col("traded_before"))
         .groupBy(*month)
         .agg(F.avg("mean_sales").alias("peer_sales"))
     )
-    window = _around_opening(aligned, span).join(peers, month, "left")
+    window = lookup(_around_opening(aligned, span), peers, month, "left", spread_by=["store"])
     own = percent_change("mean_sales_before", "mean_sales_after")
     peer = percent_change("peer_sales_before", "peer_sales_after")
     return (
@@ -200,7 +203,7 @@ def impact_by_distance_band(
 
 
 def compare_impacts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per store with a sales impact in either table: ``added``, ``dropped``, ``same``, ``revised``."""
+    """Whether each store's impact was ``added``, ``dropped``, ``revised`` or is the ``same``."""
     before, after = F.col("old_impact_pct"), F.col("new_impact_pct")
     status = (
         F.when(before.isNull(), "added")

@@ -40,21 +40,22 @@ def store_rules() -> dict[str, Column]:
 
 
 def failing_days(days: DataFrame, stores: DataFrame) -> DataFrame:
-    """``record_id`` and the broken ``rules`` of every record that breaks a :func:`day_rules` rule."""
+    """``record_id`` and the broken ``rules`` of every record that breaks any :func:`day_rules`."""
     checked = lookup(days, _repeated_bookings(days), STORE_DAY, "left", spread_by=["record_id"])
     checked = join_by_store(checked, stores.select("store", F.lit(True).alias("_listed")), "left")
     return _failures(checked, "record_id", day_rules())
 
 
 def failing_stores(days: DataFrame, stores: DataFrame) -> DataFrame:
-    """``store`` and the broken ``rules`` of every store that breaks a :func:`store_rules` rule."""
+    """``store`` and the broken ``rules`` of every store that breaks any :func:`store_rules`."""
     reporting = days.select("store").distinct().withColumn("_has_records", F.lit(True))
     return _failures(stores.join(reporting, "store", "left"), "store", store_rules())
 
 
 def _failures(rows: DataFrame, identifier: str, rules: dict[str, Column]) -> DataFrame:
     broken = F.concat_ws(",", *(F.when(condition, name) for name, condition in rules.items()))
-    return rows.where(any_of(rules.values())).select(identifier, F.split(broken, ",").alias("rules"))
+    failing = rows.where(any_of(rules.values()))
+    return failing.select(identifier, F.split(broken, ",").alias("rules"))
 
 
 def count_failures(checked: DataFrame, failures: DataFrame, rules: list[str]) -> DataFrame:

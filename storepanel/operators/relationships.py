@@ -9,6 +9,7 @@ from storepanel.functions.retail import is_set, promo2_is_running, promo2_schedu
 from storepanel.operators.distribution import mean_ranks
 from storepanel.operators.joins import lookup
 from storepanel.operators.panel import join_by_store, trading_days, with_attributes
+from storepanel.session import run_together
 from storepanel.sources.scratch import materialize
 
 UPLIFT_FLAGS = ("promo", "school_holiday")
@@ -36,55 +37,41 @@ def distance_sales_correlation(days: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store type: Pearson's and Spearman's correlation of competitor distance and sales.
 
     Ranks are worked out on the distinct values and looked up, so the records are never sorted.
-    A store has one distance, so its records then reduce to the moments of their sales and ranks.
     """
-    points = distance_sales_points(days, stores).withColumn("sales", F.col("sales").cast("double"))
-    moments = [
-        figure(column).alias(f"{name}_{column}")
-        for column in ("sales", "sales_rank")
-        for name, figure in {"mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}.items()
-    ]
+    distance = "competition_distance"
+    points = distance_sales_points(days, stores)
     per_store = materialize(
-        _with_rank(points, "sales")
+        trading_days(days)
         .groupBy("store")
-        .agg(F.count("*").alias("records"), *moments)
-        .join(stores.select("store", "store_type", "competition_distance"), "store")
-        .withColumnRenamed("competition_distance", "distance")
+        .agg(F.count("*").alias("records"))
+        .join(stores.select("store", "store_type", distance).dropna(), "store")
     )
-    ranked = _with_rank(per_store, "distance", F.col("records"))
 
-    def weighted_mean(value: Column) -> Column:
-        return F.sum(value * F.col("records")) / F.sum("records")
+    def ranks(rows: DataFrame, column: str, weight: Column | None = None) -> DataFrame:
+        ranked = mean_ranks(rows, column, ["store_type"], weight)
+        return materialize(ranked.withColumnRenamed("rank", f"{column}_rank"))
 
-    def correlation(x: str, y: str) -> Column:
-        dx, dy = (F.col(column) - F.col(f"centre_{column}") for column in (x, f"mean_{y}"))
-        spread = F.sqrt(weighted_mean(dx * dx) * weighted_mean(dy * dy + F.col(f"var_{y}")))
-        both_vary = _varies(x) & (F.min(f"min_{y}") < F.max(f"max_{y}"))
-        return F.when(both_vary, F.try_divide(weighted_mean(dx * dy), spread))
+    def ranked_stores() -> DataFrame:
+        by_distance = ranks(per_store, distance, F.col("records"))
+        return materialize(lookup(per_store, by_distance, ["store_type", distance]))
 
-    centres = ranked.groupBy("store_type").agg(
-        *(
-            weighted_mean(F.col(column)).alias(f"centre_{column}")
-            for column in ("distance", "distance_rank", "mean_sales", "mean_sales_rank")
-        )
+    by_store, by_sales = run_together(
+        days.sparkSession, ranked_stores, lambda: ranks(points, "sales")
     )
-    return (
-        lookup(ranked, materialize(centres), ["store_type"], spread_by=["store"])
+    records = trading_days(days).select("store", F.col("sales").cast("double"))
+    correlations = (
+        lookup(join_by_store(records, by_store), by_sales, ["store_type", "sales"])
         .groupBy("store_type")
         .agg(
-            F.sum("records").alias("records"),
-            F.count("*").alias("store_count"),
-            correlation("distance", "sales").alias("linear_correlation"),
-            correlation("distance_rank", "sales_rank").alias("rank_correlation"),
+            _correlation(distance, "sales").alias("linear_correlation"),
+            _correlation(f"{distance}_rank", "sales_rank").alias("rank_correlation"),
         )
     )
-
-
-def _with_rank(rows: DataFrame, column: str, weight: Column | None = None) -> DataFrame:
-    """Add ``<column>_rank`` within the store type, equal values sharing their mean rank."""
-    ranks = mean_ranks(rows, column, ["store_type"], weight)
-    named = materialize(ranks.withColumnRenamed("rank", f"{column}_rank"))
-    return lookup(rows, named, ["store_type", column], spread_by=["store"])
+    return (
+        per_store.groupBy("store_type")
+        .agg(F.sum("records").alias("records"), F.count("*").alias("store_count"))
+        .join(correlations, "store_type")
+    )
 
 
 def sales_customers_fit(days: DataFrame, stores: DataFrame) -> DataFrame:

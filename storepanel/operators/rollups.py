@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepanel.functions.dates import year_and_month
+from storepanel.functions.numeric import merge_lane
 from storepanel.functions.retail import is_set
 from storepanel.operators.panel import listed, open_days
 
@@ -95,7 +96,7 @@ def approx_open_stores(days: DataFrame, stores: DataFrame) -> DataFrame:
     """
     monthly = (
         listed(open_days(days), stores)
-        .groupBy(*year_and_month())
+        .groupBy(*year_and_month(), merge_lane())
         .agg(F.count("*").alias("records"), F.theta_sketch_agg("store", SKETCH_BITS).alias("seen"))
     )
     period = (

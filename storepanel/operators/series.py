@@ -33,6 +33,14 @@ def last_records(
     return top_n(days, ["store"], [F.desc(column) for column in TIME_ORDER], n, "recency")
 
 
+def end_records(days: DataFrame, end: str, n: int = QUARTER_RECORDS) -> DataFrame:
+    """Each store's ``n`` records at the ``first`` or ``last`` end of its series."""
+    pick = {"first": first_records, "last": last_records}.get(end)
+    if pick is None:
+        raise ValueError(f"A series has a first and a last end, not {end!r}")
+    return pick(days, n).select(*days.columns)
+
+
 def numbered_series(days: DataFrame, stores: DataFrame) -> DataFrame:
     """All records with their store's ``day_number``, sorted by store and time."""
     return row_numbers(listed(days, stores), ["store"], TIME_ORDER, "day_number")
@@ -56,10 +64,12 @@ def rounded_averages() -> list[Column]:
     ]
 
 
-def recent_averages(days: DataFrame, stores: DataFrame, n: int = QUARTER_RECORDS) -> DataFrame:
-    """Per store: mean sales and customers over its last ``n`` open records, and its type."""
+def recent_averages(
+    days: DataFrame, stores: DataFrame, n: int = QUARTER_RECORDS, end: str = "last"
+) -> DataFrame:
+    """Per store: mean sales and customers over the ``n`` open records at one end, and its type."""
     return (
-        last_records(open_days(days), n)
+        end_records(open_days(days), end, n)
         .groupBy("store")
         .agg(*rounded_averages())
         .join(stores.select("store", "store_type"), "store")

@@ -1,6 +1,7 @@
 """What happens to a store's sales when a competitor opens nearby."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepanel.operators import fixed_effects, impact, panel, rollups
 from storepanel.sources.inputs import read_days_and_stores
@@ -13,7 +14,9 @@ def _months_and_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return rollups.store_months(days), stores
 
 
-def competitor_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def competitor_impact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare each store's four months before and after its competitor's opening year begins.
 
     The result replaces the table ``competitor_impact``.
@@ -39,9 +42,16 @@ def later_competitor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.listed(days, materialize(affected)).select(*days.columns)
 
 
-def competitor_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's monthly series, with the month of the competitor's arrival marked."""
-    return impact.timeline(*_months_and_stores(spark, data_dir))
+def competitor_timeline(spark: SparkSession, data_dir: str, store: int | None = None) -> DataFrame:
+    """The monthly series of every store, or of one, with the competitor's arrival marked."""
+    timeline = impact.timeline(*_months_and_stores(spark, data_dir))
+    return timeline if store is None else timeline.where(F.col("store") == store)
+
+
+def turning_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's first month with its competitor, and how many months it had traded by then."""
+    marked = competitor_timeline(spark, data_dir).where("is_turning_point")
+    return marked.select("store", "year_month", "month_ordinal", "competition_distance")
 
 
 def event_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +66,7 @@ def negative_impact_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impact_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hurt store's loss against its competitor's distance, sized by its change in customers."""
+    """Each hurt store's loss against its competitor's distance, sized by its customer change."""
     return impact.impact_points(impact.competitor_impact(*_months_and_stores(spark, data_dir)))
 
 

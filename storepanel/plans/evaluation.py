@@ -1,4 +1,4 @@
-"""Measuring forecasts: people's estimates, simple yardsticks, model settings and model against model."""
+"""Measuring forecasts: people's estimates, simple yardsticks, model settings and the models."""
 
 import datetime
 import itertools
@@ -13,7 +13,7 @@ from storepanel.forecasting.baseline import Setting
 from storepanel.operators.panel import join_by_store, trading_days
 from storepanel.plans.forecasts import CUTOFF
 from storepanel.session import run_together
-from storepanel.sources.inputs import fingerprint, input_path, read_days_and_stores, read_input
+from storepanel.sources.inputs import fingerprint, read_days_and_stores, read_input
 from storepanel.sources.scratch import materialize
 from storepanel.sources.tables import OutputFolder
 
@@ -22,6 +22,8 @@ BACKTEST_CUTOFFS = (datetime.date(2015, 3, 27), datetime.date(2015, 5, 8), CUTOF
 
 SETTINGS_GRID = tuple(itertools.starmap(Setting, itertools.product((0, 3, 8), (3, 10))))
 
+STORE_SETTING = ["store", *Setting._fields]
+
 
 def smape_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score people's sales estimates against actual sales, per store and issuer."""
@@ -54,14 +56,13 @@ def tune_forecast(
     """
     days, stores = read_days_and_stores(spark, data_dir)
     output = OutputFolder(spark, output_dir)
-    inputs = [input_path(data_dir, name) for name in ("store_days", "stores")]
-    tag = fingerprint(spark, inputs, tuple(grid))
+    tag = fingerprint(spark, data_dir, ["store_days", "stores"], tuple(grid))
     trials = {cutoff: output.table(f"trials/{cutoff}") for cutoff in cutoffs}
 
     def run_trials(training: DataFrame, cutoff: datetime.date) -> None:
         models = baseline.fit(features.through(training, cutoff), stores, grid)
         forecasts = baseline.predict(features.holdout(trading_days(days), cutoff), models)
-        scores = scoring.smape(forecasts, ["store", *Setting._fields])
+        scores = scoring.smape(forecasts, STORE_SETTING)
         trials[cutoff].replace(scores.withColumn("cutoff", F.lit(cutoff)), tag)
 
     if pending := [cutoff for cutoff, table in trials.items() if not table.is_tagged(tag)]:
@@ -69,12 +70,28 @@ def tune_forecast(
         run_together(spark, *(partial(run_trials, shared, cutoff) for cutoff in pending))
 
     all_trials = reduce(DataFrame.union, (table.read() for table in trials.values()))
-    overall = scoring.pooled(all_trials, ["store", *Setting._fields])
+    overall = scoring.pooled(all_trials, STORE_SETTING)
     ranked = output.publish("setting_scores", scoring.mark_best(overall, Setting._fields))
     output.publish("best_settings", ranked.where("is_best").drop("is_best"))
     return ranked
 
 
+def tuned_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast the planned weeks with each store's best setting, refitted on all history.
+
+    Finished trials are reused. A store that could not be scored keeps the default setting.
+    """
+    output = OutputFolder(spark, output_dir)
+    best = tune_forecast(spark, data_dir, output.path).where("is_best")
+    days, stores = read_days_and_stores(spark, data_dir)
+    chosen = stores.select("store").join(best, "store", "left").fillna(Setting()._asdict())
+    candidates = baseline.fit(features.training_days(days, stores), stores, SETTINGS_GRID)
+    models = output.publish("tuned_models", candidates.join(chosen, STORE_SETTING, "left_semi"))
+    forecasts = baseline.predict(read_input(spark, data_dir, "planned_days"), models)
+    columns = ["plan_id", "store", "date", *Setting._fields, "forecast"]
+    return output.publish("tuned_forecast", forecasts.select(*columns))
+
+
 def compare_boosted_model(
     spark: SparkSession,
     data_dir: str,
@@ -104,7 +121,8 @@ def compare_boosted_model(
         for name, forecasts in zip(models, run_together(spark, *models.values()))
     ]
     side_by_side = reduce(lambda left, right: left.join(right.drop("scored"), "store"), scores)
-    winner = F.when(F.col("boosted_smape") < F.col("baseline_smape"), "boosted").otherwise("baseline")
+    boosted_wins = F.col("boosted_smape") < F.col("baseline_smape")
+    winner = F.when(boosted_wins, "boosted").otherwise("baseline")
 
     output = OutputFolder(spark, output_dir)
     comparison = output.publish("model_comparison", side_by_side.withColumn("winner", winner))

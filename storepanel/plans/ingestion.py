@@ -1,7 +1,8 @@
 """From delivered CSV files to typed tables.
 
 The files lie in the folders ``sales_files`` and ``store_files`` of the data folder, or in Parquet
-archives of those names. A load replaces its tables, so running it again adds no rows.
+archives of those names. A load replaces its tables, so running it again adds no rows. Rejected
+lines go to ``<table>_quarantine`` with their file and the reason.
 """
 
 from collections.abc import Callable
@@ -30,30 +31,35 @@ def read_stores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_records.store_list(parsed_stores(spark, data_dir))
 
 
-def load_sales_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the sales files into ``sales`` and put unreadable lines into ``sales_quarantine``."""
+def load_sales_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the sales files into ``loaded_sales``, unreadable lines into its quarantine."""
     output = OutputFolder(spark, output_dir)
-    return load(parsed_sales(spark, data_dir), csv_records.sales_records, output, "sales")
+    return load(parsed_sales(spark, data_dir), csv_records.sales_records, output, "loaded_sales")
 
 
-def load_store_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the store files into ``stores`` and put unreadable lines into ``stores_quarantine``."""
+def load_store_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the store files into ``loaded_stores``, unreadable lines into its quarantine."""
     output = OutputFolder(spark, output_dir)
-    return load(parsed_stores(spark, data_dir), csv_records.store_list, output, "stores")
+    return load(parsed_stores(spark, data_dir), csv_records.store_list, output, "loaded_stores")
 
 
 def files_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load both kinds of file and store their join as ``panel``.
+    """Load both kinds of file and store their join as ``loaded_panel``.
 
     ``sales_without_store`` counts, per store, the lines that the join drops.
     """
     output = OutputFolder(spark, output_dir)
-    loads = (partial(job, spark, data_dir, output.path) for job in (load_sales_files, load_store_files))
+    jobs = (load_sales_files, load_store_files)
+    loads = (partial(job, spark, data_dir, output.path) for job in jobs)
     sales, stores = (table.drop("file_id") for table in run_together(spark, *loads))
     dropped = sales.groupBy("store").agg(F.count("*").alias("lines")).join(stores, "store", "anti")
     written, _ = run_together(
         spark,
-        partial(output.publish, "panel", panel.build_panel(sales, stores)),
+        partial(output.publish, "loaded_panel", panel.build_panel(sales, stores)),
         partial(output.publish, "sales_without_store", dropped),
     )
     return written

@@ -11,7 +11,6 @@ from storepanel.operators.ranking import global_ranks
 from storepanel.plans import ingestion
 from storepanel.session import run_together
 from storepanel.sources import csv_records
-from storepanel.sources.csv_lines import delivery_location
 from storepanel.sources.inputs import fingerprint
 from storepanel.sources.schemas import STORE_DAYS, STORES, pad_to
 from storepanel.sources.tables import OutputFolder
@@ -24,10 +23,10 @@ def exploration_report(
 
     Every table is tagged with a fingerprint of the files. A run on the same files keeps the
     tables that an earlier, perhaps interrupted, run finished; a run on other files renews all.
+    The loaded ``store_days`` and ``stores`` make the output folder a data folder for other jobs.
     """
     output = OutputFolder(spark, output_dir)
-    files = [delivery_location(spark, data_dir, name) for name in ("sales_files", "store_files")]
-    tag = fingerprint(spark, files)
+    tag = fingerprint(spark, data_dir, ["sales_files", "store_files"])
 
     def loaded(name: str, parsed: Callable, to_table: Callable) -> DataFrame:
         if output.table(name).is_tagged(tag):
@@ -41,7 +40,7 @@ def exploration_report(
     days, stores = run_together(
         spark,
         partial(loaded, "store_days", csv_records.parsed_sales, _numbered_records),
-        partial(loaded, "store_list", csv_records.parsed_stores, _full_store_list),
+        partial(loaded, "stores", csv_records.parsed_stores, _full_store_list),
     )
     results = _result_tables(days, stores)
     counts = run_together(spark, *(partial(counted, *result) for result in results.items()))
@@ -50,7 +49,7 @@ def exploration_report(
 
 def _numbered_records(parsed: DataFrame) -> DataFrame:
     """The accepted sales lines as daily records, numbered from 0 by delivery and line."""
-    numbered = global_ranks(csv_records.accepted(parsed), ["file_id", "file_name", "position"], "place")
+    numbered = global_ranks(csv_records.accepted(parsed), csv_records.LINE_ORDER, "place")
     return pad_to(numbered.withColumn("record_id", F.col("place") - 1), STORE_DAYS)
 
 

@@ -5,18 +5,20 @@ in one commit. The feed may be given whole or in parts, in any order, and more t
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storepanel.operators import feeds, impact, panel, rollups
+from storepanel.operators import feeds, impact, rollups
 from storepanel.operators.feeds import CHANGE_ORDER, REPORT_ORDER, STORE_MONTH
+from storepanel.operators.joins import prefilter
 from storepanel.session import run_together
 from storepanel.sources.inputs import read_days_and_stores, read_input
-from storepanel.sources.schemas import PROMO2_ATTRIBUTES, STORE_DAYS, STORES
+from storepanel.sources.schemas import PROMO2_ATTRIBUTES, STORE_DAYS, STORES, pad_to
 from storepanel.sources.scratch import materialize
 from storepanel.sources.tables import OutputFolder
 
 
-def merge_day_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_day_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Insert, replace and delete records of the table ``store_days`` as the day reports say.
 
     Reports without a store or date go to ``day_reports_quarantine``.
@@ -25,14 +27,13 @@ def merge_day_reports(spark: SparkSession, data_dir: str, output_dir: str | None
     output = OutputFolder(spark, output_dir)
     target = output.table("store_days", key=["record_id"], sequence_by=REPORT_ORDER)
     quarantine = output.table("day_reports_quarantine", key=["report_id"], sequence_by=["sent_at"])
-    latest = feeds.latest_reports(reports)
     run_together(
         spark,
-        lambda: target.ensure(lambda: _with_columns_of(days, latest)),
+        lambda: target.ensure(lambda: days),
         lambda: quarantine.merge(feeds.unusable_reports(reports)),
     )
-    target.merge(latest, delete_when=feeds.is_withdrawn())
-    return target.read().select(*STORE_DAYS, "report_id")
+    target.merge(feeds.latest_reports(reports), delete_when=feeds.is_withdrawn())
+    return pad_to(target.read(), STORE_DAYS | {"report_id": "bigint"})
 
 
 def merge_store_changes(
@@ -41,10 +42,10 @@ def merge_store_changes(
     """Update and insert stores of the table ``stores``; their recurring promotion is kept."""
     stores, changes = (read_input(spark, data_dir, name) for name in ("stores", "store_changes"))
     target = OutputFolder(spark, output_dir).table("stores", ["store"], CHANGE_ORDER)
-    current = target.ensure(lambda: _with_columns_of(stores, changes))
+    current = target.ensure(lambda: stores)
     promotions = current.select("store", *PROMO2_ATTRIBUTES)
     target.merge(feeds.latest_changes(changes).join(promotions, "store", "left"))
-    return target.read().select(*STORES, "change_id")
+    return pad_to(target.read(), STORES | {"change_id": "bigint"})
 
 
 def refresh_store_months(
@@ -71,12 +72,10 @@ def refresh_store_months(
         lambda: materialize(applied.newer(feeds.latest_reports(reports))),
     )
     earlier = applied.read() if applied.exists() else fresh.limit(0)
-    versions = days.union(earlier.select(*STORE_DAYS)).union(reports.select(*STORE_DAYS))
-    touched = materialize(feeds.months_of_records(versions, fresh))
+    touched = materialize(feeds.touched_months(fresh, days, earlier, reports))
 
     records = feeds.apply_reports(days, feeds.latest_reports(earlier.unionByName(fresh)))
-    recomputed = listed_months(feeds.within_months(records, touched))
-    rollup.merge(touched.join(recomputed, list(STORE_MONTH), "left"), F.isnull("records"))
+    rollup.refresh(touched, listed_months(feeds.narrowed_to_months(records, touched)))
     applied.merge(fresh)
     return rollup.read()
 
@@ -97,17 +96,9 @@ def refresh_competitor_impact(
         return impact.competitor_impact(rollups.store_months(records), attributes)
 
     original = output.table("original_impact").ensure(lambda: impact_of(days, stores))
-    target.ensure(lambda: _with_columns_of(original, changes.select(*CHANGE_ORDER)))
+    target.ensure(lambda: original)
 
     changed = materialize(target.newer(changes))
-    revised = impact_of(panel.listed(days, changed), changed).withColumn("comparable", F.lit(True))
-    target.merge(
-        changed.select("store", *CHANGE_ORDER).join(revised, "store", "left"),
-        delete_when=F.isnull("comparable"),
-    )
+    revised = impact_of(prefilter(days, changed, ["store"]), changed)
+    target.refresh(changed.select("store", *CHANGE_ORDER), revised)
     return impact.compare_impacts(original, target.read())
-
-
-def _with_columns_of(rows: DataFrame, feed: DataFrame) -> DataFrame:
-    """``rows`` with nulls in the further columns that messages of the feed will fill."""
-    return rows.unionByName(feed.limit(0), allowMissingColumns=True)

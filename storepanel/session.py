@@ -17,6 +17,10 @@ def build_session(app_name: str = "storepanel", settings: dict | None = None) ->
     """Get a session. Master, memory and partition counts come from the cluster or ``settings``."""
     defaults = {
         "spark.sql.adaptive.enabled": "true",
+        # A report or stream runs more distinct plans than the default 100 compiled classes cover.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Deliveries are often tiny; the default of 4 MB a file would give a task only 32 of them.
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

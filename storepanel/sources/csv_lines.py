@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from storepanel.functions.csv import split_fields, unquote
 from storepanel.operators.joins import lookup
 from storepanel.session import shuffle_partitions
-from storepanel.sources.filesystem import SharedPath
-from storepanel.sources.inputs import input_path, read_input
+from storepanel.sources.inputs import locate, read_input
 from storepanel.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -37,18 +36,12 @@ LINES_PER_BLOCK = 2_000
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def delivery_location(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The folder ``<data_dir>/<name>`` of CSV files or, without one, the archive of that name."""
-    folder = f"{data_dir}/{name}"
-    return folder if SharedPath(spark, folder).is_folder() else input_path(data_dir, name)
-
-
 def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The lines of the files at :func:`delivery_location`."""
-    location = delivery_location(spark, data_dir, name)
-    if location == input_path(data_dir, name):
+    """The lines of the CSV folder ``<data_dir>/<name>`` or of the Parquet archive of that name."""
+    path = locate(spark, data_dir, name)
+    if path.endswith(".parquet"):
         return archive_lines(read_input(spark, data_dir, name))
-    return folder_lines(spark, location)
+    return folder_lines(spark, path)
 
 
 def archive_lines(files: DataFrame) -> DataFrame:

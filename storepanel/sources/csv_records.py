@@ -14,6 +14,8 @@ from storepanel.sources.schemas import STORE_ATTRIBUTES, STORE_DAYS, STORES
 # Why a line is rejected; the first reason that applies is given.
 REASONS = ("bad_field_count", "bad_value", "missing_key")
 
+LINE_ORDER = ("file_id", "file_name", "position")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -109,7 +111,7 @@ def sales_records(parsed: DataFrame) -> DataFrame:
 
 def store_list(parsed: DataFrame) -> DataFrame:
     """One row per store: its last accepted line in the latest delivery that lists it."""
-    latest = latest_per_key(accepted(parsed), ["store"], ["file_id", "file_name", "position"])
+    latest = latest_per_key(accepted(parsed), ["store"], LINE_ORDER)
     return latest.select("store", "file_id", *STORE_ATTRIBUTES)
 
 
@@ -137,4 +139,5 @@ def audit(files: DataFrame, parsed: DataFrame) -> DataFrame:
         F.min(dates).alias("first_date"),
         F.max(dates).alias("last_date"),
     )
-    return files.select("file_id", "file_name").join(outcomes, "file_id", "left").fillna(0, [*counts])
+    audited = files.select("file_id", "file_name").join(outcomes, "file_id", "left")
+    return audited.fillna(0, list(counts))

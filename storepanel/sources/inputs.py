@@ -1,25 +1,34 @@
 """Reading the input tables of a data folder.
 
-Each input is ``<data_dir>/<name>.parquet``: one Parquet file or a folder of them.
+An input is ``<data_dir>/<name>.parquet``, one Parquet file or a folder of them. It can also be a
+table ``<data_dir>/<name>`` that a job has stored, so one job's output folder can be another's data
+folder.
 """
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepanel.sources.filesystem import SharedPath
 from storepanel.sources.schemas import INPUTS, conform
+from storepanel.sources.tables import Table
 
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where the named input lies in a data folder."""
-    return f"{data_dir}/{name}.parquet"
+def locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of an input: its Parquet data or, if there is only that, the folder of its name."""
+    folder, parquet = f"{data_dir}/{name}", f"{data_dir}/{name}.parquet"
+    if SharedPath(spark, parquet).exists() or not SharedPath(spark, folder).exists():
+        return parquet
+    return folder
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input; fail with ``SchemaError`` if a column is missing or of the wrong type."""
-    return conform(spark.read.parquet(input_path(data_dir, name)), name)
+    path = locate(spark, data_dir, name)
+    rows = spark.read.parquet(path) if path.endswith(".parquet") else Table(spark, path).read()
+    return conform(rows, name)
 
 
 def read_days_and_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -30,7 +39,7 @@ def read_days_and_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """Read an input as a stream that picks up each Parquet file once."""
     schema = ", ".join(f"{column} {kind}" for column, kind in INPUTS[name].items())
-    path = input_path(data_dir, name)
+    path = f"{data_dir}/{name}.parquet"
     location = SharedPath(spark, path)
     if location.exists() and not location.is_folder():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
@@ -38,12 +47,15 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str)
     return conform(spark.readStream.schema(schema).options(**options).parquet(path), name)
 
 
-def fingerprint(spark: SparkSession, paths: list[str], settings: object = None) -> str:
-    """A short text that changes when a file under ``paths`` or a job's ``settings`` change.
+def fingerprint(
+    spark: SparkSession, data_dir: str, names: Sequence[str], settings: object = None
+) -> str:
+    """A short text that changes when a file of the named inputs or a job's ``settings`` change.
 
     Jobs tag their results with it, to tell a resumed run from a run on new data. Only names,
     sizes and modification times are read.
     """
+    paths = [locate(spark, data_dir, name) for name in names]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return hashlib.sha256(repr((listing, settings)).encode()).hexdigest()[:16]

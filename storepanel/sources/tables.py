@@ -75,12 +75,14 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows. Later commits do not affect the returned DataFrame."""
         rows = self._rows_and_deletions()
-        return rows.where(~F.col("_deleted")).drop("_deleted") if "_deleted" in rows.columns else rows
+        if "_deleted" not in rows.columns:
+            return rows
+        return rows.where(~F.col("_deleted").eqNullSafe(True)).drop("_deleted")
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return what was written."""
         if not self.is_tagged(tag):
-            self._write(self._flag_deleted(rows) if self.key else rows, "snapshot", tag)
+            self._write(rows, "snapshot", tag)
         return self.read()
 
     def ensure(self, build: Callable[[], DataFrame], tag: str = "") -> DataFrame:
@@ -98,23 +100,35 @@ class Table:
     def merge(self, changes: DataFrame, delete_when: Column | None = None, tag: str = "") -> None:
         """Insert, replace or delete by key. ``changes`` holds at most one row per key.
 
-        Only the changes are written, however large the table is.
+        Only the changes are written, however large the table is. Columns that they add are null
+        in the other rows.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge on")
         if self.is_tagged(tag):
             return
-        changes = self._flag_deleted(self.newer(changes), delete_when)
+        deleted = F.lit(False) if delete_when is None else delete_when
+        # The flag's metadata records the key, so that readers need not know it.
+        flag = deleted.alias("_deleted", metadata={"key": self.key})
+        changes = self.newer(changes).select("*", flag).drop("_found")
         self._write(changes, "merge" if self.exists() else "snapshot", tag)
         if len(self._current_commits()) > MERGES_PER_SNAPSHOT:
             self.compact()
 
+    def refresh(self, scope: DataFrame, rows: DataFrame) -> None:
+        """For each key in ``scope``, merge its row from ``rows`` or else delete it."""
+        found = scope.join(rows.withColumn("_found", F.lit(True)), self.key, "left")
+        self.merge(found, delete_when=F.isnull("_found"))
+
     def newer(self, changes: DataFrame) -> DataFrame:
         """The changes that no stored row or deletion has already superseded."""
         if not self.sequence_by or not self.exists():
             return changes
+        stored = self._rows_and_deletions()
+        if self.sequence_by[0] not in stored.columns:
+            return changes
         version = F.struct(*self.sequence_by)
-        stored = self._rows_and_deletions().where(F.isnotnull(self.sequence_by[0]))
+        stored = stored.where(F.isnotnull(self.sequence_by[0]))
         return (
             changes.join(stored.select(*self.key, version.alias("_stored")), self.key, "left")
             .where(F.isnull("_stored") | (version > F.col("_stored")))
@@ -125,11 +139,6 @@ class Table:
         """Fold all commits into one snapshot. The folders of earlier commits are then unused."""
         self._write(self._rows_and_deletions(), "snapshot", self.commits()[-1].tag)
 
-    def _flag_deleted(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
-        """Add the deletion flag. Its metadata records the key, so readers need not know it."""
-        deleted = F.lit(False) if condition is None else F.coalesce(condition, F.lit(False))
-        return rows.select("*", deleted.alias("_deleted", metadata={"key": self.key}))
-
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         number = max((int(commit.number) + 1 for commit in self.commits()), default=0)
         commit = Commit(f"{number:08d}", kind, uuid.uuid4().hex[:8], tag)
@@ -164,10 +173,8 @@ class Table:
         if len(merges) > 1:
             age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_commit")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        if "_deleted" not in rows.columns:
-            rows = rows.withColumn("_deleted", F.lit(False))
         untouched = rows.join(changes, key, "left_anti").select(*rows.columns)
-        return untouched.union(changes.select(*rows.columns))
+        return untouched.unionByName(changes.drop("_commit", "_age"), allowMissingColumns=True)
 
 
 class OutputFolder:

@@ -8,6 +8,7 @@ from storepanel.functions.numeric import percent_change
 from storepanel.functions.retail import is_set
 from storepanel.operators import impact, panel, rollups, series
 from storepanel.operators.feeds import STORE_MONTH
+from storepanel.operators.joins import prefilter
 from storepanel.sources.inputs import read_input, stream_input
 from storepanel.sources.scratch import cached
 from storepanel.sources.tables import OutputFolder
@@ -92,5 +93,6 @@ def stream_competitor_impact(
             impacts.merge(figures, tag=tag)
 
     days = stream_input(spark, data_dir, "store_days", **pace.source_options)
-    means = rollups.store_months(panel.listed(days, stores)).select(*STORE_MONTH, "mean_sales")
+    monthly = rollups.store_months(prefilter(days, stores, ["store"]))
+    means = monthly.select(*STORE_MONTH, "mean_sales")
     return keep_current(impacts, means, update, pace, mode="update")

@@ -35,11 +35,9 @@ def stream_smape_monitor(
 
     days = stream_input(spark, data_dir, "store_days", **pace.source_options)
     estimates = stream_input(spark, data_dir, "sales_estimates", **pace.source_options)
-    figures = (
-        days.where(F.isnotnull("sales"))
-        .select("store", "date", "sales")
-        .unionByName(scoring.usable_estimates(estimates).drop("issued_on"), allowMissingColumns=True)
-    )
+    actuals = days.where(F.isnotnull("sales")).select("store", "date", "sales")
+    guesses = scoring.usable_estimates(estimates).drop("issued_on")
+    figures = actuals.unionByName(guesses, allowMissingColumns=True)
     return keep_current(weekly, figures, update, pace)
 
 

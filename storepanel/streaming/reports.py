@@ -8,7 +8,9 @@ from storepanel.operators.series import PEAK_SALES
 from storepanel.sources.inputs import read_input, stream_input
 from storepanel.sources.schemas import DAY_FIGURES
 from storepanel.sources.tables import OutputFolder
-from storepanel.streaming.runner import Pace, keep_current, run
+from storepanel.streaming.runner import Pace, keep_current
+
+ALERT = ("report_id", "record_id", "store", "date", "sales", "promo", "store_type", "remark")
 
 
 def stream_panel_upsert(
@@ -45,18 +47,20 @@ def stream_sales_peaks(
     pace: Pace = Pace(),
     threshold: int = PEAK_SALES,
 ) -> DataFrame:
-    """Append one alert to the Parquet folder ``peak_alerts`` for each report of very high sales.
+    """Append one row to ``peak_alerts`` for each report of sales above a threshold.
 
-    Copies are dropped after filtering, so the state holds one number per alert, not per report.
+    A copy may come at any time, so the table itself is the memory of what has been raised. Copies
+    within a batch are merged before the shuffle, however many there are.
     """
-    output = OutputFolder(spark, output_dir)
-    feed = stream_input(spark, data_dir, "day_reports", **pace.source_options)
-    peaks = feeds.usable_reports(feed).where((F.col("sales") > threshold) & ~feeds.is_withdrawn())
+    alerts = OutputFolder(spark, output_dir).table("peak_alerts")
     stores = read_input(spark, data_dir, "stores")
-    alerts = panel.with_attributes(peaks.dropDuplicates(["report_id"]), stores, "store_type").select(
-        "report_id", "record_id", "store", "date", "sales", "promo", "store_type", "remark"
-    )
-    path = f"{output.path}/peak_alerts"
-    writer = alerts.writeStream.format("parquet").option("path", path)
-    run(spark, writer, f"{path}/_checkpoint", pace)
-    return spark.read.schema(alerts.schema).parquet(path)
+
+    def raise_alerts(peaks: DataFrame, tag: str) -> None:
+        new = peaks.distinct()
+        if alerts.exists():
+            new = new.join(alerts.read(), "report_id", "left_anti")
+        alerts.append(panel.with_attributes(new, stores, "store_type").select(*ALERT), tag)
+
+    feed = stream_input(spark, data_dir, "day_reports", **pace.source_options)
+    is_peak = (F.col("sales") > threshold) & ~feeds.is_withdrawn()
+    return keep_current(alerts, feeds.usable_reports(feed).where(is_peak), raise_alerts, pace)

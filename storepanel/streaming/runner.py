@@ -4,12 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from storepanel.session import session_settings
 from storepanel.sources.tables import Table
 
-LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -28,20 +27,6 @@ class Pace:
         return {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
-    """Run a query from its checkpoint until it ends."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    # By default Spark looks up a batch's files with one task per file, which outlasts reading small
-    # ones. The query keeps a copy of the settings that it starts with.
-    listing_tasks = {LISTING_PARALLELISM: str(4 * spark.sparkContext.defaultParallelism)}
-    with session_settings(spark, listing_tasks):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def keep_current(
     table: Table,
     stream: DataFrame,
@@ -54,10 +39,31 @@ def keep_current(
     After a failure Spark repeats the last batch under the same tag, so table writes that carry the
     tag take effect exactly once. The checkpoint lies inside the table's folder.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(
-        lambda batch, number: update(batch, f"batch{number}")
+    spark = table.spark
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, number: update(batch, f"batch{number}"))
+        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .trigger(**trigger)
     )
-    run(table.spark, writer, f"{table.path}/_checkpoint", pace)
+    with session_settings(spark, _stream_settings(spark)):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if not table.exists():
-        update(table.spark.createDataFrame([], stream.schema), "")
+        update(spark.createDataFrame([], stream.schema), "")
     return table.read()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # Spark would look up a batch's files with one task each, which outlasts reading small ones.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            4 * spark.sparkContext.defaultParallelism
+        ),
+        # State grows with the number of stores, so it is kept off the executors' heap.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    }

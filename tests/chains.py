@@ -102,7 +102,8 @@ def odd_chain():
     rng.shuffle(reports)
 
     changes = [
-        dict(zip(STORE_COLUMNS[:6], rng.choice(ODD_STORES))) | {"store": store, "changed_at": moment()}
+        dict(zip(STORE_COLUMNS[:6], rng.choice(ODD_STORES)))
+        | {"store": store, "changed_at": moment()}
         for store in [1, 1, 1, 2, 2, 3, 4, 4, 6, 7, 7, UNLISTED, UNLISTED, 100]
     ]
     changes = numbered(changes, "change_id")

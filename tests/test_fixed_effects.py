@@ -19,7 +19,8 @@ def fit_with_dummies(data_dir):
         .groupby(["store", "date"], as_index=False)[["sales", "arrived"]]
         .mean()
     )
-    design = np.column_stack([points.arrived, pd.get_dummies(points.store), pd.get_dummies(points.date)])
+    dummies = pd.get_dummies(points.store), pd.get_dummies(points.date)
+    design = np.column_stack([points.arrived, *dummies])
     coefficient = np.linalg.lstsq(design, np.log(points.sales), rcond=1e-10)[0][0]
     counts = len(points), points.store.nunique(), points.date.nunique()
     return *counts, coefficient, 100 * math.expm1(coefficient)

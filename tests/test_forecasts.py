@@ -52,7 +52,8 @@ def altered_dir(tmp_path_factory, odd_tables):
         day | ({"sales": 1, "customers": None} if day["date"] > CUTOFF else {})
         for day in reversed(odd_tables["store_days"])
     ]
-    return write_inputs(tmp_path_factory.mktemp("altered"), store_days=days, stores=odd_tables["stores"])
+    folder = tmp_path_factory.mktemp("altered")
+    return write_inputs(folder, store_days=days, stores=odd_tables["stores"])
 
 
 @pytest.mark.parametrize(
@@ -115,7 +116,10 @@ def test_a_chain_without_any_history_is_forecast_as_zero(spark, tmp_path, job):
 
 def test_both_models_beat_the_store_mean(spark, sample_dir, tmp_path):
     comparison = evaluation.compare_boosted_model(spark, sample_dir, str(tmp_path)).toPandas()
-    jobs = {"baseline_smape": forecasts.baseline_forecast, "boosted_smape": forecasts.boosted_forecast}
+    jobs = {
+        "baseline_smape": forecasts.baseline_forecast,
+        "boosted_smape": forecasts.boosted_forecast,
+    }
     [overall] = stored(spark, tmp_path, "model_scores").read().collect()
     for column, job in jobs.items():
         rows = scored(holdout_with(sample_dir, job(spark, sample_dir)))
@@ -187,6 +191,14 @@ def test_tuning_resumes_and_picks_the_lowest_pooled_error(spark, odd_dir, tmp_pa
     best = stored(spark, tmp_path, "best_settings").read()
     assert_same_rows(best, result.where("is_best").drop("is_best"))
 
+    tuned = evaluation.tuned_forecast(spark, odd_dir, str(tmp_path))
+    used = set(tuples(tuned.select(evaluation.STORE_SETTING)))
+    assert used >= {*tuples(best.select(evaluation.STORE_SETTING)), (WITHOUT_RECORDS, *Setting())}
+    untuned = dict(tuples(forecasts.forecast_planned_days(spark, odd_dir).drop("store", "date")))
+    assert sorted(row.plan_id for row in tuned.collect()) == sorted(untuned)
+    for row in tuned.where("changepoints = 3 AND yearly_terms = 10").collect():
+        assert row.forecast == pytest.approx(untuned[row.plan_id])
+
     default = trials[-1].read().where("changepoints = 3 AND yearly_terms = 10")
     rows = scored(holdout_with(odd_dir, forecasts.baseline_forecast(spark, odd_dir)))
     by_store = {store: smape(own.sales, own.forecast) for store, own in rows.groupby("store")}

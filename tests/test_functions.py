@@ -19,7 +19,8 @@ def evaluate(spark, *expressions):
 
 
 def test_rounding_scales_the_double_and_goes_to_even(spark):
-    rounded = evaluate(spark, *(round_half_even(F.lit(x), 2) for x in (0.125, 0.375, 1.015, -0.001)))
+    values = (0.125, 0.375, 1.015, -0.001)
+    rounded = evaluate(spark, *(round_half_even(F.lit(value), 2) for value in values))
     assert rounded == [0.12, 0.38, 1.01, 0.0]
     assert math.copysign(1, rounded[-1]) == 1
 
@@ -69,7 +70,8 @@ def test_fields_survive_a_round_trip_through_csv_text(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
     lines = F.lit(text.getvalue().splitlines())
-    [parsed] = evaluate(spark, F.transform(lines, lambda line: F.transform(split_fields(line), unquote)))
+    fields = F.transform(lines, lambda line: F.transform(split_fields(line), unquote))
+    [parsed] = evaluate(spark, fields)
     assert parsed == [[field.strip(" ") for field in record] for record in records]
 
 

@@ -102,5 +102,7 @@ def test_filling_follows_each_records_date_and_is_idempotent(days, stores):
 
 def test_both_ends_of_a_series(days):
     opened = panel.open_days(days).where("store = 1")
-    assert tuples(series.first_records(opened, 2).select("day_number", "sales")) == [(1, 9999), (2, 100)]
-    assert tuples(series.last_records(opened, 2).select("recency", "sales")) == [(1, 9999), (2, 120)]
+    assert tuples(series.end_records(opened, "first", 2).select("sales")) == [(100,), (9999,)]
+    assert tuples(series.end_records(opened, "last", 2).select("sales")) == [(120,), (9999,)]
+    with pytest.raises(ValueError, match="middle"):
+        series.end_records(opened, "middle")

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from storepanel.plans import ingestion
+from storepanel.plans import ingestion, preparation
 from storepanel.plans.report import exploration_report
 from storepanel.session import session_settings
 from storepanel.sources import csv_lines, csv_records
@@ -50,7 +50,7 @@ def test_each_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
             (4, 7, date("2014-01-02"), 12, None, None, None, None),
             (4, 7, date("2014-01-03"), None, None, None, None, None),
         ]
-        assert tuples(stored(spark, output, "sales_quarantine").read()) == [
+        assert tuples(stored(spark, output, "loaded_sales_quarantine").read()) == [
             (4, "week 1+2.csv", "bad_field_count", "2014-01-04,7"),
             (4, "week 1+2.csv", "bad_value", '"Date",Comment,Store,Sales'),
             (4, "week 1+2.csv", "bad_value", "2014-02-30,,7,1"),
@@ -112,7 +112,7 @@ def test_the_report_resumes_after_a_stop(spark, landed_dir, odd_dir, tmp_path, m
     assert not stored(spark, output, "competitor_timeline").exists()
     counts = dict(tuples(exploration_report(spark, landed_dir, output)))
 
-    lines = run_sql(odd_dir, "sales_lines").sort_by([("file_id", "ascending"), ("position", "ascending")])
+    lines = run_sql(odd_dir, "sales_lines").sort_by("position").sort_by("file_id")
     loaded_dir = write_inputs(
         tmp_path / "loaded",
         store_days=numbered(line for line in lines.to_pylist() if line["outcome"] == "accepted"),
@@ -125,3 +125,4 @@ def test_the_report_resumes_after_a_stop(spark, landed_dir, odd_dir, tmp_path, m
         assert_same_rows(table.read(), expected)
         assert (count, len(table.commits())) == (len(expected), 1)
     assert len(stored(spark, output, "store_days").commits()) == 1
+    assert_same_rows(preparation.series_gaps(spark, output), run_sql(loaded_dir, "series_gaps"))

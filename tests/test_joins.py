@@ -29,7 +29,8 @@ def test_a_hot_key_is_spread_over_tasks(spark, facts, dimension, without_broadca
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with session_settings(spark, settings):
         assert len(hot_keys(facts, ["key"])) == 1
-        sizes = lookup(facts, dimension, ["key"], "left_semi").groupBy(F.spark_partition_id()).count()
+        joined = lookup(facts, dimension, ["key"], "left_semi")
+        sizes = joined.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 40_000 / 6
 
 

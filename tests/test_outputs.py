@@ -35,17 +35,19 @@ def test_a_new_impact_table_replaces_the_earlier_one(spark, odd_dir, sample_dir,
 
 
 def test_failing_rows_are_listed_with_their_rules(spark, odd_tables, tmp_path):
-    sound = {"store": HOT_STORE, "sales": 5, "customers": 1, "open": 1, "promo": 0, "school_holiday": 0}
+    sound = {"store": HOT_STORE, "date": date("2014-01-01"), "sales": 5, "customers": 1}
+    flags = {"open": 1, "promo": 0, "school_holiday": 0}
     faults = [{}, {"sales": -1, "promo": 2}, {"store": UNLISTED, "open": None}]
-    days = numbered([sound | {"date": date("2014-01-01")} | fault for fault in faults])
-    stores = [store for store in odd_tables["stores"] if store["store"] in (HOT_STORE, WITHOUT_RECORDS)]
+    days = numbered([sound | flags | fault for fault in faults])
+    stores = [row for row in odd_tables["stores"] if row["store"] in (HOT_STORE, WITHOUT_RECORDS)]
     data_dir = write_inputs(tmp_path, store_days=days, stores=stores)
     preparation.validate_inputs(spark, data_dir, data_dir)
     assert dict(stored(spark, data_dir, "failing_days").read().collect()) == {
         1: ["repeated_store_date", "bad_flag", "negative_value"],
         2: ["unknown_store", "missing_value"],
     }
-    assert stored(spark, data_dir, "failing_stores").read().collect() == [(WITHOUT_RECORDS, ["no_records"])]
+    failing_stores = stored(spark, data_dir, "failing_stores").read()
+    assert failing_stores.collect() == [(WITHOUT_RECORDS, ["no_records"])]
 
 
 def test_missing_values_are_counted_before_filling(spark, odd_dir, tmp_path):
@@ -59,7 +61,8 @@ def test_exported_files_are_sorted_and_do_not_overlap(spark, odd_dir, odd_tables
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         exported = store_series.export_store_series(spark, odd_dir, str(tmp_path))
     files = [pq.read_table(urlparse(file).path) for file in sorted(exported.inputFiles())]
-    keys = [(row["store"], row["date"], row["record_id"]) for file in files for row in file.to_pylist()]
+    rows = [row for file in files for row in file.to_pylist()]
+    keys = [(row["store"], row["date"], row["record_id"]) for row in rows]
     assert len(files) > 4
     assert keys == sorted(keys)
 
@@ -69,7 +72,8 @@ def test_exported_files_are_sorted_and_do_not_overlap(spark, odd_dir, odd_tables
 
 
 def test_the_command_line_passes_options_and_stores_the_result(spark, odd_dir, tmp_path, capsys):
-    cli.main(["last_n_as_of", odd_dir, "--output", str(tmp_path), "--n", "2", "--as-of", "2013-09-30"])
+    options = ["--output", str(tmp_path), "--n", "2", "--as-of", "2013-09-30"]
+    cli.main(["last_n_as_of", odd_dir, *options])
     rows = stored(spark, tmp_path, "last_n_as_of").read().collect()
     assert {row.recency for row in rows} == {1, 2}
     assert max(row.date for row in rows) <= date("2013-09-30")

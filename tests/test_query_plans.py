@@ -1,10 +1,18 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from functools import partial
 
 import pytest
 
-from storepanel.plans import competition, evaluation, exploration, ingestion, preparation, store_series
+from storepanel.plans import (
+    competition,
+    evaluation,
+    exploration,
+    ingestion,
+    preparation,
+    store_series,
+)
 from tests.support import physical_plan
 
 
@@ -23,6 +31,8 @@ def records_scan(rows):
         (exploration.monthly_promos, "EqualTo(promo,1)"),
         (store_series.sales_peaks, "GreaterThan(sales,17000)"),
         (store_series.last_n_as_of, "LessThanOrEqual(date,2013-12-31)"),
+        (partial(store_series.store_daily_series, store=1101), "EqualTo(store,1101)"),
+        (partial(competition.competitor_timeline, store=1101), "EqualTo(store,1101)"),
         (preparation.spot_check_rows, "In(record_id"),
         (evaluation.seasonal_naive_backtest, "GreaterThanOrEqual(date,2015-01-30)"),
     ],

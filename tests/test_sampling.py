@@ -15,7 +15,8 @@ def test_the_sampled_series_is_that_of_one_open_store(spark, odd_dir, odd_tables
     assert tuples(sample) == [row for row in tuples(first_days) if row[1] == store]
 
     backwards = {name: odd_tables[name][::-1] for name in ("store_days", "stores")}
-    assert_same_rows(store_series.sample_store_series(spark, write_inputs(tmp_path, **backwards)), sample)
+    reordered_dir = write_inputs(tmp_path, **backwards)
+    assert_same_rows(store_series.sample_store_series(spark, reordered_dir), sample)
 
 
 def test_no_series_is_sampled_without_an_open_store(spark, empty_dir):

@@ -35,4 +35,5 @@ def test_few_distinct_points(spark, tmp_path, sales, segments):
     day = {"date": date("2014-01-01"), "open": 1, "customers": 3}
     days = numbered(numbered([day | {"sales": value} for value in sales], "store"))
     data_dir = write_inputs(tmp_path, store_days=days, stores=days)
-    assert [row.segment for row in store_segments(spark, data_dir).sort("store").collect()] == segments
+    result = store_segments(spark, data_dir).sort("store")
+    assert [row.segment for row in result.collect()] == segments

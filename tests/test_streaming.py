@@ -17,14 +17,14 @@ from tests.support import (
     write_inputs,
 )
 
-# Each job's SQL definition, and the table that it commits last in a batch.
+# The table that each job commits last in a batch, which is also the name of its SQL definition.
 STREAMS = {
-    reports.stream_panel_upsert: ("reported_panel", "reported_panel"),
-    reports.stream_sales_peaks: ("peak_alerts", None),
-    activity.stream_monthly_activity: ("monthly_activity", "monthly_activity"),
-    activity.stream_recent_store_averages: ("recent_averages", "recent_averages"),
-    activity.stream_competitor_impact: ("running_impact", "running_impact"),
-    monitor.stream_smape_monitor: ("weekly_smape", "seen_figures"),
+    reports.stream_panel_upsert: "reported_panel",
+    reports.stream_sales_peaks: "peak_alerts",
+    activity.stream_monthly_activity: "monthly_activity",
+    activity.stream_recent_store_averages: "recent_averages",
+    activity.stream_competitor_impact: "running_impact",
+    monitor.stream_smape_monitor: "weekly_smape",
 }
 
 every_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -34,14 +34,13 @@ every_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__nam
 @pytest.mark.parametrize("data", ["sample_dir", "empty_dir"])
 def test_in_one_batch(spark, request, data, job):
     data_dir = request.getfixturevalue(data)
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, STREAMS[job][0]))
+    assert_same_rows(job(spark, data_dir), run_sql(data_dir, STREAMS[job]))
 
 
 @every_stream
 def test_in_several_runs_with_a_stop(
     spark, odd_dir, odd_tables, tmp_path, monkeypatch, without_broadcasts, job
 ):
-    statement, last_table = STREAMS[job]
     data_dir, output = write_inputs(tmp_path, stores=odd_tables["stores"]), f"{tmp_path}/out"
     pace = Pace(files_per_batch=1)
 
@@ -52,15 +51,16 @@ def test_in_several_runs_with_a_stop(
     arrive(0)
     job(spark, data_dir, output, pace)
     arrive(1)
-    if last_table:
-        with stop_before_commit(monkeypatch, last_table):
-            with pytest.raises(StreamingQueryException, match="Stopped"):
-                job(spark, data_dir, output, pace)
+    with stop_before_commit(monkeypatch, STREAMS[job]):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            job(spark, data_dir, output, pace)
     arrive(2)
-    assert_same_rows(job(spark, data_dir, output, pace), run_sql(odd_dir, statement))
+    assert_same_rows(job(spark, data_dir, output, pace), run_sql(odd_dir, STREAMS[job]))
 
 
-def test_each_landed_file_counts_once_across_stops(spark, odd_dir, odd_tables, tmp_path, monkeypatch):
+def test_each_landed_file_counts_once_across_stops(
+    spark, odd_dir, odd_tables, tmp_path, monkeypatch
+):
     files, output = odd_tables["sales_files"], f"{tmp_path}/out"
     monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", median_file_size(files))
     data_dir = land(tmp_path, "sales_files", [])
@@ -70,7 +70,8 @@ def test_each_landed_file_counts_once_across_stops(spark, odd_dir, odd_tables, t
     with stop_before_commit(monkeypatch, "daily_totals"):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             deliveries.stream_sales_files(spark, land(data_dir, "sales_files", files[1::3]), output)
-    totals = deliveries.stream_sales_files(spark, land(data_dir, "sales_files", files[2::3]), output)
+    land(data_dir, "sales_files", files[2::3])
+    totals = deliveries.stream_sales_files(spark, data_dir, output)
 
     assert_same_rows(totals, run_sql(odd_dir, "daily_totals"))
     loaded = run_sql(odd_dir, "loaded_sales")

@@ -1,12 +1,9 @@
 """Stored tables, inputs and scratch space."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from storepanel.plans import preparation
-from storepanel.session import session_settings
 from storepanel.sources import tables
 from storepanel.sources.inputs import fingerprint
 from storepanel.sources.schemas import STORES, SchemaError, conform
@@ -49,7 +46,8 @@ def test_merges_insert_replace_and_delete(spark, tmp_path, rows):
     table.replace(rows((1, 0, "a"), (2, 0, "b"), (3, 0, "c")))
     table.merge(rows((2, 0, "B"), (3, 0, None), (4, 0, "d")), delete_when=F.isnull("text"))
     table.merge(rows((3, 0, "C"), (4, 0, None)), delete_when=F.isnull("text"))
-    assert tuples(stored(spark, tmp_path, "things").read()) == [(1, 0, "a"), (2, 0, "B"), (3, 0, "C")]
+    reopened = stored(spark, tmp_path, "things")
+    assert tuples(reopened.read()) == [(1, 0, "a"), (2, 0, "B"), (3, 0, "C")]
 
 
 def test_older_changes_lose_even_to_compacted_deletions(spark, tmp_path, rows, monkeypatch):
@@ -73,29 +71,28 @@ def test_reading_an_absent_table_says_so(spark, tmp_path):
 def test_scratch_tables_go_to_the_checkpoint_folder(spark, tmp_path, monkeypatch):
     get = spark.conf.get
     named = {"spark.checkpoint.dir": str(tmp_path)}
-    monkeypatch.setattr(spark.conf, "get", lambda key, *default: named.get(key) or get(key, *default))
+    monkeypatch.setattr(spark.conf, "get", lambda key, *rest: named.get(key) or get(key, *rest))
     assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
 
 
 def test_inputs_with_missing_or_mistyped_columns_are_refused(spark, tmp_path):
     stores = frame(spark, "stores", []).drop("assortment").withColumn("store", F.lit("x"))
     stores.write.parquet(f"{write_inputs(tmp_path, store_days=[])}/stores.parquet")
-    with pytest.raises(SchemaError, match="store must be bigint but is string; assortment .* missing"):
+    with pytest.raises(SchemaError, match="store must be bigint .*; assortment .* is missing"):
         preparation.build_panel(spark, str(tmp_path))
 
 
 def test_narrower_types_are_widened(spark):
     stores = frame(spark, "stores", [{"store": 1}])
-    narrow = stores.withColumns({"store": F.lit(1), "competition_distance": F.lit(5), "x": F.lit(0)})
+    narrow = stores.withColumns(dict.fromkeys(["store", "competition_distance", "extra"], F.lit(5)))
     assert conform(narrow, "stores").dtypes == list(STORES.items())
 
 
 def test_a_fingerprint_follows_files_and_settings(spark, tmp_path):
-    file = Path(tmp_path, "a.csv")
-    file.write_text("one")
-    first = fingerprint(spark, [str(tmp_path)])
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert fingerprint(spark, [str(tmp_path)]) == first
-    assert fingerprint(spark, [str(tmp_path)], settings=2) != first
-    file.write_text("three")
-    assert fingerprint(spark, [str(tmp_path)]) != first
+    data_dir = write_inputs(tmp_path, stores=[{"store": 1}], store_days=[])
+    first = fingerprint(spark, data_dir, ["stores"])
+    write_inputs(data_dir, store_days=[{"record_id": 1}])
+    assert fingerprint(spark, data_dir, ["stores"]) == first
+    assert fingerprint(spark, data_dir, ["stores"], settings=2) != first
+    write_inputs(data_dir, stores=[{"store": 2}])
+    assert fingerprint(spark, data_dir, ["stores"]) != first
