@@ -42,8 +42,8 @@ def competitor_opening_month(use_open_month: bool) -> Column:
 def competitor_opening_date(use_open_month: bool = False) -> Column:
     """The first day of the competitor's opening month; null without a usable year."""
     year = F.col("competition_open_since_year")
-    first_day = F.make_date(year, competitor_opening_month(use_open_month), F.lit(1))
-    return F.when(year.between(1, 9999), first_day)
+    usable_year = F.when(year.between(1, 9999), year)
+    return F.make_date(usable_year, competitor_opening_month(use_open_month), F.lit(1))
 
 
 def days_to_competitor(date: ColumnOrName = "date") -> Column:

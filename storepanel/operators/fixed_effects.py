@@ -7,13 +7,14 @@ over the stores, and only vectors with one number per date are collected. What r
 ``arrived`` gives the coefficient (the Frisch-Waugh-Lovell theorem).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepanel.functions.numeric import constant_array, indicator
+from storepanel.functions.numeric import indicator
 from storepanel.functions.retail import competitor_is_open
 from storepanel.operators.panel import open_days
 from storepanel.sources.scratch import materialize
@@ -89,27 +90,25 @@ def _centred_series(days: DataFrame, stores: DataFrame) -> DataFrame:
 
 def _sum_of_store_means(series: DataFrame, day: np.ndarray, effects: np.ndarray) -> np.ndarray:
     """Average ``effects`` over each store's dates, and add those means up on each of its dates."""
-    effect_on = _by_day(day, effects)
-    total = F.aggregate("days", F.lit(0.0), lambda so_far, one: so_far + effect_on(one))
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(day))
+        for batch in batches:
+            store = batch["days"].value_parent_indices().to_numpy()
+            date = np.searchsorted(day, batch["days"].flatten().to_numpy())
+            means = np.bincount(store, effects[date]) / np.bincount(store)
+            totals += np.bincount(date, means[store], len(day))
+        yield pa.record_batch({"day": day, "total": totals})
+
     sums = (
         series.select(F.col("points.day").alias("days"))
-        .select((total / F.size("days")).alias("mean"), "days")
-        .select("mean", F.explode("days").alias("day"))
+        .mapInArrow(sum_partition, "day int, total double")
         .groupBy("day")
-        .agg(F.sum("mean").alias("total"))
+        .agg(F.sum("total").alias("total"))
     )
     return sums.toArrow().sort_by("day")["total"].to_numpy()
 
 
-def _by_day(day: np.ndarray, values: np.ndarray) -> Callable[[Column], Column]:
-    """An expression that looks ``values`` up by day number."""
-    first = int(day[0])
-    dense = np.zeros(day[-1] - first + 1)
-    dense[day - first] = values
-    constant = constant_array(dense.tolist(), "double")
-    return lambda number: F.get(constant, number - first)
-
-
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray],
     target: np.ndarray,
