@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepanel.functions.numeric import is_finite
+from storepanel.operators.distribution import moments, value_counts
 from storepanel.operators.joins import lookup
 from storepanel.sources.scratch import materialize
 
@@ -29,25 +30,20 @@ def kernel_density(
 ) -> DataFrame:
     """Each group's curve as ``by, grid_index, x, density``. Missing values are skipped.
 
-    One pass finds the bandwidths and a second counts equal values, so the kernel is evaluated
-    per distinct value and not per row. Without ``exact``, close values are merged into their
-    mean first, which makes the cost independent of the number of distinct values.
+    Equal values are counted first, so the kernel is evaluated per distinct value and not per row.
+    Without ``exact``, close values are also merged into their mean, which makes the number of
+    evaluations independent of how many distinct values there are.
     """
-    values = rows.select(by, F.col(value).cast("double").alias("value")).where(
-        F.isnotnull(by) & is_finite("value")
-    )
-    grids = materialize(_grids(values, by, points))
+    counts = materialize(value_counts(rows.where(is_finite(value)), value, [by]))
+    grids = materialize(_grids(moments(counts, [by]), by, points))
     curves = grids.where(F.isnotnull("bandwidth")).drop("count")
 
-    if exact:
-        counts = values.groupBy(by, "value").agg(F.count("*").alias("copies"))
-        masses = lookup(counts, curves, [by])
-    else:
+    masses = lookup(counts, curves, [by])
+    if not exact:
         position = (F.col("value") - F.col("start")) / F.col("bandwidth") * BINS_PER_BANDWIDTH
-        masses = (
-            lookup(values, curves, [by])
-            .groupBy(*curves.columns, F.floor(position))
-            .agg(F.avg("value").alias("value"), F.count("*").alias("copies"))
+        centre = F.sum(F.col("value") * F.col("copies")) / F.sum("copies")
+        masses = masses.groupBy(*curves.columns, F.floor(position)).agg(
+            centre.alias("value"), F.sum("copies").alias("copies")
         )
 
     nearest = (F.col("value") - F.col("start")) / F.col("step")
@@ -73,14 +69,12 @@ def kernel_density(
     )
 
 
-def _grids(values: DataFrame, by: str, points: int) -> DataFrame:
+def _grids(groups: DataFrame, by: str, points: int) -> DataFrame:
     """Per group: its count and, unless it is constant, its bandwidth and grid."""
-    low, high, count = F.min("value"), F.max("value"), F.count("*")
-    bandwidth = F.when(low < high, F.stddev_samp("value") * F.pow(count, -0.2))
+    low, high = F.col("min"), F.col("max")
+    bandwidth = F.when(low < high, F.col("std") * F.pow("count", -0.2))
     start, end = low - bandwidth * GRID_MARGIN, high + bandwidth * GRID_MARGIN
-    return values.groupBy(by).agg(
-        count.alias("count"),
-        bandwidth.alias("bandwidth"),
-        start.alias("start"),
-        ((end - start) / (points - 1)).alias("step"),
+    step = (end - start) / (points - 1)
+    return groups.select(
+        by, "count", bandwidth.alias("bandwidth"), start.alias("start"), step.alias("step")
     )

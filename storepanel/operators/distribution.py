@@ -15,51 +15,56 @@ from storepanel.operators.joins import prefilter
 from storepanel.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+MOMENTS = ("count", "mean", "std", "min", "max")
 
 # A KLL sketch of this size places a quantile within 0.02% in rank 99 times out of 100.
 SKETCH_SIZE = 16_000
 
 
+def value_counts(
+    rows: DataFrame, value: str, by: Sequence[str] = (), weight: Column | None = None
+) -> DataFrame:
+    """Per group and distinct ``value``: its ``band`` and how many ``copies`` there are.
+
+    With ``weight``, each row stands for that many. Rows with a null group key are dropped. Null
+    and NaN have 0 copies, so that a group without values is still there.
+    """
+    return _counted(_banded(rows, value, by, weight), by)
+
+
 def describe(
     rows: DataFrame, value: str, by: Sequence[str] = (), digits: int | None = None
 ) -> DataFrame:
     """Per group: ``count, mean, std, min, p25, p50, p75, max`` of the values that are present.
 
     The deviation divides by n - 1. Quartiles are exact and interpolated linearly. With ``digits``
-    the figures are rounded half to even. Rows with a null group key are dropped.
-
-    One pass sums up the bands and finds those that hold a quartile; a second orders just these.
+    the figures are rounded half to even. The rows are read once, for their :func:`value_counts`.
     """
-    values, band = _banded(rows, value, by), [*by, "band"]
-    wanted = materialize(_summarized_bands(values, by).where(_holds_a_quartile()))
-    counts = _value_counts(prefilter(values, wanted, band), by)
-
-    figures = {name: F.max(name) for name in ("mean", "std", "min")}
-    figures |= {name: _quantile(fraction) for name, fraction in QUARTILES.items()}
-    figures |= {"max": F.max("max")}
-    if digits is not None:
-        figures = {name: round_half_even(figure, digits) for name, figure in figures.items()}
-    count = F.coalesce(F.max("count"), F.lit(0))
-    return (
-        _placed(counts, wanted, by)
-        .groupBy(*by)
-        .agg(count.alias("count"), *(figure.alias(name) for name, figure in figures.items()))
-    )
+    counts = materialize(value_counts(rows, value, by))
+    return _figures(counts, _quartile_bands(counts, by), by, digits)
 
 
-def mean_ranks(
-    rows: DataFrame, value: str, by: Sequence[str], weight: Column | None = None
+def describe_many(
+    rows: DataFrame, value: str, by: Sequence[str], digits: int | None = None
 ) -> DataFrame:
-    """Per group and distinct ``value``: the mean ``rank`` of its rows, counted from 1.
+    """:func:`describe` for mostly small groups, whose value counts are as many as their rows.
 
-    With ``weight``, each row stands for that many.
+    A first pass finds the bands that hold a quartile, and a second counts the values of just these.
     """
-    counts = _value_counts(_banded(rows, value, by, weight).dropna(subset="value"), by)
-    bands = counts.groupBy(*by, "band").agg(F.sum("copies").alias("in_band"))
+    values = _banded(rows, value, by)
+    bands = materialize(_quartile_bands(values, by))
+    return _figures(_counted(prefilter(values, bands, [*by, "band"]), by), bands, by, digits)
+
+
+def moments(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of :func:`value_counts`: ``count, mean, std, min, max``."""
+    return _bands(counts, by).groupBy(*by).agg(*(F.max(name).alias(name) for name in MOMENTS))
+
+
+def mean_ranks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and value of :func:`value_counts`: the mean ``rank`` of its copies, from 1."""
     rank = F.col("below") + (F.col("copies") + 1) / 2
-    return _placed(counts, bands.withColumn("below_band", _below_band(by)), by).select(
-        *by, F.col("value").alias(value), rank.alias("rank")
-    )
+    return _placed(counts, _bands(counts, by), by).select(*by, "value", rank.alias("rank"))
 
 
 def approx_quartiles(rows: DataFrame, value: str, dimensions: Sequence[str]) -> DataFrame:
@@ -96,7 +101,6 @@ def approx_quartiles(rows: DataFrame, value: str, dimensions: Sequence[str]) ->
 def _banded(
     rows: DataFrame, value: str, by: Sequence[str], weight: Column | None = None
 ) -> DataFrame:
-    """Each row's ``value``, ``band`` and ``copies``. A missing value is 0 copies in band 0."""
     number = nan_to_null(F.col(value).cast("double"))
     band = F.coalesce(F.floor(F.signum(number) * F.sqrt(F.abs(number))), F.lit(0))
     copies = F.when(number.isNull(), 0).otherwise(1 if weight is None else weight)
@@ -105,36 +109,38 @@ def _banded(
     )
 
 
-def _value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _counted(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by, "band", "value").agg(F.sum("copies").alias("copies"))
 
 
-def _below_band(by: Sequence[str]) -> Column:
-    return F.sum("in_band").over(Window.partitionBy(*by).orderBy("band")) - F.col("in_band")
+def _bands(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per band: how many values lie in and below it, and the moments and range of its group.
 
-
-def _summarized_bands(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per band: how many values lie in and below it, and the moments and range of its group."""
+    Squares are summed around each band's lower edge and then moved to the group's mean, which
+    keeps their precision for large values that lie close together.
+    """
+    edge = F.col("band").cast("double") * F.abs("band")
+    copies, above_edge = F.col("copies"), F.col("value") - edge
     bands = values.groupBy(*by, "band").agg(
-        F.count("value").alias("in_band"),
-        F.sum("value").alias("total"),
-        F.var_pop("value").alias("variance"),
+        F.sum(copies).alias("in_band"),
+        F.sum(copies * above_edge).alias("linear"),
+        F.sum(copies * above_edge * above_edge).alias("squared"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    group = Window.partitionBy(*by)
-    count = F.sum("in_band").over(group)
-    offset = F.try_divide("total", "in_band") - F.col("mean")
-    squares = F.sum(F.col("in_band") * (F.col("variance") + offset * offset)).over(group)
+    group, in_band = Window.partitionBy(*by), F.col("in_band")
+    count = F.sum(in_band).over(group)
+    shift = edge - F.col("mean")
+    squares = F.sum(F.col("squared") + shift * (2 * F.col("linear") + in_band * shift)).over(group)
     return bands.withColumns(
         {
-            "below_band": _below_band(by),
+            "below_band": F.sum(in_band).over(group.orderBy("band")) - in_band,
             "count": count,
-            "mean": F.try_divide(F.sum("total").over(group), count),
+            "mean": F.try_divide(F.sum(F.col("linear") + in_band * edge).over(group), count),
             "min": F.min("low").over(group),
             "max": F.max("high").over(group),
         }
-    ).withColumn("std", F.sqrt(F.try_divide(squares, F.col("count") - 1)))
+    ).withColumn("std", F.sqrt(F.try_divide(F.abs(squares), F.col("count") - 1)))
 
 
 def _position(fraction: float) -> Column:
@@ -142,21 +148,33 @@ def _position(fraction: float) -> Column:
     return (F.col("count") - 1) * fraction
 
 
-def _holds_a_quartile() -> Column:
-    """True for the bands with a value next to a quartile, and in a group without values."""
+def _quartile_bands(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The bands with a value next to a quartile, and that of each group without values."""
     first, end = F.col("below_band"), F.col("below_band") + F.col("in_band")
-    positions = map(_position, QUARTILES.values())
-    return (F.col("count") == 0) | any_of((at > first - 1) & (at < end) for at in positions)
+    at_quartile = any_of((at > first - 1) & (at < end) for at in map(_position, QUARTILES.values()))
+    return _bands(values, by).where(at_quartile | (F.col("count") == 0))
 
 
 def _placed(counts: DataFrame, bands: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Value counts with their band's columns and the number of their group's values ``below``."""
+    """The value counts in ``bands``, with the number of their group's values ``below`` them."""
     band = [*by, "band"]
     earlier = F.sum("copies").over(Window.partitionBy(*band).orderBy("value")) - F.col("copies")
+    return counts.join(bands, band).withColumn("below", F.col("below_band") + earlier)
+
+
+def _figures(
+    counts: DataFrame, bands: DataFrame, by: Sequence[str], digits: int | None
+) -> DataFrame:
+    figures = {name: F.max(name) for name in ("mean", "std", "min")}
+    figures |= {name: _quantile(fraction) for name, fraction in QUARTILES.items()}
+    figures |= {"max": F.max("max")}
+    if digits is not None:
+        figures = {name: round_half_even(figure, digits) for name, figure in figures.items()}
+    count = F.coalesce(F.max("count"), F.lit(0))
     return (
-        counts.withColumn("below", earlier)
-        .join(bands, band)
-        .withColumn("below", F.col("below_band") + F.col("below"))
+        _placed(counts, bands, by)
+        .groupBy(*by)
+        .agg(count.alias("count"), *(figure.alias(name) for name, figure in figures.items()))
     )
 
 

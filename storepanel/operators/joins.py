@@ -12,6 +12,9 @@ from storepanel.session import shuffle_partitions
 # The share of rows inspected to find hot keys. It affects balance only, never the result.
 HOT_KEY_SAMPLE = 0.01
 
+# Hot keys are cut into pieces smaller than a partition, since several may hash to the same one.
+PIECES_PER_PARTITION = 4
+
 # A stream cannot be inspected ahead, so each of its keys is spread over this many tasks.
 STREAM_FAN_OUT = 16
 
@@ -66,15 +69,16 @@ def prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """For each key larger than an average shuffle partition: its hash and how many it would fill.
+    """For each key too large to be one piece of a shuffle: its hash and its number of pieces.
 
-    There are fewer such keys than partitions, whatever the size of the data.
+    The number of such keys is bounded by that of the partitions, whatever the size of the data.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sampled = rows.select(F.xxhash64(*on).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
-    average = counts.pop(None, 0) / partitions
-    return {key: math.ceil(count / average) for key, count in counts.items() if count > average}
+    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(pieces + 1))
+    # A key sampled fewer than ten times is small, and may stand out by chance alone.
+    piece = max(counts.pop(None, 0) / pieces, 10)
+    return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
 
 
 def _with_fan_out(rows: DataFrame, on: list[str], hot: dict[int, int]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The panel: daily records joined to the attributes of their stores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepanel.functions.dates import year_and_month
@@ -58,19 +58,41 @@ def build_panel(days: DataFrame, stores: DataFrame) -> DataFrame:
     return with_derived_columns(join_by_store(days, stores).select(*days.columns, *attributes))
 
 
-def shape(rows: DataFrame) -> DataFrame:
-    """One row: ``row_count`` and ``column_count``."""
-    return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"))
+def store_totals(days: DataFrame, stores: DataFrame, *totals: Column) -> DataFrame:
+    """One panel row per store, dated at its first record, with its ``records`` and ``totals``.
+
+    Questions about the whole panel are answered from these without joining every record.
+    """
+    totals = (F.min("date").alias("date"), F.count("*").alias("records"), *totals)
+    return with_derived_columns(days.groupBy("store").agg(*totals).join(stores, "store"))
+
+
+def column_types(days: DataFrame, stores: DataFrame) -> dict[str, str]:
+    """The name and type of each panel column."""
+    return dict(with_derived_columns(days.join(stores, "store")).dtypes)
+
+
+def shape(days: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row: the panel's ``row_count`` and ``column_count``."""
+    return store_totals(days, stores).agg(
+        F.zeroifnull(F.sum("records")).alias("row_count"),
+        F.lit(len(column_types(days, stores))).alias("column_count"),
+    )
 
 
-def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the lowest unique ``key``, each with the shape of the whole table.
+def preview(days: DataFrame, stores: DataFrame, n: int = 5) -> DataFrame:
+    """The panel's ``n`` rows with the lowest ``record_id``, each with the panel's shape.
 
-    The keys are found first, so the other columns are read only where those rows lie.
+    They lie no later than the first records of any ``n`` stores, so little more is read in full.
     """
-    last_key = rows.select(key).orderBy(key).limit(n).agg(F.max(key)).scalar()
-    size = {"row_count": rows.agg(F.count("*")).scalar(), "column_count": F.lit(len(rows.columns))}
-    return rows.where(F.col(key) <= last_key).orderBy(key).limit(n).withColumns(size)
+    totals = store_totals(days, stores, F.min("record_id").alias("first_id"))
+    per_store = materialize(totals.select("records", "first_id"))
+    earliest = per_store.orderBy("first_id").take(n)
+    if len(earliest) == n:
+        days = days.where(F.col("record_id") <= earliest[-1].first_id)
+    rows = build_panel(days, stores).orderBy("record_id").limit(n)
+    row_count = per_store.agg(F.sum("records")).scalar()
+    return rows.withColumns({"row_count": row_count, "column_count": F.lit(len(rows.columns))})
 
 
 def competition_records(days: DataFrame, stores: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storepanel.functions.numeric import any_of, nan_to_null
 from storepanel.operators.joins import lookup, prefilter
-from storepanel.operators.panel import join_by_store
+from storepanel.operators.panel import column_types, join_by_store, store_totals
 from storepanel.sources.schemas import DAY_FIGURES
 from storepanel.sources.scratch import materialize
 
@@ -141,17 +141,23 @@ def series_gaps(days: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Name, type and the numbers of filled and missing values of every column, in one pass."""
-    profiles = []
-    for name, kind in rows.dtypes:
-        filled = F.count(nan_to_null(name) if kind in ("float", "double") else name)
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(kind).alias("data_type"),
-                filled.alias("non_null_count"),
-                (F.count("*") - filled).alias("null_count"),
-            )
+def column_profile(days: DataFrame, stores: DataFrame) -> DataFrame:
+    """Name, type and the numbers of filled and missing values of every panel column."""
+    types = column_types(days, stores)
+
+    def value(name: str) -> Column:
+        return nan_to_null(name) if types[name] in ("float", "double") else F.col(name)
+
+    def profile(name: str) -> Column:
+        in_whole_store = F.when(value(name).isNotNull(), F.col("records"))
+        filled = F.zeroifnull(F.sum(f"filled_{name}" if name in days.columns else in_whole_store))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(types[name]).alias("data_type"),
+            filled.alias("non_null_count"),
+            (F.zeroifnull(F.sum("records")) - filled).alias("null_count"),
         )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    counts = [F.count(value(name)).alias(f"filled_{name}") for name in days.columns]
+    profiles = F.array(*map(profile, types)).alias("profiles")
+    return store_totals(days, stores, *counts).agg(profiles).select(F.inline("profiles"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storepanel.functions.dates import iso_weekday
 from storepanel.functions.numeric import mean_where, percent_change
 from storepanel.functions.retail import is_set, promo2_is_running, promo2_schedule
-from storepanel.operators.distribution import mean_ranks
+from storepanel.operators.distribution import mean_ranks, value_counts
 from storepanel.operators.joins import lookup
 from storepanel.operators.panel import join_by_store, trading_days, with_attributes
 from storepanel.session import run_together
@@ -48,8 +48,8 @@ def distance_sales_correlation(days: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
     def ranks(rows: DataFrame, column: str, weight: Column | None = None) -> DataFrame:
-        ranked = mean_ranks(rows, column, ["store_type"], weight)
-        return materialize(ranked.withColumnRenamed("rank", f"{column}_rank"))
+        ranked = mean_ranks(value_counts(rows, column, ["store_type"], weight), ["store_type"])
+        return materialize(ranked.toDF("store_type", column, f"{column}_rank"))
 
     def ranked_stores() -> DataFrame:
         by_distance = ranks(per_store, distance, F.col("records"))

@@ -7,7 +7,7 @@ from storepanel.functions.dates import year_and_month, year_month_label
 from storepanel.functions.numeric import round_half_even
 from storepanel.functions.retail import is_set
 from storepanel.operators.density import kernel_density
-from storepanel.operators.distribution import describe
+from storepanel.operators.distribution import describe, describe_many
 from storepanel.operators.impact import competitor_impact, hurt_stores
 from storepanel.operators.panel import listed, open_days, with_attributes
 from storepanel.operators.ranking import global_ranks
@@ -22,7 +22,7 @@ def records_per_store(days: DataFrame, stores: DataFrame) -> DataFrame:
 
 def describe_record_counts(days: DataFrame, stores: DataFrame) -> DataFrame:
     """How the length of the series varies across stores; ``count`` is the number of stores."""
-    return describe(materialize(records_per_store(days, stores)), "num_records")
+    return describe(records_per_store(days, stores), "num_records")
 
 
 def describe_chain(days: DataFrame, stores: DataFrame, measure: str) -> DataFrame:
@@ -39,8 +39,9 @@ def describe_by_attribute(
 
 def rank_stores(days: DataFrame, stores: DataFrame, measure: str) -> DataFrame:
     """Describe ``measure`` per store; ``mean_rank`` is 1 for the highest rounded mean."""
-    described = describe(days, measure, ["store"], digits=2).join(stores.select("store"), "store")
-    return global_ranks(described, [F.desc_nulls_last("mean"), "store"], "mean_rank")
+    described = describe_many(days, measure, ["store"], digits=2)
+    in_list = described.join(stores.select("store"), "store")
+    return global_ranks(in_list, [F.desc_nulls_last("mean"), "store"], "mean_rank")
 
 
 def store_distances(days: DataFrame, stores: DataFrame) -> DataFrame:

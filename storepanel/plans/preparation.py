@@ -24,24 +24,27 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     days, stores = read_days_and_stores(spark, data_dir)
     output = OutputFolder(spark, output_dir)
     written = output.publish("panel", panel.build_panel(days, stores))
-    dropped = days.agg(F.count("*")).scalar() - F.col("row_count")
-    output.report("panel_report", panel.shape(written).withColumn("records_dropped", dropped))
+    figures = {
+        "column_count": F.lit(len(written.columns)),
+        "records_dropped": days.agg(F.count("*")).scalar() - F.col("row_count"),
+    }
+    output.report("panel_report", written.agg(F.count("*").alias("row_count")).withColumns(figures))
     return written
 
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's first five records, with its row and column count."""
-    return panel.preview(panel.build_panel(*read_days_and_stores(spark, data_dir)), "record_id")
+    return panel.preview(*read_days_and_stores(spark, data_dir))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's row and column count."""
-    return panel.shape(panel.build_panel(*read_days_and_stores(spark, data_dir)))
+    return panel.shape(*read_days_and_stores(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and numbers of filled and missing values of each panel column."""
-    return quality.column_profile(panel.build_panel(*read_days_and_stores(spark, data_dir)))
+    return quality.column_profile(*read_days_and_stores(spark, data_dir))
 
 
 def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,14 +86,15 @@ def impute_competition(
 ) -> DataFrame:
     """Store the records with missing competitor values filled, as ``filled_records``.
 
-    ``missing_before_filling`` counts the missing values of each column. The inputs stay unfilled,
-    because the analyses must not mistake a filled year for a competitor's arrival.
+    ``missing_before_filling`` counts the missing values of each panel column. The inputs stay
+    unfilled, because the analyses must not mistake a filled year for a competitor's arrival.
     """
-    records = panel.competition_records(*read_days_and_stores(spark, data_dir))
+    days, stores = read_days_and_stores(spark, data_dir)
+    records = panel.competition_records(days, stores)
     output = OutputFolder(spark, output_dir)
     _, filled = run_together(
         spark,
-        partial(output.publish, "missing_before_filling", quality.column_profile(records)),
+        partial(output.publish, "missing_before_filling", quality.column_profile(days, stores)),
         partial(output.publish, "filled_records", panel.fill_competition(records)),
     )
     return filled

@@ -85,7 +85,7 @@ def _result_tables(days: DataFrame, stores: DataFrame) -> dict[str, Callable[[],
         "competitor_impact": lambda: impacts,
         "negative_impact_stores": lambda: impact.rank_hurt_stores(impacts),
         "competitor_timeline": lambda: impact.timeline(months, stores),
-        "column_profile": lambda: quality.column_profile(panel.build_panel(days, stores)),
+        "column_profile": lambda: quality.column_profile(days, stores),
         "missing_distance_rows": lambda: panel.missing_distance_records(days, stores),
         "impute_competition": lambda: panel.fill_competition(
             panel.competition_records(days, stores)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storepanel.operators import rollups
 from storepanel.operators.density import kernel_density
-from storepanel.operators.distribution import describe
+from storepanel.operators.distribution import describe, describe_many
 from storepanel.plans import exploration
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -26,9 +26,10 @@ def grouped(spark, groups):
     return spark.createDataFrame(pa.table({"label": labels, "number": values}))
 
 
-def test_describe_by_hand(spark):
+@pytest.mark.parametrize("method", [describe, describe_many])
+def test_describe_by_hand(spark, method):
     groups = {"a": [1, 2, 3, 4], "b": [10, None, 30], "c": [7], "d": [None, math.nan], None: [1]}
-    assert tuples(describe(grouped(spark, groups), "number", ["label"], digits=3)) == [
+    assert tuples(method(grouped(spark, groups), "number", ["label"], digits=3)) == [
         ("a", 4, 2.5, 1.291, 1.0, 1.75, 2.5, 3.25, 4.0),
         ("b", 2, 20.0, 14.142, 10.0, 15.0, 20.0, 25.0, 30.0),
         ("c", 1, 7.0, None, 7.0, 7.0, 7.0, 7.0, 7.0),

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from storepanel.operators import distribution
 from storepanel.plans import (
     competition,
     evaluation,
@@ -50,7 +51,9 @@ def test_filters_reach_the_scan(spark, sample_dir, without_broadcasts, job, push
         (preparation.table_shape, ["store"]),
     ],
 )
-def test_only_the_needed_columns_are_read(spark, sample_dir, job, columns):
+def test_only_the_needed_columns_are_read(spark, sample_dir, monkeypatch, job, columns):
+    # A scratch table would hide the scan from the final plan.
+    monkeypatch.setattr(distribution, "materialize", lambda rows: rows)
     read_schema = records_scan(job(spark, sample_dir)).partition("ReadSchema: ")[2]
     assert re.findall(r"(\w+):", read_schema) == columns
 
@@ -79,6 +82,7 @@ def test_recent_records_are_cut_before_the_only_shuffle(spark, sample_dir):
         store_series.robust_store_trend,
         competition.competitor_timeline,
         preparation.series_gaps,
+        preparation.column_profile,
     ],
     ids=lambda job: job.__name__,
 )
