@@ -15,9 +15,6 @@ HOT_KEY_SAMPLE = 0.01
 # Hot keys are cut into pieces smaller than a partition, since several may hash to the same one.
 PIECES_PER_PARTITION = 4
 
-# A stream cannot be inspected ahead, so each of its keys is spread over this many tasks.
-STREAM_FAN_OUT = 16
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -47,15 +44,13 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
-    spread = F.xxhash64(F.spark_partition_id(), *(spread_by or facts.columns))
-    if facts.isStreaming:
-        facts = facts.withColumn("_fan_out", F.lit(STREAM_FAN_OUT))
-        dimension = dimension.withColumn("_fan_out", F.lit(STREAM_FAN_OUT))
-    elif hot := hot_keys(facts, on):
-        facts, dimension = _with_fan_out(facts, on, hot), _with_fan_out(dimension, on, hot)
-    else:
+    # Without the merge hint Spark may broadcast the facts, leaving the work to a few tasks.
+    hot = hot_keys(facts, on)
+    if not hot:
         return facts.join(dimension.hint("merge"), on, how)
 
+    spread = F.xxhash64(F.spark_partition_id(), *(spread_by or facts.columns))
+    facts, dimension = _with_fan_out(facts, on, hot), _with_fan_out(dimension, on, hot)
     salted = facts.withColumn("_salt", F.pmod(spread, "_fan_out")).drop("_fan_out")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_fan_out").cast("long") - 1))
     repeated = dimension.withColumn("_salt", every_salt).drop("_fan_out")

@@ -9,17 +9,30 @@ from storepanel.functions.retail import is_set, promo2_is_running, promo2_schedu
 from storepanel.operators.distribution import mean_ranks, value_counts
 from storepanel.operators.joins import lookup
 from storepanel.operators.panel import join_by_store, trading_days, with_attributes
+from storepanel.operators.sampling import stratified_sample
 from storepanel.session import run_together
 from storepanel.sources.scratch import materialize
 
 UPLIFT_FLAGS = ("promo", "school_holiday")
+POINT_ATTRIBUTES = ("store_type", "competition_distance")
 
 
 def distance_sales_points(days: DataFrame, stores: DataFrame) -> DataFrame:
     """The open days whose sales, store type and competitor distance are all known."""
-    attributes = ["store_type", "competition_distance"]
-    points = with_attributes(trading_days(days), stores.dropna(subset=attributes), *attributes)
-    return points.select("record_id", "store", *attributes, "sales")
+    points = join_by_store(trading_days(days), stores.select("store", *POINT_ATTRIBUTES).dropna())
+    return points.select("record_id", *POINT_ATTRIBUTES, "sales")
+
+
+def sample_points(days: DataFrame, stores: DataFrame, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` of the :func:`distance_sales_points` of each store type, with their weight."""
+    counts = _points_per_store(days, stores).groupBy("store_type").sum("records")
+    points = distance_sales_points(days, stores)
+    return stratified_sample(points, "store_type", "record_id", size, seed, counts)
+
+
+def _points_per_store(days: DataFrame, stores: DataFrame) -> DataFrame:
+    records = trading_days(days).groupBy("store").agg(F.count("*").alias("records"))
+    return records.join(stores.select("store", *POINT_ATTRIBUTES).dropna(), "store")
 
 
 def _varies(column: str) -> Column:
@@ -40,12 +53,7 @@ def distance_sales_correlation(days: DataFrame, stores: DataFrame) -> DataFrame:
     """
     distance = "competition_distance"
     points = distance_sales_points(days, stores)
-    per_store = materialize(
-        trading_days(days)
-        .groupBy("store")
-        .agg(F.count("*").alias("records"))
-        .join(stores.select("store", "store_type", distance).dropna(), "store")
-    )
+    per_store = materialize(_points_per_store(days, stores))
 
     def ranks(rows: DataFrame, column: str, weight: Column | None = None) -> DataFrame:
         ranked = mean_ranks(value_counts(rows, column, ["store_type"], weight), ["store_type"])

@@ -15,6 +15,9 @@ from storepanel.operators.panel import listed, open_days
 # A theta sketch of 2^14 hashes is exact up to that many stores and within about 1% beyond.
 SKETCH_BITS = 14
 
+# What a mean number of customers is kept as, so that it can be combined with another.
+CUSTOMER_TOTALS = ("total_customers", "count_customers")
+
 
 def store_dates(days: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store and date with a record: ``records``, ``mean_sales`` and ``mean_customers``."""
@@ -44,23 +47,23 @@ def chain_months(days: DataFrame, stores: DataFrame) -> DataFrame:
 
     The counts are of store-days, not of distinct dates, and closed days lower the mean.
     """
+    per_store = days.groupBy("store", *year_and_month()).agg(
+        F.count("*").alias("records"),
+        F.count_if(is_set("promo")).alias("count_promo"),
+        F.count_if(is_set("school_holiday")).alias("count_school_holiday"),
+        F.sum(F.col("customers").cast("double")).alias("total_customers"),
+        F.count("customers").alias("count_customers"),
+    )
+    return add_up_months(per_store.join(stores, "store", "left_semi"))
+
+
+def add_up_months(parts: DataFrame) -> DataFrame:
+    """Combine rows of :func:`chain_months` that cover different records of the same months."""
+    totals = ("records", "count_promo", "count_school_holiday", *CUSTOMER_TOTALS)
     return (
-        days.groupBy("store", *year_and_month())
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(is_set("promo")).alias("count_promo"),
-            F.count_if(is_set("school_holiday")).alias("count_school_holiday"),
-            F.sum(F.col("customers").cast("double")).alias("customers"),
-            F.count("customers").alias("counted"),
-        )
-        .join(stores, "store", "left_semi")
-        .groupBy("year", "month")
-        .agg(
-            F.sum("records").alias("records"),
-            F.sum("count_promo").alias("count_promo"),
-            F.sum("count_school_holiday").alias("count_school_holiday"),
-            F.try_divide(F.sum("customers"), F.sum("counted")).alias("avg_customers"),
-        )
+        parts.groupBy("year", "month")
+        .agg(*(F.sum(total).alias(total) for total in totals))
+        .withColumn("avg_customers", F.try_divide(*CUSTOMER_TOTALS))
     )
 
 

@@ -20,15 +20,20 @@ def pick_one(rows: DataFrame, identifier: str, seed: int) -> Column:
     return rows.agg(F.min_by(identifier, F.xxhash64(F.lit(seed), identifier))).scalar()
 
 
-def stratified_sample(rows: DataFrame, by: str, identifier: str, size: int, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, by: str, identifier: str, size: int, seed: int, counts: DataFrame | None = None
+) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, or all of a smaller group.
 
     ``weight`` is the number of rows that each drawn row stands for. The rows with the lowest lots
     win. Lots too high to win are discarded before anything is sorted (Meng, "Scalable Simple
     Random Sampling and Stratified Sampling", 2013); the margin fails with a chance below e^-50.
+
+    ``counts`` gives each group and its number of rows, if the caller has a cheaper way to them.
     """
     population = F.col("_population")
-    populations = materialize(rows.groupBy(by).agg(F.count("*").alias("_population")))
+    counts = rows.groupBy(by).count() if counts is None else counts
+    populations = materialize(counts.toDF(by, "_population"))
     contenders = size + 50 + math.sqrt(50**2 + 100 * size)
     shortlist = (
         lookup(rows, populations, [by], spread_by=[identifier])

@@ -32,9 +32,11 @@ def store_segments(days: DataFrame, stores: DataFrame, k: int = 4, seed: int = 4
     points = located.groupBy("point").agg(F.count("*").alias("stores"))
 
     first_few = [row.point for row in points.take(k + 1)]
+    if not first_few:
+        return averages.withColumn("segment", F.lit(1))
     centres = first_few if len(first_few) <= k else _cluster_centres(points, k, seed)
     distances = F.array(*(_squared_distance(centre) for centre in sorted(centres)))
-    nearest = F.array_position(distances.cast("array<double>"), F.array_min(distances) + 0.0)
+    nearest = F.array_position(distances, F.array_min(distances))
     return located.select(*averages.columns, nearest.cast("int").alias("segment"))
 
 

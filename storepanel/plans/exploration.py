@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from storepanel.operators import relationships, rollups, segments, summaries
 from storepanel.operators.distribution import approx_quartiles
 from storepanel.operators.panel import open_days, trading_days, with_attributes
-from storepanel.operators.sampling import stratified_sample
 from storepanel.sources.inputs import read_days_and_stores
 
 
@@ -115,15 +114,14 @@ def distance_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_sales_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competitor distance against sales, by store type, for every open day."""
-    return relationships.distance_sales_points(*read_days_and_stores(spark, data_dir)).drop("store")
+    return relationships.distance_sales_points(*read_days_and_stores(spark, data_dir))
 
 
 def sample_scatter_points(
     spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 42
 ) -> DataFrame:
     """A weighted sample of the distance and sales points in which rare store types stay visible."""
-    points = distance_sales_points(spark, data_dir)
-    return stratified_sample(points, "store_type", "record_id", size, seed)
+    return relationships.sample_points(*read_days_and_stores(spark, data_dir), size, seed)
 
 
 def distance_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ class Table:
         """Insert, replace or delete by key. ``changes`` holds at most one row per key.
 
         Only the changes are written, however large the table is. Columns that they add are null
-        in the other rows.
+        in the other rows. Columns that begin with an underscore serve ``delete_when`` only.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge on")
@@ -110,7 +110,8 @@ class Table:
         deleted = F.lit(False) if delete_when is None else delete_when
         # The flag's metadata records the key, so that readers need not know it.
         flag = deleted.alias("_deleted", metadata={"key": self.key})
-        changes = self.newer(changes).select("*", flag).drop("_found")
+        stored_columns = [column for column in changes.columns if not column.startswith("_")]
+        changes = self.newer(changes).select(*stored_columns, flag)
         self._write(changes, "merge" if self.exists() else "snapshot", tag)
         if len(self._current_commits()) > MERGES_PER_SNAPSHOT:
             self.compact()

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepanel.functions.dates import year_and_month
 from storepanel.functions.numeric import percent_change
-from storepanel.functions.retail import is_set
 from storepanel.operators import impact, panel, rollups, series
 from storepanel.operators.feeds import STORE_MONTH
 from storepanel.operators.joins import prefilter
@@ -18,20 +16,23 @@ from storepanel.streaming.runner import Pace, keep_current
 def stream_monthly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``monthly_activity`` current: records, promotions, school holidays, mean customers."""
+    """Keep ``monthly_activity`` current: records, promotions, school holidays, mean customers.
+
+    Each batch is reduced to store-months before it meets the store list and is then added to the
+    table. A join within the stream would send all of a hot store's records to one task.
+    """
     table = OutputFolder(spark, output_dir).table("monthly_activity")
-    days = stream_input(spark, data_dir, "store_days", **pace.source_options)
-    monthly = (
-        panel.listed(days, read_input(spark, data_dir, "stores"))
-        .groupBy(*year_and_month())
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(is_set("promo")).alias("count_promo"),
-            F.count_if(is_set("school_holiday")).alias("count_school_holiday"),
-            F.avg("customers").alias("avg_customers"),
-        )
-    )
-    return keep_current(table, monthly, table.replace, pace, mode="complete")
+    stores = read_input(spark, data_dir, "stores")
+
+    def update(days: DataFrame, tag: str) -> None:
+        months = rollups.chain_months(days, stores)
+        if table.exists():
+            months = rollups.add_up_months(months.union(table.read()))
+        table.replace(months, tag)
+
+    records = stream_input(spark, data_dir, "store_days", **pace.source_options)
+    needed = records.select("store", "date", "customers", "promo", "school_holiday")
+    return keep_current(table, needed, update, pace).drop(*rollups.CUSTOMER_TOTALS)
 
 
 def stream_recent_store_averages(

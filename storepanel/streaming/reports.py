@@ -25,13 +25,13 @@ def stream_panel_upsert(
     target = output.table("reported_panel", key=["record_id"], sequence_by=feeds.REPORT_ORDER)
     quarantine = output.table("reported_panel_quarantine", ["report_id"], sequence_by=["sent_at"])
     stores = read_input(spark, data_dir, "stores").select(
-        "store", "store_type", "competition_open_since_year", F.lit(True).alias("listed")
+        "store", "store_type", "competition_open_since_year", F.lit(True).alias("_listed")
     )
 
     def upsert(reports: DataFrame, tag: str) -> None:
         quarantine.merge(feeds.unusable_reports(reports), tag=tag)
         rows = panel.join_by_store(feeds.latest_reports(reports), stores, "left")
-        gone = feeds.is_withdrawn() | F.isnull("listed")
+        gone = feeds.is_withdrawn() | F.isnull("_listed")
         target.merge(panel.with_derived_columns(rows), delete_when=gone, tag=tag)
 
     feed = stream_input(spark, data_dir, "day_reports", **pace.source_options)

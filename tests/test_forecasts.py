@@ -1,13 +1,17 @@
 """The models' held-out accuracy and the laws that their forecasts obey."""
 
 import datetime
+import subprocess
+import sys
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from storepanel.forecasting import baseline
 from storepanel.forecasting.baseline import Setting
+from storepanel.forecasting.baseline_fit import store_fitter
 from storepanel.plans import evaluation, forecasts
 from storepanel.plans.forecasts import CUTOFF
 from tests.chains import LATE_STARTER, PROMO_FACTOR, UNLISTED, WITHOUT_RECORDS, planted_days
@@ -99,6 +103,12 @@ def test_the_baseline_recovers_planted_effects(spark, tmp_path):
     assert score.scored == 36 and score.smape < 1.5
 
 
+def test_executors_do_not_need_the_package_to_fit():
+    load = "import pickle, sys; sys.modules['storepanel'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(store_fitter([Setting()]))
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)
+
+
 def test_intervals_cover_about_four_fifths_of_the_holdout(spark, medium_dir):
     rows = holdout_with(medium_dir, forecasts.forecast_intervals(spark, medium_dir))
     assert rows.forecast.between(rows.forecast_lower, rows.forecast_upper).all()
