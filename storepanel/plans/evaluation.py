@@ -13,7 +13,7 @@ from storepanel.forecasting.baseline import Setting
 from storepanel.operators.panel import join_by_store, trading_days
 from storepanel.plans.forecasts import CUTOFF
 from storepanel.session import run_together
-from storepanel.sources.inputs import fingerprint, read_days_and_stores, read_input
+from storepanel.sources.inputs import fingerprint, read_days_and_stores, read_input, read_inputs
 from storepanel.sources.scratch import materialize
 from storepanel.sources.tables import OutputFolder
 
@@ -24,15 +24,17 @@ SETTINGS_GRID = tuple(itertools.starmap(Setting, itertools.product((0, 3, 8), (3
 
 STORE_SETTING = ["store", *Setting._fields]
 
+ESTIMATES_AND_DAYS = ("sales_estimates", "store_days")
+
 
 def smape_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score people's sales estimates against actual sales, per store and issuer."""
-    return scoring.smape_by_store(*_estimates_and_days(spark, data_dir))
+    return scoring.smape_by_store(*read_inputs(spark, data_dir, *ESTIMATES_AND_DAYS))
 
 
 def smape_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error and bias of estimates change with how far ahead they were made."""
-    return scoring.smape_by_lead_time(*_estimates_and_days(spark, data_dir))
+    return scoring.smape_by_lead_time(*read_inputs(spark, data_dir, *ESTIMATES_AND_DAYS))
 
 
 def seasonal_naive_backtest(
@@ -128,7 +130,3 @@ def compare_boosted_model(
     comparison = output.publish("model_comparison", side_by_side.withColumn("winner", winner))
     output.report("model_scores", scoring.pooled(comparison, [], list(models)))
     return comparison
-
-
-def _estimates_and_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "sales_estimates"), read_input(spark, data_dir, "store_days")

@@ -10,7 +10,7 @@ from storepanel.operators import feeds, impact, rollups
 from storepanel.operators.feeds import CHANGE_ORDER, REPORT_ORDER, STORE_MONTH
 from storepanel.operators.joins import prefilter
 from storepanel.session import run_together
-from storepanel.sources.inputs import read_days_and_stores, read_input
+from storepanel.sources.inputs import read_days_and_stores, read_input, read_inputs
 from storepanel.sources.schemas import PROMO2_ATTRIBUTES, STORE_DAYS, STORES, pad_to
 from storepanel.sources.scratch import materialize
 from storepanel.sources.tables import OutputFolder
@@ -23,7 +23,7 @@ def merge_day_reports(
 
     Reports without a store or date go to ``day_reports_quarantine``.
     """
-    days, reports = (read_input(spark, data_dir, name) for name in ("store_days", "day_reports"))
+    days, reports = read_inputs(spark, data_dir, "store_days", "day_reports")
     output = OutputFolder(spark, output_dir)
     target = output.table("store_days", key=["record_id"], sequence_by=REPORT_ORDER)
     quarantine = output.table("day_reports_quarantine", key=["report_id"], sequence_by=["sent_at"])
@@ -40,7 +40,7 @@ def merge_store_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update and insert stores of the table ``stores``; their recurring promotion is kept."""
-    stores, changes = (read_input(spark, data_dir, name) for name in ("stores", "store_changes"))
+    stores, changes = read_inputs(spark, data_dir, "stores", "store_changes")
     target = OutputFolder(spark, output_dir).table("stores", ["store"], CHANGE_ORDER)
     current = target.ensure(lambda: stores)
     promotions = current.select("store", *PROMO2_ATTRIBUTES)

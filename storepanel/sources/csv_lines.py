@@ -47,7 +47,7 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def archive_lines(files: DataFrame) -> DataFrame:
     """The lines of an archive that holds each file's text, of any length, as ``content``."""
     partitions = shuffle_partitions(files.sparkSession)
-    return _block_lines(_blocks(files).repartition(partitions, "file_id", "block"))
+    return _content_lines(files).repartition(partitions, "file_id", "position.block")
 
 
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -107,28 +107,19 @@ def _small_file_lines(files: DataFrame) -> DataFrame:
     """Spark gives a task only a few dozen files however small; merged tasks write fewer files."""
     spark = files.sparkSession
     tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return _block_lines(_blocks(files.coalesce(tasks)))
+    return _content_lines(files.coalesce(tasks))
 
 
-def _blocks(files: DataFrame) -> DataFrame:
-    """Per file: its header, with each numbered block of its data lines."""
+def _content_lines(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "")
     lines = F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
-    blocks = F.transform(
-        F.sequence(F.lit(2), F.size("lines"), F.lit(LINES_PER_BLOCK)),
-        lambda start: F.slice("lines", start, LINES_PER_BLOCK),
-    )
-    return files.select("file_id", "file_name", lines.alias("lines")).select(
-        "file_id",
-        "file_name",
-        _header_names(F.get("lines", 0)).alias("header"),
-        F.posexplode(F.when(F.size("lines") > 1, blocks)).alias("block", "block_lines"),
-    )
-
-
-def _block_lines(blocks: DataFrame) -> DataFrame:
-    return blocks.select("*", F.posexplode("block_lines").alias("index", "line")).select(
-        "file_id", "file_name", "header", F.struct("block", "index").alias("position"), "line"
+    position = F.struct(F.floor(F.col("index") / LINES_PER_BLOCK).alias("block"), "index")
+    return (
+        files.select("file_id", "file_name", lines.alias("lines"))
+        .withColumn("header", _header_names(F.get("lines", 0)))
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
+        .where(F.col("index") > 0)
+        .select("file_id", "file_name", "header", position.alias("position"), "line")
     )
 
 

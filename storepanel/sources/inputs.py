@@ -7,10 +7,12 @@ folder.
 
 import hashlib
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepanel.session import run_together
 from storepanel.sources.filesystem import SharedPath
 from storepanel.sources.schemas import INPUTS, conform
 from storepanel.sources.tables import Table
@@ -31,9 +33,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(rows, name)
 
 
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several inputs, listing their files side by side."""
+    return run_together(spark, *(partial(read_input, spark, data_dir, name) for name in names))
+
+
 def read_days_and_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The daily records and the store list, which most analyses start from."""
-    return read_input(spark, data_dir, "store_days"), read_input(spark, data_dir, "stores")
+    days, stores = read_inputs(spark, data_dir, "store_days", "stores")
+    return days, stores
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:

@@ -52,11 +52,12 @@ def write_inputs(folder, **tables):
 
 
 def deliver(folder, name, rows):
-    """Add one more Parquet file to an input that is a folder."""
+    """Add one more Parquet file, all at once, to an input that is a folder."""
     location = Path(folder, f"{name}.parquet")
     location.mkdir(parents=True, exist_ok=True)
     number = len(list(location.iterdir()))
-    pq.write_table(arrow_table(name, rows), location / f"part-{number}.parquet")
+    pq.write_table(arrow_table(name, rows), location / "_incoming")
+    (location / "_incoming").rename(location / f"part-{number}.parquet")
 
 
 def land(folder, name, files):

@@ -1,5 +1,8 @@
 """Streams end at their SQL definitions whatever the batching, and resume after a stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -58,6 +61,28 @@ def test_in_several_runs_with_a_stop(
     assert_same_rows(job(spark, data_dir, output, pace), run_sql(odd_dir, STREAMS[job]))
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, odd_dir, odd_tables, tmp_path):
+    data_dir, output = write_inputs(tmp_path, stores=odd_tables["stores"]), f"{tmp_path}/out"
+    table, days = stored(spark, output, "monthly_activity"), odd_tables["store_days"]
+
+    def wait_for(commits):
+        deadline = time.monotonic() + 120
+        while len(table.commits()) < commits and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    deliver(data_dir, "store_days", days[0::2])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(activity.stream_monthly_activity, spark, data_dir, output, pace)
+        wait_for(commits=1)
+        deliver(data_dir, "store_days", days[1::2])
+        wait_for(commits=2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(running.result(), run_sql(odd_dir, "monthly_activity"))
+
+
 def test_each_landed_file_counts_once_across_stops(
     spark, odd_dir, odd_tables, tmp_path, monkeypatch
 ):
