@@ -44,17 +44,20 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
-    # Without the merge hint Spark may broadcast the facts, leaving the work to a few tasks.
+    # Without the hint Spark may broadcast the facts, leaving the work to a few tasks.
+    def merge_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return left.join(right.hint("merge"), keys, how)
+
     hot = hot_keys(facts, on)
     if not hot:
-        return facts.join(dimension.hint("merge"), on, how)
+        return merge_join(facts, dimension, on)
 
     spread = F.xxhash64(F.spark_partition_id(), *(spread_by or facts.columns))
     facts, dimension = _with_fan_out(facts, on, hot), _with_fan_out(dimension, on, hot)
     salted = facts.withColumn("_salt", F.pmod(spread, "_fan_out")).drop("_fan_out")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_fan_out").cast("long") - 1))
     repeated = dimension.withColumn("_salt", every_salt).drop("_fan_out")
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return merge_join(salted, repeated, [*on, "_salt"]).drop("_salt")
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -24,7 +24,11 @@ class Pace:
 
     @property
     def source_options(self) -> dict[str, str]:
-        return {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
+        # By default Spark ignores a file that is over a week older than the newest it has seen.
+        options = {"maxFileAge": "36500d"}
+        if self.files_per_batch:
+            options["maxFilesPerTrigger"] = str(self.files_per_batch)
+        return options
 
 
 def keep_current(

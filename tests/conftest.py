@@ -9,10 +9,12 @@ from tests.support import write_inputs
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "storepanel tests",
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"},
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+    }
+    session = build_session("storepanel tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

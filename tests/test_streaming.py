@@ -1,5 +1,6 @@
 """Streams end at their SQL definitions whatever the batching, and resume after a stop."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -61,6 +62,18 @@ def test_in_several_runs_with_a_stop(
     assert_same_rows(job(spark, data_dir, output, pace), run_sql(odd_dir, STREAMS[job]))
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(
+    spark, odd_dir, odd_tables, tmp_path
+):
+    data_dir, output = write_inputs(tmp_path, stores=odd_tables["stores"]), f"{tmp_path}/out"
+    deliver(data_dir, "store_days", odd_tables["store_days"][0::2])
+    activity.stream_monthly_activity(spark, data_dir, output)
+    deliver(data_dir, "store_days", odd_tables["store_days"][1::2])
+    os.utime(f"{data_dir}/store_days.parquet/part-1.parquet", (1_000, 1_000))
+    result = activity.stream_monthly_activity(spark, data_dir, output)
+    assert_same_rows(result, run_sql(odd_dir, "monthly_activity"))
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, odd_dir, odd_tables, tmp_path):
     data_dir, output = write_inputs(tmp_path, stores=odd_tables["stores"]), f"{tmp_path}/out"
     table, days = stored(spark, output, "monthly_activity"), odd_tables["store_days"]

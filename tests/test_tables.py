@@ -1,5 +1,7 @@
 """Stored tables, inputs and scratch space."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from storepanel.plans import preparation
 from storepanel.sources import tables
 from storepanel.sources.inputs import fingerprint
 from storepanel.sources.schemas import STORES, SchemaError, conform
-from storepanel.sources.scratch import materialize
+from storepanel.sources.scratch import checkpoint_root, materialize
 from storepanel.sources.tables import Table
 from tests.support import (
     Stopped,
@@ -75,6 +77,12 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark, tmp_path, monkeypatch
     assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_must_name_its_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_inputs_with_missing_or_mistyped_columns_are_refused(spark, tmp_path):
     stores = frame(spark, "stores", []).drop("assortment").withColumn("store", F.lit("x"))
     stores.write.parquet(f"{write_inputs(tmp_path, store_days=[])}/stores.parquet")
