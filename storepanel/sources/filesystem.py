@@ -23,10 +23,11 @@ class SharedPath:
         return self._fs.isDirectory(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+        """The sorted names in this folder, without hidden ones; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith("."))
 
     def touch(self) -> None:
         """Create an empty file, which appears all at once on every kind of storage."""

@@ -80,6 +80,8 @@ def stream_competitor_impact(
 
     def update(changed: DataFrame, tag: str) -> None:
         with cached(changed):
+            # The state advances only if the batch is computed, even when both writes are skipped.
+            changed.count()
             months.merge(changed, tag=tag)
             history = months.read().join(changed.select("store").distinct(), "store")
             sides = impact.before_and_after(impact.event_window(history, stores), "mean_sales")

@@ -124,15 +124,26 @@ class Stopped(Exception):
     """Stands for the application being killed."""
 
 
-@contextmanager
 def stop_before_commit(monkeypatch, table_name):
     """Let the named table's files be written, and stop just before they would be committed."""
+    return _stop_at_commit(monkeypatch, table_name, committed=False)
+
+
+def stop_after_commit(monkeypatch, table_name):
+    """Stop as soon as the named table has been committed."""
+    return _stop_at_commit(monkeypatch, table_name, committed=True)
+
+
+@contextmanager
+def _stop_at_commit(monkeypatch, table_name, committed):
     touch = SharedPath.touch
 
     def failing(path):
-        if f"/{table_name}/_commits/" in str(path):
+        stops = f"/{table_name}/_commits/" in str(path)
+        if committed or not stops:
+            touch(path)
+        if stops:
             raise Stopped(table_name)
-        touch(path)
 
     with monkeypatch.context() as patch:
         patch.setattr(SharedPath, "touch", failing)

@@ -16,6 +16,7 @@ from tests.support import (
     land,
     median_file_size,
     run_sql,
+    stop_after_commit,
     stop_before_commit,
     stored,
     write_inputs,
@@ -42,7 +43,7 @@ def test_in_one_batch(spark, request, data, job):
 
 
 @every_stream
-def test_in_several_runs_with_a_stop(
+def test_in_several_runs_with_stops(
     spark, odd_dir, odd_tables, tmp_path, monkeypatch, without_broadcasts, job
 ):
     data_dir, output = write_inputs(tmp_path, stores=odd_tables["stores"]), f"{tmp_path}/out"
@@ -55,9 +56,10 @@ def test_in_several_runs_with_a_stop(
     arrive(0)
     job(spark, data_dir, output, pace)
     arrive(1)
-    with stop_before_commit(monkeypatch, STREAMS[job]):
-        with pytest.raises(StreamingQueryException, match="Stopped"):
-            job(spark, data_dir, output, pace)
+    for stop in (stop_before_commit, stop_after_commit):
+        with stop(monkeypatch, STREAMS[job]):
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                job(spark, data_dir, output, pace)
     arrive(2)
     assert_same_rows(job(spark, data_dir, output, pace), run_sql(odd_dir, STREAMS[job]))
 
