@@ -28,6 +28,7 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``facts`` to ``dimension`` without sending a hot key's rows to one task.
 
@@ -36,12 +37,13 @@ def lookup(
     per salt. The salt is a hash of a row's partition and its ``spread_by`` columns (default: all),
     so it parts even exact copies and, unlike a random one, is the same when a lost task is rerun.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Turn ``may_broadcast`` off for
+    a dimension that compresses so well that its stored size says little about that in memory.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     on = list(on)
-    if fits_broadcast(dimension):
+    if may_broadcast and fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
     # Without the hint Spark may broadcast the facts, leaving the work to a few tasks.
