@@ -74,7 +74,8 @@ def site_style_trees(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
             (1 - F.sum(length * F.log(seen)) / F.sum(length) / F.log(host_pages)).alias("content"),
             F.sum(F.when(~text, F.col("chars"))).alias("chars"),
             F.sum(F.when(text, F.col("chars")).otherwise(0)).alias("own_chars"),
-            F.sum("prose").alias("prose"),
+            F.sum(F.when(~text, F.col("prose"))).alias("page_prose"),
+            F.sum(F.when(text, F.col("prose")).otherwise(0)).alias("prose"),
             F.sum(F.when(stock, F.col("prose")).otherwise(0)).alias("stock_prose"),
             F.collect_list(F.when(stock, F.col("feature"))).alias("stock_texts"),
         )
@@ -120,7 +121,10 @@ def _entropy(count: Column, base: Column) -> Column:
 
 
 def _page_features(markup: pa.Array) -> dict:
-    """For each page, the layout of each of its nodes and each distinct text in them."""
+    """For each page, the layout of each of its nodes and each distinct text in them.
+
+    ``prose`` is text outside links and declared furniture; the root's layout has the page's total.
+    """
     contents, features = [], []
     for html in markup.to_pylist():
         page = Page(html)
@@ -130,19 +134,19 @@ def _page_features(markup: pa.Array) -> dict:
             parents[element.node] = element.parent.node
             children[element.parent.node].append(element.style)
             chars[element.node] += element.chars
-        layouts = [
-            (node, parent, False, hash_of("\n".join(children[node])), chars[node], 0)
-            for node, parent in parents.items()
-        ]
 
-        texts, content = {}, 0
+        found, content, page_prose = {}, 0, 0
         for element, text, link_chars in page.blocks:
             node, prose = element.node, 0 if element.furniture else len(text) - link_chars
-            if (feature := hash_of(text, node)) not in texts:
-                texts[feature] = (node, parents[node], True, feature, len(text), prose)
+            if (feature := hash_of(text, node)) not in found:
+                found[feature] = (node, parents[node], True, feature, len(text), prose)
                 content ^= feature if prose else 0
+                page_prose += prose
+        for node, parent in parents.items():
+            layout = hash_of("\n".join(children[node]))
+            found[node] = (node, parent, False, layout, chars[node], 0 if node else page_prose)
         contents.append(content)
-        features.append([*layouts, *texts.values()])
+        features.append(list(found.values()))
     return {"content": contents, "features": features}
 
 
@@ -155,11 +159,13 @@ def _rate_tree(nodes: list[dict], threshold: float) -> tuple[list[tuple[int, flo
     for node in top_down:
         node.below = children[node.node]
         node.content = max(node.content or 0.0, 0.0)
-        node.unlisted = node.chars - node.own_chars - sum(child.chars for child in node.below)
         top_down += node.below
 
     richest = max(top_down, key=lambda node: (node.prose * node.content, node.prose))
-    if max(node.unlisted for node in top_down) <= richest.prose:
+    # On some sites no two articles have the same path, so that none of them is listed.
+    all_prose = top_down[0].page_prose
+    unlisted = all_prose - sum(node.prose for node in top_down)
+    if unlisted <= max(richest.prose * richest.content, LEAST_IMPORTANCE * all_prose):
         # Pages whose richest node mostly repeats itself are versions of one article, and say
         # nothing about the template.
         if richest.content < LEAST_IMPORTANCE or 2 * richest.stock_prose > richest.prose:
