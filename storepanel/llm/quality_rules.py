@@ -4,7 +4,10 @@ A linear-chain conditional random field labels the lines, so that a short or odd
 light of its neighbours. Judging needs no shuffle.
 """
 
+from typing import NamedTuple
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +24,29 @@ MIN_CONTENT_SHARE = 0.5
 # Training takes runs of this many consecutive lines, which bounds it whatever the texts' lengths.
 RUN_LINES = 32
 
-# A line that this many training documents have is taken for a header, a footer or a notice.
-STOCK_LINE_DOCUMENTS = 3
+# A line of at most this many characters that so many training documents have is a stock line: a
+# header, a footer or a notice.
+STOCK_LINE_CHARS, STOCK_LINE_DOCUMENTS = 150, 3
 
 VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, content_share double, boilerplate_lines array<int>"""
 
 
+class LineModel(NamedTuple):
+    """The random field, and the hashes of the stock lines that are one of its features."""
+
+    chain: ChainModel
+    stock_lines: np.ndarray
+
+
 def fit_line_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 2_000, max_lines: int = 50_000
-) -> ChainModel:
+) -> LineModel:
     """Train the line labeller on at most ``max_lines`` lines of ``max_documents`` labelled texts.
 
     ``labels`` rates whole documents (``doc_id``, ``quality`` of 0 or 1). Boilerplate are all lines
-    of a bad document, and the stock lines of a good one unless they are most of it, as in a copy.
-    Without usable labels the model takes every line for content.
+    of a bad document, and the stock lines of a good one. Without usable labels the model takes
+    every line for content.
     """
     describe = batch_udf(
         _training_lines,
@@ -48,20 +59,11 @@ def fit_line_model(
     )
     runs = sample.withColumn("run", F.xxhash64("document", F.floor(F.col("place") / RUN_LINES)))
     lines = runs.orderBy("run", "place").limit(max_lines).toArrow().to_pandas()
-    lines = lines.drop_duplicates(["run", "place"])
-
-    stock = lines.groupby("hash")["document"].transform("nunique") >= STOCK_LINE_DOCUMENTS
-    mostly_stock = lines["chars"].where(stock, -lines["chars"]).groupby(lines["document"])
-    content = lines["good"] & (~stock | (mostly_stock.transform("sum") > 0))
-    return fit_chain(
-        np.array(lines["features"].tolist()).reshape(-1, len(FEATURES)),
-        content.to_numpy(np.int64),
-        offsets_of(lines.groupby("run").size().to_numpy()),
-    )
+    return _fit(lines.drop_duplicates(["run", "place"]))
 
 
 def judge_documents(
-    docs: DataFrame, model: ChainModel, min_content_share: float = MIN_CONTENT_SHARE
+    docs: DataFrame, model: LineModel, min_content_share: float = MIN_CONTENT_SHARE
 ) -> DataFrame:
     """One row for each row of ``docs``, with its ``doc_id``, counts and verdict.
 
@@ -80,17 +82,19 @@ def judge_documents(
 
 
 def keep_content(
-    docs: DataFrame, model: ChainModel, min_content_share: float = MIN_CONTENT_SHARE
+    docs: DataFrame, model: LineModel, min_content_share: float = MIN_CONTENT_SHARE
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, unchanged."""
     return docs.where(_verdict(model, min_content_share)["kept"])
 
 
-def _verdict(model: ChainModel, min_content_share: float) -> Column:
+def _verdict(model: LineModel, min_content_share: float) -> Column:
     def judge(texts: pa.Array) -> dict:
         lines = Lines(texts)
         totals = lines.totals()
-        content = viterbi(model, shape_features(lines.counts), lines.offsets)
+        is_stock = np.isin(lines.hashes.view(np.int64), model.stock_lines)
+        features = np.column_stack([shape_features(lines.counts), is_stock])
+        content = viterbi(model.chain, features, lines.offsets)
         share = lines.per_text(lines.counts["chars"] * content) / np.maximum(totals["chars"], 1)
         repetitive = 100 * totals["repeated_words"] > MAX_REPEATED_PERCENT * totals["words"]
         failed = (totals["words"] < MIN_WORDS) | repetitive
@@ -121,3 +125,20 @@ def _training_lines(texts: pa.Array) -> dict:
         "features": rows_as_lists(shape_features(lines.counts)),
     }
     return {"lines": as_lists(pa.record_batch(fields).to_struct_array(), lines.offsets)}
+
+
+def _fit(lines: pd.DataFrame) -> LineModel:
+    """Fit on the :func:`_training_lines` of a sample, which are sorted by run and place."""
+    recurs = lines.groupby("hash")["document"].transform("nunique") >= STOCK_LINE_DOCUMENTS
+    # The lines of a much-copied document recur too, but there they are most of the text.
+    surplus = lines["chars"].where(recurs, -lines["chars"]).groupby(lines["document"])
+    in_copies = (surplus.transform("sum") > 0).groupby(lines["hash"]).transform("mean") > 0.5
+    stock = recurs & ~in_copies & (lines["chars"] <= STOCK_LINE_CHARS)
+
+    shapes = np.array(lines["features"].tolist()).reshape(-1, len(FEATURES))
+    chain = fit_chain(
+        np.column_stack([shapes, stock]),
+        (lines["good"] & ~stock).to_numpy(np.int64),
+        offsets_of(lines.groupby("run").size().to_numpy()),
+    )
+    return LineModel(chain, lines["hash"][stock].unique())

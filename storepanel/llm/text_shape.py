@@ -91,12 +91,13 @@ class Lines:
 def shape_features(counts: dict[str, np.ndarray]) -> np.ndarray:
     """A row of ``FEATURES`` for each line or text, all of about the same scale.
 
-    Shares go in by their roots, as the first few odd characters tell more than the next few.
+    Shares of characters are small, so they are magnified. They go in by their roots, as the first
+    few odd characters tell more than the next few.
     """
     chars, words, lines = (np.maximum(counts[name], 1) for name in ("chars", "words", "lines"))
     return np.column_stack(
         [
-            *(np.sqrt(counts[kind] / chars) for kind in KINDS[2:]),
+            *(4 * np.sqrt(counts[kind] / chars) for kind in KINDS[2:]),
             counts["repeated_words"] / words,
             counts["repeated_lines"] / lines,
             counts["sentence_ends"] / lines,
