@@ -32,7 +32,7 @@ def batch_udf(compute: Callable[..., dict], fields: str) -> Callable[..., Column
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = []
-        for start, end in _slice_bounds(_sizes(columns[0]), SLICE_BYTES):
+        for start, end in slice_bounds(_sizes(columns[0]), SLICE_BYTES):
             values = compute(*(column[start:end] for column in columns))
             arrays = [pa.array(values[field.name], field.type) for field in arrow_fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))
@@ -46,7 +46,7 @@ def regroup(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
     held, held_bytes = [], 0
     for batch in batches:
         sizes = _sizes(batch[column])
-        for start, end in _slice_bounds(sizes, min(limit, SLICE_BYTES)):
+        for start, end in slice_bounds(sizes, min(limit, SLICE_BYTES)):
             held.append(batch[start:end])
             held_bytes += sizes[start:end].sum()
             if held_bytes >= limit:
@@ -56,6 +56,12 @@ def regroup(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
         yield pa.concat_batches(held)
 
 
+def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Start and end of consecutive slices of rows whose ``sizes`` add up to about ``limit``."""
+    slice_of_row = offsets_of(sizes)[:-1] // limit
+    return pairwise([*np.flatnonzero(np.diff(slice_of_row, prepend=-1)).tolist(), len(sizes)])
+
+
 def per_worker(
     spark: SparkSession, content: object, load: Callable[..., Loaded]
 ) -> Callable[[], Loaded]:
@@ -95,8 +101,3 @@ def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
 def _sizes(column: pa.Array) -> np.ndarray:
     length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return length(column).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-
-
-def _slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    slice_of_row = offsets_of(sizes)[:-1] // limit
-    return pairwise([*np.flatnonzero(np.diff(slice_of_row, prepend=-1)).tolist(), len(sizes)])

@@ -118,8 +118,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(docs: DataFrame, model_path: str) -> DataFrame:
     """Each document's SentencePiece ids, with digests of them and of the text they decode to."""
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model_path), model_path)
-    return decoded.select(
+    return sentence_pieces.encode(docs, model_path, round_trip=True).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

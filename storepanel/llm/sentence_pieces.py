@@ -4,31 +4,46 @@ If no piece of a model crosses a white-space marker, a text's ids are those of i
 after the other. Documents are therefore packed into blocks, each a list of distinct words and the
 codes that point into it. The words of all blocks are shuffled by hash, each distinct word is
 segmented once, and its ids are joined back to its position in every block that asked for it. A
-block asks for a word once, so frequent words make no hot keys.
+block asks for a word once, so frequent words make no hot keys. The codes, which are most of the
+data, are never shuffled: they wait in a scratch file until the block's answers have come together.
 """
 
 import math
 import re
+import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyarrow import feather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from storepanel.llm.batches import as_lists, batch_udf, offsets_of, per_worker, regroup
+from storepanel.llm.batches import (
+    SLICE_BYTES,
+    as_lists,
+    batch_udf,
+    offsets_of,
+    per_worker,
+    regroup,
+    slice_bounds,
+)
 from storepanel.llm.documents import doc_id, whole_text
+from storepanel.llm.task_files import create_file, open_file
 from storepanel.llm.words import span_hashes
-from storepanel.sources.scratch import materialize
+from storepanel.sources.filesystem import SharedPath
+from storepanel.sources.scratch import materialize, scratch_folder
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 BUCKET_WORDS = 100_000
+SLICE_WORDS = 200_000
 
 # A serialized normalizer_spec with no character map, no dummy prefix and no trimming of spaces.
 # Appended to a model it overrides those fields, so that normalized words are segmented as they are.
@@ -38,11 +53,16 @@ Processor = Callable[[], SentencePieceProcessor]
 
 
 def encode(
-    docs: DataFrame, model_path: str, add_end: bool = True, table_blocks: int = 256
+    docs: DataFrame,
+    model_path: str,
+    add_end: bool = True,
+    round_trip: bool = False,
+    table_blocks: int = 128,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``docs``, exactly as SentencePiece gives them.
 
-    About ``table_blocks`` blocks of 16 MB share one table of words. This keeps the messages between
+    ``round_trip`` adds the ``text`` that :func:`decode` would, while the ids are still at hand.
+    About ``table_blocks`` blocks of 32 MB share one table of words. This keeps the messages between
     blocks and buckets large, and the buckets small, for a corpus of any size; it changes no id.
 
     A null or empty text has only the end id, and a text of any length is encoded whole. Null ids
@@ -53,44 +73,43 @@ def encode(
     if any(re.search(f"[^{MARKER}]{MARKER}", local.id_to_piece(n)) for n in range(len(local))):
         raise ValueError(f"Pieces of {model_path} cross white space")
     ending = [local.eos_id()] if add_end else []
-    normalizer = per_worker(spark, model, _load)
+    processor = per_worker(spark, model, _load)
     segmenter = per_worker(spark, model + NO_NORMALIZER, _load)
 
-    # Blocks are stored, since their codes only fit the very word lists that were sent out.
+    # Only the files that this table names count, so a failed or repeated task does no harm.
+    folder = SharedPath(spark, scratch_folder(spark)).qualified()
     blocks = materialize(
-        docs.select(doc_id(), whole_text())
-        .mapInArrow(
-            partial(_pack_blocks, normalizer, BLOCK_BYTES),
-            """doc_ids array<long>, word_counts binary, codes binary,
-            repeated long, n_words long, sizes binary, words binary""",
+        docs.select(doc_id(), whole_text()).mapInArrow(
+            partial(_pack_blocks, processor, folder, BLOCK_BYTES),
+            "block string, n_words long, sizes binary, words binary",
         )
-        .withColumn("block", F.monotonically_increasing_id())
     )
     block_count, word_count = blocks.agg(F.count("*"), F.sum("n_words")).first()
     tables = max(math.ceil(block_count / table_blocks), 1)
     buckets = max(math.ceil((word_count or 0) / tables / BUCKET_WORDS), 1)
 
-    asked = blocks.select("block", "sizes", "words").mapInArrow(
+    asked = blocks.drop("n_words").mapInArrow(
         partial(_deal_words, buckets),
-        "block long, bucket long, positions binary, sizes binary, words binary",
+        "block string, bucket long, positions binary, sizes binary, words binary",
     )
     answers = (
         asked.withColumn("table", F.pmod(F.xxhash64("block"), F.lit(tables)))
         .groupBy("table", "bucket")
         .applyInArrow(
             lambda bucket: _segment_bucket(segmenter, bucket),
-            "block long, positions binary, id_counts binary, ids binary",
-        )
-    )
-    return (
-        blocks.drop("sizes", "words")
-        .groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(
-            lambda block, found: _assemble(block, found, ending), "doc_id long, ids array<int>"
+            "block string, positions binary, id_counts binary, ids binary",
         )
     )
 
+    def assemble(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _assemble(folder, pa.Table.from_batches(found), ending):
+            if round_trip:
+                batch = batch.append_column("text", _decoded(processor, batch["ids"]))
+            yield batch
+
+    columns = "doc_id long, ids array<int>" + (", text string" if round_trip else "")
+    return answers.groupBy("block").applyInArrow(assemble, columns)
+
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add the ``text`` that the ``ids`` of each row stand for, in place of any such column.
@@ -98,49 +117,60 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     Null or empty ids give an empty text, and a null among them is skipped.
     """
     processor = per_worker(encoded.sparkSession, Path(model_path).read_bytes(), _load)
-
-    def to_text(ids: pa.ListArray) -> dict:
-        each = np.split(ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().to_numpy())[:-1])
-        return {"text": [processor().decode(one) if len(one) else "" for one in each]}
-
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
-    whole = F.when(F.isnull(F.array_contains(ids, -1)), F.array_compact(ids)).otherwise(ids)
-    return encoded.withColumn("text", batch_udf(to_text, "text string")(whole)["text"])
+    to_text = batch_udf(lambda ids: {"text": _decoded(processor, ids)}, "text string")
+    ids = F.coalesce(F.array_compact(F.col("ids").cast("array<int>")), F.array())
+    return encoded.withColumn("text", to_text(ids)["text"])
 
 
 def _load(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
+def _decoded(processor: Processor, ids: pa.ListArray) -> pa.Array:
+    each = np.split(ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().to_numpy())[:-1])
+    return pa.array([processor().decode(one) if len(one) else "" for one in each])
+
+
 def _pack_blocks(
-    normalizer: Processor, block_bytes: int, batches: Iterator[pa.RecordBatch]
+    processor: Processor, folder: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in regroup(batches, "text", block_bytes):
-        texts = [normalizer().normalize(text.as_py()).encode() for text in batch["text"]]
-        words, word_counts = _marked_words(texts)
-        distinct = words.dictionary_encode()
-        codes = distinct.indices.to_numpy()
-
-        # Frequent words get small codes. Those used once follow in the order of the text, so they
-        # can all go by the code of the first.
-        uses = np.bincount(codes, minlength=len(distinct.dictionary))
-        order = np.argsort(-uses, kind="stable")
-        repeated = np.count_nonzero(uses > 1)
-        new_code = np.empty(len(order), np.int32)
-        new_code[order] = np.minimum(np.arange(len(order)), repeated)
-
-        sizes, content = _pack_words(distinct.dictionary.take(order))
-        yield pa.record_batch(
-            {
-                "doc_ids": as_lists(batch["doc_id"], np.array([0, len(batch)])),
-                "word_counts": [_pack(word_counts)],
-                "codes": [_pack(new_code[codes])],
-                "repeated": [repeated],
-                "n_words": [len(order)],
-                "sizes": [sizes],
-                "words": [content],
-            }
-        )
+    """Write each block's codes to a file of the block's name, and give its list of words."""
+    parts, size = [], 0
+    for batch in regroup(batches, "text", min(block_bytes, SLICE_BYTES)):
+        texts = [processor().normalize(text).encode() for text in batch["text"].to_pylist()]
+        parts.append((batch["doc_id"].to_pylist(), *_marked_words(texts)))
+        size += batch.nbytes
+        if size >= block_bytes:
+            yield _pack_block(folder, *zip(*parts))
+            parts, size = [], 0
+    if parts:
+        yield _pack_block(folder, *zip(*parts))
+
+
+def _pack_block(folder: str, doc_ids: tuple, words: tuple, word_counts: tuple) -> pa.RecordBatch:
+    distinct = pa.concat_arrays(words).dictionary_encode()
+    codes = distinct.indices.to_numpy()
+
+    # Frequent words get small codes. Those used once follow in the order of the text, so they can
+    # all go by the code of the first.
+    uses = np.bincount(codes, minlength=len(distinct.dictionary))
+    order = np.argsort(-uses, kind="stable")
+    repeated = np.count_nonzero(uses > 1)
+    new_code = np.empty(len(order), np.int32)
+    new_code[order] = np.minimum(np.arange(len(order)), repeated)
+
+    name = uuid.uuid4().hex
+    block = {
+        "doc_ids": pa.array([[one for part in doc_ids for one in part]], pa.list_(pa.int64())),
+        "word_counts": [_pack(np.concatenate(word_counts))],
+        "codes": [_pack(new_code[codes])],
+        "repeated": [repeated],
+    }
+    with create_file(f"{folder}/{name}") as file:
+        feather.write_feather(pa.table(block), file)
+    sizes, content = _pack_words(distinct.dictionary.take(order))
+    listed = {"block": name, "n_words": len(order), "sizes": sizes, "words": content}
+    return pa.RecordBatch.from_pylist([listed])
 
 
 def _marked_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -168,13 +198,13 @@ def _deal_words(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             bucket_of = span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(buckets)
             order = np.argsort(bucket_of, kind="stable")
             used, starts = np.unique(bucket_of[order], return_index=True)
+            # A block without words asks for none, so that it still gets an answer.
             rows = [
                 (block.as_py(), bucket, _pack(np.diff(at, prepend=0)), *_pack_words(words.take(at)))
-                for bucket, at in zip(used.tolist(), np.split(order, starts[1:]))
+                for bucket, at in zip(used.tolist() or [0], np.split(order, starts[1:]))
             ]
-            if rows:
-                names = ["block", "bucket", "positions", "sizes", "words"]
-                yield pa.record_batch([pa.array(column) for column in zip(*rows)], names)
+            names = ["block", "bucket", "positions", "sizes", "words"]
+            yield pa.record_batch([pa.array(column) for column in zip(*rows)], names)
 
 
 def _segment_bucket(segmenter: Processor, asked: pa.Table) -> pa.Table:
@@ -188,7 +218,7 @@ def _segment_bucket(segmenter: Processor, asked: pa.Table) -> pa.Table:
     table = pa.array(segmenter().encode(words, num_threads=1), pa.list_(pa.int32()))
 
     starts = offsets_of(np.array([len(request) for request in requests]))
-    answers = [table.take(distinct.indices[start:end]) for start, end in zip(starts, starts[1:])]
+    answers = [table.take(distinct.indices[start:end]) for start, end in pairwise(starts)]
     return pa.table(
         {
             "block": asked["block"],
@@ -199,26 +229,28 @@ def _segment_bucket(segmenter: Processor, asked: pa.Table) -> pa.Table:
     )
 
 
-def _assemble(block: pa.Table, answers: pa.Table, ending: list[int]) -> pa.Table:
-    """Replace the codes of a block by the ids of their words."""
-
-    def joined(parts: Iterator[np.ndarray]) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.int32), *parts])
-
-    # The ending is entered as one more word, which is put after the words of each document.
-    ids = joined([*map(_unpack, answers["ids"]), np.array(ending, np.int32)])
-    id_counts = joined([*map(_unpack, answers["id_counts"]), [len(ending)]])
-    entry_at = np.argsort(joined(np.cumsum(_unpack(steps)) for steps in answers["positions"]))
-
-    codes, word_ends = _unpack(block["codes"][0]), np.cumsum(_unpack(block["word_counts"][0]))
-    used_once = np.flatnonzero(codes == block["repeated"][0].as_py())
+def _assemble(folder: str, answers: pa.Table, ending: list[int]) -> Iterator[pa.RecordBatch]:
+    """Replace the codes of a block by the ids of their words, a few documents at a time."""
+    with open_file(f"{folder}/{answers['block'][0].as_py()}") as file:
+        doc_ids, word_counts, codes, repeated = (column[0] for column in feather.read_table(file))
+    codes, word_counts = _unpack(codes), _unpack(word_counts)
+    used_once = np.flatnonzero(codes == repeated.as_py())
     codes[used_once] += np.arange(len(used_once))
-    entries = np.insert(entry_at[codes], word_ends, len(entry_at))
 
-    all_ids = as_lists(ids, offsets_of(id_counts)).take(entries)
-    document_starts = np.concatenate([[0], word_ends + np.arange(1, len(word_ends) + 1)])
-    by_document = as_lists(all_ids.values, all_ids.offsets.to_numpy()[document_starts])
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": by_document})
+    # The ending is entered as one more word, which is put after the words of each document.
+    ids = np.concatenate([*map(_unpack, answers["ids"]), np.array(ending, np.int32)])
+    id_counts = np.concatenate([*map(_unpack, answers["id_counts"]), [len(ending)]])
+    table = as_lists(ids, offsets_of(id_counts))
+    positions = np.concatenate([np.cumsum(_unpack(steps)) for steps in answers["positions"]])
+    entry_at, word_starts = np.argsort(positions), offsets_of(word_counts)
+
+    for first, end in slice_bounds(word_counts + 1, SLICE_WORDS):
+        entries = entry_at[codes[word_starts[first] : word_starts[end]]]
+        found = table.take(np.insert(entries, np.cumsum(word_counts[first:end]), len(entry_at)))
+        id_starts = found.offsets.to_numpy()[offsets_of(word_counts[first:end] + 1)]
+        yield pa.record_batch(
+            {"doc_id": doc_ids.values[first:end], "ids": as_lists(found.values, id_starts)}
+        )
 
 
 def _binary_array(content: bytes, offsets: np.ndarray) -> pa.Array:
