@@ -54,7 +54,8 @@ def test_every_shared_window_is_found_among_many_ties(spark, gram):
 
     rows = [(number, coin_tosses(rng.randint(0, 60))) for number in range(150)]
     items = [(number, coin_tosses(count)) for number, count in enumerate([6, 9, 10, 11, 15, 30])]
-    found = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS), 10, gram)
+    benchmark = spark.createDataFrame(items, ITEMS)
+    found = find_contamination(documents(spark, rows), benchmark, 10, gram)
     assert bag(with_spans_unrolled(found)) == bag(brute_force(rows, items))
 
 

@@ -16,7 +16,7 @@ LEAK = prose("benchmark", 20)
 
 
 def write_corpus(folder, rows):
-    """Documents with a label for those of id 0 to 99, the even ones good, and one benchmark item."""
+    """Documents, labels for the ids 0 to 99, the even ones good, and one benchmark item."""
     docs = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
     labels = pa.table({"doc_id": range(100), "quality": [1, 0] * 50})
     benchmark = pa.table({"item_id": [1], "text": [LEAK]})

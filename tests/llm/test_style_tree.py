@@ -25,8 +25,8 @@ LAYOUTS = {
         <section id="comments">{comments}</section></article></main>
         <aside><p>{advert}</p></aside><footer>{stock[3]}</footer>""",
     "plain.example.com": """<div class="a1"><h1>{stock[0]}</h1>{menu}</div><div class="a2">
-        <div class="b1"><h1>{title}</h1><div class="c1">{stock[1]}</div>{body}<p>{stock[2]}</p></div>
-        <div class="b2">{comments}</div></div><div class="a3"><p>{stock[3]}</p></div>""",
+        <div class="b1"><h1>{title}</h1><div class="c1">{stock[1]}</div>{body}<p>{stock[2]}</p>
+        </div><div class="b2">{comments}</div></div><div class="a3"><p>{stock[3]}</p></div>""",
     "tables.example.com": """<table><tr><td>{menu}<p>{stock[0]}<td><h2>{title}</h2>{body}
         <td><p>{stock[3]}</table>""",
     "nested.example.com": """<div><div>{stock[3]}</div><div id="post-{number}"><div><h1>{title}</h1>

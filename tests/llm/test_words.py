@@ -16,7 +16,8 @@ from storepanel.llm.words import Words
 from tests.llm.corpus import words
 
 PIECES = ["a", "A", "é", "b#", "\0", "abcdefgh", " ", " ", "\n", "\r", "\x1c"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=60).map("".join), max_size=6)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 
 unhurried = settings(deadline=None, database=None)
 
