@@ -7,7 +7,7 @@ than two distinct values gets no curve but keeps its share of the area.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepanel.functions.numeric import is_finite
@@ -26,26 +26,44 @@ BINS_PER_BANDWIDTH = 32
 
 
 def kernel_density(
-    rows: DataFrame, value: str, by: str, points: int = GRID_POINTS, exact: bool = True
+    rows: DataFrame, value: str, by: str, points: int = GRID_POINTS, weight: Column | None = None
 ) -> DataFrame:
     """Each group's curve as ``by, grid_index, x, density``. Missing values are skipped.
 
     Equal values are counted first, so the kernel is evaluated per distinct value and not per row.
-    Without ``exact``, close values are also merged into their mean, which makes the number of
-    evaluations independent of how many distinct values there are.
+    With ``weight``, each row stands for that many.
     """
-    counts = materialize(value_counts(rows.where(is_finite(value)), value, [by]))
+    counts = materialize(value_counts(rows.where(is_finite(value)), value, [by], weight))
     grids = materialize(_grids(moments(counts, [by]), by, points))
-    curves = grids.where(F.isnotnull("bandwidth")).drop("count")
+    return _curves(lookup(counts, grids.dropna(), [by]), grids, by, points)
 
-    masses = lookup(counts, curves, [by])
-    if not exact:
-        position = (F.col("value") - F.col("start")) / F.col("bandwidth") * BINS_PER_BANDWIDTH
-        centre = F.sum(F.col("value") * F.col("copies")) / F.sum("copies")
-        masses = masses.groupBy(*curves.columns, F.floor(position)).agg(
-            centre.alias("value"), F.sum("copies").alias("copies")
-        )
 
+def binned_density(rows: DataFrame, value: str, by: str, points: int = GRID_POINTS) -> DataFrame:
+    """:func:`kernel_density` with close values merged into their mean.
+
+    One pass gives the moments and a second fills the bins. Each task sums up its own rows, so what
+    is shuffled depends neither on the number of rows nor on that of distinct values.
+    """
+    number = F.col(value).cast("double")
+    values = rows.where(is_finite(value) & F.isnotnull(by)).select(by, number.alias("value"))
+    groups = values.groupBy(by).agg(
+        F.count("*").alias("count"),
+        F.stddev("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    grids = materialize(_grids(groups, by, points))
+    position = (F.col("value") - F.col("start")) / F.col("bandwidth") * BINS_PER_BANDWIDTH
+    masses = (
+        lookup(values, grids.dropna(), [by])
+        .groupBy(by, F.floor(position))
+        .agg(F.avg("value").alias("value"), F.count("*").alias("copies"))
+    )
+    return _curves(masses.join(grids, by), grids, by, points)
+
+
+def _curves(masses: DataFrame, grids: DataFrame, by: str, points: int) -> DataFrame:
+    """Add up the kernels of ``masses``, which have ``value``, ``copies`` and their group's grid."""
     nearest = (F.col("value") - F.col("start")) / F.col("step")
     reach = F.col("bandwidth") * KERNEL_REACH / F.col("step")
     in_reach = F.sequence(
@@ -63,7 +81,8 @@ def kernel_density(
     area = grids.agg(F.sum("count")).scalar() * F.col("bandwidth") * math.sqrt(2 * math.pi)
     density = F.coalesce("height", F.lit(0.0)) / area
     return (
-        curves.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        grids.dropna()
+        .withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .join(heights, [by, "grid_index"], "left")
         .select(by, "grid_index", x.alias("x"), density.alias("density"))
     )

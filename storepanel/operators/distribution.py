@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepanel.functions.numeric import any_of, merge_lane, nan_to_null, round_half_even
-from storepanel.operators.joins import prefilter
+from storepanel.operators.joins import hot_keys
 from storepanel.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -33,15 +33,18 @@ def value_counts(
 
 
 def describe(
-    rows: DataFrame, value: str, by: Sequence[str] = (), digits: int | None = None
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    digits: int | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Per group: ``count, mean, std, min, p25, p50, p75, max`` of the values that are present.
 
     The deviation divides by n - 1. Quartiles are exact and interpolated linearly. With ``digits``
     the figures are rounded half to even. The rows are read once, for their :func:`value_counts`.
     """
-    counts = materialize(value_counts(rows, value, by))
-    return _figures(counts, _quartile_bands(counts, by), by, digits)
+    return _rounded(_figures(materialize(value_counts(rows, value, by, weight)), by), digits)
 
 
 def describe_many(
@@ -49,11 +52,28 @@ def describe_many(
 ) -> DataFrame:
     """:func:`describe` for mostly small groups, whose value counts are as many as their rows.
 
-    A first pass finds the bands that hold a quartile, and a second counts the values of just these.
+    A group that is a small part of one task's rows takes a single aggregate. Only hot groups go
+    through the bands, which give the same figures.
     """
-    values = _banded(rows, value, by)
-    bands = materialize(_quartile_bands(values, by))
-    return _figures(_counted(prefilter(values, bands, [*by, "band"]), by), bands, by, digits)
+    hot = list(hot_keys(rows, by))
+    is_hot, number = F.xxhash64(*by).isin(hot), nan_to_null(F.col(value).cast("double"))
+    quartiles = F.percentile(number, list(QUARTILES.values()))
+    described = (
+        rows.where(~is_hot)
+        .dropna(subset=list(by))
+        .groupBy(*by)
+        .agg(
+            F.count(number).alias("count"),
+            F.avg(number).alias("mean"),
+            F.stddev(number).alias("std"),
+            F.min(number).alias("min"),
+            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
+            F.max(number).alias("max"),
+        )
+    )
+    if hot:
+        described = described.union(_figures(value_counts(rows.where(is_hot), value, by), by))
+    return _rounded(described, digits)
 
 
 def moments(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -162,20 +182,18 @@ def _placed(counts: DataFrame, bands: DataFrame, by: Sequence[str]) -> DataFrame
     return counts.join(bands, band).withColumn("below", F.col("below_band") + earlier)
 
 
-def _figures(
-    counts: DataFrame, bands: DataFrame, by: Sequence[str], digits: int | None
-) -> DataFrame:
-    figures = {name: F.max(name) for name in ("mean", "std", "min")}
+def _figures(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    figures = {"count": F.coalesce(F.max("count"), F.lit(0))}
+    figures |= {name: F.max(name) for name in ("mean", "std", "min")}
     figures |= {name: _quantile(fraction) for name, fraction in QUARTILES.items()}
     figures |= {"max": F.max("max")}
-    if digits is not None:
-        figures = {name: round_half_even(figure, digits) for name, figure in figures.items()}
-    count = F.coalesce(F.max("count"), F.lit(0))
-    return (
-        _placed(counts, bands, by)
-        .groupBy(*by)
-        .agg(count.alias("count"), *(figure.alias(name) for name, figure in figures.items()))
-    )
+    placed = _placed(counts, _quartile_bands(counts, by), by)
+    return placed.groupBy(*by).agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def _rounded(described: DataFrame, digits: int | None) -> DataFrame:
+    names = [] if digits is None else [*MOMENTS[1:], *QUARTILES]
+    return described.withColumns({name: round_half_even(name, digits) for name in names})
 
 
 def _quantile(fraction: float) -> Column:

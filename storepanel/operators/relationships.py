@@ -8,7 +8,7 @@ from storepanel.functions.numeric import mean_where, percent_change
 from storepanel.functions.retail import is_set, promo2_is_running, promo2_schedule
 from storepanel.operators.distribution import mean_ranks, value_counts
 from storepanel.operators.joins import lookup
-from storepanel.operators.panel import join_by_store, trading_days, with_attributes
+from storepanel.operators.panel import join_by_store, trading_days
 from storepanel.operators.sampling import stratified_sample
 from storepanel.session import run_together
 from storepanel.sources.scratch import materialize
@@ -83,18 +83,44 @@ def distance_sales_correlation(days: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def sales_customers_fit(days: DataFrame, stores: DataFrame) -> DataFrame:
-    """Per store type: the least-squares line of sales on customers, and the mean basket."""
-    counted = trading_days(days).where(F.isnotnull("customers"))
-    sales, customers = F.col("sales").cast("double"), F.col("customers").cast("double")
+    """Per store type: the least-squares line of sales on customers, and the mean basket.
+
+    Records are reduced to each store's moments. A type's sums of squares are those within its
+    stores plus those between them.
+    """
+    x, y, records = F.col("customers").cast("double"), F.col("sales").cast("double"), F.col("n")
+    products = {"xx": (x, x), "xy": (x, y), "yy": (y, y)}
+    per_store = materialize(
+        trading_days(days)
+        .where(F.isnotnull("customers"))
+        .groupBy("store")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(x).alias("x"),
+            F.sum(y).alias("y"),
+            *(F.covar_pop(*pair).alias(name) for name, pair in products.items()),
+        )
+        .join(stores.select("store", "store_type").dropna(), "store")
+    )
+    means = per_store.groupBy("store_type").agg(
+        *((F.sum(axis) / F.sum(records)).alias(f"mean_{axis}") for axis in "xy")
+    )
+
+    def squares(name: str) -> Column:
+        one, other = (F.col(axis) / records - F.col(f"mean_{axis}") for axis in name)
+        return F.sum(records * (F.col(name) + one * other))
+
+    xx, xy, yy = map(squares, products)
+    slope = F.try_divide(xy, xx)
     return (
-        with_attributes(counted, stores.where(F.isnotnull("store_type")), "store_type")
+        lookup(per_store, means, ["store_type"])
         .groupBy("store_type")
         .agg(
-            F.count("*").alias("records"),
-            F.when(_varies("customers"), F.regr_slope(sales, customers)).alias("slope"),
-            F.when(_varies("customers"), F.regr_intercept(sales, customers)).alias("intercept"),
-            F.pow(_correlation("customers", "sales"), 2).alias("r_squared"),
-            F.try_divide(F.sum(sales), F.sum(customers)).alias("sales_per_customer"),
+            F.sum(records).alias("records"),
+            slope.alias("slope"),
+            (F.max("mean_y") - slope * F.max("mean_x")).alias("intercept"),
+            F.try_divide(xy * xy, xx * yy).alias("r_squared"),
+            F.try_divide(F.sum("y"), F.sum("x")).alias("sales_per_customer"),
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storepanel.functions.dates import year_and_month
 from storepanel.functions.numeric import merge_lane
 from storepanel.functions.retail import is_set
-from storepanel.operators.panel import listed, open_days
+from storepanel.operators.panel import open_days
 
 # A theta sketch of 2^14 hashes is exact up to that many stores and within about 1% beyond.
 SKETCH_BITS = 14
@@ -98,9 +98,13 @@ def approx_open_stores(days: DataFrame, stores: DataFrame) -> DataFrame:
     Each month gets a sketch; longer periods merge those instead of reading the records again.
     """
     monthly = (
-        listed(open_days(days), stores)
-        .groupBy(*year_and_month(), merge_lane())
-        .agg(F.count("*").alias("records"), F.theta_sketch_agg("store", SKETCH_BITS).alias("seen"))
+        store_months(open_days(days))
+        .join(stores, "store", "left_semi")
+        .groupBy("year", "month", merge_lane())
+        .agg(
+            F.sum("records").alias("records"),
+            F.theta_sketch_agg("store", SKETCH_BITS).alias("seen"),
+        )
     )
     period = (
         F.when(F.isnull("year"), "all")

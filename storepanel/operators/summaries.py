@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storepanel.functions.dates import year_and_month, year_month_label
 from storepanel.functions.numeric import round_half_even
 from storepanel.functions.retail import is_set
-from storepanel.operators.density import kernel_density
+from storepanel.operators.density import binned_density, kernel_density
 from storepanel.operators.distribution import describe, describe_many
 from storepanel.operators.impact import competitor_impact, hurt_stores
 from storepanel.operators.panel import listed, open_days, with_attributes
@@ -53,7 +53,7 @@ def store_distances(days: DataFrame, stores: DataFrame) -> DataFrame:
 def sales_density(days: DataFrame, stores: DataFrame, exact: bool = True) -> DataFrame:
     """The density curve of open-day sales for each store type."""
     records = with_attributes(open_days(days), stores, "store_type")
-    return kernel_density(records, "sales", "store_type", exact=exact)
+    return (kernel_density if exact else binned_density)(records, "sales", "store_type")
 
 
 def distance_density(days: DataFrame, stores: DataFrame) -> DataFrame:
