@@ -29,9 +29,17 @@ STREAM_MODULES = (deliveries, reports, activity, monitor)
 # How an option's text becomes the value of a job parameter of each type.
 OPTION_TYPES = {int: int, int | None: int, str: str, datetime.date: datetime.date.fromisoformat}
 
+# The job parameters that become positional arguments.
+SOURCES = {
+    "data_dir": "the folder that holds the inputs",
+    "sales_path": "a CSV file of daily sales, or a folder of them",
+    "stores_path": "a CSV file of store attributes, or a folder of them",
+}
+PATHS = (*SOURCES, "output_dir")
+
 
 def jobs() -> dict[str, Callable]:
-    """The public functions of the job modules that take a session and a data folder."""
+    """The public functions of the job modules that take a session first."""
     return {
         name: job
         for module in BATCH_MODULES + MODEL_MODULES + STREAM_MODULES
@@ -39,7 +47,7 @@ def jobs() -> dict[str, Callable]:
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+        and next(iter(inspect.signature(job).parameters)) == "spark"
     }
 
 
@@ -52,7 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         parameters = inspect.signature(job).parameters
-        command.add_argument("data_dir", help="the folder that holds the inputs")
+        for source in (parameter for parameter in parameters if parameter in SOURCES):
+            command.add_argument(source, help=SOURCES[source])
         command.add_argument(
             "--output",
             required="output_dir" in parameters and parameters["output_dir"].default is not None,
@@ -60,10 +69,10 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         if "pace" in parameters:
-            command.add_argument("--files-per-batch", type=int)
+            command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
             command.add_argument("--interval", help='keep running and poll, e.g. "5 minutes"')
         for parameter in parameters.values():
-            if parameter.annotation in OPTION_TYPES and not parameter.name.endswith("_dir"):
+            if parameter.annotation in OPTION_TYPES and parameter.name not in PATHS:
                 required = parameter.default is parameter.empty
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",

@@ -14,37 +14,66 @@ from pyspark.sql import functions as F
 from storepanel.operators import panel
 from storepanel.session import run_together
 from storepanel.sources import csv_records
-from storepanel.sources.csv_lines import archive_lines
-from storepanel.sources.csv_records import SALES_LAYOUT, parsed_sales, parsed_stores
-from storepanel.sources.inputs import read_input
-from storepanel.sources.scratch import cached
+from storepanel.sources.csv_lines import list_deliveries, read_deliveries, with_delivered_names
+from storepanel.sources.csv_records import (
+    FULL_SALES_LAYOUT,
+    FULL_STORE_LAYOUT,
+    SALES_LAYOUT,
+    STORE_LAYOUT,
+    Layout,
+)
+from storepanel.sources.inputs import locate, path_fingerprint
+from storepanel.sources.scratch import scratch_table
 from storepanel.sources.tables import OutputFolder
 
 
 def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of the sales files as typed records, without storing anything."""
-    return csv_records.sales_records(parsed_sales(spark, data_dir))
+    return csv_records.read_sales_csv(spark, locate(spark, data_dir, "sales_files"))
 
 
 def read_stores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store list that the store files give, without storing anything."""
-    return csv_records.store_list(parsed_stores(spark, data_dir))
+    return csv_records.read_stores_csv(spark, locate(spark, data_dir, "store_files"))
 
 
 def load_sales_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the sales files into ``loaded_sales``, unreadable lines into its quarantine."""
-    output = OutputFolder(spark, output_dir)
-    return load(parsed_sales(spark, data_dir), csv_records.sales_records, output, "loaded_sales")
+    path, output = locate(spark, data_dir, "sales_files"), OutputFolder(spark, output_dir)
+    return load(output, "loaded_sales", path, SALES_LAYOUT, csv_records.sales_records)
 
 
 def load_store_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the store files into ``loaded_stores``, unreadable lines into its quarantine."""
+    path, output = locate(spark, data_dir, "store_files"), OutputFolder(spark, output_dir)
+    return load(output, "loaded_stores", path, STORE_LAYOUT, csv_records.store_list)
+
+
+def load_all_columns(
+    spark: SparkSession, sales_path: str, stores_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load two CSV files, or folders of them, with all their columns and return their join.
+
+    The tables ``store_days`` and ``stores`` make the output folder a data folder for any other job,
+    state holidays and the recurring promotion included. Columns that the library does not know are
+    kept there as the map ``other_columns``. Files that have not changed are not loaded again.
+    """
     output = OutputFolder(spark, output_dir)
-    return load(parsed_stores(spark, data_dir), csv_records.store_list, output, "loaded_stores")
+
+    def loaded(name: str, path: str, layout: Layout, to_table: Callable) -> DataFrame:
+        table = load(output, name, path, layout, to_table, path_fingerprint(spark, [path], layout))
+        return table.select(*layout.headers, *layout.optional)
+
+    days, stores = run_together(
+        spark,
+        partial(loaded, "store_days", sales_path, FULL_SALES_LAYOUT, csv_records.numbered_records),
+        partial(loaded, "stores", stores_path, FULL_STORE_LAYOUT, csv_records.winning_lines),
+    )
+    return panel.join_by_store(days, stores)
 
 
 def files_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,19 +95,32 @@ def files_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of every archived sales file: accepted, or rejected and why."""
-    files = read_input(spark, data_dir, "sales_files")
-    return csv_records.audit(files, csv_records.parse(archive_lines(files), SALES_LAYOUT))
+    """Account for every line of every sales file: accepted, or rejected and why.
+
+    An empty file has a row too; its ``file_id`` is null unless its name has a delivery number.
+    """
+    path = locate(spark, data_dir, "sales_files")
+    parsed = csv_records.parse(read_deliveries(spark, path), SALES_LAYOUT)
+    return csv_records.audit(with_delivered_names(list_deliveries(spark, path), path), parsed)
 
 
 def load(
-    parsed: DataFrame,
-    to_table: Callable[[DataFrame], DataFrame],
     output: OutputFolder,
     name: str,
+    path: str,
+    layout: Layout,
+    to_table: Callable[[DataFrame], DataFrame],
     tag: str = "",
 ) -> DataFrame:
-    """Store the rejected lines and then the table, whose presence therefore marks a whole load."""
-    with cached(parsed):
-        output.table(f"{name}_quarantine").replace(csv_records.rejected(parsed), tag)
-        return output.table(name).replace(to_table(parsed), tag)
+    """Store the rejected lines and then the table, whose presence therefore marks a whole load.
+
+    The files are parsed once, into a scratch table in which each outcome has its own folder.
+    """
+    table = output.table(name)
+    if table.is_tagged(tag):
+        return table.read()
+    lines = read_deliveries(output.spark, path)
+    with scratch_table(csv_records.parse(lines, layout), partition_by="reason") as parsed:
+        rejects = with_delivered_names(csv_records.rejected(parsed), path)
+        output.table(f"{name}_quarantine").replace(rejects, tag)
+        return table.replace(to_table(parsed), tag)

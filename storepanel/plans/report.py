@@ -1,18 +1,22 @@
 """The whole exploration, from the raw CSV files to a folder of result tables."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepanel.operators import impact, panel, quality, rollups, series, summaries
-from storepanel.operators.ranking import global_ranks
+from storepanel.operators.density import kernel_density
+from storepanel.operators.distribution import describe
 from storepanel.plans import ingestion
 from storepanel.session import run_together
 from storepanel.sources import csv_records
-from storepanel.sources.inputs import fingerprint
-from storepanel.sources.schemas import STORE_DAYS, STORES, pad_to
+from storepanel.sources.csv_records import SALES_LAYOUT, STORE_LAYOUT, Layout
+from storepanel.sources.inputs import fingerprint, locate
+from storepanel.sources.schemas import INPUTS, pad_to
+from storepanel.sources.scratch import materialize
 from storepanel.sources.tables import OutputFolder
 
 
@@ -28,10 +32,11 @@ def exploration_report(
     output = OutputFolder(spark, output_dir)
     tag = fingerprint(spark, data_dir, ["sales_files", "store_files"])
 
-    def loaded(name: str, parsed: Callable, to_table: Callable) -> DataFrame:
-        if output.table(name).is_tagged(tag):
-            return output.table(name).read()
-        return ingestion.load(parsed(spark, data_dir), to_table, output, name, tag)
+    def loaded(name: str, files: str, layout: Layout, to_table: Callable) -> DataFrame:
+        def padded(parsed: DataFrame) -> DataFrame:
+            return pad_to(to_table(parsed), INPUTS[name])
+
+        return ingestion.load(output, name, locate(spark, data_dir, files), layout, padded, tag)
 
     def counted(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         written = output.table(name).ensure(build, tag)
@@ -39,39 +44,47 @@ def exploration_report(
 
     days, stores = run_together(
         spark,
-        partial(loaded, "store_days", csv_records.parsed_sales, _numbered_records),
-        partial(loaded, "stores", csv_records.parsed_stores, _full_store_list),
+        partial(loaded, "store_days", "sales_files", SALES_LAYOUT, csv_records.numbered_records),
+        partial(loaded, "stores", "store_files", STORE_LAYOUT, csv_records.winning_lines),
     )
     results = _result_tables(days, stores)
     counts = run_together(spark, *(partial(counted, *result) for result in results.items()))
     return reduce(DataFrame.union, counts)
 
 
-def _numbered_records(parsed: DataFrame) -> DataFrame:
-    """The accepted sales lines as daily records, numbered from 0 by delivery and line."""
-    numbered = global_ranks(csv_records.accepted(parsed), csv_records.LINE_ORDER, "place")
-    return pad_to(numbered.withColumn("record_id", F.col("place") - 1), STORE_DAYS)
+def _stored_once(rows: DataFrame) -> Callable[[], DataFrame]:
+    """``rows`` as a scratch table, written when the first of several threads asks for it."""
+    lock, stored = Lock(), cache(partial(materialize, rows))
 
+    def get() -> DataFrame:
+        with lock:
+            return stored()
 
-def _full_store_list(parsed: DataFrame) -> DataFrame:
-    return pad_to(csv_records.store_list(parsed), STORES)
+    return get
 
 
 def _result_tables(days: DataFrame, stores: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """How to build each result. All read the unfilled inputs; filled values feed nothing else."""
     opened = panel.open_days(days)
-    months = rollups.store_months(days)
-    impacts = impact.competitor_impact(months, stores)
-    by_type = partial(summaries.describe_by_attribute, opened, stores, attribute="store_type")
+    months = _stored_once(rollups.store_months(days))
+    typed = panel.with_attributes(opened, stores, "store_type")
+    counted = _stored_once(typed.groupBy("store_type", "sales").agg(F.count("*").alias("records")))
+    weight = F.col("records")
+
+    def impacts() -> DataFrame:
+        return impact.competitor_impact(months(), stores)
+
     return {
         "sales_by_store": lambda: summaries.rank_stores(opened, stores, "sales"),
         "customers_by_store": lambda: summaries.rank_stores(opened, stores, "customers"),
-        "sales_density": lambda: summaries.sales_density(days, stores),
+        "sales_density": lambda: kernel_density(counted(), "sales", "store_type", weight=weight),
         "distance_density": lambda: summaries.distance_density(days, stores),
         "record_count_summary": lambda: summaries.describe_record_counts(days, stores),
-        "open_sales_summary": lambda: summaries.describe_chain(opened, stores, "sales"),
-        "sales_by_store_type": lambda: by_type("sales"),
-        "customers_by_store_type": lambda: by_type("customers"),
+        "open_sales_summary": lambda: describe(counted(), "sales", [], 2, weight),
+        "sales_by_store_type": lambda: describe(counted(), "sales", ["store_type"], 2, weight),
+        "customers_by_store_type": lambda: summaries.describe_by_attribute(
+            opened, stores, "customers", "store_type"
+        ),
         "sales_by_assortment": lambda: summaries.describe_by_attribute(
             days, stores, "sales", "assortment", digits=3
         ),
@@ -81,10 +94,10 @@ def _result_tables(days: DataFrame, stores: DataFrame) -> dict[str, Callable[[],
         ),
         "monthly_promos": lambda: rollups.monthly_flag_counts(days, stores, "promo"),
         "monthly_avg_customers": lambda: rollups.monthly_avg_customers(days, stores),
-        "later_competitor_stores": lambda: impact.later_competitor_stores(months, stores),
-        "competitor_impact": lambda: impacts,
-        "negative_impact_stores": lambda: impact.rank_hurt_stores(impacts),
-        "competitor_timeline": lambda: impact.timeline(months, stores),
+        "later_competitor_stores": lambda: impact.later_competitor_stores(months(), stores),
+        "competitor_impact": impacts,
+        "negative_impact_stores": lambda: impact.rank_hurt_stores(impacts()),
+        "competitor_timeline": lambda: impact.timeline(months(), stores),
         "column_profile": lambda: quality.column_profile(days, stores),
         "missing_distance_rows": lambda: panel.missing_distance_records(days, stores),
         "impute_competition": lambda: panel.fill_competition(

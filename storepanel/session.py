@@ -42,6 +42,15 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of the session with other settings, which work running beside it does not see."""
+    copy = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
+    for key, value in (inherited | settings).items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions a shuffle has before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

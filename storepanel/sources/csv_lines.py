@@ -4,20 +4,27 @@ Spark's CSV reader matches columns by position and assumes one layout for all fi
 deliveries reorder, add and leave out columns. The files are therefore read as text here and
 parsed by header name in :mod:`storepanel.sources.csv_records`.
 
-A lines table has the columns ``file_id, file_name, header, position, line``. ``position`` orders
-the lines of a file. Empty lines are skipped, and a file's first other line is its header.
+A lines table has the columns ``file_id, file_name, header, position, line``. ``position`` tells
+files apart and orders their lines. Empty lines are skipped, and a file's first other line is its
+header. It stays among the lines; ``is_header`` marks it and every line that repeats it.
 
-A small file is read whole, which brings its header along for free. A large or compressed one is
-read line by line, so that many tasks share it, and its header is looked up.
+A small file is read whole, which brings its header along for free. Any other is read line by line,
+by many tasks unless its compression forbids that, and its header is looked up. Both ways give the
+same lines.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepanel.functions.csv import split_fields, unquote
 from storepanel.operators.joins import lookup
-from storepanel.session import shuffle_partitions
-from storepanel.sources.inputs import locate, read_input
+from storepanel.session import session_with, shuffle_partitions
+from storepanel.sources.filesystem import SharedPath
+from storepanel.sources.schemas import conform
 from storepanel.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -35,19 +42,43 @@ LINES_PER_BLOCK = 2_000
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A folder may hold a table of this name, with file_id and file_name, for delivered names that a
+# file system cannot keep.
+DELIVERED_NAMES = "_delivered/names.parquet"
+
+# With these settings Spark neither splits a file nor gives a task more than one.
+ONE_FILE_PER_TASK = dict.fromkeys(
+    ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(2**42)
+) | {"spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a CSV file, a folder of them, or a Parquet archive with their ``content``."""
+    if not path.endswith(".parquet"):
+        return folder_lines(spark, path)
+    lines = _content_lines(_archive(spark, path))
+    return lines.repartition(shuffle_partitions(spark), "file_id", "position.block")
+
 
-def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The lines of the CSV folder ``<data_dir>/<name>`` or of the Parquet archive of that name."""
-    path = locate(spark, data_dir, name)
+def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id``, ``file_name`` and the ``file`` of its lines' positions, for every file."""
     if path.endswith(".parquet"):
-        return archive_lines(read_input(spark, data_dir, name))
-    return folder_lines(spark, path)
+        return _archive(spark, path).drop("content")
+    # Spark lists empty files but gives them no row, so they are taken from the listing it holds.
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    filled = files.select(_uri().alias("uri"), _modified().alias("modified"))
+    return listed.join(filled, "uri", "left").select(_identity(F.col("uri"), F.col("modified")))
 
 
-def archive_lines(files: DataFrame) -> DataFrame:
-    """The lines of an archive that holds each file's text, of any length, as ``content``."""
-    partitions = shuffle_partitions(files.sparkSession)
-    return _content_lines(files).repartition(partitions, "file_id", "position.block")
+def with_delivered_names(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the ``file_name`` of rows from the folder ``path`` by the one that it has noted."""
+    spark, noted = rows.sparkSession, f"{path}/{DELIVERED_NAMES}"
+    if not SharedPath(spark, path).is_folder() or not SharedPath(spark, noted).exists():
+        return rows
+    names = spark.read.parquet(noted).select("file_id", F.col("file_name").alias("delivered"))
+    named = lookup(rows, names, ["file_id"], "left")
+    return named.withColumn("file_name", F.coalesce("delivered", "file_name")).select(rows.columns)
 
 
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -56,8 +87,7 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = _small_file_lines(_small_files(files))
     if files.where(_is_large()).isEmpty():
         return lines
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.union(_large_file_lines(text.where(_is_large())))
+    return lines.union(_large_file_lines(spark, [path]))
 
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -72,12 +102,15 @@ def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 def batch_lines(files: DataFrame) -> DataFrame:
     """The lines of one batch of :func:`stream_files`."""
     lines = _small_file_lines(files)
-    # Only the names of this batch's large files are collected; Spark lists them the same way.
+    # A batch has a bounded number of files, and only the names of its large ones are collected.
     large = [row.large_path for row in files.select("large_path").dropna().collect()]
     if not large:
         return lines
-    text = files.sparkSession.read.text(list(map(_escape_pattern, large)), lineSep="\n")
-    return lines.union(_large_file_lines(text))
+    return lines.union(_large_file_lines(files.sparkSession, list(map(_escape_pattern, large))))
+
+
+def _archive(spark: SparkSession, path: str) -> DataFrame:
+    return conform(spark.read.parquet(path), "sales_files").withColumn("file", F.col("file_id"))
 
 
 def _is_large() -> Column:
@@ -85,22 +118,33 @@ def _is_large() -> Column:
     return compressed | (F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
 
 
-def _identity() -> list[Column]:
-    """``file_id`` and ``file_name`` of the file being read.
+def _uri() -> Column:
+    """The address of the file being read, spelt as in ``DataFrame.inputFiles``."""
+    return F.regexp_replace("_metadata.file_path", "^file:/+", "file:///")
+
+
+def _modified() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")
+
+
+def _identity(uri: Column, modified: Column) -> list[Column]:
+    """``file_id``, ``file_name`` and ``file``, which differs even where both others are equal.
 
     A file without a delivery number in its name takes its modification time in milliseconds,
     which orders files by arrival just the same.
     """
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
     number = F.regexp_extract(name, DELIVERY_PREFIX, 1).try_cast("long")
     return [
-        F.coalesce(number, F.unix_millis("_metadata.file_modification_time")).alias("file_id"),
+        F.coalesce(number, modified).alias("file_id"),
         F.regexp_replace(name, DELIVERY_PREFIX, "").alias("file_name"),
+        F.xxhash64(uri).alias("file"),
     ]
 
 
 def _small_files(files: DataFrame) -> DataFrame:
-    return files.where(~_is_large()).select(*_identity(), F.col("content").cast("string"))
+    content = F.col("content").cast("string")
+    return files.where(~_is_large()).select(*_identity(_uri(), _modified()), content)
 
 
 def _small_file_lines(files: DataFrame) -> DataFrame:
@@ -113,38 +157,50 @@ def _small_file_lines(files: DataFrame) -> DataFrame:
 def _content_lines(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "")
     lines = F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
-    position = F.struct(F.floor(F.col("index") / LINES_PER_BLOCK).alias("block"), "index")
-    return (
-        files.select("file_id", "file_name", lines.alias("lines"))
-        .withColumn("header", _header_names(F.get("lines", 0)))
+    return _lines_table(
+        files.select("file_id", "file_name", "file", lines.alias("lines"))
+        .withColumn("first_line", F.get("lines", 0))
+        .withColumn("header", _header_names(F.col("first_line")))
         .select("*", F.posexplode_outer("lines").alias("index", "line"))
-        .where(F.col("index") > 0)
-        .select("file_id", "file_name", "header", position.alias("position"), "line")
+        .where(F.col("index") >= 0)
+        .withColumn("block", F.floor(F.col("index") / LINES_PER_BLOCK))
     )
 
 
-def _large_file_lines(text: DataFrame) -> DataFrame:
-    position = F.struct(
+def _large_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    def text_lines(session: SparkSession, *columns: Column) -> DataFrame:
+        text = session.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(_is_large())
+        line = F.regexp_replace("value", r"\r\z", "").alias("line")
+        return text.where(~F.col("value").isin("", "\r")).select(
+            "_metadata.file_path", line, *columns
+        )
+
+    def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch[:1] for batch in islice(batches, 1))
+
+    # Each task stops after the start of its file, so only the second pass reads files in full.
+    starts = text_lines(session_with(spark, ONE_FILE_PER_TASK), *_identity(_uri(), _modified()))
+    headers = materialize(
+        starts.mapInArrow(first_row, starts.schema)
+        .withColumnRenamed("line", "first_line")
+        .withColumn("header", _header_names(F.col("first_line")))
+    )
+    lines = text_lines(
+        spark,
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("index"),
     )
-    lines = text.select(
-        "_metadata",
-        F.col("_metadata.file_path").alias("path"),
-        position.alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    ).where(F.col("line") != "")
-
-    located = F.struct("position", "line")
-    headers = materialize(
-        lines.groupBy("path")
-        .agg(F.min(located).alias("first"), F.any_value("_metadata").alias("_metadata"))
-        .select("path", "first", *_identity(), _header_names(F.col("first.line")).alias("header"))
-    )
-    return (
-        lookup(lines, headers, ["path"], spread_by=["position"])
-        .where(located != F.col("first"))
-        .select("file_id", "file_name", "header", "position", "line")
+    return _lines_table(lookup(lines, headers, ["file_path"], spread_by=["block", "index"]))
+
+
+def _lines_table(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        "file_id",
+        "file_name",
+        "header",
+        F.struct("file", "block", "index").alias("position"),
+        "line",
+        (F.col("line") == F.col("first_line")).alias("is_header"),
     )
 
 

@@ -1,14 +1,14 @@
 """Typed records from the lines of delivered CSV files, and the reasons for rejecting the rest."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepanel.functions.csv import is_missing, read_value, split_fields, unquote
 from storepanel.functions.numeric import any_of
-from storepanel.operators.ranking import latest_per_key
-from storepanel.sources.csv_lines import folder_lines, read_deliveries
+from storepanel.operators.ranking import global_ranks, latest_per_key
+from storepanel.sources.csv_lines import read_deliveries
 from storepanel.sources.schemas import STORE_ATTRIBUTES, STORE_DAYS, STORES
 
 # Why a line is rejected; the first reason that applies is given.
@@ -19,11 +19,16 @@ LINE_ORDER = ("file_id", "file_name", "position")
 
 @dataclass(frozen=True)
 class Layout:
-    """A kind of file: each column's header name and type, and the columns a line must fill."""
+    """A kind of file: each column's header name and type, and the columns a line must fill.
+
+    An unreadable value in one of the ``optional`` columns is null and rejects no line. A layout
+    that has any also keeps all columns that it does not know, in the map ``other_columns``.
+    """
 
     headers: dict[str, str]
     types: dict[str, str]
     required: tuple[str, ...]
+    optional: dict[str, str] = field(default_factory=dict)
 
 
 SALES_LAYOUT = Layout(
@@ -53,19 +58,45 @@ STORE_LAYOUT = Layout(
     required=("store",),
 )
 
+FULL_SALES_LAYOUT = replace(
+    SALES_LAYOUT,
+    types=STORE_DAYS | {"day_of_week": "int", "sales_comment": "string"},
+    optional={
+        "day_of_week": "DayOfWeek",
+        "state_holiday": "StateHoliday",
+        "sales_comment": "Comment",
+    },
+)
+
+FULL_STORE_LAYOUT = replace(
+    STORE_LAYOUT,
+    types=STORES | {"store_comment": "string"},
+    optional={
+        "promo2": "Promo2",
+        "promo2_since_week": "Promo2SinceWeek",
+        "promo2_since_year": "Promo2SinceYear",
+        "promo_interval": "PromoInterval",
+        "store_comment": "Comment",
+    },
+)
+
 
 def parse(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every line's typed values, and for a rejected one its ``reason`` and raw ``line``.
 
-    Columns are found by exact header name; one that a file lacks is null.
+    Columns are found by exact header name; one that a file lacks is null. A header never has a
+    readable store, so it comes out as rejected.
     """
     texts, values, unreadable = {}, {}, []
-    for column, header in layout.headers.items():
+    for column, header in (layout.headers | layout.optional).items():
         index = F.array_position("header", header).cast("int") - 1
         texts[f"_{column}"] = unquote(F.get("_fields", index))
         text = F.col(f"_{column}")
         values[column] = read_value(text, layout.types[column])
-        unreadable.append(F.isnull(column) & ~is_missing(text))
+        if column in layout.headers:
+            unreadable.append(F.isnull(column) & ~is_missing(text))
+    if layout.optional:
+        values["other_columns"] = _other_columns([*(layout.headers | layout.optional).values()])
     keyless = [F.isnull(column) for column in layout.required]
     reason = (
         F.when(F.size("_fields") != F.size("header"), "bad_field_count")
@@ -80,28 +111,22 @@ def parse(lines: DataFrame, layout: Layout) -> DataFrame:
         # Passing the reason through a generator keeps later filters on it above the parsing.
         # Pushed down, a filter would repeat the split once for every mention of a field.
         .withColumn("reason", F.explode(F.array(reason)))
-        .select("file_id", "file_name", "position", *layout.headers, "reason", rejected_line)
+        .select("file_id", "file_name", "position", *values, "is_header", rejected_line, "reason")
     )
 
 
-def parsed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of a data folder's sales files, parsed."""
-    return parse(read_deliveries(spark, data_dir, "sales_files"), SALES_LAYOUT)
-
-
-def parsed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of a data folder's store files, parsed."""
-    return parse(read_deliveries(spark, data_dir, "store_files"), STORE_LAYOUT)
-
-
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed records among the :func:`parse` results."""
-    return parsed.where(F.isnull("reason")).drop("reason", "line")
+    return parsed.where(F.isnull("reason")).drop("reason", "line", "is_header")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The unreadable lines among the :func:`parse` results, with their file and reason."""
-    return parsed.where(F.isnotnull("reason")).select("file_id", "file_name", "reason", "line")
+    columns = ["file_id", "file_name", "reason", "line"]
+    unreadable = parsed.where(F.isnotnull("reason"))
+    headers = unreadable.where("is_header").groupBy("position.file", *columns).count()
+    repeats = headers.where("count > 1").select("*", F.explode(F.sequence(F.lit(2), "count")))
+    return unreadable.where("NOT is_header").select(columns).union(repeats.select(columns))
 
 
 def sales_records(parsed: DataFrame) -> DataFrame:
@@ -109,35 +134,59 @@ def sales_records(parsed: DataFrame) -> DataFrame:
     return accepted(parsed).select("file_id", *SALES_LAYOUT.headers)
 
 
-def store_list(parsed: DataFrame) -> DataFrame:
+def numbered_records(parsed: DataFrame) -> DataFrame:
+    """The accepted sales lines with a ``record_id`` from 0, in order of delivery and line."""
+    numbered = global_ranks(accepted(parsed), LINE_ORDER, "record_id")
+    return numbered.withColumn("record_id", F.col("record_id") - 1).drop("file_name", "position")
+
+
+def winning_lines(parsed: DataFrame) -> DataFrame:
     """One row per store: its last accepted line in the latest delivery that lists it."""
-    latest = latest_per_key(accepted(parsed), ["store"], LINE_ORDER)
-    return latest.select("store", "file_id", *STORE_ATTRIBUTES)
+    return latest_per_key(accepted(parsed), ["store"], LINE_ORDER).drop("file_name", "position")
+
+
+def store_list(parsed: DataFrame) -> DataFrame:
+    """The delivery and the five attributes of each store's winning line."""
+    return winning_lines(parsed).select("store", "file_id", *STORE_ATTRIBUTES)
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """The readable daily records of a sales CSV file or a folder of them."""
-    return sales_records(parse(folder_lines(spark, path), SALES_LAYOUT))
+    return sales_records(parse(read_deliveries(spark, path), SALES_LAYOUT))
 
 
 def read_stores_csv(spark: SparkSession, path: str) -> DataFrame:
     """The store list of a store CSV file or a folder of them."""
-    return store_list(parse(folder_lines(spark, path), STORE_LAYOUT))
+    return store_list(parse(read_deliveries(spark, path), STORE_LAYOUT))
 
 
 def audit(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per file, even an empty one: its data lines by outcome and the dates of the accepted."""
+
+    def without_header(condition: Column) -> Column:
+        return F.count_if(condition) - F.bool_or(condition & F.col("is_header")).cast("int")
+
     is_accepted = F.isnull("reason")
     counts = {
-        "data_lines": F.count("*"),
-        **{reason: F.count_if(F.col("reason") == reason) for reason in REASONS},
+        "data_lines": F.count("*") - 1,
+        **{reason: without_header(F.col("reason").eqNullSafe(reason)) for reason in REASONS},
         "accepted": F.count_if(is_accepted),
     }
     dates = F.when(is_accepted, F.col("date"))
-    outcomes = parsed.groupBy("file_id").agg(
+    outcomes = parsed.groupBy(F.col("position.file").alias("file")).agg(
         *(count.alias(name) for name, count in counts.items()),
         F.min(dates).alias("first_date"),
         F.max(dates).alias("last_date"),
     )
-    audited = files.select("file_id", "file_name").join(outcomes, "file_id", "left")
-    return audited.fillna(0, list(counts))
+    return files.join(outcomes, "file", "left").drop("file").fillna(0, list(counts))
+
+
+def _other_columns(known: list[str]) -> Column:
+    """A line's text under each header name that is not ``known``."""
+
+    def value(name: Column) -> Column:
+        index = F.array_position("header", name).cast("int") - 1
+        return read_value(unquote(F.get("_fields", index)), "string")
+
+    names = F.array_except("header", F.lit(known))
+    return F.map_from_arrays(names, F.transform(names, value))

@@ -10,7 +10,8 @@ class SharedPath:
     """A file or folder on the storage that the cluster shares."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -30,7 +31,10 @@ class SharedPath:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Joined in the JVM, the listing takes one call instead of several for each entry.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        names = f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:] if listing else []
         return sorted(name for name in names if not name.startswith("."))
 
     def touch(self) -> None:
@@ -43,3 +47,8 @@ class SharedPath:
             raise FileExistsError(str(self))
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove now a folder that :meth:`create_temporary_folder` made; leave any other alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)

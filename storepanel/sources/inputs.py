@@ -45,9 +45,14 @@ def read_days_and_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read an input as a stream that picks up each Parquet file once."""
+    """Read an input as a stream that picks up each Parquet file once.
+
+    A stored table is refused: its files also replace and delete rows, which a stream cannot follow.
+    """
     schema = ", ".join(f"{column} {kind}" for column, kind in INPUTS[name].items())
-    path = f"{data_dir}/{name}.parquet"
+    path = locate(spark, data_dir, name)
+    if not path.endswith(".parquet"):
+        raise ValueError(f"{path} is a stored table; a stream needs files in {name}.parquet")
     location = SharedPath(spark, path)
     if location.exists() and not location.is_folder():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
@@ -63,7 +68,11 @@ def fingerprint(
     Jobs tag their results with it, to tell a resumed run from a run on new data. Only names,
     sizes and modification times are read.
     """
-    paths = [locate(spark, data_dir, name) for name in names]
+    return path_fingerprint(spark, [locate(spark, data_dir, name) for name in names], settings)
+
+
+def path_fingerprint(spark: SparkSession, paths: list[str], settings: object = None) -> str:
+    """The :func:`fingerprint` of files and folders given by their paths."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return hashlib.sha256(repr((listing, settings)).encode()).hexdigest()[:16]

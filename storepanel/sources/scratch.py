@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="storepanel-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='storepanel-')}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -38,10 +43,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result is computed once however often it is used, and Spark knows its real size, which
     lets joins decide whether it may be broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block. A ``partition_by`` column comes back last."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _write_and_read(rows, folder, partition_by)
+    finally:
+        SharedPath(rows.sparkSession, folder).remove_temporary_folder()
+
+
+def _write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storepanel.functions import ColumnOrName, as_column
 from storepanel.sources.filesystem import SharedPath
 from storepanel.sources.scratch import scratch_folder
 
@@ -23,9 +24,15 @@ log = logging.getLogger(__name__)
 # Reading applies every merge since the last snapshot, so this many are folded into a new one.
 MERGES_PER_SNAPSHOT = 32
 
+# This many appends are bundled into one folder, this many bundles into a larger one, and so on.
+APPENDS_PER_BUNDLE = 16
+
+# Ranges are dealt out in turn to this many partitions, so sparse keys cannot make more.
+MAX_PARTITIONS = 1024
+
 
 class Commit(NamedTuple):
-    """One finished write: a whole ``snapshot``, rows to ``append``, or rows to ``merge``."""
+    """One finished write: a ``snapshot``, rows to ``append`` or ``merge``, or a ``bundle``."""
 
     number: str
     kind: str
@@ -37,13 +44,19 @@ class Commit(NamedTuple):
         return "-".join(filter(None, self))
 
 
+def ranges_of(number: ColumnOrName, width: int) -> Column:
+    """A table partitioning that keeps each run of ``width`` consecutive numbers together."""
+    return F.pmod(F.floor(as_column(number) / width), F.lit(MAX_PARTITIONS))
+
+
 class Table:
     """A Parquet table that is replaced, appended to or merged into in single commits.
 
     ``key`` names the columns that merges match on. With ``sequence_by``, a change applies only if
     it sorts after the stored row or deletion by those columns, so arrival order does not matter.
+    ``partition`` (see :func:`ranges_of`) must depend on the key alone, if there is one.
 
-    Every write takes an optional ``tag`` and is skipped if the latest commit carries that tag.
+    Every write takes an optional ``tag`` and is skipped if the table carries that tag already.
     That makes a retried micro-batch or a resumed job harmless.
     """
 
@@ -53,28 +66,41 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         sequence_by: Sequence[str] = (),
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.sequence_by = list(sequence_by)
+        self.partition = partition
         self._schemas: dict[str, StructType] = {}
+        self._folders: dict[str, list[str]] = {}
+        self._own_log: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
+        """All finished writes, oldest first. The table's writer knows them without a listing."""
+        if self._own_log is not None:
+            return self._own_log
         names = SharedPath(self.spark, f"{self.path}/_commits").names()
         return [Commit(*name.split("-", 3)) for name in names]
 
     def exists(self) -> bool:
         return bool(self.commits())
 
+    def tag(self) -> str:
+        """The tag of the latest write that had one, back to the last replacement."""
+        telling = (one for one in reversed(self.commits()) if one.tag or one.kind == "snapshot")
+        return next((commit.tag for commit in telling), "")
+
     def is_tagged(self, tag: str) -> bool:
-        """Whether the latest commit carries ``tag``."""
-        return bool(tag) and [commit.tag for commit in self.commits()[-1:]] == [tag]
+        return bool(tag) and self.tag() == tag
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later commits do not affect the returned DataFrame.
 
-    def read(self) -> DataFrame:
-        """The current rows. Later commits do not affect the returned DataFrame."""
-        rows = self._rows_and_deletions()
+        With ``near``, a partitioned table reads only the partitions that those rows belong to.
+        """
+        rows = self._rows_and_deletions(near)
         if "_deleted" not in rows.columns:
             return rows
         return rows.where(~F.col("_deleted").eqNullSafe(True)).drop("_deleted")
@@ -94,8 +120,14 @@ class Table:
         """Add ``rows`` to a table without a key."""
         if self.key:
             raise ValueError(f"{self.path} has a key; merge into it instead")
-        if not self.is_tagged(tag):
-            self._write(rows, "append" if self.exists() else "snapshot", tag)
+        if self.is_tagged(tag):
+            return
+        self._write(rows, "append" if self.exists() else "snapshot", tag)
+        while len(latest := list(self._current_commits().items())[1:]) >= APPENDS_PER_BUNDLE:
+            commits, sizes = zip(*latest[-APPENDS_PER_BUNDLE:])
+            if sizes[0] > sizes[-1]:
+                break
+            self._write(self._scan(list(commits)), "bundle", "")
 
     def merge(self, changes: DataFrame, delete_when: Column | None = None, tag: str = "") -> None:
         """Insert, replace or delete by key. ``changes`` holds at most one row per key.
@@ -125,7 +157,7 @@ class Table:
         """The changes that no stored row or deletion has already superseded."""
         if not self.sequence_by or not self.exists():
             return changes
-        stored = self._rows_and_deletions()
+        stored = self._rows_and_deletions(changes)
         if self.sequence_by[0] not in stored.columns:
             return changes
         version = F.struct(*self.sequence_by)
@@ -138,38 +170,74 @@ class Table:
 
     def compact(self) -> None:
         """Fold all commits into one snapshot. The folders of earlier commits are then unused."""
-        self._write(self._rows_and_deletions(), "snapshot", self.commits()[-1].tag)
+        self._write(self._rows_and_deletions(), "snapshot", self.tag())
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        number = max((int(commit.number) + 1 for commit in self.commits()), default=0)
+        earlier = self.commits()
+        number = int(earlier[-1].number) + 1 if earlier else 0
         commit = Commit(f"{number:08d}", kind, uuid.uuid4().hex[:8], tag)
+        folder = f"{self.path}/{commit.name}"
         if kind == "merge":
             rows = rows.withColumn("_commit", F.lit(number))
-        rows.write.parquet(f"{self.path}/{commit.name}")
+        if self.partition is None:
+            rows.write.parquet(folder)
+        else:
+            placed = rows.withColumn("_range", self.partition).hint("rebalance", "_range")
+            placed.write.parquet(folder, partitionBy="_range")
+            if not self._partitions(commit):
+                # Without rows there is no file, but readers need one for the schema.
+                rows.limit(0).write.parquet(folder, mode="append")
         self._schemas[commit.name] = rows.schema
+        self._own_log = earlier
         if kind != "merge" or not self._scan([commit]).isEmpty():
             SharedPath(self.spark, f"{self.path}/_commits/{commit.name}").touch()
-
-    def _current_commits(self) -> list[Commit]:
-        """The latest snapshot and the commits after it."""
-        commits = self.commits()
-        if not commits:
+            self._own_log = [*earlier, commit]
+
+    def _current_commits(self) -> dict[Commit, int]:
+        """The latest snapshot and the commits that count after it, with the writes in each."""
+        current: dict[Commit, int] = {}
+        for commit in self.commits():
+            replaced = {"snapshot": len(current), "bundle": APPENDS_PER_BUNDLE}.get(commit.kind, 0)
+            current[commit] = max(sum(current.popitem()[1] for _ in range(replaced)), 1)
+        if not current:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        start = max(index for index, commit in enumerate(commits) if commit.kind == "snapshot")
-        return commits[start:]
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        schema = self._schemas.get(commits[-1].name)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
-
-    def _rows_and_deletions(self) -> DataFrame:
-        commits = self._current_commits()
-        rows = self._scan([commit for commit in commits if commit.kind != "merge"])
+        return current
+
+    def _partitions(self, commit: Commit) -> list[str]:
+        if commit.name not in self._folders:
+            names = SharedPath(self.spark, f"{self.path}/{commit.name}").names()
+            self._folders[commit.name] = [name for name in names if name.startswith("_range=")]
+        return self._folders[commit.name]
+
+    def _scan(self, commits: list[Commit], partitions: set[str] | None = None) -> DataFrame:
+        def parquet(folders: list[str], schema: StructType | None = None) -> DataFrame:
+            paths = [f"{self.path}/{folder}" for folder in folders]
+            return self.spark.read.load(paths, "parquet", schema, recursiveFileLookup=True)
+
+        last = commits[-1].name
+        if partitions is None:
+            return parquet([commit.name for commit in commits], self._schemas.get(last))
+        if last not in self._schemas:
+            self._schemas[last] = parquet([last]).schema
+        folders = [
+            f"{commit.name}/{name}"
+            for commit in commits
+            # A commit that was written without partitions is read whole.
+            for name in self._partitions(commit) or [""]
+            if name in partitions or not name
+        ]
+        return parquet(folders, self._schemas[last])
+
+    def _rows_and_deletions(self, near: DataFrame | None = None) -> DataFrame:
+        commits, partitions = self._current_commits(), None
+        if near is not None and self.partition is not None:
+            touched = near.select(self.partition).distinct().collect()
+            partitions = {f"_range={number}" for (number,) in touched}
+        rows = self._scan([commit for commit in commits if commit.kind != "merge"], partitions)
         merges = [commit for commit in commits if commit.kind == "merge"]
         if not merges:
             return rows
-        changes = self._scan(merges)
+        changes = self._scan(merges, partitions)
         key = changes.schema["_deleted"].metadata["key"]
         if len(merges) > 1:
             age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_commit")))
@@ -189,8 +257,14 @@ class OutputFolder:
         self.spark = spark
         self.path = path or scratch_folder(spark)
 
-    def table(self, name: str, key: Sequence[str] = (), sequence_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", key, sequence_by)
+    def table(
+        self,
+        name: str,
+        key: Sequence[str] = (),
+        sequence_by: Sequence[str] = (),
+        partition: Column | None = None,
+    ) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", key, sequence_by, partition)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table and return what was written."""

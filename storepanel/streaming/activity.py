@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from storepanel.functions.numeric import percent_change
 from storepanel.operators import impact, panel, rollups, series
 from storepanel.operators.feeds import STORE_MONTH
-from storepanel.operators.joins import prefilter
 from storepanel.sources.inputs import read_input, stream_input
 from storepanel.sources.scratch import cached
-from storepanel.sources.tables import OutputFolder
+from storepanel.sources.tables import OutputFolder, ranges_of
 from storepanel.streaming.runner import Pace, keep_current
 
+# A batch reads only those ranges of this many store numbers in which it has a store.
+STORES_PER_RANGE = 256
+
 
 def stream_monthly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -43,14 +45,15 @@ def stream_recent_store_averages(
     A store's row also holds those records, and a batch is cut to its own latest 90 per store before
     it meets them. A stateful operator would instead send all of a hot store's batch to one task.
     """
-    table = OutputFolder(spark, output_dir).table("recent_averages", key=["store"])
+    by_store = ranges_of("store", STORES_PER_RANGE)
+    table = OutputFolder(spark, output_dir).table("recent_averages", ["store"], partition=by_store)
     stores = read_input(spark, data_dir, "stores").select("store")
     kept = ["record_id", "date", "sales", "customers"]
 
     def update(days: DataFrame, tag: str) -> None:
         latest = series.last_records(days).join(stores, "store").select("store", *kept)
         if table.exists():
-            touched = table.read().join(days.select("store").distinct(), "store")
+            touched = table.read(near=days).join(days.select("store").distinct(), "store")
             latest = series.last_records(latest.union(touched.select("store", F.inline("kept"))))
         averages = latest.groupBy("store").agg(
             F.count("*").cast("int").alias("records"),
@@ -70,11 +73,11 @@ def stream_competitor_impact(
 ) -> DataFrame:
     """Keep ``running_impact`` current while the months after a competitor's opening come in.
 
-    The stream's state holds the monthly means. Those that a batch changes are merged into
-    ``running_months``, and the impact is recomputed for their stores alone.
+    The stream's state holds the monthly means of all stores. Those that a batch changes are merged
+    into ``running_months``, and the impact is recomputed for their stores alone.
     """
-    output = OutputFolder(spark, output_dir)
-    months = output.table("running_months", key=STORE_MONTH)
+    output, by_store = OutputFolder(spark, output_dir), ranges_of("store", STORES_PER_RANGE)
+    months = output.table("running_months", STORE_MONTH, partition=by_store)
     impacts = output.table("running_impact", key=["store"])
     stores = read_input(spark, data_dir, "stores").where(F.isnotnull("competition_open_since_year"))
 
@@ -83,7 +86,7 @@ def stream_competitor_impact(
             # The state advances only if the batch is computed, even when both writes are skipped.
             changed.count()
             months.merge(changed, tag=tag)
-            history = months.read().join(changed.select("store").distinct(), "store")
+            history = months.read(near=changed).join(changed.select("store").distinct(), "store")
             sides = impact.before_and_after(impact.event_window(history, stores), "mean_sales")
             figures = sides.select(
                 "store",
@@ -96,6 +99,5 @@ def stream_competitor_impact(
             impacts.merge(figures, tag=tag)
 
     days = stream_input(spark, data_dir, "store_days", **pace.source_options)
-    monthly = rollups.store_months(prefilter(days, stores, ["store"]))
-    means = monthly.select(*STORE_MONTH, "mean_sales")
+    means = rollups.store_months(days).select(*STORE_MONTH, "mean_sales")
     return keep_current(impacts, means, update, pace, mode="update")

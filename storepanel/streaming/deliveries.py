@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from storepanel.functions.retail import is_set
 from storepanel.sources import csv_records
-from storepanel.sources.csv_lines import batch_lines, stream_files
+from storepanel.sources.csv_lines import batch_lines, stream_files, with_delivered_names
 from storepanel.sources.csv_records import SALES_LAYOUT
-from storepanel.sources.scratch import cached
+from storepanel.sources.scratch import cached, scratch_table
 from storepanel.sources.tables import OutputFolder
 from storepanel.streaming.runner import Pace, keep_current
 
@@ -19,21 +19,23 @@ def stream_sales_files(
 
     Accepted lines are appended to ``streamed_sales`` and the rest to its quarantine.
     """
-    output = OutputFolder(spark, output_dir)
+    folder, output = f"{data_dir}/sales_files", OutputFolder(spark, output_dir)
     sales, quarantine, totals = map(
         output.table, ("streamed_sales", "streamed_sales_quarantine", "daily_totals")
     )
 
     def load(files: DataFrame, tag: str) -> None:
-        with cached(files), cached(csv_records.parse(batch_lines(files), SALES_LAYOUT)) as parsed:
+        with (
+            cached(files),
+            scratch_table(csv_records.parse(batch_lines(files), SALES_LAYOUT), "reason") as parsed,
+        ):
             records = csv_records.sales_records(parsed)
-            quarantine.append(csv_records.rejected(parsed), tag)
+            quarantine.append(with_delivered_names(csv_records.rejected(parsed), folder), tag)
             sales.append(records, tag)
             added = _daily_totals(records)
             totals.replace(_add(totals.read(), added) if totals.exists() else added, tag)
 
-    landing = stream_files(spark, f"{data_dir}/sales_files", **pace.source_options)
-    return keep_current(totals, landing, load, pace)
+    return keep_current(totals, stream_files(spark, folder, **pace.source_options), load, pace)
 
 
 def _daily_totals(records: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from storepanel.functions.dates import week_start
 from storepanel.functions.numeric import smape_term
 from storepanel.operators.joins import lookup
 from storepanel.sources.inputs import stream_input
-from storepanel.sources.tables import OutputFolder
+from storepanel.sources.scratch import cached
+from storepanel.sources.tables import OutputFolder, ranges_of
 from storepanel.streaming.runner import Pace, keep_current
 
 
@@ -18,20 +19,27 @@ def stream_smape_monitor(
     """Keep ``weekly_smape`` current, scoring each estimate against each record of its store-day.
 
     Either side may come first and neither expires, so a stream-to-stream join would hold every
-    row in executor state for ever. The figures are appended to the table ``seen_figures`` instead,
-    and a batch scores only the pairs that it completes.
+    row in executor state for ever. Each side is counted and appended to a table instead,
+    ``seen_sales`` or ``seen_estimates``, with a partition per week. A batch reads the other side's
+    weeks that it touches and scores only the pairs that it completes.
     """
-    output = OutputFolder(spark, output_dir)
-    weekly, seen = output.table("weekly_smape"), output.table("seen_figures")
+    output, by_week = OutputFolder(spark, output_dir), ranges_of(F.unix_date("date"), 7)
+    weekly = output.table("weekly_smape")
+    seen_sales = output.table("seen_sales", partition=by_week)
+    seen_estimates = output.table("seen_estimates", partition=by_week)
 
     def update(batch: DataFrame, tag: str) -> None:
-        seen.append(batch.withColumn("batch", F.lit(tag)), tag)
-        so_far = seen.read()
-        new, old = so_far.where(F.col("batch") == tag), so_far.where(F.col("batch") != tag)
-        scores = _scores(actuals_in=new, estimates_in=so_far)
-        if weekly.exists():
-            scores = scores.union(_scores(actuals_in=old, estimates_in=new)).union(weekly.read())
-        weekly.replace(scoring.pooled(scores, ["issuer", "week_start"]), tag)
+        with (
+            cached(_counted(batch, ["sales"], "records", tag)) as sales,
+            cached(_counted(batch, ["issuer", "estimate"], "estimates", tag)) as guesses,
+        ):
+            seen_sales.append(sales, tag)
+            seen_estimates.append(guesses, tag)
+            scores = _scores(sales, seen_estimates.read(near=sales))
+            if weekly.exists():
+                earlier = seen_sales.read(near=guesses).where(F.col("batch") != tag)
+                scores = scores.union(_scores(earlier, guesses)).union(weekly.read())
+            weekly.replace(scoring.pooled(scores, ["issuer", "week_start"]), tag)
 
     days = stream_input(spark, data_dir, "store_days", **pace.source_options)
     estimates = stream_input(spark, data_dir, "sales_estimates", **pace.source_options)
@@ -41,20 +49,15 @@ def stream_smape_monitor(
     return keep_current(weekly, figures, update, pace)
 
 
-def _scores(actuals_in: DataFrame, estimates_in: DataFrame) -> DataFrame:
-    """The error of each distinct estimate against each distinct sales figure of its store-day.
+def _counted(batch: DataFrame, figures: list[str], name: str, tag: str) -> DataFrame:
+    """One side of a batch. Equal figures are counted, so repeats multiply a weight and not rows."""
+    counts = batch.dropna(subset=figures).groupBy("store", "date", *figures)
+    return counts.agg(F.count("*").alias(name), F.lit(tag).alias("batch"))
 
-    Equal figures are counted first, so repeats multiply a weight and not the rows of the join.
-    """
-    key = ["store", "date"]
-    guesses = estimates_in.where(F.isnotnull("issuer"))
-    estimates = guesses.groupBy(*key, "issuer", "estimate").agg(F.count("*").alias("estimates"))
-    actuals = (
-        scoring.within_dates_of(actuals_in.where(F.isnotnull("sales")), guesses)
-        .groupBy(*key, "sales")
-        .agg(F.count("*").alias("records"))
-    )
-    return lookup(actuals, estimates, key, spread_by=["sales"]).select(
+
+def _scores(sales: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The error of each counted estimate against each counted sales figure of its store-day."""
+    return lookup(sales, estimates.drop("batch"), ["store", "date"], spread_by=["sales"]).select(
         "issuer",
         week_start().alias("week_start"),
         (F.col("records") * F.col("estimates")).alias("scored"),

@@ -7,11 +7,14 @@ from storepanel.operators import feeds, panel
 from storepanel.operators.series import PEAK_SALES
 from storepanel.sources.inputs import read_input, stream_input
 from storepanel.sources.schemas import DAY_FIGURES
-from storepanel.sources.tables import OutputFolder
+from storepanel.sources.tables import OutputFolder, ranges_of
 from storepanel.streaming.runner import Pace, keep_current
 
 ALERT = ("report_id", "record_id", "store", "date", "sales", "promo", "store_type", "remark")
 
+# A batch reads only those ranges of this many record or report numbers in which it has one.
+IDS_PER_RANGE = 1 << 20
+
 
 def stream_panel_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -22,8 +25,9 @@ def stream_panel_upsert(
     Reports without a store or date go to ``reported_panel_quarantine``.
     """
     output = OutputFolder(spark, output_dir)
-    target = output.table("reported_panel", key=["record_id"], sequence_by=feeds.REPORT_ORDER)
-    quarantine = output.table("reported_panel_quarantine", ["report_id"], sequence_by=["sent_at"])
+    by_record, by_report = (ranges_of(key, IDS_PER_RANGE) for key in ("record_id", "report_id"))
+    target = output.table("reported_panel", ["record_id"], feeds.REPORT_ORDER, by_record)
+    quarantine = output.table("reported_panel_quarantine", ["report_id"], ["sent_at"], by_report)
     stores = read_input(spark, data_dir, "stores").select(
         "store", "store_type", "competition_open_since_year", F.lit(True).alias("_listed")
     )
@@ -52,13 +56,14 @@ def stream_sales_peaks(
     A copy may come at any time, so the table itself is the memory of what has been raised. Copies
     within a batch are merged before the shuffle, however many there are.
     """
-    alerts = OutputFolder(spark, output_dir).table("peak_alerts")
+    by_report = ranges_of("report_id", IDS_PER_RANGE)
+    alerts = OutputFolder(spark, output_dir).table("peak_alerts", partition=by_report)
     stores = read_input(spark, data_dir, "stores")
 
     def raise_alerts(peaks: DataFrame, tag: str) -> None:
         new = peaks.distinct()
         if alerts.exists():
-            new = new.join(alerts.read(), "report_id", "left_anti")
+            new = new.join(alerts.read(near=peaks), "report_id", "left_anti")
         alerts.append(panel.with_attributes(new, stores, "store_type").select(*ALERT), tag)
 
     feed = stream_input(spark, data_dir, "day_reports", **pace.source_options)

@@ -16,19 +16,17 @@ class Pace:
     """How a stream takes its input.
 
     Without ``interval`` it processes what has arrived and stops, which suits a scheduler. With
-    one, such as ``"5 minutes"``, it looks for new files that often until it is stopped.
+    one, such as ``"5 minutes"``, it looks for new files that often until it is stopped. Files
+    beyond ``files_per_batch`` wait for the next batch of the same run.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     interval: str | None = None
 
     @property
     def source_options(self) -> dict[str, str]:
         # By default Spark ignores a file that is over a week older than the newest it has seen.
-        options = {"maxFileAge": "36500d"}
-        if self.files_per_batch:
-            options["maxFilesPerTrigger"] = str(self.files_per_batch)
-        return options
+        return {"maxFileAge": "36500d", "maxFilesPerTrigger": str(self.files_per_batch)}
 
 
 def keep_current(

@@ -84,3 +84,5 @@ def test_the_command_line_describes_every_job():
     usage = cli.build_parser().format_help()
     assert all(name in usage for name in cli.jobs())
     assert {"exploration_report", "train_baseline", "stream_sales_files"} <= set(cli.jobs())
+    options = cli.build_parser().parse_args("fetch_store_series --output out --store 7".split())
+    assert (options.output, options.store) == ("out", 7)

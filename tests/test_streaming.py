@@ -1,18 +1,24 @@
 """Streams end at their SQL definitions whatever the batching, and resume after a stop."""
 
+import datetime
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from storepanel.session import session_settings
 from storepanel.sources import csv_lines
+from storepanel.sources.tables import Table
 from storepanel.streaming import activity, deliveries, monitor, reports
 from storepanel.streaming.runner import Pace
 from tests.support import (
     assert_same_rows,
+    date,
     deliver,
+    frame,
     land,
     median_file_size,
     run_sql,
@@ -118,3 +124,52 @@ def test_each_landed_file_counts_once_across_stops(
     assert_same_rows(stored(spark, output, "streamed_sales").read(), loaded)
     quarantined = stored(spark, output, "streamed_sales_quarantine").read().count()
     assert quarantined == len(run_sql(odd_dir, "sales_lines")) - len(loaded)
+
+
+@pytest.mark.parametrize("job", [*STREAMS][:2] + [*STREAMS][3:], ids=lambda job: job.__name__)
+def test_a_late_batch_reads_only_the_partitions_it_touches(spark, tmp_path, monkeypatch, job):
+    stores = [{"store": 1000 * part, "competition_open_since_year": 2014} for part in range(4)]
+    data_dir, output = write_inputs(tmp_path, stores=stores), f"{tmp_path}/out"
+
+    def arrive(number, *parts):
+        rows = [
+            dict.fromkeys(["record_id", "report_id"], (part << 21) + number)
+            | {"store": 1000 * part, "date": date(f"2013-0{part + 1}-01"), "open": 1}
+            | {"sales": 20_000, "sent_at": datetime.datetime(2015, 8, 1)}
+            | {"issuer": "budget", "estimate": 5.0}
+            for part in parts
+        ]
+        for name in ("store_days", "day_reports", "sales_estimates"):
+            deliver(data_dir, name, rows)
+
+    arrive(0, 0, 1, 2)
+    arrive(1, 1, 2, 3)
+    job(spark, data_dir, output, Pace(files_per_batch=1))
+
+    read, partitions = Table._rows_and_deletions, []
+
+    def watched(table, near=None):
+        rows = read(table, near)
+        partitions.append(set(re.findall(r"_range=\d+", " ".join(rows.inputFiles()))))
+        return rows
+
+    monkeypatch.setattr(Table, "_rows_and_deletions", watched)
+    arrive(2, 2)
+    assert_same_rows(job(spark, data_dir, output), run_sql(data_dir, STREAMS[job]))
+    # The last read is that of the job's result.
+    assert max(map(len, partitions[:-1])) == 1
+
+
+def test_the_running_months_do_not_depend_on_broadcasts(spark, odd_dir, tmp_path):
+    for limit in ("10m", "-1"):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            activity.stream_competitor_impact(spark, odd_dir, f"{tmp_path}/{limit}")
+    months = (stored(spark, tmp_path / limit, "running_months").read() for limit in ("10m", "-1"))
+    assert_same_rows(*months)
+
+
+def test_a_stored_table_is_refused_as_a_stream(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, stores=[])
+    stored(spark, data_dir, "store_days").replace(frame(spark, "store_days", []))
+    with pytest.raises(ValueError, match="stored table"):
+        activity.stream_monthly_activity(spark, data_dir)

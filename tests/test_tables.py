@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from storepanel.plans import preparation
 from storepanel.sources import tables
+from storepanel.sources.filesystem import SharedPath
 from storepanel.sources.inputs import fingerprint
 from storepanel.sources.schemas import STORES, SchemaError, conform
-from storepanel.sources.scratch import checkpoint_root, materialize
-from storepanel.sources.tables import Table
+from storepanel.sources.scratch import checkpoint_root, materialize, scratch_table
+from storepanel.sources.tables import Table, ranges_of
 from tests.support import (
     Stopped,
     frame,
@@ -65,6 +66,31 @@ def test_older_changes_lose_even_to_compacted_deletions(spark, tmp_path, rows, m
     assert table.commits() == commits
 
 
+def test_many_appends_are_bundled_without_listing_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_BUNDLE", 3)
+    table = Table(spark, f"{tmp_path}/things", partition=ranges_of("id", 5))
+    table.append(spark.range(0))
+    names, listed = SharedPath.names, []
+    monkeypatch.setattr(SharedPath, "names", lambda path: listed.append(str(path)) or names(path))
+    for number in (*range(9), 8, 9):
+        table.append(spark.range(number, number + 1), f"batch{number}")
+    assert not any(path.endswith("_commits") for path in listed)
+
+    everything = stored(spark, tmp_path, "things").read()
+    assert tuples(everything) == [(number,) for number in range(10)]
+    # The empty snapshot, a bundle of nine appends in two partitions, and the last append.
+    assert len(everything.inputFiles()) == 4
+    assert tuples(table.read(near=spark.range(6, 7))) == [(number,) for number in range(5, 10)]
+
+
+def test_a_scratch_table_removes_its_own_folder_and_no_other(spark, tmp_path):
+    with scratch_table(spark.range(3)) as rows:
+        file = SharedPath(spark, rows.inputFiles()[0])
+        assert file.exists()
+    SharedPath(spark, str(tmp_path)).remove_temporary_folder()
+    assert tmp_path.exists() and not file.exists()
+
+
 def test_reading_an_absent_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing"):
         stored(spark, tmp_path, "nothing").read()
