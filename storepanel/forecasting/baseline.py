@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from storepanel.forecasting.baseline_fit import MODEL_SCHEMA, store_fitter
+from storepanel.forecasting.baseline_fit import MIN_DAYS_FOR_TREND, MODEL_SCHEMA, store_fitter
 from storepanel.forecasting.features import (
     EVENTS,
     calendar_events,
@@ -24,18 +24,13 @@ from storepanel.forecasting.features import (
     unless_closed,
 )
 from storepanel.forecasting.regression import DAYS_PER_YEAR
+from storepanel.functions.numeric import constant_array
 from storepanel.operators.panel import join_by_store
 from storepanel.sources.scratch import materialize
 
-# The trend stays level from this many days after a store's last training day.
-EXTRAPOLATION_DAYS = 90
-
 # Errors on new days exceed those on the days that were fitted; intervals are widened by this.
 OUT_OF_SAMPLE_FACTOR = 1.08
 
-# Caps the log-scale deviation behind an interval, which keeps the bounds finite on absurd data.
-MAX_NOISE = 2.0
-
 
 class Setting(NamedTuple):
     """How flexible a model is: the number of trend bends and of yearly harmonics."""
@@ -47,52 +42,70 @@ class Setting(NamedTuple):
 def fit(
     training: DataFrame, stores: DataFrame, settings: Sequence[Setting] = (Setting(),)
 ) -> DataFrame:
-    """One model per listed store and setting, from :func:`features.training_days`.
+    """One model per listed store and setting, from :func:`features.training_days`."""
+    return with_fallback(materialize(own_models(training, stores, settings)))
 
-    A short history gets a model without yearly seasonality or trend. A store without any gets the
-    chain's average model and has ``trained_days`` 0.
+
+def own_models(
+    training: DataFrame,
+    stores: DataFrame,
+    settings: Sequence[Setting] = (Setting(),),
+    chosen: DataFrame | None = None,
+) -> DataFrame:
+    """What each listed store's own history gives for each setting, ready to be saved.
+
+    With ``chosen``, a table of store and setting, a store is fitted with just that one of the
+    ``settings``, or with the default if it has no row there. A short history gets a model without
+    yearly seasonality or trend. A store without any has ``trained_days`` 0 and no coefficients.
     """
+    names = list(Setting._fields)
     columns = ["store", "log_sales", "spread", *(f"is_{event}" for event in EVENTS)]
-    fitted = materialize(
-        training.select(*columns, F.unix_date("date").alias("day"))
-        .groupBy("store")
-        .applyInArrow(store_fitter(settings), from_arrow_schema(MODEL_SCHEMA))
+    days = training.select(*columns, F.unix_date("date").alias("day"))
+    wanted = store_calendars(stores)
+    if chosen is None:
+        grid = F.array(*(F.struct(*map(F.lit, setting)) for setting in settings))
+        wanted = wanted.select("*", F.inline(grid).alias(*names))
+    else:
+        settings = [*settings, Setting()]
+        wanted = wanted.join(chosen.select("store", *names), "store", "left")
+        wanted = wanted.fillna(Setting()._asdict())
+        days = days.join(wanted.select("store", *names), "store")
+
+    fitter, schema = store_fitter(settings), from_arrow_schema(MODEL_SCHEMA)
+    return (
+        wanted.join(days.groupBy("store").applyInArrow(fitter, schema), ["store", *names], "left")
+        .fillna({"trained_days": 0})
+        .withMetadata("yearly", {"terms": max(setting.yearly_terms for setting in settings)})
     )
 
-    def average(column: str, length: int) -> Column:
-        return F.array(*(F.avg(F.get(column, index)) for index in range(length)))
 
-    harmonics = 2 * max(setting.yearly_terms for setting in settings)
-    averages = {
-        "level": F.avg("level"),
-        "weekly": average("weekly", 7),
-        "yearly": average("yearly", harmonics),
-        "events": average("events", len(EVENTS)),
-        "noise": F.avg("noise"),
-    }
-    chain = fitted.groupBy(*Setting._fields).agg(
-        *(value.alias(f"chain_{name}") for name, value in averages.items()),
-        F.stddev_pop("level").alias("level_spread"),
-    )
-    filled = {name: F.coalesce(name, f"chain_{name}") for name in averages}
-    unknown_level = F.when(F.isnull("level"), F.col("level_spread")).otherwise(0.0)
-    filled["noise"] = F.hypot(F.coalesce(filled["noise"], F.lit(0.0)), unknown_level)
-    filled["trained_days"] = F.coalesce("trained_days", F.lit(0))
-
-    grid = [
-        F.struct(*(F.lit(value).alias(name) for name, value in setting._asdict().items()))
-        for setting in settings
+def with_fallback(models: DataFrame, by_setting: bool = True) -> DataFrame:
+    """Fill in the chain's average where stored :func:`own_models` lack a part.
+
+    The average is that of the models with the same setting or, without ``by_setting``, of all.
+    """
+    about_yearly = models.schema["yearly"].metadata
+    lengths = {"weekly": 7, "yearly": 2 * about_yearly["terms"], "events": len(EVENTS)}
+    averages = [
+        F.expr(f"array({', '.join(f'avg({name}[{at}])' for at in range(length))}) AS {name}")
+        for name, length in lengths.items()
     ]
-    return materialize(
-        store_calendars(stores)
-        .select("*", F.inline(F.array(*grid)))
-        .join(fitted, ["store", *Setting._fields], "left")
-        # One row per setting.
-        .join(F.broadcast(chain), list(Setting._fields), "left")
-        .withColumns(filled)
-        .select(*MODEL_SCHEMA.names, "promo2_schedule", "competitor_opening")
+    group = F.concat_ws("/", *(Setting._fields if by_setting else ()))
+    chains = (
+        models.where(F.col("trained_days") > 0)
+        .groupBy(group)
+        .agg(*averages, F.avg("level"), F.avg("noise"), F.stddev_pop("level"))
     )
 
+    filled = {name: F.col(name) for name in (*lengths, "level", "noise")}
+    for key, *arrays, level, noise, level_spread in chains.collect():
+        unknown_level = F.when(F.isnull("level"), level_spread).otherwise(0.0)
+        values = [constant_array(array, "double") for array in arrays]
+        values += [F.lit(level), F.hypot(F.lit(noise or 0.0), unknown_level)]
+        for name, value in zip(filled, values):
+            filled[name] = F.coalesce(filled[name], F.when(group == key, value))
+    return models.withColumns(filled).withMetadata("yearly", about_yearly)
+
 
 def predict(days: DataFrame, models: DataFrame, coverage: float = 0.8) -> DataFrame:
     """Forecast each of ``days`` with every model of its store; days of other stores are dropped.
@@ -105,15 +118,14 @@ def predict(days: DataFrame, models: DataFrame, coverage: float = 0.8) -> DataFr
     - ``yearly``: what the time of year adds to those two;
     - ``event_effect``: what promotions, holidays and the competitor add to all three.
     """
-    yearly_terms = models.agg(F.max("yearly_terms")).first()[0] or 0
     rows = join_by_store(days, models).withColumns(day_events() | calendar_events())
-    rows = rows.withColumns(_log_parts(yearly_terms))
+    rows = rows.withColumns(_log_parts(models.schema["yearly"].metadata["terms"]))
     trend = F.col("_trend")
     seasonal = trend + F.col("_weekly") + F.col("_yearly")
     total = seasonal + F.col("_events")
     weekly = F.exp("level") * F.expm1("_weekly")
     quantile = NormalDist().inv_cdf(0.5 + coverage / 2)
-    margin = F.least("noise", F.lit(MAX_NOISE)) * (quantile * OUT_OF_SAMPLE_FACTOR)
+    margin = F.col("noise") * (quantile * OUT_OF_SAMPLE_FACTOR)
     amounts = {
         "trend": F.expm1(trend),
         "weekly": weekly,
@@ -128,10 +140,16 @@ def predict(days: DataFrame, models: DataFrame, coverage: float = 0.8) -> DataFr
 
 
 def effects(models: DataFrame) -> DataFrame:
-    """The fitted stores' models in plain terms: level, yearly growth and each event's effect."""
-    percentages = {"yearly_growth": F.col("slope")} | {
-        event: F.get("events", index) for index, event in enumerate(EVENTS)
-    }
+    """The fitted stores' models in plain terms: level, yearly growth and each event's effect.
+
+    Growth is null where the history is too short for a trend, and an effect where the store has
+    not traded both with and without the event.
+    """
+    has_trend = F.col("trained_days") >= MIN_DAYS_FOR_TREND
+    percentages = {"yearly_growth": F.when(has_trend, F.col("slope"))}
+    for index, event in enumerate(EVENTS):
+        varies = (F.get("days_with", index) > 0) & (F.get("days_without", index) > 0)
+        percentages[event] = F.when(varies, F.get("events", index))
     return models.where(F.col("trained_days") > 0).select(
         "store",
         "trained_days",
@@ -151,10 +169,12 @@ def _log_parts(yearly_terms: int) -> dict[str, Column]:
     written out too, they would grow the generated method past the size that the JVM optimizes.
     """
     day = F.unix_date("date")
-    ahead = F.least(day - F.col("last_day"), F.lit(EXTRAPOLATION_DAYS))
-    years = F.greatest(ahead / DAYS_PER_YEAR, -F.col("span"))
+    years = F.greatest((day - F.col("last_day")) / DAYS_PER_YEAR, -F.col("span"))
     bends = F.zip_with("bends", "knots", lambda bend, knot: bend * F.least(years - knot, F.lit(0)))
     growth = F.aggregate(bends, F.col("slope") * years, lambda total, bend: total + bend)
+    # Beyond the last training day growth goes on without compounding, so it is finite at any date.
+    onward = F.signum("slope") * F.log1p(F.abs("slope") * years)
+    growth = F.when(years > 0, onward).otherwise(growth)
     harmonics = [
         wave(day * (2 * math.pi * order / DAYS_PER_YEAR))
         for order in range(1, yearly_terms + 1)

@@ -29,9 +29,6 @@ MIN_DAYS_FOR_YEARLY = 280
 # Bends lie in this first share of the history, so that the final slope rests on enough days.
 BEND_RANGE = 0.8
 
-# Log sales further than this from the store's median, a factor of 20, are clipped as faulty.
-MAX_LOG_SWING = 3.0
-
 NUMBERS = pa.list_(pa.float64())
 MODEL_SCHEMA = pa.schema(
     {
@@ -48,6 +45,8 @@ MODEL_SCHEMA = pa.schema(
         "weekly": NUMBERS,
         "yearly": NUMBERS,
         "events": NUMBERS,
+        "days_with": pa.list_(pa.int32()),
+        "days_without": pa.list_(pa.int32()),
         "noise": pa.float64(),
     }
 )
@@ -56,6 +55,7 @@ MODEL_SCHEMA = pa.schema(
 def store_fitter(settings: Sequence[tuple[int, int]]) -> Callable[[pa.Table], pa.Table]:
     """A function from one store's training days to its model for each of the settings.
 
+    Days that carry ``changepoints`` and ``yearly_terms`` get the model of that one setting.
     Harmonics that only other settings use get coefficients of 0, so all models are scored alike.
     """
     pairs = [tuple(setting) for setting in settings]
@@ -65,16 +65,17 @@ def store_fitter(settings: Sequence[tuple[int, int]]) -> Callable[[pa.Table], pa
     def fit_store(rows: pa.Table) -> pa.Table:
         # A fixed order makes the sums, and so the model, independent of the shuffle.
         rows = rows.sort_by([(column, "ascending") for column in ("day", *flags)])
+        [first] = rows[:1].to_pylist()
+        own = [(first["changepoints"], first["yearly_terms"])] if "changepoints" in first else pairs
         day, log_sales = rows["day"].to_numpy(), rows["log_sales"].to_numpy()
-        middle = np.median(log_sales)
-        log_sales = np.clip(log_sales, middle - MAX_LOG_SWING, middle + MAX_LOG_SWING)
         events = np.column_stack([rows[flag].to_numpy() for flag in flags])
         harmonics = yearly_terms(day, most_terms)
-        spread = float(np.median(rows["spread"].to_numpy()))
+        # The deviation on the log scale that goes with the records' relative one.
+        spread = np.sqrt(np.log1p(np.median(rows["spread"].to_numpy()) ** 2))
         models = [
-            {"store": rows["store"][0].as_py(), "changepoints": bends, "yearly_terms": terms}
+            {"store": first["store"], "changepoints": bends, "yearly_terms": terms}
             | _fit(day, log_sales, events, harmonics[:, : 2 * terms], bends, spread)
-            for bends, terms in pairs
+            for bends, terms in own
         ]
         for model in models:
             unused = np.zeros(2 * (most_terms - model["yearly_terms"]))
@@ -117,5 +118,7 @@ def _fit(
         "last_day": day[-1],
         "span": span,
         "knots": knots,
+        "days_with": events.sum(axis=0).tolist(),
+        "days_without": (1 - events).sum(axis=0).tolist(),
         "noise": np.hypot(deviation, spread) if trained_days >= MIN_DAYS_FOR_NOISE else None,
     }

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from storepanel.forecasting import baseline, boosted, features, scoring
 from storepanel.forecasting.baseline import Setting
+from storepanel.functions.numeric import smape_term
 from storepanel.operators.panel import join_by_store, trading_days
-from storepanel.plans.forecasts import CUTOFF
+from storepanel.plans.forecasts import CUTOFF, saved_trees, train_boosted
+from storepanel.plans.ingestion import load_all_columns
 from storepanel.session import run_together
 from storepanel.sources.inputs import fingerprint, read_days_and_stores, read_input, read_inputs
 from storepanel.sources.scratch import materialize
@@ -86,9 +88,7 @@ def tuned_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder(spark, output_dir)
     best = tune_forecast(spark, data_dir, output.path).where("is_best")
     days, stores = read_days_and_stores(spark, data_dir)
-    chosen = stores.select("store").join(best, "store", "left").fillna(Setting()._asdict())
-    candidates = baseline.fit(features.training_days(days, stores), stores, SETTINGS_GRID)
-    models = output.publish("tuned_models", candidates.join(chosen, STORE_SETTING, "left_semi"))
+    models = _tuned_models(output, features.training_days(days, stores), stores, best)
     forecasts = baseline.predict(read_input(spark, data_dir, "planned_days"), models)
     columns = ["plan_id", "store", "date", *Setting._fields, "forecast"]
     return output.publish("tuned_forecast", forecasts.select(*columns))
@@ -130,3 +130,52 @@ def compare_boosted_model(
     comparison = output.publish("model_comparison", side_by_side.withColumn("winner", winner))
     output.report("model_scores", scoring.pooled(comparison, [], list(models)))
     return comparison
+
+
+def files_to_forecast(
+    spark: SparkSession,
+    sales_path: str,
+    stores_path: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
+) -> DataFrame:
+    """From CSV files to a tuned baseline and a boosted model, compared on an untouched holdout.
+
+    Settings are chosen on the two six-week holdouts that end at ``cutoff``; both models are then
+    trained through it and saved. ``holdout_forecast`` has their forecasts beside the mean sales of
+    each store and open date of the next six weeks, and ``holdout_scores`` their sMAPE. A rerun on
+    the same files keeps the loaded tables, the trials and the trees.
+    """
+    output = OutputFolder(spark, output_dir)
+    load_all_columns(spark, sales_path, stores_path, output.path)
+    days, stores = read_days_and_stores(spark, output.path)
+    held_out = features.holdout(trading_days(days), cutoff)
+
+    def tuned_models() -> DataFrame:
+        earlier = [cutoff - datetime.timedelta(back * features.HORIZON_DAYS) for back in (2, 1)]
+        best = tune_forecast(spark, output.path, output.path, earlier).where("is_best")
+        training = features.training_days(features.through(days, cutoff), stores)
+        return _tuned_models(output, training, stores, best)
+
+    models, _ = run_together(
+        spark, tuned_models, partial(train_boosted, spark, output.path, output.path, cutoff)
+    )
+    with_baseline = baseline.predict(held_out, models).select(
+        *held_out.columns, F.col("forecast").alias("baseline")
+    )
+    both = boosted.predict(with_baseline, *saved_trees(output))
+    figures = {"sales": "sales", "baseline": "baseline", "boosted": "forecast"}
+    means = (F.avg(column).alias(name) for name, column in figures.items())
+    daily = output.publish("holdout_forecast", both.groupBy("store", "date").agg(*means))
+
+    scores = (F.avg(smape_term("sales", name)).alias(f"{name}_smape") for name in [*figures][1:])
+    output.report("holdout_scores", daily.agg(F.count("*").alias("scored"), *scores))
+    return daily
+
+
+def _tuned_models(
+    output: OutputFolder, training: DataFrame, stores: DataFrame, best: DataFrame
+) -> DataFrame:
+    """Fit each store once, with its best setting, and save the result as ``tuned_models``."""
+    own = baseline.own_models(training, stores, SETTINGS_GRID, chosen=best)
+    return baseline.with_fallback(output.publish("tuned_models", own), by_setting=False)

@@ -9,16 +9,24 @@ import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
-from storepanel.forecasting import baseline
+from storepanel.forecasting import baseline, features
 from storepanel.forecasting.baseline import Setting
 from storepanel.forecasting.baseline_fit import store_fitter
 from storepanel.plans import evaluation, forecasts
 from storepanel.plans.forecasts import CUTOFF
-from tests.chains import LATE_STARTER, PROMO_FACTOR, UNLISTED, WITHOUT_RECORDS, planted_days
+from tests.chains import (
+    LATE_STARTER,
+    PROMO_FACTOR,
+    UNLISTED,
+    WITHOUT_RECORDS,
+    dates,
+    planted_days,
+)
 from tests.support import (
     Stopped,
     assert_same_rows,
     date,
+    frame,
     numbered,
     run_sql,
     stop_before_commit,
@@ -161,7 +169,7 @@ def test_planned_days_are_forecast_from_models_saved_before_a_stop(
     with stop_before_commit(monkeypatch, "planned_forecast"), pytest.raises(Stopped):
         forecasts.forecast_planned_days(spark, odd_dir, str(tmp_path))
     with monkeypatch.context() as patch:
-        patch.delattr(baseline, "fit")
+        patch.delattr(baseline, "own_models")
         resumed = forecasts.forecast_planned_days(spark, odd_dir, str(tmp_path))
     assert_same_rows(resumed, forecasts.forecast_planned_days(spark, odd_dir))
 
@@ -206,10 +214,103 @@ def test_tuning_resumes_and_picks_the_lowest_pooled_error(spark, odd_dir, tmp_pa
     assert used >= {*tuples(best.select(evaluation.STORE_SETTING)), (WITHOUT_RECORDS, *Setting())}
     untuned = dict(tuples(forecasts.forecast_planned_days(spark, odd_dir).drop("store", "date")))
     assert sorted(row.plan_id for row in tuned.collect()) == sorted(untuned)
-    for row in tuned.where("changepoints = 3 AND yearly_terms = 10").collect():
+    # A store without history takes the average of the others' models, which tuning changes.
+    models = stored(spark, tmp_path, "tuned_models").read()
+    assert models.count() == models.select("store").distinct().count()
+    untouched = models.where("changepoints = 3 AND yearly_terms = 10 AND trained_days > 0")
+    for row in tuned.join(untouched, "store", "left_semi").collect():
         assert row.forecast == pytest.approx(untuned[row.plan_id])
 
     default = trials[-1].read().where("changepoints = 3 AND yearly_terms = 10")
     rows = scored(holdout_with(odd_dir, forecasts.baseline_forecast(spark, odd_dir)))
     by_store = {store: smape(own.sales, own.forecast) for store, own in rows.groupby("store")}
     assert dict(tuples(default.select("store", "smape"))) == pytest.approx(by_store)
+
+
+def test_a_chosen_setting_gives_the_model_that_the_whole_grid_would(spark):
+    stores = frame(spark, "stores", numbered([{}] * 2, "store"))
+    days = frame(spark, "store_days", planted_days(0) + planted_days(1))
+    training, grid = features.training_days(days, stores), evaluation.SETTINGS_GRID
+    chosen = spark.createDataFrame([(0, 8, 3)], "store long, changepoints int, yearly_terms int")
+    own = baseline.own_models(training, stores, grid, chosen).sort("store").collect()
+    assert [row[:3] for row in own] == [(0, 8, 3), (1, *Setting())]
+    candidates = baseline.own_models(training, stores, grid).collect()
+    assert all(row in candidates for row in own)
+
+
+def test_what_a_history_cannot_tell_is_left_out_and_reported_as_null(spark, tmp_path):
+    lengths = [29, 30, 119, 120, 279, 280]
+    days = [
+        day
+        for length in lengths
+        for day in [day for day in planted_days(length) if day["open"]][-length:]
+    ]
+    openings = {279: 1990, 280: 2015}
+    stores = [{"store": at, "competition_open_since_year": openings.get(at)} for at in lengths]
+    data_dir = write_inputs(tmp_path, store_days=numbered(days), stores=stores)
+
+    models = forecasts.train_baseline(spark, data_dir, f"{tmp_path}/out").sort("store").collect()
+    assert [row.noise is not None for row in models] == [length >= 30 for length in lengths]
+    assert [any(row.yearly) for row in models] == [length >= 280 for length in lengths]
+    for row in forecasts.baseline_effects(spark, data_dir, f"{tmp_path}/out").collect():
+        assert (row.yearly_growth_pct is None) == (row.store < 120)
+        assert (row.competitor_pct is None) == (row.store != 280)
+        assert row.promo_pct > 20 and row.state_holiday_pct is row.promo2_pct is None
+
+
+def test_trends_go_on_and_absurd_inputs_stay_finite(spark):
+    extremes = [2**62, -(2**62), 2**62, 0, 1]
+    wild = [
+        {"store": 0, "date": day, "open": 1, "sales": extremes[(at + copy) % 5]}
+        for at, day in enumerate(dates("2015-01-01", "2015-07-31"))
+        for copy in range(2)
+    ]
+    growing = planted_days(1, lambda day: 1.2 ** (day.toordinal() / 365 - 2013))
+    stores = frame(spark, "stores", numbered([{}] * 2, "store"))
+    training = features.training_days(frame(spark, "store_days", wild + growing), stores)
+    far = [date(day) for day in ("0001-01-01", "2016-07-31", "2017-07-31", "9999-12-31")]
+    planned = [{"store": store, "date": day} for store in (0, 1) for day in far]
+    result = baseline.predict(frame(spark, "planned_days", planned), baseline.fit(training, stores))
+    rows = result.sort("store", "date").select(*PARTS, "forecast", "forecast_upper").toPandas()
+    assert np.isfinite(rows).all(axis=None)
+    assert rows.trend[6] > 1.1 * rows.trend[5]
+
+
+def test_the_trees_learn_a_day_of_five_times_the_usual_sales(spark, tmp_path):
+    def course(day):
+        return 5 if day.day == 1 else 1
+
+    days = [day | {"state_holiday": "0a"[day["date"].day == 1]} for day in planted_days(1, course)]
+    data_dir = write_inputs(tmp_path, store_days=numbered(days), stores=[{"store": 1}])
+    [row] = forecasts.boosted_forecast(spark, data_dir, data_dir).where("day(date) = 1").collect()
+    assert row.forecast == pytest.approx(row.sales, rel=0.25)
+
+    commits = stored(spark, data_dir, "boosted_profiles").commits()
+    ranking = forecasts.boosted_feature_importance(spark, data_dir, data_dir)
+    assert ranking.first().feature == "is_state_holiday"
+    assert stored(spark, data_dir, "boosted_profiles").commits() == commits
+
+
+def test_planned_days_keep_each_stores_level_and_promotions_lift_them(spark, medium_dir):
+    history = scored(run_sql(medium_dir, "panel").to_pandas())
+    planned = pd.read_parquet(f"{medium_dir}/planned_days.parquet").query("open == 1")
+    rows = planned.merge(forecasts.forecast_planned_days(spark, medium_dir).toPandas())
+    recent = history[history.date >= date("2014-08-01")].groupby("store").sales.mean()
+    ratios = (rows.groupby("store").forecast.mean() / recent).dropna()
+    assert ratios.between(0.75, 1.25).mean() >= 0.8
+
+    parts = holdout_with(medium_dir, forecasts.forecast_components(spark, medium_dir))
+    for table, column in [(history, "sales"), (rows, "forecast"), (scored(parts), "event_effect")]:
+        means = table.groupby("promo")[column].mean()
+        assert means[1] > means[0]
+
+
+def test_the_best_settings_beat_the_store_mean(spark, sample_dir):
+    records, errors = scored(run_sql(sample_dir, "panel").to_pandas()), []
+    for cutoff in evaluation.BACKTEST_CUTOFFS:
+        history = records[records.date <= cutoff]
+        later = records[(records.date > cutoff) & (records.date <= cutoff + datetime.timedelta(42))]
+        means = later.store.map(history.groupby("store").sales.mean()).fillna(history.sales.mean())
+        errors.append(len(later) * smape(later.sales, means))
+    best = evaluation.tune_forecast(spark, sample_dir).where("is_best").toPandas()
+    assert (best.smape * best.scored).sum() <= 0.7 * sum(errors)

@@ -3,12 +3,15 @@
 import gzip
 import os
 
+import pandas as pd
 import pytest
 
-from storepanel.plans import ingestion, preparation
+from storepanel import cli
+from storepanel.plans import evaluation, exploration, forecasts, ingestion, preparation
 from storepanel.plans.report import exploration_report
 from storepanel.session import session_settings
 from storepanel.sources import csv_lines, csv_records
+from tests.chains import planted_days
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -126,3 +129,82 @@ def test_the_report_resumes_after_a_stop(spark, landed_dir, odd_dir, tmp_path, m
         assert (count, len(table.commits())) == (len(expected), 1)
     assert len(stored(spark, output, "store_days").commits()) == 1
     assert_same_rows(preparation.series_gaps(spark, output), run_sql(loaded_dir, "series_gaps"))
+
+
+def test_large_files_keep_their_headers_when_the_splits_change(spark, landed_dir, monkeypatch):
+    def parsed():
+        lines = csv_lines.folder_lines(spark, f"{landed_dir}/sales_files")
+        return csv_records.parse(lines, csv_records.SALES_LAYOUT)
+
+    whole = parsed()
+    monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", 0)
+    by_line = parsed()
+    for size in ("700", "1m"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            for outcome in (csv_records.sales_records, csv_records.rejected):
+                assert_same_rows(outcome(by_line), outcome(whole))
+
+
+def test_a_folder_is_audited_like_its_archive(spark, landed_dir, odd_dir):
+    audit = ingestion.file_load_audit(spark, landed_dir)
+    assert_same_rows(audit, run_sql(odd_dir, "file_load_audit"))
+
+
+def test_unnumbered_files_of_one_moment_keep_their_names_and_counts(spark, tmp_path):
+    names = ["a.CSV", "n" * 226 + ".csv", "week 1 Köln.csv"]
+    (tmp_path / "sales_files").mkdir()
+    for bad_lines, name in enumerate(names, start=1):
+        (tmp_path / "sales_files" / name).write_text("Store,Date\n" + "bad\n" * bad_lines)
+        os.utime(tmp_path / "sales_files" / name, (1_000, 1_000))
+    expected = list(zip(names, (1, 2, 3)))
+    audit = ingestion.file_load_audit(spark, str(tmp_path))
+    assert tuples(audit.select("file_name", "bad_field_count")) == expected
+    ingestion.load_sales_files(spark, str(tmp_path), str(tmp_path))
+    quarantine = stored(spark, tmp_path, "loaded_sales_quarantine").read()
+    assert tuples(quarantine.groupBy("file_name").count()) == expected
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
+def test_all_columns_load_as_their_sql_definition_says(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    paths = (f"{data_dir}/{name}.parquet" for name in ("sales_files", "store_files"))
+    loaded = ingestion.load_all_columns(spark, *paths)
+    assert_same_rows(loaded, run_sql(data_dir, "all_loaded_columns"))
+
+
+def write_two_files(folder, holdout_factor=1):
+    """Three stores that sell 40% less on holidays and 10% more in the recurring promotion."""
+
+    def course(day):
+        after = holdout_factor if day > forecasts.CUTOFF else 1
+        return after * (0.6 if day.day == 13 else 1) * (1.1 if day.month % 3 == 1 else 1)
+
+    days = pd.DataFrame(day for store in range(3) for day in planted_days(store, course, 0.02))
+    days = days.assign(state_holiday=["a" if day.day == 13 else "0" for day in days.date], till=7)
+    days.columns = [name.title().replace("_", "") for name in days.columns]
+    days.to_csv(folder / "sales.csv", index=False)
+    lines = [f'{store},1,1,2012,"Jan,Apr,July,Oct"' for store in range(3)]
+    header = "Store,Promo2,Promo2SinceWeek,Promo2SinceYear,PromoInterval"
+    (folder / "stores.csv").write_text("\n".join([header, *lines]))
+    return f"{folder}/sales.csv", f"{folder}/stores.csv"
+
+
+def test_holidays_and_the_recurring_promotion_get_from_two_files_to_the_models(spark, tmp_path):
+    paths, output = write_two_files(tmp_path), f"{tmp_path}/out"
+    for _ in range(2):
+        cli.main(["load_all_columns", *paths, "--output", output])
+    days = stored(spark, output, "store_days")
+    assert (len(days.commits()), days.read().first().other_columns) == (1, {"Till": "7"})
+    uplift = [row.uplift_pct for row in exploration.promo2_uplift(spark, output).collect()]
+    assert uplift == pytest.approx([10] * 3, abs=2)
+    holiday = [row.state_holiday_pct for row in forecasts.baseline_effects(spark, output).collect()]
+    assert holiday == pytest.approx([-40] * 3, abs=2)
+
+
+def test_the_route_from_files_to_forecasts_never_sees_its_holdout(spark, tmp_path):
+    result = evaluation.files_to_forecast(spark, *write_two_files(tmp_path), f"{tmp_path}/out")
+    [scores] = stored(spark, f"{tmp_path}/out", "holdout_scores").read().collect()
+    assert scores.scored == result.count() == 3 * 36
+    assert scores.baseline_smape < 3 and scores.boosted_smape < 6
+    rescaled = evaluation.files_to_forecast(spark, *write_two_files(tmp_path, holdout_factor=3))
+    assert_same_rows(rescaled.drop("sales"), result.drop("sales"))
