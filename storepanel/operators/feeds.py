@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepanel.functions.dates import year_and_month
-from storepanel.operators.joins import prefilter
+from storepanel.operators.joins import lookup
+from storepanel.operators.panel import listed
 from storepanel.operators.ranking import latest_per_key
 from storepanel.sources.schemas import STORE_DAYS
+from storepanel.sources.scratch import materialize
 
 REPORT_ORDER = ("sent_at", "report_id")
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -60,11 +62,27 @@ def touched_months(
     """Every store-month in which the export or any report has placed a record in ``fresh``."""
     place = ["record_id", "store", *year_and_month()]
     reported = applied.select(place).union(reports.select(place)).distinct()
-    versions = days.select(place).union(reported)
+    first, last = fresh.agg(F.min("record_id"), F.max("record_id")).first()
+    versions = days.where(F.col("record_id").between(first, last)).select(place).union(reported)
     return versions.join(fresh.select("record_id"), "record_id").select(*STORE_MONTH).distinct()
 
 
+def relisted_months(
+    rollup: DataFrame, stores: DataFrame, days: DataFrame, applied: DataFrame
+) -> DataFrame:
+    """The months of the stores that a rollup has but ``stores`` no longer lists, and vice versa."""
+    entered = materialize(stores.join(rollup.select("store").distinct(), "store", "left_anti"))
+    left = rollup.join(stores, "store", "left_anti").select(*STORE_MONTH)
+    if entered.isEmpty():
+        return left
+    records = apply_reports(listed(days, entered), applied)
+    months = records.select("store", *year_and_month()).distinct()
+    return months.join(entered, "store", "left_semi").union(left)
+
+
 def narrowed_to_months(days: DataFrame, months: DataFrame) -> DataFrame:
-    """At least the records in the given store-months; just those if that takes no shuffle."""
-    dated = days.select("*", *year_and_month())
-    return prefilter(dated, months, STORE_MONTH).select(*days.columns)
+    """The records in the given store-months. The range of their dates reaches the scan."""
+    start = F.make_date("year", "month", F.lit(1))
+    first, last = months.agg(F.min(start), F.last_day(F.max(start))).first()
+    dated = days.where(F.col("date").between(first, last)).select("*", *year_and_month())
+    return lookup(dated, months, STORE_MONTH, "left_semi", ["record_id"]).select(*days.columns)

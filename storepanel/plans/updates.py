@@ -6,11 +6,13 @@ in one commit. The feed may be given whole or in parts, in any order, and more t
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storepanel.forecasting import baseline, features
 from storepanel.operators import feeds, impact, rollups
 from storepanel.operators.feeds import CHANGE_ORDER, REPORT_ORDER, STORE_MONTH
 from storepanel.operators.joins import prefilter
+from storepanel.operators.panel import join_by_store
 from storepanel.session import run_together
-from storepanel.sources.inputs import read_days_and_stores, read_input, read_inputs
+from storepanel.sources.inputs import fingerprint, read_days_and_stores, read_input, read_inputs
 from storepanel.sources.schemas import PROMO2_ATTRIBUTES, STORE_DAYS, STORES, pad_to
 from storepanel.sources.scratch import materialize
 from storepanel.sources.tables import OutputFolder
@@ -51,32 +53,44 @@ def merge_store_changes(
 def refresh_store_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recompute the rows of the rollup ``store_months`` that new day reports touch.
+    """Recompute the rows of the rollup ``store_months`` that have changed since the last run.
 
-    A report touches the month that it names and the month in which its record lay before.
-    ``applied_reports`` remembers what the rollup includes. It is written last, so a run that stops
-    in between is simply repeated.
+    A new report touches the month that it names and the month in which its record lay before, and
+    a store that enters or leaves the list all of its months. Another export rebuilds the rollup.
+    ``applied_reports`` remembers what it includes. That is written after it, so a run that stops in
+    between is simply repeated. If no input file has changed, none is read.
     """
-    days, stores = read_days_and_stores(spark, data_dir)
-    reports = feeds.usable_reports(read_input(spark, data_dir, "day_reports"))
     output = OutputFolder(spark, output_dir)
     rollup = output.table("store_months", key=STORE_MONTH)
     applied = output.table("applied_reports", key=["record_id"], sequence_by=REPORT_ORDER)
-
-    def listed_months(records: DataFrame) -> DataFrame:
-        return rollups.store_months(records).join(stores.select("store"), "store")
-
-    _, fresh = run_together(
+    last_run = output.table("refreshed_months")
+    export, inputs = run_together(
         spark,
-        lambda: rollup.ensure(lambda: listed_months(days)),
-        lambda: materialize(applied.newer(feeds.latest_reports(reports))),
+        lambda: fingerprint(spark, data_dir, ["store_days"]),
+        lambda: fingerprint(spark, data_dir, ["store_days", "stores", "day_reports"]),
     )
+    if last_run.is_tagged(inputs):
+        return rollup.read()
+
+    days, stores, reports = read_inputs(spark, data_dir, "store_days", "stores", "day_reports")
+    stores, reports = stores.select("store"), feeds.usable_reports(reports)
+    fresh = materialize(applied.newer(feeds.latest_reports(reports)))
     earlier = applied.read() if applied.exists() else fresh.limit(0)
-    touched = materialize(feeds.touched_months(fresh, days, earlier, reports))
 
-    records = feeds.apply_reports(days, feeds.latest_reports(earlier.unionByName(fresh)))
-    rollup.refresh(touched, listed_months(feeds.narrowed_to_months(records, touched)))
+    def listed_months(records: DataFrame, latest: DataFrame) -> DataFrame:
+        return rollups.store_months(feeds.apply_reports(records, latest)).join(stores, "store")
+
+    is_kept = rollup.is_tagged(export)
+    before = rollup.ensure(lambda: listed_months(days, earlier), export)
+    touched = feeds.touched_months(fresh, days, earlier, reports)
+    if is_kept:
+        touched = touched.union(feeds.relisted_months(before, stores, days, earlier)).distinct()
+    touched = materialize(touched)
+
+    latest = feeds.latest_reports(earlier.unionByName(fresh))
+    rollup.refresh(touched, listed_months(feeds.narrowed_to_months(days, touched), latest))
     applied.merge(fresh)
+    last_run.replace(touched, inputs)
     return rollup.read()
 
 
@@ -85,20 +99,69 @@ def refresh_competitor_impact(
 ) -> DataFrame:
     """Recompute the changed stores in ``current_impact`` and show how the results differ.
 
-    ``original_impact`` keeps the results for the store list as it was before any change.
+    ``original_impact`` keeps the results for the store list as it was before any change, and
+    ``known_changes`` each store's latest change. Another export or list rebuilds both results.
     """
     days, stores = read_days_and_stores(spark, data_dir)
-    changes = feeds.latest_changes(read_input(spark, data_dir, "store_changes"))
     output = OutputFolder(spark, output_dir)
+    known = output.table("known_changes", key=["store"], sequence_by=CHANGE_ORDER)
     target = output.table("current_impact", key=["store"], sequence_by=CHANGE_ORDER)
+    export = fingerprint(spark, data_dir, ["store_days", "stores"])
 
     def impact_of(records: DataFrame, attributes: DataFrame) -> DataFrame:
         return impact.competitor_impact(rollups.store_months(records), attributes)
 
-    original = output.table("original_impact").ensure(lambda: impact_of(days, stores))
-    target.ensure(lambda: original)
+    known.merge(feeds.latest_changes(read_input(spark, data_dir, "store_changes")))
+    original = output.table("original_impact").ensure(lambda: impact_of(days, stores), export)
+    target.ensure(lambda: original, export)
 
-    changed = materialize(target.newer(changes))
-    revised = impact_of(prefilter(days, changed, ["store"]), changed)
-    target.refresh(changed.select("store", *CHANGE_ORDER), revised)
+    changed = materialize(target.newer(known.read()))
+    if not changed.isEmpty():
+        revised = impact_of(prefilter(days, changed, ["store"]), changed)
+        target.refresh(changed.select("store", *CHANGE_ORDER), revised)
     return impact.compare_impacts(original, target.read())
+
+
+def refresh_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply both feeds, refit the stores that they affect and replace ``current_forecast``.
+
+    The first run saves ``current_models`` for the export. Each model carries a digest of what it
+    was fitted on, and is replaced only if the merged ``store_days`` and ``stores`` give another.
+    If no input file has changed, none is read.
+    """
+    output = OutputFolder(spark, output_dir)
+    models, published = output.table("current_models", ["store"]), output.table("current_forecast")
+    names = ["store_days", "stores", "day_reports", "store_changes", "planned_days"]
+    inputs = fingerprint(spark, data_dir, names)
+    if published.is_tagged(inputs):
+        return published.read()
+
+    def fitted(days: DataFrame, summaries: DataFrame) -> DataFrame:
+        training = features.training_days(prefilter(days, summaries, ["store"]), summaries)
+        return baseline.own_models(training, summaries).join(
+            summaries.select("store", *features.TRAINING_SUMMARY), "store"
+        )
+
+    def first_models() -> DataFrame:
+        days, stores = read_days_and_stores(spark, data_dir)
+        return fitted(days, materialize(features.training_summary(days, stores)))
+
+    saved, days, stores = run_together(
+        spark,
+        lambda: models.ensure(first_models),
+        lambda: merge_day_reports(spark, data_dir, output.path),
+        lambda: merge_store_changes(spark, data_dir, output.path),
+    )
+    summaries = features.training_summary(days, stores)
+    affected = materialize(summaries.join(saved, ["store", "training_digest"], "left_anti"))
+    models.merge(fitted(days, affected))
+
+    current = baseline.with_fallback(materialize(models.read()))
+    planned = read_input(spark, data_dir, "planned_days")
+    trained = ["trained_records", "trained_through"]
+    planned = join_by_store(planned, current.select("store", *trained))
+    forecasts = baseline.predict(planned, current.drop(*trained))
+    columns = ["plan_id", "store", "date", *trained, "forecast"]
+    return published.replace(forecasts.select(*columns), inputs)

@@ -1,8 +1,12 @@
 """Feeds give the same tables however they are cut, ordered, repeated or interrupted."""
 
+import datetime
+
 import pytest
 
-from storepanel.plans import updates
+from storepanel.operators import rollups
+from storepanel.plans import forecasts, updates
+from tests.chains import UNLISTED
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -26,20 +30,18 @@ FEED_JOBS = [
 def test_a_feed_in_parts_with_a_stop_and_a_rerun(
     spark, odd_dir, odd_tables, tmp_path, monkeypatch, job, feed, table, statement
 ):
-    output = f"{tmp_path}/out"
-    first, second = (
-        write_inputs(tmp_path / str(part), **(odd_tables | {feed: odd_tables[feed][part::2]}))
-        for part in (0, 1)
-    )
-    job(spark, first, output)
+    data_dir, output = write_inputs(tmp_path, **odd_tables), f"{tmp_path}/out"
+    job(spark, write_inputs(data_dir, **{feed: odd_tables[feed][0::2]}), output)
     before = tuples(stored(spark, output, table).read())
+    second = write_inputs(data_dir, **{feed: odd_tables[feed][1::2]})
     with stop_before_commit(monkeypatch, table), pytest.raises(Stopped):
         job(spark, second, output)
     assert tuples(stored(spark, output, table).read()) == before
     assert_same_rows(job(spark, second, output), run_sql(odd_dir, statement))
 
     commits = stored(spark, output, table).commits()
-    assert_same_rows(job(spark, odd_dir, output), run_sql(odd_dir, statement))
+    whole = write_inputs(data_dir, **{feed: odd_tables[feed]})
+    assert_same_rows(job(spark, whole, output), run_sql(odd_dir, statement))
     assert stored(spark, output, table).commits() == commits
 
 
@@ -66,3 +68,53 @@ def test_a_moved_record_rewrites_just_its_two_months(spark, odd_tables, tmp_path
     written = spark.read.parquet(f"{rollup.path}/{rollup.commits()[-1].name}")
     old_month = (2, record["date"].year, record["date"].month)
     assert tuples(written.select("store", "year", "month")) == [old_month, (2, 2016, 2)]
+
+
+@pytest.mark.parametrize(("job", "feed", "table", "statement"), FEED_JOBS[2:])
+def test_a_kept_table_follows_the_store_list_and_the_export(
+    spark, odd_tables, tmp_path, monkeypatch, job, feed, table, statement
+):
+    data_dir, output = write_inputs(tmp_path, **odd_tables), f"{tmp_path}/out"
+    job(spark, data_dir, output)
+    first, *others = odd_tables["stores"]
+    swapped = {"stores": [*others, first | {"store": UNLISTED}]}
+    for change in (swapped, {"store_days": odd_tables["store_days"][::2]}):
+        write_inputs(data_dir, **change)
+        assert_same_rows(job(spark, data_dir, output), run_sql(data_dir, statement))
+
+    # With nothing new, no record is rolled up.
+    monkeypatch.delattr(rollups, "store_months")
+    monkeypatch.delattr(updates, "read_inputs")
+    result = job(spark, data_dir, output)
+    assert not any("store_days" in file for file in result.inputFiles())
+    assert_same_rows(result, run_sql(data_dir, statement))
+
+
+def test_a_refreshed_forecast_equals_a_new_one_and_refits_only_what_changed(
+    spark, odd_dir, odd_tables, tmp_path
+):
+    record = next(day for day in odd_tables["store_days"] if (day["store"], day["open"]) == (2, 1))
+    last = {"report_id": 10**6, "sent_at": datetime.datetime(2015, 9, 1), "sales": 12_345}
+    data_dir, output = write_inputs(tmp_path, **odd_tables), f"{tmp_path}/out"
+    updates.refresh_forecast(spark, data_dir, output)
+    write_inputs(data_dir, day_reports=[*odd_tables["day_reports"], record | last])
+    result = updates.refresh_forecast(spark, data_dir, output)
+
+    models = stored(spark, output, "current_models")
+    commits = models.commits()
+    assert tuples(spark.read.parquet(f"{models.path}/{commits[-1].name}").select("store")) == [(2,)]
+    assert_same_rows(updates.refresh_forecast(spark, data_dir, output), result)
+    assert models.commits() == commits
+
+    days = run_sql(data_dir, "corrected_records")
+    merged_dir = write_inputs(
+        tmp_path / "merged",
+        store_days=days.to_pylist(),
+        stores=run_sql(data_dir, "changed_stores").to_pylist(),
+        planned_days=odd_tables["planned_days"],
+    )
+    anew = forecasts.forecast_planned_days(spark, merged_dir)
+    assert_same_rows(result.select(anew.columns), anew)
+    trained = days.to_pandas().query("open == 1").dropna(subset="sales").groupby("store").date
+    for store, count, through in result.select("store", *result.columns[3:5]).distinct().collect():
+        assert (count, through) == (trained.size().get(store, 0), trained.max().get(store))
