@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepanel.operators import relationships, rollups, segments, summaries
+from storepanel.operators import patterns, relationships, rollups, segments, summaries
 from storepanel.operators.distribution import approx_quartiles
 from storepanel.operators.panel import open_days, trading_days, with_attributes
 from storepanel.sources.inputs import read_days_and_stores
@@ -144,6 +144,11 @@ def promo2_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return relationships.promo2_uplift(*read_days_and_stores(spark, data_dir))
 
 
+def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each kind of state holiday moves sales on the day and the three days on either side."""
+    return patterns.holiday_effects(*read_days_and_stores(spark, data_dir))
+
+
 def seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's weekly and yearly sales pattern as indices against its own mean."""
     return relationships.seasonal_profiles(*read_days_and_stores(spark, data_dir))

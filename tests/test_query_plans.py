@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from storepanel.operators import distribution
+from storepanel.operators import distribution, relationships
 from storepanel.plans import (
     competition,
     evaluation,
@@ -77,6 +77,11 @@ def test_recent_records_are_cut_before_the_only_shuffle(spark, sample_dir):
         exploration.monthly_avg_customers,
         exploration.promo_holiday_uplift,
         exploration.seasonal_profiles,
+        exploration.approx_open_stores,
+        exploration.sales_customers_fit,
+        exploration.holiday_effects,
+        store_series.complete_daily_series,
+        store_series.sales_autocorrelation,
         store_series.distinct_stores,
         store_series.store_daily_means,
         store_series.robust_store_trend,
@@ -86,7 +91,10 @@ def test_recent_records_are_cut_before_the_only_shuffle(spark, sample_dir):
     ],
     ids=lambda job: job.__name__,
 )
-def test_raw_records_are_never_shuffled_by_store(spark, sample_dir, without_broadcasts, job):
+def test_raw_records_are_never_shuffled_by_store(
+    spark, sample_dir, without_broadcasts, monkeypatch, job
+):
+    monkeypatch.setattr(relationships, "materialize", lambda rows: rows)
     steps = operators(job(spark, sample_dir))
     assert steps.index("HashAggregate") < steps.index("Exchange")
 
