@@ -36,13 +36,15 @@ IMPLIED_ENDS = {
 
 # Tags, and words in class, id and role, by which markup declares the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus footer gdpr header login masthead menu menubar
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog disclaimer discussion disqus feedback foot footer
+    gdpr header legal login masthead menu menubar modal nav navbar navigation newsletter notice
+    pager pagination popup recommended related replies reply respond search share sharing sidebar
+    signup social subscribe teasers toolbar topbar widget""".split()
 )
 # A class that starts with one of these tells the state or topic of an element, not what it is.
 MODIFIERS = frozenset("category has is no tag with without".split())
@@ -86,8 +88,8 @@ class Element:
 class Page:
     """``elements`` in page order, the root first, and ``blocks`` of (element, text, link length).
 
-    Character references are decoded and white space, a line break included, becomes one space.
-    Scripts, styles, controls and hidden elements have no text.
+    Character references are decoded and white space, a line break included, becomes one space; two
+    line breaks in a row end a block. Scripts, styles, controls and hidden elements have no text.
     """
 
     def __init__(self, html: str):
@@ -98,7 +100,7 @@ class Page:
         self._depths: dict[str, list[int]] = {}
         self._twins: dict[tuple[Element, str], int] = {}
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._after_break = 0, False
 
         parts = MARKUP.split(html)
         self._text(parts[0])
@@ -119,16 +121,18 @@ class Page:
         if "&" in text:
             text = unescape(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._pieces.append(text)
+        self._after_break = self._after_break and text.isspace()
         if linked:
             self._link_chars += len(text.strip())
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in IGNORED:
             return
+        if tag == "hr" or tag == "br" and self._after_break:
+            return self._end_block()
         if tag == "br":
+            self._after_break = True
             return self._text(" ")
-        if tag == "hr":
-            return self._end_block()
         names, words, invisible = _describe(attributes) if attributes else ("", set(), False)
 
         if tag in BLOCKS:
@@ -142,7 +146,9 @@ class Page:
             return
         else:
             _, element, hidden, linked = self._open[-1]
-            invisible = invisible or tag in CONTROLS or bool(words and element.tag in CONTAINERS)
+            # Within running text, a word such as "comment" is more likely to mark content.
+            marked = words if element.tag in CONTAINERS else words & ADVERT_WORDS
+            invisible = invisible or tag in CONTROLS or bool(marked)
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, element, hidden or invisible, linked or _is_link(tag, attributes)))
 

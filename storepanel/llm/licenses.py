@@ -18,9 +18,8 @@ from storepanel.sources.scratch import materialize
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][a-z\d-]*(\.\d+)?)?(\.(txt|md|rst))?$"
 
-# A passage is a line with the comment lines that follow it. In a licence file it is a paragraph.
-PASSAGE_BREAK = r"\n(?![ \t]*(#|//|\*|--|;))"
-PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
+# A notice may be a sentence, a line with the comment lines that follow it, or a paragraph.
+PASSAGE_BREAKS = (r"(?<=[.!?])\s", r"\n(?![ \t]*(#|//|\*|--|;))", r"\n[ \t\r]*\n")
 
 SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*\S+"
 
@@ -103,8 +102,7 @@ def _notices(text: Column, is_license_file: Column) -> Column:
         return F.exists(F.array(F.lower(passage)), lambda low: any_of(map(low.contains, CUES)))
 
     passages = F.concat(
-        F.split(text, PASSAGE_BREAK),
-        F.split(text, PARAGRAPH_BREAK),
+        *(F.split(text, pattern) for pattern in PASSAGE_BREAKS),
         F.regexp_extract_all(text, F.lit(SPDX_TAG), 0),
         F.when(is_license_file, F.array(text)).otherwise(F.array()),
     )

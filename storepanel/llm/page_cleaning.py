@@ -1,7 +1,7 @@
 """Removing from one page the branches that its site's style tree finds unimportant."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterator, Mapping
 
 from storepanel.llm.html_blocks import CONTAINERS, HEADINGS, Element, Page, hash_of
@@ -15,6 +15,11 @@ COMMENTS_HEADING = re.compile(
 # A container beside the one with the most text belongs to the article from this share of that up.
 SIBLING_SHARE = 0.3
 
+# The most characters of a block that names the author or the date of a reader comment.
+SIGNATURE_CHARS = 40
+
+Weighed = tuple[Element, str, float]
+
 
 def main_text(page: Page, importance: Mapping[int, float], stock_texts: Container[int]) -> str:
     """The blocks of a page's article, joined by empty lines.
@@ -24,7 +29,6 @@ def main_text(page: Page, importance: Mapping[int, float], stock_texts: Containe
     hashes of blocks that nearly all pages have. What remains is weighed by length and importance,
     and the branch that holds the title and the heaviest text is the article.
     """
-    root = page.elements[0]
     removed = set(_comment_sections(page))
     for element in page.elements[1:]:
         if element.furniture or element.parent in removed or importance.get(element.node) == 0:
@@ -42,10 +46,18 @@ def main_text(page: Page, importance: Mapping[int, float], stock_texts: Containe
         if wanted:
             kept.append((element, text, (len(text) - link_chars) * importance.get(element.node, 1)))
     kept.reverse()
-
-    inside = _article_branches(page, kept) if kept else {root}
+    if not kept:
+        return ""
+
+    held = _held_weights(page, kept)
+    path = _ancestry(max(held, key=held.get))
+    inside = _article_branches(page, kept, held, path)
+    parts = {(element.parent, element.style) for element in path}
+    replies = {reply for reply in _replies(page) if (reply.parent, reply.style) not in parts}
     for element in page.elements[1:]:
-        if element.parent in inside:
+        if element in replies:
+            inside.discard(element)
+        elif element.parent in inside:
             inside.add(element)
     return "\n\n".join(text for element, text, _ in kept if element in inside)
 
@@ -61,24 +73,59 @@ def _comment_sections(page: Page) -> Iterator[Element]:
         begun.add(section)
 
 
-def _article_branches(page: Page, blocks: list[tuple[Element, str, float]]) -> set[Element]:
-    """The elements that together hold the article, given the weighed blocks that are left."""
+def _replies(page: Page) -> Iterator[Element]:
+    """Reader comments that only their form gives away.
+
+    Those are an article within an article, and each of a row of like containers that all open with
+    a short signature, followed by text. A container that holds little else goes with them.
+    """
+    opening: dict[Element, tuple[Element, str]] = {}
+    for element, text, _ in page.blocks:
+        above = element
+        while above and above not in opening:
+            opening[above], above = (element, text), above.parent
+
+    def is_signed(entry: Element) -> bool:
+        first, text = opening[entry]
+        return first.tag not in HEADINGS and len(text) <= min(SIGNATURE_CHARS, entry.chars / 2)
+
+    rows, articles = defaultdict(list), set()
+    for element in page.elements[1:]:
+        if element.parent in articles or element.tag == "article":
+            articles.add(element)
+        if element.tag == "article" and element.parent in articles:
+            yield element
+        elif element.tag == "div" and element.chars and not element.has_title:
+            rows[element.parent, element.style].append(element)
+    for (parent, _), entries in rows.items():
+        if len(entries) > 1 and all(map(is_signed, entries)):
+            rest = parent.chars - sum(entry.chars for entry in entries)
+            yield from [parent] if rest <= SIGNATURE_CHARS else entries
+
+
+def _held_weights(page: Page, blocks: list[Weighed]) -> dict[Element, float]:
+    """The weight of the blocks that flow in each container, without headings."""
     holder = {page.elements[0]: page.elements[0]}
     for element in page.elements[1:]:
         holder[element] = element if element.tag in CONTAINERS else holder[element.parent]
-    held: dict[Element, float] = defaultdict(float)
+    held = defaultdict(float)
     for element, _, weight in blocks:
         held[holder[element]] += 0 if element.tag in HEADINGS else weight
-    total = defaultdict(float, held)
+    return held
+
+
+def _article_branches(
+    page: Page, blocks: list[Weighed], held: dict[Element, float], path: list[Element]
+) -> set[Element]:
+    """The elements that together hold the article. ``path`` leads up from the heaviest."""
+    heaviest, total = path[0], defaultdict(float, held)
     for element in page.elements[:0:-1]:
         total[element.parent] += total[element]
 
-    heaviest = max(held, key=held.get)
     articles = [element for element in page.elements if element.tag == "article" and total[element]]
     if titled := [article for article in articles if article.has_title]:
         return {max(titled, key=total.get)}
 
-    path = _ancestry(heaviest)
     title = next((element for element, _, _ in blocks if element.tag == "h1"), None)
     if around := [element for element in path if element.tag == "article"]:
         return {around[-1], title}
@@ -89,6 +136,11 @@ def _article_branches(page: Page, blocks: list[tuple[Element, str, float]]) -> s
         region = next(element for element in path if element in above_title)
     else:
         region = next((element for element in path if total[element] > total[heaviest]), path[-1])
+        # The article may go on in further containers of the same name.
+        named = (element for element in total if element.style.partition(" ")[2] and total[element])
+        parts = Counter((element.parent, element.style) for element in named)
+        while parts[region.parent, region.style] > 1:
+            region = region.parent
     if region is heaviest or total[region] == total[heaviest]:
         return {region}
 

@@ -132,6 +132,23 @@ def test_faulty_markup_is_read_as_a_browser_would(markup, text):
     assert alone(markup) == text
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<div>{0}<br> <br>{1}<span class='ad'>Buy now</span></div>",
+        "<article><p>{0}<p>{1}<article>{2}</article></article>",
+        "<article><p>{0}<p>{1}<div class=x><h4>Views</h4>{3}{3}</div></article>",
+        "<div class=k><div>{0}</div><div>{1}</div></div><div class=j><div>{2}</div></div>",
+        "<div class=part><div><p>{0}</div></div><div class=x>{3}</div><div class=part><p>{1}</div>",
+    ],
+    ids=["line breaks", "nested article", "signed entries", "paragraph containers", "parts"],
+)
+def test_the_article_is_told_from_its_neighbours_by_form_alone(markup):
+    first, second, other = prose(1, 40), prose(2, 30), prose(3, 10)
+    signed = f"<div class=y><div>Kim, 3 May</div><p>{other}</p></div>"
+    assert alone(markup.format(first, second, other, signed)) == f"{first}\n\n{second}"
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(
     st.lists(
