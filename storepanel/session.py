@@ -16,6 +16,8 @@ CONCURRENT_ACTIONS = 6
 def build_session(app_name: str = "storepanel", settings: dict | None = None) -> SparkSession:
     """Get a session. Master, memory and partition counts come from the cluster or ``settings``."""
     defaults = {
+        # Noting the Python line behind every column expression slows the building of plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         # A report or stream runs more distinct plans than the default 100 compiled classes cover.
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -13,6 +13,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Test plans run once on a few rows, so optimizing their code costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("storepanel tests", settings)
     session.sparkContext.setLogLevel("ERROR")
