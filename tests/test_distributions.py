@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from storepanel.operators import rollups
-from storepanel.operators.density import kernel_density
+from storepanel.operators.density import binned_density, kernel_density
 from storepanel.operators.distribution import describe, describe_many
 from storepanel.plans import exploration
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, physical_plan, run_sql, tuples
 
 numbers = st.one_of(
     st.integers(-5, 5), st.integers(-(10**12), 10**12), st.floats(-1e6, 1e6), st.none()
@@ -48,6 +48,15 @@ def test_describe_agrees_with_numpy(spark, samples):
         assert figures == pytest.approx(expected, abs=1e-13 * np.abs(values).max())
 
 
+def test_a_hot_group_goes_through_the_bands_and_gets_the_same_figures(spark):
+    rng = np.random.default_rng(1)
+    groups = {label: rng.integers(0, 9_000, 40) for label in range(200)}
+    rows = grouped(spark, groups | {200: rng.integers(0, 9_000, 6_001)})
+    described = describe_many(rows, "number", ["label"])
+    assert "Window" in physical_plan(described) and "percentile" in physical_plan(described)
+    assert_same_rows(described, describe(rows, "number", ["label"]))
+
+
 def test_density_curves_share_an_area_of_one(spark):
     rng = np.random.default_rng(0)
     groups = {"a": rng.normal(50, 10, 3_000), "b": rng.gamma(2, 30, 900), "constant": [5.0] * 100}
@@ -74,7 +83,7 @@ def test_binned_density_on_odd_rows(spark, odd_dir):
 
 def test_binned_density_when_an_outlier_makes_the_grid_coarse(spark):
     rows = grouped(spark, {"a": [*np.random.default_rng(1).normal(100, 20, 50_000), 1e6]})
-    exact, binned = (kernel_density(rows, "number", "label", exact=flag) for flag in (True, False))
+    exact, binned = (curve(rows, "number", "label") for curve in (kernel_density, binned_density))
     assert_within_one_percent_of_peak(binned, exact.toArrow(), "label")
 
 
