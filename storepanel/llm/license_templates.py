@@ -79,6 +79,7 @@ TEMPLATES = {
         either version 3 of the License, or (at your option) any later version.""",
     ),
     "MPL-2.0": (
+        "Licensed under the Mozilla Public License 2.0",
         "Mozilla Public License Version 2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at
