@@ -93,7 +93,7 @@ def _verdict(model: LineModel, min_content_share: float) -> Column:
         lines = Lines(texts)
         totals = lines.totals()
         is_stock = np.isin(lines.hashes.view(np.int64), model.stock_lines)
-        features = np.column_stack([shape_features(lines.counts), is_stock])
+        features = _line_features(shape_features(lines.counts), lines.counts["chars"], is_stock)
         content = viterbi(model.chain, features, lines.offsets)
         share = lines.per_text(lines.counts["chars"] * content) / np.maximum(totals["chars"], 1)
         repetitive = 100 * totals["repeated_words"] > MAX_REPEATED_PERCENT * totals["words"]
@@ -115,6 +115,12 @@ def _verdict(model: LineModel, min_content_share: float) -> Column:
     return batch_udf(judge, VERDICT)(whole_text())
 
 
+def _line_features(shapes: np.ndarray, chars: np.ndarray, is_stock: np.ndarray) -> np.ndarray:
+    """A longer line's shape counts for more, so that its neighbours cannot easily overrule it."""
+    strength = (chars[:, None] / 100) ** 0.25
+    return np.column_stack([shapes * strength, is_stock])
+
+
 def _training_lines(texts: pa.Array) -> dict:
     lines = Lines(texts)
     first = np.repeat(lines.offsets[:-1], np.diff(lines.offsets))
@@ -137,7 +143,7 @@ def _fit(lines: pd.DataFrame) -> LineModel:
 
     shapes = np.array(lines["features"].tolist()).reshape(-1, len(FEATURES))
     chain = fit_chain(
-        np.column_stack([shapes, stock]),
+        _line_features(shapes, lines["chars"].to_numpy(), stock.to_numpy()),
         (lines["good"] & ~stock).to_numpy(np.int64),
         offsets_of(lines.groupby("run").size().to_numpy()),
     )
