@@ -17,7 +17,9 @@ def whole_text(column: str = "text") -> Column:
 
 def row_key() -> Column:
     """What tells a row from others even where ids are null or repeated: id and hash of the text."""
-    return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias("row_key")
+    # This is the type of a stored key. A join with one would otherwise cast, and so shuffle again.
+    key = F.struct(doc_id(), F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
+    return key.alias("row_key")
 
 
 def drop_rows(docs: DataFrame, rejected: DataFrame, once: bool = False) -> DataFrame:
