@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(ordered.where("high > low").distinct())
     moving = not edges.isEmpty()
     while moving:
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("high_parent")))
+        parents = edges.groupBy("high").agg(F.min("low").alias("high_parent"))
         joined = lookup(edges, parents, ["high"])
         joined = lookup(joined, parents.toDF("low", "low_parent"), ["low"], "left")
 

@@ -5,6 +5,9 @@ bucket. Each is compared with the most central member of its buckets, which join
 cost in proportion to their size. Where a bucket then still spans several groups, the nodes left
 outside are compared with all the others in tiles of bounded size, so no bucket is ever cut short.
 Every link is confirmed on the full sets.
+
+Joins that carry texts are merge joins at every size. Near copies compress to almost nothing, so the
+size of their files is no bound for a broadcast.
 """
 
 from functools import partial
@@ -75,9 +78,9 @@ def near_duplicate_groups(
 
     nodes = with_component(texts.select(*DIGEST, "first_id", "node"), linked, "node", "part")
     nodes = materialize(with_component(nodes, merged, "part", "group"))
-    names = materialize(nodes.groupBy("group").agg(F.min("first_id").alias("group_id")))
+    names = nodes.groupBy("group").agg(F.min("first_id").alias("group_id"))
     named = lookup(nodes, names, ["group"]).select(*DIGEST, "group_id")
-    of_set = materialize(sets.select(*DIGEST, "first_id").join(named, DIGEST, "left"))
+    of_set = sets.select(*DIGEST, "first_id").join(named, DIGEST, "left")
 
     component_id = F.coalesce("group_id", "first_id", "doc_id")
     return lookup(signed.drop("bands"), of_set, DIGEST, "left", ["row_key"]).select(
@@ -110,17 +113,17 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     that is the original, which is close to more of them than any other.
     """
     banded = sets.select("node", F.explode("bands").alias("band"))
-    buckets = materialize(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"))
+    buckets = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     company = F.sum("size").over(Window.partitionBy("node"))
     members = materialize(lookup(banded, buckets, ["band"]).withColumn("company", company))
     pivot = F.max(F.struct("company", "node"))["node"].alias("pivot")
-    pivots = materialize(members.groupBy("band").agg(pivot))
+    pivots = members.groupBy("band").agg(pivot)
     return materialize(lookup(members.drop("company"), pivots, ["band"]))
 
 
 def _texts_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The given sets, each with one of its texts, which is smaller than its shingles."""
-    found = docs.select(row_key(), "text").join(materialize(sets.drop("bands")), "row_key")
+    found = docs.select(row_key(), "text").join(sets.drop("bands").hint("merge"), "row_key")
     return materialize(found.withColumn("text", whole_text()).dropDuplicates(["row_key"]))
 
 
@@ -141,9 +144,9 @@ def _links_to_pivots(
         return {"linked": alike(np.array(shared), sets.sizes, other_sizes, percent)}
 
     spokes = members.where("node != pivot").select("node", "pivot").distinct()
-    with_text = materialize(spokes.join(texts.select("node", "text"), "node"))
+    with_text = materialize(spokes.join(texts.select("node", "text").hint("merge"), "node"))
     pivot_texts = texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text"))
-    pairs = lookup(with_text, pivot_texts, ["pivot"], spread_by=["node"])
+    pairs = lookup(with_text, pivot_texts, ["pivot"], spread_by=["node"], may_broadcast=False)
     confirmed = pairs.where(batch_udf(confirm, "linked boolean")("text", "pivot_text")["linked"])
     return confirmed.select("node", "pivot")
 
@@ -159,9 +162,10 @@ def _links_in_split_buckets(
     labelled = with_component(members.where("size > 2"), linked, "node", "component")
     labelled = materialize(with_component(labelled, linked, "pivot", "home"))
     outside = F.col("component") != F.col("home")
-    split = materialize(labelled.where(outside).select("band").distinct())
+    split = labelled.where(outside).select("band").distinct()
     pooled = lookup(labelled, split, ["band"], "left_semi").select("home", "component", "node")
-    pooled = materialize(pooled.distinct().join(texts.select("node", "n_shingles", "text"), "node"))
+    sized_texts = texts.select("node", "n_shingles", "text").hint("merge")
+    pooled = materialize(pooled.distinct().join(sized_texts, "node"))
 
     load = (F.col("n_shingles") + SET_SHINGLES) / BLOCK_SHINGLES
     block_counts = pooled.groupBy("home").agg(
@@ -173,7 +177,7 @@ def _links_in_split_buckets(
     block = F.when(outside, F.pmod(spread, outer)).otherwise(outer + F.pmod(spread, inner))
     partners = F.sequence(F.lit(0), outer + F.when(outside, inner).otherwise(0) - 1)
     tiled = (
-        lookup(pooled, materialize(block_counts), ["home"], spread_by=["node"])
+        lookup(pooled, block_counts, ["home"], spread_by=["node"])
         .withColumn("block", block)
         .select("home", "component", "text", "block", F.explode(partners).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
