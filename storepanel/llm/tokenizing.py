@@ -1,8 +1,10 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +19,11 @@ from storepanel.llm.batches import as_lists, offsets_of, per_worker
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 40
 
-# Texts are handed to the library this many at a time, as its results are large objects.
-CALL_TEXTS = 2_000
+# A call of the library costs as much as a word does, so stems are sent this many at a time.
+CALL_STEMS = 500
+
+# Latin letters and at most one mark.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 PROBE = " Two  words,\tof the\n\nkind that's\r\n12 34 é\x0b- -\x0cend "
 
@@ -27,7 +32,8 @@ class Encoder:
     """Gives the ids of texts, each followed by ``end_id``, with no other token added.
 
     A tokenizer that drops white space never joins what it separates. Such a one is run on each
-    distinct word only, which gives the same ids several times faster.
+    distinct word only, which gives the same ids several times faster. If it also lowers the case,
+    parts letters from marks and marks the ends of words, "Word," and "word." share one stem.
     """
 
     def __init__(self, definition: str, end_id: int, special_tokens_as_text: bool = False):
@@ -39,7 +45,15 @@ class Encoder:
         self._tokenizer.encode_special_tokens = special_tokens_as_text
         self._ending = array("I", [end_id]).tobytes()
         self._known: dict[str, bytes] = {}
-        self._by_word = self._encode([PROBE]) == [b"".join(self._encode(PROBE.split()))]
+        self._marks = {mark: self._encode(mark) for mark in ("", ".", ",")}
+
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, np.bool_)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
+        self._by_word = self._splits_into(PROBE, PROBE.split())
+        stems_alike = self._splits_into("Word, ÉTÉ.", ["word", ",", "été", "."])
+        self._by_stem = self._by_word and stems_alike and bool(suffix)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, none of them null, in a row, and their number for each."""
@@ -48,7 +62,8 @@ class Encoder:
         else:
             parts = as_lists(texts, np.arange(len(texts) + 1))
         distinct = parts.flatten().dictionary_encode()
-        encoded = [*self._recall(distinct.dictionary.to_numpy(False).tolist()), self._ending]
+        listed = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = [*self._recall(listed, self._encode_parts), self._ending]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         table = as_lists(np.frombuffer(b"".join(encoded), np.uint32), offsets_of(sizes))
 
@@ -57,26 +72,44 @@ class Encoder:
         text_starts = ids.offsets.to_numpy()[part_starts + np.arange(len(part_starts))]
         return ids.values.to_numpy(), np.diff(text_starts)
 
-    def _recall(self, parts: list[str]) -> list[bytes]:
+    def _recall(
+        self, parts: list[str], encode: Callable[[list[str]], Iterable[bytes]]
+    ) -> list[bytes]:
         found = list(map(self._known.get, parts))
         new = [number for number, ids in enumerate(found) if ids is None]
         if len(self._known) + len(new) > REMEMBERED_WORDS:
             self._known.clear()
-        for number, ids in zip(new, self._encode([parts[number] for number in new])):
+        unknown = [parts[number] for number in new]
+        for number, part, ids in zip(new, unknown, encode(unknown), strict=True):
             found[number] = ids
-            if len(parts[number]) <= REMEMBERED_LENGTH:
-                self._known[parts[number]] = ids
+            if len(part) <= REMEMBERED_LENGTH:
+                self._known[part] = ids
         return found
 
-    def _encode(self, parts: list[str]) -> list[bytes]:
+    def _encode_parts(self, parts: list[str]) -> Iterable[bytes]:
+        if not self._by_stem:
+            return map(self._encode, parts)
+        plain = [word and (word[1].lower(), word[2]) for word in map(PLAIN_WORD.fullmatch, parts)]
+        stems = list({word[0] for word in plain if word})
+        of_stem = dict(zip(stems, self._recall(stems, self._encode_stems)))
         return [
-            array("I", encoding.ids).tobytes()
-            for start in range(0, len(parts), CALL_TEXTS)
-            for encoding in self._tokenizer.encode_batch_fast(
-                parts[start : start + CALL_TEXTS], add_special_tokens=False
-            )
+            of_stem[word[0]] + self._marks[word[1]] if word else self._encode(part)
+            for part, word in zip(parts, plain)
         ]
 
+    def _encode_stems(self, stems: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(stems), CALL_STEMS):
+            ids = self._encode(" ".join(stems[start : start + CALL_STEMS]))
+            ends = 4 * np.flatnonzero(self._ends_word[np.frombuffer(ids, np.uint32)]) + 4
+            yield from (ids[first:end] for first, end in pairwise([0, *ends.tolist()]))
+
+    def _encode(self, text: str) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _splits_into(self, text: str, parts: list[str]) -> bool:
+        return self._encode(text) == b"".join(map(self._encode, parts))
+
 
 def shared_encoder(
     spark: SparkSession, tokenizer_path: str, end_id: int, special_tokens_as_text: bool = False

@@ -72,7 +72,8 @@ def test_the_encoder_equals_the_library_whatever_it_remembers(name, monkeypatch)
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
     encoder = tokenizing.Encoder(tokenizer.to_str(), 7)
     odd = [text for _, text in odd_rows() if text is not None and len(text) < 5_000]
-    for texts in (odd, [prose(1)], [prose(1), prose(2)], odd, [""]):
+    latin = [f"{chr(code)}. a{chr(code)}b, X{chr(code)}" for code in range(0x300)]
+    for texts in (odd, [prose(1)], [prose(1), prose(2)], odd, [""], latin):
         expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
         ids, lengths = encoder(pa.array(texts))
         assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
