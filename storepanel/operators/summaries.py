@@ -40,7 +40,8 @@ def describe_by_attribute(
 def rank_stores(days: DataFrame, stores: DataFrame, measure: str) -> DataFrame:
     """Describe ``measure`` per store; ``mean_rank`` is 1 for the highest rounded mean."""
     described = describe_many(days, measure, ["store"], digits=2)
-    in_list = described.join(stores.select("store"), "store")
+    # Sorting samples its input first, which would work out all quartiles twice.
+    in_list = materialize(described.join(stores.select("store"), "store"))
     return global_ranks(in_list, [F.desc_nulls_last("mean"), "store"], "mean_rank")
 
 
