@@ -6,14 +6,13 @@ as long as one run thus has a shared fingerprint. Fingerprints are joined, and e
 over the neighbouring words, which travel with it, so no text is shuffled.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepanel.llm.batches import as_lists, batch_udf, rows_as_lists
+from storepanel.llm.bloom import bloom_filter
 from storepanel.llm.documents import doc_id, drop_rows, row_key, whole_text
 from storepanel.llm.words import LETTERS_AND_DIGITS, Words, sequence_hashes
 from storepanel.operators.joins import lookup
@@ -22,10 +21,6 @@ from storepanel.sources.scratch import materialize
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
 
-# The size of the Bloom filter, in 64-bit cells. A benchmark that fills the largest only lets more
-# fingerprints through to the join.
-FILTER_CELLS = 1 << 15, 1 << 22
-
 FINGERPRINTED = """n_words long, prints array<struct<
     fingerprint: long, position: int, size: int, before: array<long>, after: array<long>>>"""
 
@@ -52,10 +47,8 @@ def find_contamination(
     if not 1 <= gram <= window:
         raise ValueError("A gram must have between one word and the words of a window")
     items = materialize(_item_fingerprints(benchmark, window, gram))
-    count, short_sizes = items.agg(
-        F.count("*"), F.collect_set(F.when(F.col("needed") < window, F.col("needed")))
-    ).first()
-    may_match = _bloom_filter(items, count)
+    short_sizes = items.where(F.col("needed") < window).agg(F.collect_set("needed")).first()[0]
+    may_match = bloom_filter(items.select("fingerprint"))
 
     def fingerprint(texts: pa.Array) -> dict:
         words = Words(texts, LETTERS_AND_DIGITS, lower=True)
@@ -127,27 +120,6 @@ def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFram
     )
 
 
-def _bloom_filter(items: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that all fingerprints of ``items`` pass, and few others. Each sets three bits."""
-    cell_count = int(np.clip(1 << count.bit_length(), *FILTER_CELLS))
-    shifts = (0, 6, 12)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {by}) & 63))" for by in shifts)
-    cell = F.shiftright("fingerprint", 18).bitwiseAND(cell_count - 1).alias("cell")
-    filled = items.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    cells = np.zeros(cell_count, np.int64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    shared = items.sparkSession.sparkContext.broadcast(cells)
-
-    def may_match(fingerprints: np.ndarray) -> np.ndarray:
-        found = shared.value[(fingerprints >> 18) & (cell_count - 1)]
-        passed = 1
-        for by in shifts:
-            passed = passed & (found >> ((fingerprints >> by) & 63))
-        return np.flatnonzero(passed)
-
-    return may_match
-
-
 def _grams(words: Words, starts: np.ndarray, size: int) -> np.ndarray:
     """Three rows that give the hash, the first word and the size of the grams at ``starts``."""
     hashes = sequence_hashes(words.hashes, size).view(np.int64)
