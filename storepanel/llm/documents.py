@@ -1,8 +1,10 @@
 """Reading and filtering tables of documents, which have an integer ``doc_id`` and a ``text``."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepanel.llm.bloom import bloom_filter
 from storepanel.sources.scratch import materialize
 
 
@@ -22,6 +24,17 @@ def row_key() -> Column:
     return key.alias("row_key")
 
 
+def may_be_among(keys: DataFrame) -> Column:
+    """Whether a row's ``row_key`` may be in the stored table ``keys``. Only false is certain."""
+    passes = bloom_filter(keys.select(F.xxhash64("row_key")))
+
+    @F.arrow_udf("boolean")
+    def may_be_listed(hashes: pa.Array) -> pa.Array:
+        return pa.array(passes(hashes.to_numpy()))
+
+    return may_be_listed(F.xxhash64("row_key"))
+
+
 def drop_rows(docs: DataFrame, rejected: DataFrame, once: bool = False) -> DataFrame:
     """``docs``, with all their columns, less the rows whose ``row_key`` is among ``rejected``.
 

@@ -7,7 +7,8 @@ outside are compared with all the others in tiles of bounded size, so no bucket
 Every link is confirmed on the full sets.
 
 Joins that carry texts are merge joins at every size. Near copies compress to almost nothing, so the
-size of their files is no bound for a broadcast.
+size of their files is no bound for a broadcast. Most documents share no bucket with any other, and
+Bloom filters keep those out of the joins.
 """
 
 from functools import partial
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storepanel.llm.batches import batch_udf, rows_as_lists
 from storepanel.llm.components import connected_components, with_component
-from storepanel.llm.documents import doc_id, drop_rows, row_key, whole_text
+from storepanel.llm.documents import doc_id, drop_rows, may_be_among, row_key, whole_text
 from storepanel.llm.shingles import ShingleSets, alike, bands_needed
 from storepanel.operators.joins import lookup
 from storepanel.sources.scratch import materialize
@@ -123,7 +124,9 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
 
 def _texts_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The given sets, each with one of its texts, which is smaller than its shingles."""
-    found = docs.select(row_key(), "text").join(sets.drop("bands").hint("merge"), "row_key")
+    wanted = materialize(sets.drop("bands"))
+    likely = docs.select(row_key(), "text").where(may_be_among(wanted))
+    found = likely.join(wanted.hint("merge"), "row_key")
     return materialize(found.withColumn("text", whole_text()).dropDuplicates(["row_key"]))
 
 
