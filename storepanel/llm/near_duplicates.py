@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepanel.llm.batches import batch_udf, rows_as_lists
+from storepanel.llm.batches import as_lists, batch_udf, offsets_of, rows_as_lists
+from storepanel.llm.bloom import Filter, bloom_filter
 from storepanel.llm.components import connected_components, with_component
 from storepanel.llm.documents import doc_id, drop_rows, may_be_among, row_key, whole_text
 from storepanel.llm.shingles import ShingleSets, alike, bands_needed
@@ -113,8 +114,12 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     The pivot is the member with the most company over all its buckets. In a family of edited copies
     that is the original, which is close to more of them than any other.
     """
-    banded = sets.select("node", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    bands = sets.select(F.explode("bands").alias("band"))
+    buckets = materialize(bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"))
+    may_be_shared = bloom_filter(buckets.select("band"))
+    likely = batch_udf(partial(_passing_bands, may_be_shared), "bands array<long>")("bands")
+    banded = materialize(sets.select("node", F.explode(likely["bands"]).alias("band")))
+
     company = F.sum("size").over(Window.partitionBy("node"))
     members = materialize(lookup(banded, buckets, ["band"]).withColumn("company", company))
     pivot = F.max(F.struct("company", "node"))["node"].alias("pivot")
@@ -122,6 +127,12 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     return materialize(lookup(members.drop("company"), pivots, ["band"]))
 
 
+def _passing_bands(passes: Filter, bands: pa.ListArray) -> dict:
+    keys = bands.flatten().to_numpy().reshape(len(bands), -1)
+    passed = passes(keys)
+    return {"bands": as_lists(keys[passed], offsets_of(passed.sum(axis=1)))}
+
+
 def _texts_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The given sets, each with one of its texts, which is smaller than its shingles."""
     wanted = materialize(sets.drop("bands"))
