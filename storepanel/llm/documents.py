@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepanel.llm.bloom import bloom_filter
+from storepanel.operators.joins import fits_broadcast
 from storepanel.sources.scratch import materialize
 
 
@@ -35,16 +36,33 @@ def may_be_among(keys: DataFrame) -> Column:
     return may_be_listed(F.xxhash64("row_key"))
 
 
-def drop_rows(docs: DataFrame, rejected: DataFrame, once: bool = False) -> DataFrame:
+def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs``, with all their columns, less the rows whose ``row_key`` is among ``rejected``.
 
-    With ``once``, only one of several rows with the same id and text stays.
+    If the keys are too many to broadcast, only the rows that may be among them are shuffled.
     """
-    rows = docs.select(row_key(), F.struct("*").alias("row"))
-    if once:
-        rows = rows.dropDuplicates(["row_key"])
-    keys = materialize(rejected.select("row_key"))
-    return rows.join(keys, "row_key", "left_anti").select("row.*")
+    rows, keys = _keyed(docs), materialize(rejected.select("row_key"))
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), "row_key", "left_anti").select("row.*")
+    suspect = may_be_among(keys)
+    cleared = rows.where(suspect).join(keys, "row_key", "left_anti")
+    return rows.where(~suspect).union(cleared).select("row.*")
+
+
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``row_key`` that is ``kept``.
+
+    ``verdicts`` has a row for each row of ``docs``. Only the rows that may be rejected or repeated
+    are shuffled.
+    """
+    per_key = verdicts.groupBy("row_key").agg(
+        F.every("kept").alias("kept"), F.count("*").alias("rows")
+    )
+    keys = materialize(per_key.where("NOT kept OR rows > 1").drop("rows"))
+    rows, suspect = _keyed(docs), may_be_among(keys)
+    distinct = rows.where(suspect).dropDuplicates(["row_key"])
+    cleared = distinct.join(keys.where("NOT kept"), "row_key", "left_anti")
+    return rows.where(~suspect).union(cleared).select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -60,3 +78,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     )
     found = docs.select(doc_id(), "text").join(F.broadcast(picked), "doc_id")
     return found.select("doc_id", whole_text(), "good")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(), F.struct("*").alias("row"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from storepanel.llm.batches import as_lists, batch_udf, offsets_of, rows_as_lists
 from storepanel.llm.bloom import Filter, bloom_filter
 from storepanel.llm.components import connected_components, with_component
-from storepanel.llm.documents import doc_id, drop_rows, may_be_among, row_key, whole_text
+from storepanel.llm.documents import doc_id, keep_once, may_be_among, row_key, whole_text
 from storepanel.llm.shingles import ShingleSets, alike, bands_needed
 from storepanel.operators.joins import lookup
 from storepanel.sources.scratch import materialize
@@ -96,8 +96,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicate_groups` keeps; a repeated row stays once."""
-    groups = near_duplicate_groups(docs, percent, shingle_words)
-    return drop_rows(docs, groups.where("NOT kept"), once=True)
+    return keep_once(docs, near_duplicate_groups(docs, percent, shingle_words))
 
 
 def _sign(shingle_words: int, bands: int, texts: pa.Array) -> dict:

@@ -1,8 +1,13 @@
 import re
 
-from storepanel.llm.documents import drop_rows, labelled_sample, row_key
+import pytest
+from pyspark.sql import functions as F
+
+from storepanel.llm import bloom
+from storepanel.llm.documents import drop_rows, keep_once, labelled_sample, may_be_among, row_key
 from storepanel.llm.queries import read_table
-from tests.llm.corpus import bag
+from storepanel.sources.scratch import materialize
+from tests.llm.corpus import bag, documents, with_clashes
 from tests.support import physical_plan
 
 
@@ -10,12 +15,32 @@ def test_dropping_rejected_and_repeated_rows_shuffles_the_texts_once(
     spark, sample_dir, without_broadcasts
 ):
     docs = read_table(spark, sample_dir, "documents")
-    kept = drop_rows(docs.union(docs), docs.where("doc_id >= 3").select(row_key()), once=True)
+    twice = docs.union(docs)
+    kept = keep_once(twice, twice.select(row_key(), F.expr("doc_id < 3 AS kept")))
     # The other shuffle is that of the rejected keys.
     assert len(re.findall(r"^\(\d+\) Exchange", physical_plan(kept), re.MULTILINE)) == 2
     assert bag(kept) == bag(docs.where("doc_id < 3"))
 
 
+def test_rows_that_are_not_listed_are_spared_the_shuffle(spark, sample_dir):
+    keys = read_table(spark, sample_dir, "documents").select(row_key())
+    listed = materialize(keys.where("row_key.doc_id < 20"))
+    assert bag(keys.where(may_be_among(listed))) == bag(listed)
+
+
+@pytest.mark.parametrize("cells", [1, 1 << 15], ids=["crowded filter", "roomy filter"])
+def test_the_filter_never_decides_which_rows_stay(spark, without_broadcasts, monkeypatch, cells):
+    monkeypatch.setattr(bloom, "FILTER_CELLS", (cells, cells))
+    rows = [(number, "good" if number % 4 else "bad") for number in range(120)]
+    rows += [(1, "good"), (1, "bad"), (4, "bad"), (None, "bad"), (None, None), (None, None)]
+    docs = with_clashes(documents(spark, rows), "kept", "rows")
+    bad = F.col("text").eqNullSafe("bad")
+    verdicts = docs.select(row_key(), (~bad).alias("kept"))
+    good = bag(docs.where(~bad))
+    assert bag(drop_rows(docs, verdicts.where("NOT kept"))) == good
+    assert bag(keep_once(docs, verdicts)) == bag(set(good))
+
+
 def test_the_labelled_sample_is_bounded_and_ignores_the_layout(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     sample = bag(labelled_sample(docs, labels, 20))
