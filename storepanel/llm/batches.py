@@ -20,6 +20,9 @@ SLICE_BYTES = 1 << 20
 # What a row counts for besides its value, so that a slice of empty values is bounded too.
 ROW_BYTES = 64
 
+# For tasks that need their memory for other things: a batch is held several times on its way in.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def batch_udf(compute: Callable[..., dict], fields: str) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into a column function that gives a struct of ``fields``.
@@ -36,11 +39,18 @@ def batch_udf(compute: Callable[..., dict], fields: str) -> Callable[..., Column
             values = compute(*(column[start:end] for column in columns))
             arrays = [pa.array(values[field.name], field.type) for field in arrow_fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))
+        release_memory()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(in_slices, spark_type)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def regroup(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in the same order, in batches whose ``column`` holds about ``limit`` bytes."""
     held, held_bytes = [], 0

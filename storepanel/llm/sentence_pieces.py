@@ -26,16 +26,19 @@ from sentencepiece import SentencePieceProcessor
 
 from storepanel.llm.batches import (
     SLICE_BYTES,
+    SMALL_BATCHES,
     as_lists,
     batch_udf,
     offsets_of,
     per_worker,
     regroup,
+    release_memory,
     slice_bounds,
 )
 from storepanel.llm.documents import doc_id, whole_text
 from storepanel.llm.task_files import create_file, open_file
 from storepanel.llm.words import span_hashes
+from storepanel.session import session_settings
 from storepanel.sources.filesystem import SharedPath
 from storepanel.sources.scratch import materialize, scratch_folder
 
@@ -78,12 +81,13 @@ def encode(
 
     # Only the files that this table names count, so a failed or repeated task does no harm.
     folder = SharedPath(spark, scratch_folder(spark)).qualified()
-    blocks = materialize(
-        docs.select(doc_id(), whole_text()).mapInArrow(
-            partial(_pack_blocks, processor, folder, BLOCK_BYTES),
-            "block string, n_words long, sizes binary, words binary",
+    with session_settings(spark, SMALL_BATCHES):
+        blocks = materialize(
+            docs.select(doc_id(), whole_text()).mapInArrow(
+                partial(_pack_blocks, processor, folder, BLOCK_BYTES),
+                "block string, n_words long, sizes binary, words binary",
+            )
         )
-    )
     block_count, word_count = blocks.agg(F.count("*"), F.sum("n_words")).first()
     tables = max(math.ceil(block_count / table_blocks), 1)
     buckets = max(math.ceil((word_count or 0) / tables / BUCKET_WORDS), 1)
@@ -106,6 +110,7 @@ def encode(
             if round_trip:
                 batch = batch.append_column("text", _decoded(processor, batch["ids"]))
             yield batch
+        release_memory()
 
     columns = "doc_id long, ids array<int>" + (", text string" if round_trip else "")
     return answers.groupBy("block").applyInArrow(assemble, columns)
@@ -138,17 +143,29 @@ def _pack_blocks(
     parts, size = [], 0
     for batch in regroup(batches, "text", min(block_bytes, SLICE_BYTES)):
         texts = [processor().normalize(text).encode() for text in batch["text"].to_pylist()]
-        parts.append((batch["doc_id"].to_pylist(), *_marked_words(texts)))
+        words, word_counts = _marked_words(texts)
+        parts.append((batch["doc_id"].to_pylist(), words.dictionary_encode(), word_counts))
         size += batch.nbytes
         if size >= block_bytes:
-            yield _pack_block(folder, *zip(*parts))
-            parts, size = [], 0
+            yield _pack_block(folder, *_drain(parts))
+            size = 0
     if parts:
-        yield _pack_block(folder, *zip(*parts))
+        yield _pack_block(folder, *_drain(parts))
+    release_memory()
+
+
+def _drain(parts: list[tuple]) -> tuple[tuple, pa.DictionaryArray, tuple]:
+    """Empty a list of slices; give their ids, their words under one dictionary and their counts."""
+    doc_ids, words, word_counts = zip(*parts)
+    parts.clear()
+    release_memory()
+    return doc_ids, pa.concat_arrays(words), word_counts
 
 
-def _pack_block(folder: str, doc_ids: tuple, words: tuple, word_counts: tuple) -> pa.RecordBatch:
-    distinct = pa.concat_arrays(words).dictionary_encode()
+def _pack_block(
+    folder: str, doc_ids: tuple, distinct: pa.DictionaryArray, word_counts: tuple
+) -> pa.RecordBatch:
+    release_memory()
     codes = distinct.indices.to_numpy()
 
     # Frequent words get small codes. Those used once follow in the order of the text, so they can
@@ -205,6 +222,7 @@ def _deal_words(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             ]
             names = ["block", "bucket", "positions", "sizes", "words"]
             yield pa.record_batch([pa.array(column) for column in zip(*rows)], names)
+            release_memory()
 
 
 def _segment_bucket(segmenter: Processor, asked: pa.Table) -> pa.Table:
