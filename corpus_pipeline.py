@@ -19,7 +19,12 @@ from storepanel.sources.scratch import materialize
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or mostly boilerplate."""
-    return quality_rules.keep_content(docs, quality_rules.fit_line_model(*_labelled(spark, sf_dir)))
+    corpus, labels = _labelled(spark, sf_dir)
+    stock = quality_rules.find_stock_lines(corpus)
+    model = quality_rules.fit_line_model(corpus, labels, stock_lines=stock)
+    if not docs.sameSemantics(corpus):
+        stock = quality_rules.find_stock_lines(docs)
+    return quality_rules.keep_content(docs, model, stock_lines=stock)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

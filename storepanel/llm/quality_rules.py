@@ -1,21 +1,25 @@
 """Judging documents by the share of their lines that are content rather than boilerplate.
 
 A linear-chain conditional random field labels the lines, so that a short or odd line is read in the
-light of its neighbours. Judging needs no shuffle.
+light of its neighbours. One of its features is whether the corpus repeats the line, which is counted
+over the hashes of all lines.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepanel.llm.batches import as_lists, batch_udf, offsets_of, rows_as_lists
 from storepanel.llm.documents import doc_id, labelled_sample, whole_text
 from storepanel.llm.linear_models import ChainModel, fit_chain, viterbi
 from storepanel.llm.text_shape import FEATURES, Lines, shape_features
+from storepanel.operators.joins import fits_broadcast, lookup
+from storepanel.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -24,30 +28,56 @@ MIN_CONTENT_SHARE = 0.5
 # Training takes runs of this many consecutive lines, which bounds it whatever the texts' lengths.
 RUN_LINES = 32
 
-# A line of at most this many characters that so many training documents have is a stock line: a
-# header, a footer or a notice.
-STOCK_LINE_CHARS, STOCK_LINE_DOCUMENTS = 150, 3
+# A line that so many documents have is a stock line: a header, a footer or a notice.
+STOCK_LINE_DOCUMENTS = 3
 
+DISTINCT_LINES = "total long, lines array<struct<hash: long, chars: long>>"
 VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, content_share double, boilerplate_lines array<int>"""
 
 
-class LineModel(NamedTuple):
-    """The random field, and the hashes of the stock lines that are one of its features."""
+def find_stock_lines(docs: DataFrame) -> DataFrame:
+    """A stored table with the ``hash`` of each line, of any length, that three documents have.
 
-    chain: ChainModel
-    stock_lines: np.ndarray
+    The lines of a much-copied document recur too, but there they are most of the text. A line is
+    left out if over half of its documents are of that kind. Repeated rows count once.
+    """
+    describe = batch_udf(_distinct_lines, DISTINCT_LINES)
+    document = F.xxhash64(doc_id(), whole_text()).alias("document")
+    described = docs.select(document, describe(whole_text()).alias("text"))
+    distinct = materialize(described.select("document", "text.*").dropDuplicates(["document"]))
+    lines = distinct.select("document", "total", F.inline("lines"))
+
+    recurring = lines.groupBy("hash").count().where(F.col("count") >= STOCK_LINE_DOCUMENTS)
+    shared = lookup(lines, materialize(recurring.select("hash")), ["hash"], spread_by=["document"])
+    per_document = shared.groupBy("document", "total").agg(
+        (2 * F.sum("chars") > F.col("total")).alias("is_copy"),
+        F.collect_list("hash").alias("hashes"),
+    )
+    return materialize(
+        per_document.select("is_copy", F.explode("hashes").alias("hash"))
+        .groupBy("hash")
+        .agg((2 * F.count_if("is_copy") > F.count("*")).alias("in_copies"))
+        .where("NOT in_copies")
+        .select("hash")
+    )
 
 
 def fit_line_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 2_000, max_lines: int = 50_000
-) -> LineModel:
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 2_000,
+    max_lines: int = 50_000,
+    stock_lines: DataFrame | None = None,
+) -> ChainModel:
     """Train the line labeller on at most ``max_lines`` lines of ``max_documents`` labelled texts.
 
     ``labels`` rates whole documents (``doc_id``, ``quality`` of 0 or 1). Boilerplate are all lines
-    of a bad document, and the stock lines of a good one. Without usable labels the model takes
-    every line for content.
+    of a bad document, and the stock lines of a good one. ``stock_lines`` are those of
+    :func:`find_stock_lines`, by default of all ``docs``, labelled or not. Without usable labels the
+    model takes every line for content.
     """
+    stock_lines = find_stock_lines(docs) if stock_lines is None else stock_lines
     describe = batch_udf(
         _training_lines,
         "lines array<struct<place: long, hash: long, chars: long, features: array<double>>>",
@@ -58,12 +88,17 @@ def fit_line_model(
         F.inline(describe("text")["lines"]),
     )
     runs = sample.withColumn("run", F.xxhash64("document", F.floor(F.col("place") / RUN_LINES)))
-    lines = runs.orderBy("run", "place").limit(max_lines).toArrow().to_pandas()
-    return _fit(lines.drop_duplicates(["run", "place"]))
+    lines = materialize(runs.orderBy("run", "place").limit(max_lines))
+    flagged = lookup(lines, stock_lines.withColumn("stock", F.lit(True)), ["hash"], "left", ["run"])
+    found = flagged.fillna({"stock": False}).toArrow().to_pandas()
+    return _fit(found.drop_duplicates(["run", "place"]).sort_values(["run", "place"]))
 
 
 def judge_documents(
-    docs: DataFrame, model: LineModel, min_content_share: float = MIN_CONTENT_SHARE
+    docs: DataFrame,
+    model: ChainModel,
+    min_content_share: float = MIN_CONTENT_SHARE,
+    stock_lines: DataFrame | None = None,
 ) -> DataFrame:
     """One row for each row of ``docs``, with its ``doc_id``, counts and verdict.
 
@@ -73,28 +108,63 @@ def judge_documents(
     ``base_failed`` marks texts of under 50 words or with over half of them repeated. Any other text
     is ``kept`` if its ``content_share``, in word characters, is at least ``min_content_share``.
     ``boilerplate_lines`` numbers the other lines from 0; where both labels tie, content wins.
+    ``stock_lines`` are those of :func:`find_stock_lines`, by default of these same documents.
 
     A null or empty text has counts and a share of 0 and fails. A text of any length is read whole.
-    Each row is judged alone, so null ids and repeated rows pass through.
+    Null ids and repeated rows pass through.
     """
-    verdict = _verdict(model, min_content_share).alias("verdict")
-    return docs.select(doc_id(), verdict).select("doc_id", "verdict.*")
+    judged = _with_verdict(docs.select(doc_id(), "text"), model, min_content_share, stock_lines)
+    return judged.select("row.doc_id", "verdict.*")
 
 
 def keep_content(
-    docs: DataFrame, model: LineModel, min_content_share: float = MIN_CONTENT_SHARE
+    docs: DataFrame,
+    model: ChainModel,
+    min_content_share: float = MIN_CONTENT_SHARE,
+    stock_lines: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, unchanged."""
-    return docs.where(_verdict(model, min_content_share)["kept"])
+    judged = _with_verdict(docs, model, min_content_share, stock_lines)
+    return judged.where("verdict.kept").select("row.*")
+
+
+def _with_verdict(
+    docs: DataFrame, model: ChainModel, min_content_share: float, stock_lines: DataFrame | None
+) -> DataFrame:
+    """Each ``row`` and its ``verdict``. Stock lines too many to broadcast are joined instead."""
+    stock_lines = find_stock_lines(docs) if stock_lines is None else stock_lines
+    rows, text = docs.select(F.struct("*").alias("row")), whole_text("row.text")
+    judge = _judge(model, min_content_share)
+
+    if fits_broadcast(stock_lines):
+        hashes = np.sort(stock_lines.toArrow()["hash"].to_numpy())
+        shared = docs.sparkSession.sparkContext.broadcast(hashes)
+        verdict = batch_udf(lambda texts: judge(texts, shared.value), VERDICT)
+        return rows.withColumn("verdict", verdict(text))
+
+    def judge_joined(texts: pa.Array, hashes: pa.Array) -> dict:
+        return judge(texts, np.unique(hashes.flatten().to_numpy()))
+
+    rows = rows.withColumn("text_hash", F.xxhash64(text))
+    own = batch_udf(_distinct_lines, DISTINCT_LINES)(text)["lines"]["hash"]
+    lines = materialize(rows.select("text_hash", F.explode(own).alias("hash")))
+    per_text = (
+        lookup(lines, stock_lines, ["hash"], "left_semi")
+        .groupBy("text_hash")
+        .agg(F.collect_set("hash").alias("stock"))
+    )
+    joined = lookup(rows, materialize(per_text), ["text_hash"], "left", may_broadcast=False)
+    return joined.withColumn("verdict", batch_udf(judge_joined, VERDICT)(text, "stock"))
 
 
-def _verdict(model: LineModel, min_content_share: float) -> Column:
-    def judge(texts: pa.Array) -> dict:
+def _judge(model: ChainModel, min_content_share: float) -> Callable[[pa.Array, np.ndarray], dict]:
+    def judge(texts: pa.Array, sorted_stock: np.ndarray) -> dict:
         lines = Lines(texts)
         totals = lines.totals()
-        is_stock = np.isin(lines.hashes.view(np.int64), model.stock_lines)
+        hashes = lines.hashes.view(np.int64)
+        is_stock = sorted_stock.searchsorted(hashes, "right") > sorted_stock.searchsorted(hashes)
         features = _line_features(shape_features(lines.counts), lines.counts["chars"], is_stock)
-        content = viterbi(model.chain, features, lines.offsets)
+        content = viterbi(model, features, lines.offsets)
         share = lines.per_text(lines.counts["chars"] * content) / np.maximum(totals["chars"], 1)
         repetitive = 100 * totals["repeated_words"] > MAX_REPEATED_PERCENT * totals["words"]
         failed = (totals["words"] < MIN_WORDS) | repetitive
@@ -112,7 +182,7 @@ def _verdict(model: LineModel, min_content_share: float) -> Column:
             ),
         }
 
-    return batch_udf(judge, VERDICT)(whole_text())
+    return judge
 
 
 def _line_features(shapes: np.ndarray, chars: np.ndarray, is_stock: np.ndarray) -> np.ndarray:
@@ -121,6 +191,22 @@ def _line_features(shapes: np.ndarray, chars: np.ndarray, is_stock: np.ndarray)
     return np.column_stack([shapes * strength, is_stock])
 
 
+def _distinct_lines(texts: pa.Array) -> dict:
+    """The word characters of each text, in all and in each of its distinct lines."""
+    lines = Lines(texts)
+    hashes, chars = lines.hashes.view(np.int64), lines.counts["chars"]
+    is_first = ~lines.counts["repeated_lines"]
+    # The sort is stable, so a line's first occurrence in a text comes right before its repeats.
+    order = np.lexsort((hashes, np.repeat(np.arange(len(texts)), np.diff(lines.offsets))))
+    starts = np.flatnonzero(is_first[order])
+    fields = {"hash": hashes[order][starts], "chars": np.add.reduceat(chars[order], starts)}
+    distinct = pa.record_batch(fields).to_struct_array()
+    return {
+        "total": lines.per_text(chars),
+        "lines": as_lists(distinct, offsets_of(lines.per_text(is_first))),
+    }
+
+
 def _training_lines(texts: pa.Array) -> dict:
     lines = Lines(texts)
     first = np.repeat(lines.offsets[:-1], np.diff(lines.offsets))
@@ -133,18 +219,11 @@ def _training_lines(texts: pa.Array) -> dict:
     return {"lines": as_lists(pa.record_batch(fields).to_struct_array(), lines.offsets)}
 
 
-def _fit(lines: pd.DataFrame) -> LineModel:
+def _fit(lines: pd.DataFrame) -> ChainModel:
     """Fit on the :func:`_training_lines` of a sample, which are sorted by run and place."""
-    recurs = lines.groupby("hash")["document"].transform("nunique") >= STOCK_LINE_DOCUMENTS
-    # The lines of a much-copied document recur too, but there they are most of the text.
-    surplus = lines["chars"].where(recurs, -lines["chars"]).groupby(lines["document"])
-    in_copies = (surplus.transform("sum") > 0).groupby(lines["hash"]).transform("mean") > 0.5
-    stock = recurs & ~in_copies & (lines["chars"] <= STOCK_LINE_CHARS)
-
     shapes = np.array(lines["features"].tolist()).reshape(-1, len(FEATURES))
-    chain = fit_chain(
-        _line_features(shapes, lines["chars"].to_numpy(), stock.to_numpy()),
-        (lines["good"] & ~stock).to_numpy(np.int64),
+    return fit_chain(
+        _line_features(shapes, lines["chars"].to_numpy(), lines["stock"].to_numpy()),
+        (lines["good"] & ~lines["stock"]).to_numpy(np.int64),
         offsets_of(lines.groupby("run").size().to_numpy()),
     )
-    return LineModel(chain, lines["hash"][stock].unique())

@@ -74,8 +74,10 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word counts, share of content and whether the quality rules keep it."""
     docs = read_table(spark, data_dir, "documents")
-    model = quality_rules.fit_line_model(docs, read_table(spark, data_dir, "labels"))
-    return quality_rules.judge_documents(docs, model).withColumn(
+    labels = read_table(spark, data_dir, "labels")
+    stock = quality_rules.find_stock_lines(docs)
+    model = quality_rules.fit_line_model(docs, labels, stock_lines=stock)
+    return quality_rules.judge_documents(docs, model, stock_lines=stock).withColumn(
         "boilerplate_lines", F.array_size("boilerplate_lines")
     )
 
