@@ -26,8 +26,8 @@ def main_text(page: Page, importance: Mapping[int, float], stock_texts: Containe
 
     ``importance`` rates the nodes that the site is known to repeat, with 0 for a noisy branch; any
     other node counts as 1. Declared furniture counts as 0 on every site. ``stock_texts`` are the
-    hashes of blocks that nearly all pages have. What remains is weighed by length and importance,
-    and the branch that holds the title and the heaviest text is the article.
+    hashes of blocks that their node nearly always has. What remains is weighed by length and
+    importance, and the branch that holds the title and the heaviest text is the article.
     """
     removed = set(_comment_sections(page))
     for element in page.elements[1:]:

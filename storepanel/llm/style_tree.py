@@ -3,11 +3,11 @@
 The element trees of a host's pages are merged by grouping on their paths. What looks and reads the
 same on every page carries no information, so each node is rated by the entropy of its layouts and
 of its texts (Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining", 2003).
-All counting is done by aggregation; the pages of a host never meet in one task.
+Counting and rating are done by aggregation; neither the pages nor the nodes of a large host meet in
+one task.
 """
 
 from collections import defaultdict
-from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,11 +20,11 @@ from storepanel.llm.page_cleaning import main_text
 from storepanel.operators.joins import lookup
 from storepanel.sources.scratch import materialize
 
-# A tree lists the nodes on this share of a host's pages, so it is at most 20 average pages large.
-# Rarer nodes are no part of the site's template and have full importance.
-TEMPLATE_SHARE = 0.05
+# A larger tree is dealt out to rows of about this many nodes and stock texts.
+ENTRIES_PER_ROW = 1_000
 
-# A block is stock text, even within the article, if this share and number of the pages have it.
+# A block is stock text, even within the article, if this share and number of the pages with its
+# node have it.
 STOCK_SHARE, STOCK_PAGES = 0.8, 4
 
 # Each further layout of a node shifts this much less weight to its children's importance.
@@ -35,61 +35,46 @@ LEAST_IMPORTANCE = 0.1
 
 FEATURES = """content long, features array<struct<
     node: long, parent: long, is_text: boolean, feature: long, chars: long, prose: long>>"""
-RATINGS = "nodes array<struct<node: long, importance: double>>, stock_texts array<long>"
+NODE = ["host", "node"]
 
 
 def site_style_trees(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """One row for each ``host`` with two or more different pages, with what its template is.
+    """The template of each ``host`` that has one, in as many rows as ``parts`` says.
 
-    ``nodes`` gives each template node its ``importance``. That is 0 for a noisy branch, in which
-    everything is less important than ``threshold`` times the node with the most original prose.
-    ``stock_texts`` holds the hashes of the blocks that nearly all pages have. Copies of a page
-    count once, and pages without a host not at all.
+    ``nodes`` gives an ``importance`` to each node that two or more different articles have, judged
+    on the pages that have it. That is 0 for a noisy branch, in which everything is less important
+    than ``threshold`` times the node with the most original prose on those pages. ``stock_texts``
+    holds the hashes of the blocks that their node nearly always has. Copies of a page count once,
+    and pages without a host not at all.
     """
     described = batch_udf(_page_features, FEATURES)(whole_text("html")).alias("page")
-    counts = materialize(
+    distinct = materialize(
         pages.select(_host(), described)
         .where("host != ''")
         .select("host", "page.*")
         .dropDuplicates(["host", "content"])
-        .select("host", F.inline("features"))
-        .groupBy("host", "node", "parent", "is_text", "feature")
-        .agg(F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in ("chars", "prose")))
     )
-    roots = counts.where("parent IS NULL AND NOT is_text").groupBy("host")
-    hosts = materialize(roots.agg(F.sum("pages").alias("host_pages")).where("host_pages > 1"))
-
-    text, seen, host_pages = F.col("is_text"), F.col("pages"), F.col("host_pages")
-    length = F.when(text, F.col("chars") / seen)
-    stock = text & (seen >= STOCK_PAGES) & (seen >= STOCK_SHARE * host_pages)
-    with_layout = F.when(~text, seen)
-    nodes = (
-        lookup(counts, hosts, ["host"], spread_by=["feature"])
-        .groupBy("host", "host_pages", "node", "parent")
+    features = distinct.select("host", F.col("content").alias("page"), F.inline("features"))
+    counts = materialize(
+        features.groupBy(*NODE, "parent", "is_text", "feature").agg(
+            F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in ("chars", "prose"))
+        )
+    )
+    nodes = materialize(_recurring_nodes(counts))
+    template = materialize(nodes.join(_articles_around(features, counts, nodes), NODE))
+    rated = materialize(_rate_nodes(template, threshold))
+
+    parts = F.ceil(F.sum(1 + F.array_size("stock_texts")) / ENTRIES_PER_ROW).alias("parts")
+    return (
+        lookup(rated, materialize(rated.groupBy("host").agg(parts)), ["host"], spread_by=["node"])
+        .groupBy("host", "parts", F.pmod("node", "parts").alias("part"))
         .agg(
-            F.sum(with_layout).alias("pages"),
-            F.count(with_layout).alias("layouts"),
-            _entropy(with_layout, host_pages).alias("presentation"),
-            # A text found on n pages has the entropy log(n), to the base of the host's pages.
-            (1 - F.sum(length * F.log(seen)) / F.sum(length) / F.log(host_pages)).alias("content"),
-            F.sum(F.when(~text, F.col("chars"))).alias("chars"),
-            F.sum(F.when(text, F.col("chars")).otherwise(0)).alias("own_chars"),
-            F.sum(F.when(~text, F.col("prose"))).alias("page_prose"),
-            F.sum(F.when(text, F.col("prose")).otherwise(0)).alias("prose"),
-            F.sum(F.when(stock, F.col("prose")).otherwise(0)).alias("stock_prose"),
-            F.collect_list(F.when(stock, F.col("feature"))).alias("stock_texts"),
+            F.collect_list(F.struct("node", "importance")).alias("nodes"),
+            F.flatten(F.collect_list("stock_texts")).alias("stock_texts"),
         )
-        .where((seen > 1) & (seen >= TEMPLATE_SHARE * host_pages))
+        .drop("part")
     )
 
-    def rate(trees: pa.Array) -> dict:
-        rated = [_rate_tree(tree.as_py(), threshold) for tree in trees]
-        return dict(zip(("nodes", "stock_texts"), zip(*rated)))
-
-    trees = nodes.groupBy("host").agg(F.collect_list(F.struct(*nodes.columns[2:])).alias("tree"))
-    rated = trees.select("host", batch_udf(rate, RATINGS)("tree").alias("rated"))
-    return rated.select("host", "rated.*")
-
 
 def extract_main_text(pages: DataFrame, trees: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` for each row of ``pages``, from its ``html``.
@@ -105,8 +90,18 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None) -> DataF
     """
     trees = materialize(site_style_trees(pages) if trees is None else trees)
     rows = pages.select("page_id", "url", _host(), whole_text("html"))
-    with_tree = lookup(rows, trees, ["host"], "left", ["page_id", "url"])
-    cleaned = batch_udf(_clean_pages, "text string")("html", "host", "nodes", "stock_texts")
+    whole = trees.where("parts = 1").drop("parts").withColumn("tree", F.xxhash64("host"))
+    dealt_out, spread_by = trees.where("parts > 1"), ["page_id", "url"]
+    if dealt_out.isEmpty():
+        with_tree = lookup(rows, whole, ["host"], "left", spread_by)
+    else:
+        hosts = materialize(dealt_out.select("host").distinct())
+        of_small = lookup(rows, hosts, ["host"], "left_anti", spread_by)
+        of_large = lookup(rows, hosts, ["host"], "left_semi", spread_by)
+        with_tree = lookup(of_small, whole, ["host"], "left", spread_by).unionByName(
+            _with_own_ratings(of_large, dealt_out)
+        )
+    cleaned = batch_udf(_clean_pages, "text string")("html", "tree", "nodes", "stock_texts")
     return with_tree.select("page_id", "url", cleaned["text"].alias("text"))
 
 
@@ -150,50 +145,148 @@ def _page_features(markup: pa.Array) -> dict:
     return {"content": contents, "features": features}
 
 
-def _rate_tree(nodes: list[dict], threshold: float) -> tuple[list[tuple[int, float]], list[int]]:
-    """Work out the composite importance of a host's nodes, from the leaves up."""
-    children = defaultdict(list)
-    for node in sorted(nodes, key=lambda node: node["node"]):
-        children[node["parent"]].append(SimpleNamespace(**node))
-    top_down = list(children[None])
-    for node in top_down:
-        node.below = children[node.node]
-        node.content = max(node.content or 0.0, 0.0)
-        top_down += node.below
-
-    richest = max(top_down, key=lambda node: (node.prose * node.content, node.prose))
-    # On some sites no two articles have the same path, so that none of them is listed.
-    all_prose = top_down[0].page_prose
-    unlisted = all_prose - sum(node.prose for node in top_down)
-    if unlisted <= max(richest.prose * richest.content, LEAST_IMPORTANCE * all_prose):
-        # Pages whose richest node mostly repeats itself are versions of one article, and say
-        # nothing about the template.
-        if richest.content < LEAST_IMPORTANCE or 2 * richest.stock_prose > richest.prose:
-            return [], []
-        threshold *= richest.content
-
-    for node in reversed(top_down):
-        lacking = node.own_chars * (1 - node.content)
-        lacking += sum(child.chars * (1 - child.importance) for child in node.below)
-        inner = 1 - lacking / node.chars if node.chars else 0.0
-        share = ATTENUATION**node.layouts if node.below else 1.0
-        node.importance = share * inner + (1 - share) * node.presentation
-        quiet = max(node.importance, inner) < threshold
-        node.noisy = quiet and all(child.noisy for child in node.below)
-
-    rated = [
-        (node.node, 0.0 if node.noisy else max(node.importance, LEAST_IMPORTANCE))
-        for node in top_down
-        if node.chars
-    ]
-    return rated, sorted(text for node in top_down for text in node.stock_texts)
-
-
-def _clean_pages(markup: pa.Array, hosts: pa.Array, nodes: pa.Array, stock_texts: pa.Array) -> dict:
+def _recurring_nodes(counts: DataFrame) -> DataFrame:
+    """The entropies and sizes of each node that is on more than one page of its host."""
+    having = counts.where("NOT is_text").groupBy(*NODE).agg(F.sum("pages").alias("node_pages"))
+    text, seen, node_pages = F.col("is_text"), F.col("pages"), F.col("node_pages")
+    length = F.when(text, F.col("chars") / seen)
+    stock = text & (seen >= STOCK_PAGES) & (seen >= STOCK_SHARE * node_pages)
+    with_layout = F.when(~text, seen)
+    # A text found on n pages has the entropy log(n), to the base of its node's pages.
+    content = 1 - F.sum(length * F.log(seen)) / F.sum(length) / F.log(node_pages)
+    return (
+        lookup(counts, materialize(having.where(node_pages > 1)), NODE, spread_by=["feature"])
+        .groupBy(*NODE, "parent", "node_pages")
+        .agg(
+            F.count(with_layout).alias("layouts"),
+            _entropy(with_layout, node_pages).alias("presentation"),
+            F.greatest(content, F.lit(0.0)).alias("content"),
+            F.sum(F.when(~text, F.col("chars"))).alias("chars"),
+            F.sum(F.when(text, F.col("chars")).otherwise(0)).alias("own_chars"),
+            F.sum(F.when(text, F.col("prose")).otherwise(0)).alias("prose"),
+            F.sum(F.when(stock, F.col("prose")).otherwise(0)).alias("stock_prose"),
+            F.collect_list(F.when(stock, F.col("feature"))).alias("stock_texts"),
+        )
+    )
+
+
+def _articles_around(features: DataFrame, counts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that different articles have, with the mean ``article_content`` of their pages.
+
+    A page's article is in its node with the most original prose. Pages on which that node mostly
+    repeats itself are versions of one article, and say nothing about the template.
+    """
+    repeats = (F.col("content") < LEAST_IMPORTANCE) | (2 * F.col("stock_prose") > F.col("prose"))
+    known = nodes.select(*NODE, "content", repeats.alias("repeats"))
+    shared = materialize(counts.where("is_text AND pages > 1").select("host", "feature", "pages"))
+    found = lookup(features, shared, ["host", "feature"], "left", ["page"])
+    # On some sites no two articles have the same path, so a page's other nodes count as one.
+    on_page = (
+        lookup(found, known, NODE, "left", ["page"])
+        .withColumn("node", F.when(F.isnotnull("content"), F.col("node")))
+        .fillna({"pages": 1, "content": 1.0, "repeats": False})
+        .groupBy("host", "page", "node", "content", "repeats")
+        .agg(
+            F.sum(F.when(F.col("is_text"), F.col("prose")).otherwise(0)).alias("prose"),
+            F.sum(F.when(F.col("is_text"), F.col("prose") / F.col("pages"))).alias("own_prose"),
+        )
+    )
+
+    # A page counts for an article to the extent that it does not share its text with other pages.
+    articles = F.when(~F.col("repeats"), F.try_divide("own_prose", "prose")).alias("articles")
+    original = (F.col("prose") * F.col("content")).alias("original")
+    candidate = F.struct(original, "prose", "content", articles)
+    per_page = on_page.groupBy("host", "page").agg(
+        F.max(F.when(F.isnotnull("node"), candidate)).alias("listed"),
+        F.max(F.when(F.isnull("node"), candidate)).alias("unlisted"),
+        F.sum("prose").alias("prose"),
+        F.collect_list("node").alias("nodes"),
+    )
+    least = F.greatest("listed.original", LEAST_IMPORTANCE * F.col("prose"))
+    richest = F.when(F.col("unlisted.prose") > least, F.col("unlisted")).otherwise(F.col("listed"))
+    weighted = F.sum(F.col("richest.articles") * F.col("richest.content"))
+    return (
+        per_page.select("host", richest.alias("richest"), F.explode("nodes").alias("node"))
+        .groupBy(*NODE)
+        .agg(F.sum("richest.articles").alias("articles"), weighted.alias("weighted"))
+        .where(F.round("articles") > 1)
+        .select(*NODE, (F.col("weighted") / F.col("articles")).alias("article_content"))
+    )
+
+
+def _rate_nodes(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Work out the composite ``importance`` of the nodes that hold any text.
+
+    A node lacks importance in as many characters as its own text and its children do. The more
+    layouts it has, the smaller the share for which that counts, beside the entropy of the layouts.
+    """
+    parents = nodes.select("host", F.col("parent").alias("node"), F.lit(True).alias("is_parent"))
+    nodes = nodes.join(parents.distinct(), NODE, "left")
+    share = F.when(F.col("is_parent"), F.pow(F.lit(ATTENUATION), "layouts")).otherwise(1.0)
+    own = F.col("own_chars") * (1 - F.col("content"))
+    lacking = share * own + (1 - share) * F.col("chars") * (1 - F.col("presentation"))
+    nodes = _with_sum_below(nodes, "lacking", lacking, share)
+
+    inner = F.coalesce(1 - F.try_divide(own + F.col("lacking"), "chars"), F.lit(0.0))
+    importance = share * inner + (1 - share) * F.col("presentation")
+    quiet = F.greatest(importance, inner) < threshold * F.col("article_content")
+    nodes = _with_sum_below(nodes, "telling", (~quiet).cast("double"), F.lit(1.0))
+
+    noisy = quiet & (F.col("telling") == 0)
+    rating = F.when(noisy, 0.0).otherwise(F.greatest(importance, F.lit(LEAST_IMPORTANCE)))
+    return nodes.where("chars > 0").select(*NODE, rating.alias("importance"), "stock_texts")
+
+
+def _with_sum_below(nodes: DataFrame, name: str, value: Column, factor: Column) -> DataFrame:
+    """Add the sum, over each node's children, of ``value`` plus ``factor`` times their own sum.
+
+    Every pass doubles the levels that are covered, so a tree of depth n takes log2(n) passes.
+    """
+    # The sums cover as many levels as a link spans, and a link has the product of their factors.
+    start = {"above": F.col("parent"), "factor": factor}
+    children = nodes.groupBy("host", F.col("parent").alias("node")).agg(F.sum(value).alias(name))
+    links = materialize(nodes.withColumns(start).select(*NODE, *start).dropna(subset="above"))
+    sums = materialize(children.dropna(subset="node"))
+    while not links.isEmpty():
+        raised = links.join(sums, NODE).select("host", "above", F.col("factor") * F.col(name))
+        sums = materialize(sums.union(raised).groupBy(*NODE).agg(F.sum(name).alias(name)))
+        onward = links.toDF("host", "above", "beyond", "further")
+        longer = lookup(links, onward, ["host", "above"], spread_by=["node"]).withColumns(
+            {"above": F.col("beyond"), "factor": F.col("factor") * F.col("further")}
+        )
+        links = materialize(longer.select(*links.columns))
+    return materialize(nodes.join(sums, NODE, "left").fillna({name: 0.0}))
+
+
+def _with_own_ratings(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """Give each page those ``nodes`` and ``stock_texts`` of its host's tree that it has itself."""
+    stock_texts = trees.select("host", F.explode("stock_texts").alias("node"))
+    entries = trees.select("host", F.inline("nodes")).unionByName(stock_texts, True)
+
+    rows = rows.withColumn("page", F.xxhash64("host", "html"))
+    features = batch_udf(_page_features, FEATURES)("html")["features"]
+    keys = F.transform(features, lambda own: F.when(own.is_text, own.feature).otherwise(own.node))
+    asked = materialize(rows.select("host", "page", F.explode(keys).alias("node")))
+    is_node = F.isnotnull("importance")
+    ratings = (
+        lookup(asked, materialize(entries), NODE, spread_by=["page"])
+        .groupBy("page")
+        .agg(
+            F.collect_set(F.when(is_node, F.struct("node", "importance"))).alias("nodes"),
+            F.collect_set(F.when(~is_node, F.col("node"))).alias("stock_texts"),
+        )
+    )
+    spread_by = ["page_id", "url"]
+    rated = lookup(rows, materialize(ratings), ["page"], "left", spread_by, may_broadcast=False)
+    return rated.withColumnRenamed("page", "tree")
+
+
+def _clean_pages(markup: pa.Array, keys: pa.Array, nodes: pa.Array, stock_texts: pa.Array) -> dict:
+    """Pages with equal ``keys`` have the same ratings, which are then read only once."""
     trees, texts = {}, []
-    for row, (html, host) in enumerate(zip(markup.to_pylist(), hosts.to_pylist())):
-        if host not in trees:
+    for row, (html, key) in enumerate(zip(markup.to_pylist(), keys.to_pylist())):
+        if key not in trees:
             importance = {node["node"]: node["importance"] for node in nodes[row].as_py() or ()}
-            trees[host] = importance, set(stock_texts[row].as_py() or ())
-        texts.append(main_text(Page(html), *trees[host]))
+            trees[key] = importance, set(stock_texts[row].as_py() or ())
+        texts.append(main_text(Page(html), *trees[key]))
     return {"text": texts}

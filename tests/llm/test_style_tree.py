@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storepanel.llm import queries
+from storepanel.llm import queries, style_tree
 from storepanel.llm.html_blocks import Page
 from storepanel.llm.page_cleaning import main_text
 from storepanel.llm.style_tree import extract_main_text, site_style_trees
@@ -79,6 +79,41 @@ def test_templates_are_learnt_from_each_site(spark, without_broadcasts):
     assert sum(alone(markup) != article for _, markup, article in pages[:60]) >= 24
 
 
+def section(name, count):
+    """Pages in a wrapper of their own, with a stock paragraph and a footer that gives no hint."""
+    notice, footer = prose(f"{name} notice", 10), prose(f"{name} footer", 150, 150)
+    for number in range(count):
+        article = prose(f"{name}/{number}", 40)
+        markup = f"<div class={name}><div><p>{article}<p>{notice}</div><div><p>{footer}</div></div>"
+        yield f"https://big.example.com/{name}/{number}", markup, article
+
+
+def assert_articles(spark, pages):
+    rows = spark.createDataFrame([(at, *page[:2]) for at, page in enumerate(pages)], PAGES)
+    found = extract_main_text(rows).sort("page_id").collect()
+    assert [row.text for row in found] == [article for *_, article in pages]
+
+
+def test_layouts_that_are_rare_on_their_host_are_rated_too(spark):
+    rare = [page for at in range(25) for page in section(f"s{at}x", 5)]
+    assert_articles(spark, [*section("common", 200), *rare])
+
+
+def test_a_tree_in_many_rows_gives_the_same_texts(spark, monkeypatch):
+    monkeypatch.setattr(style_tree, "ENTRIES_PER_ROW", 30)
+    large = [page for at in range(25) for page in section(f"s{at}x", 5)]
+    assert_articles(spark, [*large, large[0], *site("unique.example.com", 6)])
+
+
+def test_what_only_versions_of_one_article_have_is_no_template(spark):
+    pages = list(section("common", 40))
+    (url, markup, article), quote = pages.pop(), prose("quote", 20)
+    for at in range(5):
+        edited = markup.replace(article, f"{article}<blockquote>{quote}</blockquote><p>v{at}")
+        pages.append((url, edited, f"{article}\n\n{quote}\n\nv{at}"))
+    assert_articles(spark, [*pages, (url, markup.replace(article, ""), "")])
+
+
 def test_importance_is_one_less_the_entropy_of_the_texts(spark):
     markup = [f"<p>{prose(at)}</p><pre>text {at % 8}</pre><h6>same</h6>" for at in range(16)]
     rows = [(at, "http://Site.example.com:80/", page) for at, page in enumerate(markup)]
