@@ -116,6 +116,3 @@ TEMPLATES = {
 
 # Open licences are often preceded by this reservation, so it holds only where no other is found.
 RESERVATION = "LicenseRef-All-Rights-Reserved"
-
-# Only passages with one of these are compared with the templates.
-CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "redistribut")

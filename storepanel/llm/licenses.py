@@ -1,18 +1,22 @@
 """Finding the licence of every file in a tree, from its own notice or the nearest licence file.
 
 Notices are compared with templates by the cosine of their sparse TF-IDF vectors. Only notices and
-paths are shuffled, and a notice that many files carry is scored once.
+paths are shuffled, and a notice that many files carry is scored once. A passage is passed over only
+if a bound on its cosine shows that it cannot match any template.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepanel.functions.numeric import any_of
 from storepanel.llm.documents import whole_text
-from storepanel.llm.license_templates import CUES, RESERVATION, TEMPLATES
+from storepanel.llm.license_templates import RESERVATION, TEMPLATES
 from storepanel.operators.joins import lookup
 from storepanel.sources.scratch import materialize
 
@@ -52,17 +56,25 @@ def scan_licenses(
     keep = [name for name in keep if name.lower() not in results]
     path = F.col("path").cast("string")
     is_license_file = F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))
+    wordings = [
+        (name, text)
+        for name, texts in templates.items()
+        for text in (*texts, f"SPDX-License-Identifier: {name}")
+    ]
+    index = materialize(_template_index(files.sparkSession, wordings))
+    gate = _Gate(index, len(wordings), min_similarity)
     scanned = materialize(
         files.select(
             F.monotonically_increasing_id().alias("row"),
             F.struct(*keep, path.alias("path")).alias("file"),
             is_license_file.alias("is_license_file"),
-            _notices(whole_text(), is_license_file).alias("notices"),
+            _notices(whole_text(), is_license_file, gate).alias("notices"),
         )
     )
 
     notices = scanned.select("row", F.explode("notices").alias("notice"))
-    matches = _best_templates(notices.select("notice").distinct(), templates, min_similarity)
+    distinct = notices.select("notice").distinct()
+    matches = _best_templates(distinct, index, len(wordings), min_similarity)
     matched = lookup(notices, materialize(matches), ["notice"], spread_by=["row"])
     own = matched.groupBy("row").agg(_best().alias("own"))
     unknown = F.when(F.col("is_license_file"), "NOASSERTION")
@@ -94,32 +106,89 @@ def scan_licenses(
     )
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
-    """The distinct passages of a text that may state a licence."""
+class _Gate:
+    """Tests on a passage's words that it is sure to pass if it is close enough to a template.
+
+    The squared cosine is at most the share of the template's squared weights that lies on common
+    terms, times that share of the passage's (Cauchy-Schwarz).
+    """
+
+    def __init__(self, index: DataFrame, templates: int, min_similarity: float):
+        # Similarities are rounded to six places before they are compared.
+        self.least = max(min_similarity - 1e-6, 0) ** 2
+
+        # A pair needs both of its words, so it is booked on the longer, which tends to be rarer.
+        shares = defaultdict(lambda: np.zeros(templates))
+        for term, postings in index.select("term", "postings").collect():
+            for posting in postings:
+                shares[max(term.split(" "), key=len)][posting.template] += posting.weight**2
+        self.words = sorted(shares, key=lambda word: (len(word), word))
+        self.shares = [shares[word].tolist() for word in self.words]
+
+        # All the words that are no cue are, even together, too little of any template.
+        self.cues, spared = [], np.zeros(templates)
+        for word in self.words:
+            if (spared + shares[word]).max() < self.least:
+                spared += shares[word]
+            else:
+                self.cues.append(word)
+
+    def has_cue(self, words: Column) -> Column:
+        return F.exists(words, lambda word: word.isin(self.cues))
+
+    def may_match(self, words: Column) -> Column:
+        table = F.from_json(F.lit(json.dumps(self.shares)), "array<array<double>>")
+        vocabulary = F.lit(self.words)
+
+        def add(sums: Column, word: Column) -> Column:
+            shares = F.element_at(table, F.array_position(vocabulary, word).cast("int"))
+            return F.zip_with(sums, shares, lambda total, share: F.nvl(total, F.lit(0.0)) + share)
 
-    def has_cue(passage: Column) -> Column:
-        # The array makes Spark lower the passage once rather than once for each cue.
-        return F.exists(F.array(F.lower(passage)), lambda low: any_of(map(low.contains, CUES)))
+        def is_enough(known: Column) -> Column:
+            shares = F.aggregate(F.array_distinct(known), F.array().cast("array<double>"), add)
+            # Of the passage's words and pairs, one found n times weighs at most 4n/e when squared,
+            # and those that no template has weigh at least 1 and are the rarest.
+            common = 4 / math.e * (2 * F.array_size(known) - 1)
+            foreign = F.greatest(2 * F.array_size(F.array_except(words, known)) - 1, F.lit(0))
+            return F.array_max(shares) * common >= self.least * (common + foreign)
 
+        known = F.filter(words, lambda word: word.isin(self.words))
+        return self.has_cue(words) & _holds(known, is_enough)
+
+
+def _holds(value: Column, test: Callable[[Column], Column]) -> Column:
+    """``test(value)``. The array makes Spark compute the value once however often it is used."""
+    return F.exists(F.array(value), test)
+
+
+def _notices(text: Column, is_license_file: Column, gate: _Gate) -> Column:
+    """The distinct passages of a text that may state a licence."""
     passages = F.concat(
         *(F.split(text, pattern) for pattern in PASSAGE_BREAKS),
         F.regexp_extract_all(text, F.lit(SPDX_TAG), 0),
         F.when(is_license_file, F.array(text)).otherwise(F.array()),
     )
     anonymous = F.transform(
-        F.filter(passages, has_cue), lambda passage: F.regexp_replace(passage, HOLDER, "copyright ")
+        F.array_distinct(passages), lambda passage: F.regexp_replace(passage, HOLDER, "copyright ")
     )
-    return F.when(has_cue(text), F.array_distinct(anonymous))
+    notices = F.filter(anonymous, lambda passage: _holds(_words(passage), gate.may_match))
+    # Only cutting out a tag or a holder can give a passage a word that its text lacks.
+    promising = gate.has_cue(_words(text)) | text.rlike(SPDX_TAG) | text.rlike(HOLDER)
+    return F.when(promising, F.array_distinct(notices))
+
+
+def _words(text: Column) -> Column:
+    lowered = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(lowered, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0)
 
 
 def _term_counts(rows: DataFrame, text: str) -> DataFrame:
     """Replace ``text`` by a row for each of its words and word pairs, with 1 + log of its count."""
-    lowered = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     words = F.col("words")
     pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
     others = [name for name in rows.columns if name != text]
     return (
-        rows.withColumn("words", F.regexp_extract_all(lowered, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0))
+        rows.withColumn("words", _words(F.col(text)))
         .select(*others, F.explode(F.array_compact(F.concat(words, pairs))).alias("term"))
         .groupBy(*others, "term")
         .agg((1 + F.log(F.count("*"))).alias("frequency"))
@@ -148,22 +217,16 @@ def _rarity(having: Column, templates: int) -> Column:
 
 
 def _best_templates(
-    notices: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
+    notices: DataFrame, index: DataFrame, templates: int, min_similarity: float
 ) -> DataFrame:
     """The ``license`` and ``similarity`` of each ``notice`` that is close to a template."""
-    wordings = [
-        (name, text)
-        for name, texts in templates.items()
-        for text in (*texts, f"SPDX-License-Identifier: {name}")
-    ]
-    index = materialize(_template_index(notices.sparkSession, wordings))
     numbered = materialize(notices.withColumn("number", F.monotonically_increasing_id()))
 
     # Everything below groups by notice first, so this one shuffle serves all of it.
     terms = _term_counts(numbered.repartition("number"), "notice")
     # The index is as small as the list of templates that the caller holds in memory.
     weighted = terms.join(F.broadcast(index), "term", "left").withColumn(
-        "own_weight", F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), len(wordings)))
+        "own_weight", F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), templates))
     )
     norm = F.sqrt(F.sum(F.col("own_weight") ** 2).over(Window.partitionBy("number")))
     cosines = (
