@@ -1,8 +1,8 @@
 """Judging documents by the share of their lines that are content rather than boilerplate.
 
 A linear-chain conditional random field labels the lines, so that a short or odd line is read in the
-light of its neighbours. One of its features is whether the corpus repeats the line, which is counted
-over the hashes of all lines.
+light of its neighbours. One of its features is whether the corpus repeats the line, which is
+counted over the hashes of all lines.
 """
 
 from collections.abc import Callable
