@@ -15,8 +15,14 @@ from storepanel.operators.panel import join_by_store, trading_days
 from storepanel.plans.forecasts import CUTOFF, saved_trees, train_boosted
 from storepanel.plans.ingestion import load_all_columns
 from storepanel.session import run_together
-from storepanel.sources.inputs import fingerprint, read_days_and_stores, read_input, read_inputs
-from storepanel.sources.scratch import materialize
+from storepanel.sources.inputs import (
+    fingerprint,
+    read_days_and_stores,
+    read_input,
+    read_inputs,
+    read_series_inputs,
+)
+from storepanel.sources.scratch import cached, materialize
 from storepanel.sources.tables import OutputFolder
 
 # Three successive six-week holdouts, the last of which ends with the export.
@@ -104,9 +110,9 @@ def compare_boosted_model(
 
     The result is stored as ``model_comparison`` and each model's overall sMAPE as ``model_scores``.
     """
-    days, stores = read_days_and_stores(spark, data_dir)
+    days, stores = read_series_inputs(spark, data_dir)
     history = features.through(days, cutoff)
-    training = materialize(features.training_days(history, stores))
+    training = features.training_days(history, stores)
     held_out = features.holdout(trading_days(days), cutoff)
 
     def boosted_forecasts() -> DataFrame:
@@ -118,9 +124,13 @@ def compare_boosted_model(
         "baseline_smape": lambda: baseline.predict(held_out, baseline.fit(training, stores)),
         "boosted_smape": boosted_forecasts,
     }
+    with cached(training):
+        # Once they are in the cache, both models find the days partitioned by store.
+        training.count()
+        results = run_together(spark, *models.values())
     scores = [
         scoring.smape(forecasts, ["store"]).withColumnRenamed("smape", name)
-        for name, forecasts in zip(models, run_together(spark, *models.values()))
+        for name, forecasts in zip(models, results)
     ]
     side_by_side = reduce(lambda left, right: left.join(right.drop("scored"), "store"), scores)
     boosted_wins = F.col("boosted_smape") < F.col("baseline_smape")
