@@ -1,7 +1,8 @@
 """The fit of one store's baseline model, as run inside a task."""
 
+import itertools
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark import cloudpickle
 from storepanel.forecasting.features import EVENTS
 from storepanel.forecasting.regression import (
     DAYS_PER_YEAR,
-    robust_ridge,
+    median,
+    robust_ridges,
     weekday_terms,
     yearly_terms,
 )
@@ -59,66 +61,82 @@ def store_fitter(settings: Sequence[tuple[int, int]]) -> Callable[[pa.Table], pa
     Harmonics that only other settings use get coefficients of 0, so all models are scored alike.
     """
     pairs = [tuple(setting) for setting in settings]
-    most_terms = max(terms for _, terms in pairs)
+    design = _Design(pairs)
     flags = [f"is_{event}" for event in EVENTS]
 
     def fit_store(rows: pa.Table) -> pa.Table:
-        # A fixed order makes the sums, and so the model, independent of the shuffle.
-        rows = rows.sort_by([(column, "ascending") for column in ("day", *flags)])
         [first] = rows[:1].to_pylist()
         own = [(first["changepoints"], first["yearly_terms"])] if "changepoints" in first else pairs
-        day, log_sales = rows["day"].to_numpy(), rows["log_sales"].to_numpy()
-        events = np.column_stack([rows[flag].to_numpy() for flag in flags])
-        harmonics = yearly_terms(day, most_terms)
-        # The deviation on the log scale that goes with the records' relative one.
-        spread = np.sqrt(np.log1p(np.median(rows["spread"].to_numpy()) ** 2))
-        models = [
-            {"store": first["store"], "changepoints": bends, "yearly_terms": terms}
-            | _fit(day, log_sales, events, harmonics[:, : 2 * terms], bends, spread)
-            for bends, terms in own
-        ]
-        for model in models:
-            unused = np.zeros(2 * (most_terms - model["yearly_terms"]))
-            model["yearly"] = np.concatenate([model["yearly"], unused])
+        columns = [rows[name].to_numpy() for name in ("log_sales", "spread", "day", *flags)]
+        # A fixed order makes the sums, and so the model, independent of the shuffle.
+        order = np.lexsort(columns[2:][::-1])
+        log_sales, spread, day, *events = (column[order] for column in columns)
+        series = day, log_sales, spread, np.column_stack(events), yearly_terms(day, design.terms)
+        models = [{"store": first["store"]} | model for model in design.fit(own, *series)]
         return pa.Table.from_pylist(models, MODEL_SCHEMA)
 
     return fit_store
 
 
-def _fit(
-    day: np.ndarray,
-    log_sales: np.ndarray,
-    events: np.ndarray,
-    harmonics: np.ndarray,
-    bends: int,
-    spread: float,
-) -> dict:
-    """Time is in years up to 0 on the last day, so ``level`` is the trend's final value."""
-    trained_days = np.count_nonzero(np.diff(day)) + 1
-    years = (day - day[-1])[:, None] / DAYS_PER_YEAR
-    span = -years[0, 0]
-    knots = span * (np.linspace(0, BEND_RANGE, bends + 1)[1:] - 1)
-    has_trend = trained_days >= MIN_DAYS_FOR_TREND
-    terms = {
-        "level": np.ones_like(years),
-        "slope": years * has_trend,
-        "bends": np.minimum(years - knots, 0) * has_trend,
-        "weekly": weekday_terms(day),
-        "yearly": harmonics * (trained_days >= MIN_DAYS_FOR_YEARLY),
-        "events": events,
-    }
-    widths = [term.shape[1] for term in terms.values()]
-    penalty = np.repeat([PENALTIES[name] for name in terms], widths)
-    coefficients, deviation = robust_ridge(np.hstack(list(terms.values())), log_sales, penalty)
-    model = dict(zip(terms, np.split(coefficients, np.cumsum(widths))))
-    return model | {
-        "level": model["level"][0],
-        "slope": model["slope"][0],
-        "trained_days": trained_days,
-        "last_day": day[-1],
-        "span": span,
-        "knots": knots,
-        "days_with": events.sum(axis=0).tolist(),
-        "days_without": (1 - events).sum(axis=0).tolist(),
-        "noise": np.hypot(deviation, spread) if trained_days >= MIN_DAYS_FOR_NOISE else None,
-    }
+class _Design:
+    """The terms of several settings side by side, so that their fits share most of the work."""
+
+    def __init__(self, settings: Sequence[tuple[int, int]]):
+        self.terms = max(terms for _, terms in settings)
+        counts = sorted({bends for bends, _ in settings})
+        self.knots = np.concatenate([np.linspace(0, BEND_RANGE, n + 1)[1:] - 1 for n in counts])
+        self.own_knots = {bends: np.repeat(counts, counts) == bends for bends in counts}
+        widths = [1, 1, len(self.knots), 7, 2 * self.terms, len(EVENTS)]
+        self.penalty = np.repeat(list(PENALTIES.values()), widths)
+        bounds = itertools.pairwise(itertools.accumulate(widths, initial=0))
+        self.parts = dict(zip(PENALTIES, itertools.starmap(slice, bounds)))
+        self.columns = {setting: np.ones(sum(widths), bool) for setting in settings}
+        for (bends, terms), chosen in self.columns.items():
+            chosen[self.parts["bends"]] = self.own_knots[bends]
+            chosen[self.parts["yearly"]][2 * terms :] = False
+
+    def fit(
+        self,
+        settings: Sequence[tuple[int, int]],
+        day: np.ndarray,
+        log_sales: np.ndarray,
+        spread: np.ndarray,
+        events: np.ndarray,
+        harmonics: np.ndarray,
+    ) -> Iterator[dict]:
+        """Time is in years up to 0 on the last day, so ``level`` is the trend's final value."""
+        trained_days = np.count_nonzero(np.diff(day)) + 1
+        years = (day - day[-1])[:, None] / DAYS_PER_YEAR
+        span = -years[0, 0]
+        knots = span * self.knots
+        terms = {"level": 1.0, "weekly": weekday_terms(day), "events": events}
+        if trained_days >= MIN_DAYS_FOR_TREND:
+            terms |= {"slope": years, "bends": np.minimum(years - knots, 0)}
+        if trained_days >= MIN_DAYS_FOR_YEARLY:
+            terms["yearly"] = harmonics
+        design = np.zeros((len(day), len(self.penalty)))
+        for name, term in terms.items():
+            design[:, self.parts[name]] = term
+
+        # The deviation on the log scale that goes with the records' relative one.
+        within_days = np.sqrt(np.log1p(median(spread) ** 2))
+        has_noise, days_with = trained_days >= MIN_DAYS_FOR_NOISE, events.sum(axis=0)
+        shared = {
+            "trained_days": trained_days,
+            "last_day": day[-1],
+            "span": span,
+            "days_with": days_with.tolist(),
+            "days_without": (len(day) - days_with).tolist(),
+        }
+        fits = robust_ridges(design, log_sales, self.penalty, map(self.columns.get, settings))
+        for (bends, yearly), (coefficients, deviation) in zip(settings, fits):
+            model = {name: coefficients[part] for name, part in self.parts.items()}
+            yield shared | model | {
+                "changepoints": bends,
+                "yearly_terms": yearly,
+                "level": model["level"][0],
+                "slope": model["slope"][0],
+                "knots": knots[self.own_knots[bends]],
+                "bends": model["bends"][self.own_knots[bends]],
+                "noise": np.hypot(deviation, within_days) if has_noise else None,
+            }

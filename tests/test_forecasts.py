@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
-from storepanel.forecasting import baseline, features
+from storepanel.forecasting import baseline, features, regression
 from storepanel.forecasting.baseline import Setting
 from storepanel.forecasting.baseline_fit import store_fitter
 from storepanel.plans import evaluation, forecasts
@@ -314,3 +314,16 @@ def test_the_best_settings_beat_the_store_mean(spark, sample_dir):
         errors.append(len(later) * smape(later.sales, means))
     best = evaluation.tune_forecast(spark, sample_dir).where("is_best").toPandas()
     assert (best.smape * best.scored).sum() <= 0.7 * sum(errors)
+
+
+@pytest.mark.parametrize("days", [1, 2, 501])
+def test_fits_that_share_their_sums_equal_separate_fits(days):
+    rng = np.random.default_rng(5)
+    design = np.column_stack([np.ones(days), rng.normal(size=(days, 4)), np.zeros(days)])
+    y = 8 + design[:, 1] + rng.standard_cauchy(days).clip(-30, 30)
+    penalty, choices = np.array([0, 1, 1, 30, 0.1, 1]), [np.arange(6) != at for at in (1, 3, 6)]
+    fits = regression.robust_ridges(design, y, penalty, choices)
+    for chosen, (coefficients, deviation) in zip(choices, fits, strict=True):
+        alone, noise = regression.robust_ridge(design[:, chosen], y, penalty[chosen])
+        assert [*coefficients[chosen], deviation] == pytest.approx([*alone, noise], abs=1e-10)
+        assert not coefficients[~chosen].any()
