@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from storepanel.functions.numeric import indicator
 from storepanel.functions.retail import competitor_is_open
 from storepanel.operators.panel import open_days
+from storepanel.session import session_settings
 from storepanel.sources.scratch import materialize
 
 # The solver stops once its residual has shrunk by this factor.
@@ -25,6 +26,9 @@ SOLVER_TOLERANCE = 1e-11
 # The coefficient is undetermined if store and date effects explain all but this share of arrivals.
 UNEXPLAINED_FLOOR = 1e-10
 
+# The most store-days that a Python worker is handed at once; a row holds all those of a store.
+POINTS_PER_BATCH = 100_000
+
 
 def competitor_effect_two_way(days: DataFrame, stores: DataFrame) -> DataFrame:
     """One row: what was fitted, the ``coefficient`` and the ``effect_pct`` that it implies.
@@ -48,12 +52,15 @@ def competitor_effect_two_way(days: DataFrame, stores: DataFrame) -> DataFrame:
     )
     day, store_count, x, y, xx, xy = (column.to_numpy() for column in per_date.columns)
 
-    date_effects = _conjugate_gradients(
-        lambda effects: store_count * effects - _sum_of_store_means(series, day, effects),
-        target=x,
-        diagonal=store_count,
-        scale=xx.sum(),
-    )
+    stores_per_batch = POINTS_PER_BATCH // max(len(day), 1) or 1
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(stores_per_batch)}
+    with session_settings(series.sparkSession, batches):
+        date_effects = _conjugate_gradients(
+            lambda effects: store_count * effects - _sum_of_store_means(series, day, effects),
+            target=x,
+            diagonal=store_count,
+            scale=xx.sum(),
+        )
     unexplained = xx.sum() - x @ date_effects
     determined = unexplained > UNEXPLAINED_FLOOR * max(xx.sum(), 1.0)
     estimate = float((xy.sum() - y @ date_effects) / unexplained) if determined else None

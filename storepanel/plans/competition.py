@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepanel.operators import fixed_effects, impact, panel, rollups
-from storepanel.sources.inputs import read_days_and_stores
+from storepanel.sources.inputs import read_days_and_stores, read_series_inputs
 from storepanel.sources.scratch import materialize
 from storepanel.sources.tables import OutputFolder
 
@@ -93,4 +93,4 @@ def competitor_arrival_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitor_effect_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain-wide effect of an arrival, net of each store's level and each date's swing."""
-    return fixed_effects.competitor_effect_two_way(*read_days_and_stores(spark, data_dir))
+    return fixed_effects.competitor_effect_two_way(*read_series_inputs(spark, data_dir))

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from storepanel.operators import fixed_effects
 from storepanel.plans.competition import competitor_effect_two_way
 from tests.chains import dates
 from tests.support import numbered, run_sql, write_inputs
@@ -63,3 +64,22 @@ def test_an_effect_that_dates_or_stores_explain_is_undetermined(spark, tmp_path,
 
 def test_without_records(spark, empty_dir):
     assert tuple(competitor_effect_two_way(spark, empty_dir).first()) == (0, 0, 0, None, None)
+
+
+def test_workers_get_a_bounded_number_of_store_days_at_once(spark, tmp_path, monkeypatch):
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def checked(batch):
+        if len(batch["days"].flatten()) > 60:
+            raise MemoryError("The batch is too large")
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    monkeypatch.setattr(fixed_effects, "POINTS_PER_BATCH", 60)
+    data_dir = chain(tmp_path, [dates("2014-01-05", "2014-12-31", 15)] * 30, [3, 8, None] * 10)
+    fitted = competitor_effect_two_way(spark, data_dir).first()
+    assert tuple(fitted) == pytest.approx(fit_with_dummies(data_dir), rel=1e-9)
