@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepanel.functions.retail import is_set
+from storepanel.session import session_settings, small_file_tasks
 from storepanel.sources import csv_records
 from storepanel.sources.csv_lines import batch_lines, stream_files, with_delivered_names
 from storepanel.sources.csv_records import SALES_LAYOUT
+from storepanel.sources.filesystem import SharedPath
 from storepanel.sources.scratch import cached, scratch_table
 from storepanel.sources.tables import OutputFolder
 from storepanel.streaming.runner import Pace, keep_current
 
+# Unlike object stores, these file systems tell a file's size sooner than a task could report it.
+QUICK_LOOKUP_SCHEMES = ("file:", "hdfs:", "viewfs:")
+
 
 def stream_sales_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -35,7 +40,12 @@ def stream_sales_files(
             added = _daily_totals(records)
             totals.replace(_add(totals.read(), added) if totals.exists() else added, tag)
 
-    return keep_current(totals, stream_files(spark, folder, **pace.source_options), load, pace)
+    settings = small_file_tasks(spark)
+    if SharedPath(spark, folder).qualified().startswith(QUICK_LOOKUP_SCHEMES):
+        in_tasks_beyond = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+        settings[in_tasks_beyond] = str(pace.files_per_batch)
+    with session_settings(spark, settings):
+        return keep_current(totals, stream_files(spark, folder, **pace.source_options), load, pace)
 
 
 def _daily_totals(records: DataFrame) -> DataFrame:
