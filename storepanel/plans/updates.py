@@ -10,9 +10,15 @@ from storepanel.forecasting import baseline, features
 from storepanel.operators import feeds, impact, rollups
 from storepanel.operators.feeds import CHANGE_ORDER, REPORT_ORDER, STORE_MONTH
 from storepanel.operators.joins import prefilter
-from storepanel.operators.panel import join_by_store
+from storepanel.operators.panel import join_by_store, trading_days
 from storepanel.session import run_together
-from storepanel.sources.inputs import fingerprint, read_days_and_stores, read_input, read_inputs
+from storepanel.sources.inputs import (
+    fingerprint,
+    read_days_and_stores,
+    read_input,
+    read_inputs,
+    series_session,
+)
 from storepanel.sources.schemas import PROMO2_ATTRIBUTES, STORE_DAYS, STORES, pad_to
 from storepanel.sources.scratch import materialize
 from storepanel.sources.tables import OutputFolder
@@ -137,6 +143,7 @@ def refresh_forecast(
     inputs = fingerprint(spark, data_dir, names)
     if published.is_tagged(inputs):
         return published.read()
+    spark = series_session(spark, data_dir)
 
     def fitted(days: DataFrame, summaries: DataFrame) -> DataFrame:
         training = features.training_days(prefilter(days, summaries, ["store"]), summaries)
@@ -154,6 +161,8 @@ def refresh_forecast(
         lambda: merge_day_reports(spark, data_dir, output.path),
         lambda: merge_store_changes(spark, data_dir, output.path),
     )
+    # Every read of the merged table would shuffle all records again to apply the reports.
+    days = materialize(trading_days(days).drop("customers", "report_id"))
     summaries = features.training_summary(days, stores)
     affected = materialize(summaries.join(saved, ["store", "training_digest"], "left_anti"))
     models.merge(fitted(days, affected))
