@@ -173,3 +173,11 @@ def test_a_stored_table_is_refused_as_a_stream(spark, tmp_path):
     stored(spark, data_dir, "store_days").replace(frame(spark, "store_days", []))
     with pytest.raises(ValueError, match="stored table"):
         activity.stream_monthly_activity(spark, data_dir)
+
+
+def test_a_batch_writes_one_file_per_range_of_stores(spark, tmp_path):
+    stores = [{"store": store} for store in range(3 * activity.STORES_PER_RANGE)]
+    days = [row | {"record_id": row["store"], "date": date("2014-01-01")} for row in stores]
+    data_dir = write_inputs(tmp_path, store_days=days, stores=stores)
+    activity.stream_competitor_impact(spark, data_dir, f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/running_months/*/_range=*/*.parquet"))) == 3
