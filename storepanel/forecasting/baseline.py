@@ -6,6 +6,7 @@ Scale", 2018). Fitting gives an ordinary table with one row of coefficients per
 is a join with that table and plain column arithmetic.
 """
 
+import datetime
 import math
 from collections.abc import Sequence
 from statistics import NormalDist
@@ -15,7 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from storepanel.forecasting.baseline_fit import MIN_DAYS_FOR_TREND, MODEL_SCHEMA, store_fitter
+from storepanel.forecasting.baseline_fit import (
+    MIN_DAYS_FOR_TREND,
+    MODEL_SCHEMA,
+    TRIAL_SCHEMA,
+    store_fitter,
+)
 from storepanel.forecasting.features import (
     EVENTS,
     calendar_events,
@@ -51,12 +57,15 @@ def own_models(
     stores: DataFrame,
     settings: Sequence[Setting] = (Setting(),),
     chosen: DataFrame | None = None,
+    cutoffs: Sequence[datetime.date] = (),
 ) -> DataFrame:
     """What each listed store's own history gives for each setting, ready to be saved.
 
     With ``chosen``, a table of store and setting, a store is fitted with just that one of the
     ``settings``, or with the default if it has no row there. A short history gets a model without
     yearly seasonality or trend. A store without any has ``trained_days`` 0 and no coefficients.
+
+    With ``cutoffs``, one pass gives the models for the days through each, marked by ``cutoff``.
     """
     names = list(Setting._fields)
     columns = ["store", "log_sales", "spread", *(f"is_{event}" for event in EVENTS)]
@@ -71,7 +80,12 @@ def own_models(
         wanted = wanted.fillna(Setting()._asdict())
         days = days.join(wanted.select("store", *names), "store")
 
-    fitter, schema = store_fitter(settings), from_arrow_schema(MODEL_SCHEMA)
+    if cutoffs:
+        wanted = wanted.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        names.append("cutoff")
+
+    fitter = store_fitter(settings, cutoffs)
+    schema = from_arrow_schema(TRIAL_SCHEMA if cutoffs else MODEL_SCHEMA)
     return (
         wanted.join(days.groupBy("store").applyInArrow(fitter, schema), ["store", *names], "left")
         .fillna({"trained_days": 0})

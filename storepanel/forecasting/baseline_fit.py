@@ -1,5 +1,6 @@
 """The fit of one store's baseline model, as run inside a task."""
 
+import datetime
 import itertools
 import sys
 from collections.abc import Callable, Iterator, Sequence
@@ -52,16 +53,21 @@ MODEL_SCHEMA = pa.schema(
         "noise": pa.float64(),
     }
 )
+TRIAL_SCHEMA = MODEL_SCHEMA.append(pa.field("cutoff", pa.date32()))
 
 
-def store_fitter(settings: Sequence[tuple[int, int]]) -> Callable[[pa.Table], pa.Table]:
+def store_fitter(
+    settings: Sequence[tuple[int, int]], cutoffs: Sequence[datetime.date] = ()
+) -> Callable[[pa.Table], pa.Table]:
     """A function from one store's training days to its model for each of the settings.
 
     Days that carry ``changepoints`` and ``yearly_terms`` get the model of that one setting.
     Harmonics that only other settings use get coefficients of 0, so all models are scored alike.
+    With ``cutoffs``, there are models for the days through each, marked by their ``cutoff``.
     """
     pairs = [tuple(setting) for setting in settings]
     design = _Design(pairs)
+    last_days = np.array(cutoffs, "datetime64[D]").astype(int)
     flags = [f"is_{event}" for event in EVENTS]
 
     def fit_store(rows: pa.Table) -> pa.Table:
@@ -72,8 +78,14 @@ def store_fitter(settings: Sequence[tuple[int, int]]) -> Callable[[pa.Table], pa
         order = np.lexsort(columns[2:][::-1])
         log_sales, spread, day, *events = (column[order] for column in columns)
         series = day, log_sales, spread, np.column_stack(events), yearly_terms(day, design.terms)
-        models = [{"store": first["store"]} | model for model in design.fit(own, *series)]
-        return pa.Table.from_pylist(models, MODEL_SCHEMA)
+        lengths = dict(zip(cutoffs, day.searchsorted(last_days, "right"))) or {None: len(day)}
+        models = [
+            {"store": first["store"], "cutoff": cutoff} | model
+            for cutoff, length in lengths.items()
+            if length
+            for model in design.fit(own, *(part[:length] for part in series))
+        ]
+        return pa.Table.from_pylist(models, TRIAL_SCHEMA if cutoffs else MODEL_SCHEMA)
 
     return fit_store
 

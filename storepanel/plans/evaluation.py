@@ -64,20 +64,21 @@ def tune_forecast(
     Each cutoff's trials are stored as ``trials/<cutoff>`` when they finish and are not repeated
     while the inputs and the grid stay the same. The winners are stored as ``best_settings``.
     """
-    days, stores = read_days_and_stores(spark, data_dir)
+    days, stores = read_series_inputs(spark, data_dir)
     output = OutputFolder(spark, output_dir)
     tag = fingerprint(spark, data_dir, ["store_days", "stores"], tuple(grid))
     trials = {cutoff: output.table(f"trials/{cutoff}") for cutoff in cutoffs}
 
-    def run_trials(training: DataFrame, cutoff: datetime.date) -> None:
-        models = baseline.fit(features.through(training, cutoff), stores, grid)
+    def run_trials(fitted: DataFrame, cutoff: datetime.date) -> None:
+        models = baseline.with_fallback(fitted.where(F.col("cutoff") == cutoff).drop("cutoff"))
         forecasts = baseline.predict(features.holdout(trading_days(days), cutoff), models)
         scores = scoring.smape(forecasts, STORE_SETTING)
         trials[cutoff].replace(scores.withColumn("cutoff", F.lit(cutoff)), tag)
 
     if pending := [cutoff for cutoff, table in trials.items() if not table.is_tagged(tag)]:
-        shared = materialize(features.training_days(features.through(days, max(pending)), stores))
-        run_together(spark, *(partial(run_trials, shared, cutoff) for cutoff in pending))
+        training = features.training_days(features.through(days, max(pending)), stores)
+        fitted = materialize(baseline.own_models(training, stores, grid, cutoffs=pending))
+        run_together(spark, *(partial(run_trials, fitted, cutoff) for cutoff in pending))
 
     all_trials = reduce(DataFrame.union, (table.read() for table in trials.values()))
     overall = scoring.pooled(all_trials, STORE_SETTING)

@@ -327,3 +327,15 @@ def test_fits_that_share_their_sums_equal_separate_fits(days):
         alone, noise = regression.robust_ridge(design[:, chosen], y, penalty[chosen])
         assert [*coefficients[chosen], deviation] == pytest.approx([*alone, noise], abs=1e-10)
         assert not coefficients[~chosen].any()
+
+
+def test_one_pass_gives_the_models_of_every_cutoff(spark):
+    stores = frame(spark, "stores", numbered([{}] * 3, "store"))
+    days = frame(spark, "store_days", planted_days(0) + planted_days(1, first="2015-05-01"))
+    training, grid = features.training_days(days, stores), evaluation.SETTINGS_GRID
+    cutoffs = evaluation.BACKTEST_CUTOFFS[:2]
+    together = baseline.own_models(training, stores, grid, cutoffs=cutoffs).toArrow().to_pylist()
+    assert len(together) == 3 * len(grid) * len(cutoffs)
+    for cutoff in cutoffs:
+        alone = baseline.own_models(features.through(training, cutoff), stores, grid).collect()
+        assert all(row.asDict() | {"cutoff": cutoff} in together for row in alone)
