@@ -159,7 +159,7 @@ def files_to_forecast(
     """
     output = OutputFolder(spark, output_dir)
     load_all_columns(spark, sales_path, stores_path, output.path)
-    days, stores = read_days_and_stores(spark, output.path)
+    days, stores = read_series_inputs(spark, output.path)
     held_out = features.holdout(trading_days(days), cutoff)
 
     def tuned_models() -> DataFrame:
