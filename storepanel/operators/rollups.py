@@ -98,7 +98,9 @@ def approx_open_stores(days: DataFrame, stores: DataFrame) -> DataFrame:
     Each month gets a sketch; longer periods merge those instead of reading the records again.
     """
     monthly = (
-        store_months(open_days(days))
+        open_days(days)
+        .groupBy("store", *year_and_month())
+        .agg(F.count("*").alias("records"))
         .join(stores, "store", "left_semi")
         .groupBy("year", "month", merge_lane())
         .agg(
