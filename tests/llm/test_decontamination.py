@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from storepanel.llm import decontamination, queries
+from storepanel.llm import bloom, queries
 from storepanel.llm.decontamination import drop_contaminated, find_contamination
 from storepanel.llm.definitions import sql_definition
 from tests.llm.corpus import bag, documents, odd_rows, prose, run_statement, with_clashes, words
@@ -60,7 +60,7 @@ def test_every_shared_window_is_found_among_many_ties(spark, gram):
 
 
 def test_odd_rows_with_a_full_filter_and_shuffled_joins(spark, without_broadcasts, monkeypatch):
-    monkeypatch.setattr(decontamination, "FILTER_CELLS", (1, 1))
+    monkeypatch.setattr(bloom, "FILTER_CELLS", (1, 1))
     passage = words("item", 40)
     items = [(1, " ".join(passage)), (2, "two-words"), (2, "two-words"), (3, None), (4, "?!")]
     items += [(None, "École"), (5, prose("long", 200_000)[-90:]), (6, "again " * 12)]
