@@ -114,13 +114,14 @@ def load(
 ) -> DataFrame:
     """Store the rejected lines and then the table, whose presence therefore marks a whole load.
 
-    The files are parsed once, into a scratch table in which each outcome has its own folder.
+    The files are parsed once, into a scratch table that takes the lines as they come. Parting them
+    by outcome there would make each task hold and sort all of its lines.
     """
     table = output.table(name)
     if table.is_tagged(tag):
         return table.read()
     lines = read_deliveries(output.spark, path)
-    with scratch_table(csv_records.parse(lines, layout), partition_by="reason") as parsed:
+    with scratch_table(csv_records.parse(lines, layout)) as parsed:
         rejects = with_delivered_names(csv_records.rejected(parsed), path)
         output.table(f"{name}_quarantine").replace(rejects, tag)
         return table.replace(to_table(parsed), tag)

@@ -32,7 +32,7 @@ def stream_sales_files(
     def load(files: DataFrame, tag: str) -> None:
         with (
             cached(files),
-            scratch_table(csv_records.parse(batch_lines(files), SALES_LAYOUT), "reason") as parsed,
+            scratch_table(csv_records.parse(batch_lines(files), SALES_LAYOUT)) as parsed,
         ):
             records = csv_records.sales_records(parsed)
             quarantine.append(with_delivered_names(csv_records.rejected(parsed), folder), tag)
