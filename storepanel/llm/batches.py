@@ -20,9 +20,6 @@ SLICE_BYTES = 1 << 20
 # What a row counts for besides its value, so that a slice of empty values is bounded too.
 ROW_BYTES = 64
 
-# For tasks that need their memory for other things: a batch is held several times on its way in.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
 
 def batch_udf(compute: Callable[..., dict], fields: str) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into a column function that gives a struct of ``fields``.

@@ -16,6 +16,7 @@ from storepanel.llm.bloom import bloom_filter
 from storepanel.llm.documents import doc_id, drop_rows, row_key, whole_text
 from storepanel.llm.words import LETTERS_AND_DIGITS, Words, sequence_hashes
 from storepanel.operators.joins import lookup
+from storepanel.session import limit_batches
 from storepanel.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -46,6 +47,7 @@ def find_contamination(
     """
     if not 1 <= gram <= window:
         raise ValueError("A gram must have between one word and the words of a window")
+    limit_batches(docs.sparkSession)
     items = materialize(_item_fingerprints(benchmark, window, gram))
     short_sizes = items.where(F.col("needed") < window).agg(F.collect_set("needed")).first()[0]
     may_match = bloom_filter(items.select("fingerprint"))

@@ -24,6 +24,7 @@ from storepanel.llm.components import connected_components, with_component
 from storepanel.llm.documents import doc_id, keep_once, may_be_among, row_key, whole_text
 from storepanel.llm.shingles import ShingleSets, alike, bands_needed
 from storepanel.operators.joins import lookup
+from storepanel.session import limit_batches
 from storepanel.sources.scratch import materialize
 
 BAND_ROWS = 6
@@ -52,6 +53,7 @@ def near_duplicate_groups(
     """
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")
+    limit_batches(docs.sparkSession)
     sign = batch_udf(
         partial(_sign, shingle_words, bands_needed(percent, BAND_ROWS, miss_chance)),
         "n_shingles long, digest_0 long, digest_1 long, bands array<long>",

@@ -20,6 +20,7 @@ from storepanel.llm.documents import doc_id, drop_rows, labelled_sample, row_key
 from storepanel.llm.linear_models import fit_logistic
 from storepanel.llm.text_shape import FEATURES, Lines, shape_features
 from storepanel.operators.joins import lookup
+from storepanel.session import limit_batches
 from storepanel.sources.scratch import materialize
 
 # The weakest prior counts as this many documents, like a uniform one.
@@ -38,6 +39,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_documents: int = 10_0
 
     Without usable labels no document gives evidence either way, and all are kept.
     """
+    limit_batches(docs.sparkSession)
     shape = batch_udf(lambda texts: {"row": rows_as_lists(_features(texts))}, "row array<double>")
     sample = (
         labelled_sample(docs, labels, max_documents)
@@ -74,6 +76,7 @@ def rate_documents(
     """
     if not levels:
         raise ValueError("At least one level is needed")
+    limit_batches(docs.sparkSession)
     score = batch_udf(
         lambda texts: {"odds": (_features(texts) * classifier.weights).sum(axis=1)}, "odds double"
     )

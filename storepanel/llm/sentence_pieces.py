@@ -26,7 +26,6 @@ from sentencepiece import SentencePieceProcessor
 
 from storepanel.llm.batches import (
     SLICE_BYTES,
-    SMALL_BATCHES,
     as_lists,
     batch_udf,
     offsets_of,
@@ -38,7 +37,7 @@ from storepanel.llm.batches import (
 from storepanel.llm.documents import doc_id, whole_text
 from storepanel.llm.task_files import create_file, open_file
 from storepanel.llm.words import span_hashes
-from storepanel.session import session_settings
+from storepanel.session import limit_batches
 from storepanel.sources.filesystem import SharedPath
 from storepanel.sources.scratch import materialize, scratch_folder
 
@@ -79,15 +78,15 @@ def encode(
     processor = per_worker(spark, model, _load)
     segmenter = per_worker(spark, model + NO_NORMALIZER, _load)
 
+    limit_batches(spark)
     # Only the files that this table names count, so a failed or repeated task does no harm.
     folder = SharedPath(spark, scratch_folder(spark)).qualified()
-    with session_settings(spark, SMALL_BATCHES):
-        blocks = materialize(
-            docs.select(doc_id(), whole_text()).mapInArrow(
-                partial(_pack_blocks, processor, folder, BLOCK_BYTES),
-                "block string, n_words long, sizes binary, words binary",
-            )
+    blocks = materialize(
+        docs.select(doc_id(), whole_text()).mapInArrow(
+            partial(_pack_blocks, processor, folder, BLOCK_BYTES),
+            "block string, n_words long, sizes binary, words binary",
         )
+    )
     block_count, word_count = blocks.agg(F.count("*"), F.sum("n_words")).first()
     tables = max(math.ceil(block_count / table_blocks), 1)
     buckets = max(math.ceil((word_count or 0) / tables / BUCKET_WORDS), 1)

@@ -3,11 +3,12 @@ import sys
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from storepanel.llm import queries
+from storepanel.llm import batches, queries
 from storepanel.llm.shingles import ShingleSets
 from storepanel.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, bag, menu, prose, with_clashes
@@ -57,6 +58,21 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert all(library.decode(row.ids) == texts[row.doc_id] for row in docs.collect())
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, name):
+    def checked_sizes(column, sizes=batches._sizes):
+        if column.nbytes > 5 * 2**20:
+            raise MemoryError(f"A batch of {column.nbytes} bytes")
+        return sizes(column)
+
+    monkeypatch.setattr(batches, "_sizes", checked_sizes)
+    rows = [(at, prose(at, 120) + " " * 200_000, "en", "site") for at in range(0, 100, 2)]
+    session, data_dir = spark.newSession(), write_corpus(tmp_path, rows)
+    docs = queries.read_table(session, data_dir, "documents")
+    kept = dict(corpus_pipeline.STAGES)[name](session, docs, data_dir)
+    assert bag(kept.select("doc_id")) == bag(row[:1] for row in rows)
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
 
