@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepanel.operators import panel
-from storepanel.session import run_together
+from storepanel.session import estimated_bytes, run_together, session_sized_for
 from storepanel.sources import csv_records
 from storepanel.sources.csv_lines import list_deliveries, read_deliveries, with_delivered_names
 from storepanel.sources.csv_records import (
@@ -84,7 +84,12 @@ def files_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder(spark, output_dir)
     jobs = (load_sales_files, load_store_files)
     loads = (partial(job, spark, data_dir, output.path) for job in jobs)
-    sales, stores = (table.drop("file_id") for table in run_together(spark, *loads))
+    size = sum(map(estimated_bytes, run_together(spark, *loads)))
+    # A store list too long to broadcast makes the join sort all sales, so its tasks must be small.
+    sized = OutputFolder(session_sized_for(spark, size), output.path)
+    sales, stores = (
+        sized.table(name).read().drop("file_id") for name in ("loaded_sales", "loaded_stores")
+    )
     dropped = sales.groupBy("store").agg(F.count("*").alias("lines")).join(stores, "store", "anti")
     written, _ = run_together(
         spark,
