@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepanel.session import estimated_bytes, shuffle_partitions
+from storepanel.session import estimated_bytes, fits_tasks, shuffle_partitions
 
 # The share of rows inspected to find hot keys. It affects balance only, never the result.
 HOT_KEY_SAMPLE = 0.01
@@ -29,6 +29,7 @@ def lookup(
     how: str = "inner",
     spread_by: Sequence[str] = (),
     may_broadcast: bool = True,
+    may_hash: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``dimension`` without sending a hot key's rows to one task.
 
@@ -39,6 +40,10 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Turn ``may_broadcast`` off for
     a dimension that compresses so well that its stored size says little about that in memory.
+
+    Turn ``may_hash`` on for a dimension with few rows per key. After a shuffle, a task then holds
+    only its share of the dimension, and the facts stream past it unsorted. That share cannot spill
+    to disk, so both sides are still sorted if it would be too large.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -47,19 +52,20 @@ def lookup(
         return facts.join(F.broadcast(dimension), on, how)
 
     # Without the hint Spark may broadcast the facts, leaving the work to a few tasks.
-    def merge_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        return left.join(right.hint("merge"), keys, how)
+    def shuffled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        method = "shuffle_hash" if may_hash and fits_tasks(dimension) else "merge"
+        return left.join(right.hint(method), keys, how)
 
     hot = hot_keys(facts, on)
     if not hot:
-        return merge_join(facts, dimension, on)
+        return shuffled_join(facts, dimension, on)
 
     spread = F.xxhash64(F.spark_partition_id(), *(spread_by or facts.columns))
     facts, dimension = _with_fan_out(facts, on, hot), _with_fan_out(dimension, on, hot)
     salted = facts.withColumn("_salt", F.pmod(spread, "_fan_out")).drop("_fan_out")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_fan_out").cast("long") - 1))
     repeated = dimension.withColumn("_salt", every_salt).drop("_fan_out")
-    return merge_join(salted, repeated, [*on, "_salt"]).drop("_salt")
+    return shuffled_join(salted, repeated, [*on, "_salt"]).drop("_salt")
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

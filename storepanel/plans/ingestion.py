@@ -85,7 +85,7 @@ def files_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     jobs = (load_sales_files, load_store_files)
     loads = (partial(job, spark, data_dir, output.path) for job in jobs)
     size = sum(map(estimated_bytes, run_together(spark, *loads)))
-    # A store list too long to broadcast makes the join sort all sales, so its tasks must be small.
+    # A store list too long to broadcast makes the join shuffle both tables, in tasks sized here.
     sized = OutputFolder(session_sized_for(spark, size), output.path)
     sales, stores = (
         sized.table(name).read().drop("file_id") for name in ("loaded_sales", "loaded_stores")

@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from storepanel import session
 from storepanel.operators.joins import fits_broadcast, hot_keys, lookup
 from storepanel.session import session_settings
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -25,6 +26,20 @@ def test_salting_does_not_change_a_join(facts, dimension, without_broadcasts, ho
     assert_same_rows(lookup(facts, dimension, ["key"], how), facts.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hashing_gives_the_same_rows_without_a_sort(facts, dimension, without_broadcasts, how):
+    joined = lookup(facts, dimension, ["key"], how, may_hash=True)
+    assert "Sort" not in physical_plan(joined)
+    assert_same_rows(joined, facts.join(dimension, "key", how))
+
+
+def test_a_dimension_too_large_for_the_tasks_is_sorted(
+    facts, dimension, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(session, "TASK_BYTES", 2**6)
+    assert "SortMergeJoin" in physical_plan(lookup(facts, dimension, ["key"], may_hash=True))
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, facts, dimension, without_broadcasts):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with session_settings(spark, settings):
